@@ -1,8 +1,9 @@
 """Location features. Cells are opaque codes at three levels, from coarse (4) to fine (6).
 
-Everything starts from *visits*: one row per client, report month, level and cell. A roaming client or a
-busy cell is spread over many such rows, and is only ever reduced by aggregates that combine before the
-shuffle, so neither is gathered in one task.
+Everything starts from *visits*: one row per client, report month, level and cell. A roaming client or a busy
+cell is spread over many such rows. Steps that work client by client take the ``hot`` clients and are meant to
+run under ``skew.per_client``; steps that work cell by cell are plain aggregates, which combine before the
+shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,20 +14,21 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import shift_months
 from monthwise.months import ALL_MONTHS, KEY, Months
 from monthwise.operators.relational import top_per_group
-from monthwise.operators.skew import lookup
+from monthwise.operators.skew import NO_HOT_KEYS, HotKeys, lookup, with_group_totals
 from monthwise.operators.windows import (
     HALF_YEAR,
     MONTH,
     Bounds,
     assign_windows,
     fan_out,
+    join_client_months,
     reachable,
     window_reach,
 )
-from monthwise.session import materialize
 from monthwise.sources.schemas import TARGETS
 
 LEVELS = (4, 5, 6)
+COARSE = (4,)
 CLIENT_LEVEL = [*KEY, "geo_level"]
 CELL_MONTH = ["cell", "report_next_end", "geo_level"]
 
@@ -34,10 +36,14 @@ _PROFILE = ("cnt", "sum", "mode", "nunique", "cnt_mode", "prc_visit")
 
 
 def by_level(events: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
-    """One row per event and level, with ``geo_level`` and ``cell`` in place of the ``geohash_`` columns."""
-    cells = ", ".join(f"{level}, geohash_{level}" for level in levels)
+    """One row per event and level, with ``geo_level`` and ``cell`` in place of the ``geohash_`` columns.
+
+    Unlike ``unpivot``, exploding keeps Spark's knowledge of how the rows are partitioned.
+    """
+    cells = " ".join(f"WHEN {level} THEN geohash_{level}" for level in levels)
     others = [name for name in events.columns if not name.startswith("geohash_")]
-    return events.selectExpr(*others, f"stack({len(levels)}, {cells}) AS (geo_level, cell)")
+    copies = events.withColumn("geo_level", F.explode(F.lit(list(levels))))
+    return copies.selectExpr(*others, "geo_level", f"CASE geo_level {cells} END AS cell")
 
 
 def month_visits(
@@ -45,7 +51,7 @@ def month_visits(
 ) -> DataFrame:
     """Visits to known cells in the month before each report month; ``freq`` counts the events."""
     placed = by_level(assign_windows(events, MONTH, months, bounds=bounds), levels)
-    return placed.where("cell IS NOT NULL").groupBy(*CLIENT_LEVEL, "cell").agg(F.expr("count(*) AS freq"))
+    return placed.where("cell IS NOT NULL").groupBy(*CLIENT_LEVEL, "cell").agg(F.count("*").alias("freq"))
 
 
 def half_year_visits(
@@ -55,6 +61,7 @@ def half_year_visits(
     bounds: Bounds = "calendar",
     *,
     requests: DataFrame | None = None,
+    hot: HotKeys = NO_HOT_KEYS,
     weight: str | None = None,
 ) -> DataFrame:
     """Visits in the half-year before each report month: ``freq``, and ``month_freq`` for its last month.
@@ -68,124 +75,115 @@ def half_year_visits(
         .agg((F.sum(weight) if weight else F.count("*")).alias("events"))
     )
     return (
-        by_level(fan_out(monthly, months, requests), levels)
+        by_level(fan_out(monthly, months, requests, hot), levels)
         .groupBy(*CLIENT_LEVEL, "cell")
-        .agg(F.expr("sum(events) AS freq"), F.expr("sum(if(in_month, events, 0)) AS month_freq"))
+        .agg(F.sum("events").alias("freq"), F.expr("sum(if(in_month, events, 0)) AS month_freq"))
     )
 
 
 def window_purchases(labels: DataFrame, months: Months = ALL_MONTHS, bounds: Bounds = "calendar") -> DataFrame:
     """Each buyer's purchases in the half-year (``<target>``) and month (``month_<target>``) before a report.
 
-    Non-buyers have no row, which keeps the table small; joins read a missing row as zeros.
+    Non-buyers have no row, which keeps the table small; a missing row stands for zeros.
     """
     bought = labels.where(F.greatest(*TARGETS) == 1)
     return (
-        assign_windows(bought, HALF_YEAR, months, bounds=bounds, time="mon")
+        assign_windows(bought.repartition("client_id"), HALF_YEAR, months, bounds=bounds, time="mon")
         .groupBy(*KEY)
         .agg(
-            *(F.expr(f"sum({target}) AS {target}") for target in TARGETS),
+            *(F.sum(target).alias(target) for target in TARGETS),
             *(F.expr(f"sum(if(in_month, {target}, 0)) AS month_{target}") for target in TARGETS),
         )
     )
 
 
-def join_visitor_labels(visits: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give month visits the visitor's merged labels of the visited month; 0 without any."""
+def join_visitor_labels(visits: DataFrame, labels: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """Give visits the visitor's merged labels of the month before the report month; 0 without any."""
     bought = labels.where(F.greatest(*TARGETS) == 1).select(
         "client_id", shift_months("mon", 1).alias("report_next_end"), *TARGETS
     )
-    return lookup(visits, bought, KEY, costly_rows=True).fillna(0, list(TARGETS))
+    return join_client_months(visits, bought, hot).fillna(0, list(TARGETS))
 
 
 def cell_traffic(visits: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """Per cell and month: events, distinct visitors, and ``cur_sum_<name>`` for each column in ``totals``."""
     return visits.groupBy(*CELL_MONTH).agg(
-        F.expr("sum(freq) AS count_trx"),
-        F.expr("count(*) AS uniq_clients"),
-        *(F.expr(f"sum({name}) AS cur_sum_{name}") for name in totals),
+        F.sum("freq").alias("count_trx"),
+        F.count("*").alias("uniq_clients"),
+        *(F.sum(name).alias(f"cur_sum_{name}") for name in totals),
     )
 
 
-def cell_label_stats(visits: DataFrame, labels: DataFrame) -> DataFrame:
+def cell_label_stats(visitors: DataFrame) -> DataFrame:
     """``cell_traffic`` with the sum, median and sample variance of the visitors' labels, also per visitor.
 
-    Labels are 0 or 1, so the median and the variance follow exactly from the number of buyers.
+    Takes ``join_visitor_labels``. Labels are 0 or 1, so the median and the variance follow exactly from the
+    number of buyers, and no cell's visitors are ever sorted.
     """
     formulas = {
-        "sum": "{buyers}",
         "median": "(sign(2 * {buyers} - uniq_clients) + 1) / 2",
         "var": "{buyers} / uniq_clients * (uniq_clients - {buyers}) / greatest(uniq_clients - 1, 1)",
     }
-    stats = {
-        f"cur_{stat}_{target}": formula.format(buyers=f"cur_sum_{target}")
+    spreads = [
+        f"{formula.format(buyers=f'cur_sum_{target}')} AS cur_{stat}_{target}"
         for stat, formula in formulas.items()
         for target in TARGETS
-    }
-    return cell_traffic(join_visitor_labels(visits, labels), TARGETS).selectExpr(
-        *CELL_MONTH,
-        "count_trx",
-        "uniq_clients",
-        *(f"{value} AS {name}" for name, value in stats.items()),
-        *(f"{value} / uniq_clients AS {name}__by_clients" for name, value in stats.items()),
+    ]
+    stats = [f"cur_{stat}_{target}" for stat in ("sum", *formulas) for target in TARGETS]
+    return (
+        cell_traffic(visitors, TARGETS)
+        .selectExpr("*", *spreads)
+        .selectExpr("*", *(f"{name} / uniq_clients AS {name}__by_clients" for name in stats))
     )
 
 
-def cell_popularity(visits: DataFrame, purchases: DataFrame, level: int = 4) -> DataFrame:
+def cell_popularity(visitors: DataFrame, level: int = 4) -> DataFrame:
     """Traffic and purchases of each cell's visitors, in the half-year and in its last month.
 
-    Takes ``half_year_visits`` and ``window_purchases``. If the visits were limited to a sample that was
+    Takes ``half_year_visits`` joined to ``window_purchases``. If the visits were limited to a sample that was
     drawn by label, these figures inherit that selection.
     """
     windows = {"pre_ftime": ("freq", ""), "pre_mon": ("month_freq", "month_")}
     sums, columns = [], []
     for window, (freq, source) in windows.items():
-        visitors = f"{window}_uniq_clients"
+        clients = f"{window}_uniq_clients"
         bought = {f"{window}_cur_sum_{target}": f"{source}{target}" for target in TARGETS}
-        sums += [f"sum({freq}) AS {window}_count_trx", f"count_if({freq} > 0) AS {visitors}"]
+        sums += [f"sum({freq}) AS {window}_count_trx", f"count_if({freq} > 0) AS {clients}"]
         sums += [f"sum(if({freq} > 0, coalesce({count}, 0), 0)) AS {name}" for name, count in bought.items()]
-        columns += [f"{window}_count_trx", visitors, *bought, f"{visitors} AS {window}_cur_uniq_clients"]
-        columns += [f"{name} / greatest({visitors}, 1) AS {name}__by_clients" for name in bought]
-    known = visits.where(f"geo_level = {level} AND cell IS NOT NULL")
+        columns += [f"{window}_count_trx", clients, *bought, f"{clients} AS {window}_cur_uniq_clients"]
+        columns += [f"{name} / greatest({clients}, 1) AS {name}__by_clients" for name in bought]
     return (
-        lookup(known, purchases, KEY, costly_rows=True)
+        visitors.where(f"geo_level = {level} AND cell IS NOT NULL")
         .groupBy("cell", "report_next_end")
         .agg(*map(F.expr, sums))
         .selectExpr(f"cell AS geohash_{level}", "report_next_end", *columns)
     )
 
 
-def client_cell_share(visits: DataFrame) -> DataFrame:
+def client_cell_share(visits: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Add the client's distinct cells, their events, and each visited cell's share of those."""
-    visits = materialize(visits)
-    totals = visits.groupBy(*CLIENT_LEVEL).agg(F.expr("count(*) AS cnt_geo"), F.expr("sum(freq) AS sum_geo_trx"))
-    return lookup(visits, totals, CLIENT_LEVEL, "inner").withColumn("prc_use", F.expr("freq / sum_geo_trx"))
+    totals = {"cnt_geo": F.count("*"), "sum_geo_trx": F.sum("freq")}
+    return with_group_totals(visits, CLIENT_LEVEL, totals, hot).withColumn("prc_use", F.expr("freq / sum_geo_trx"))
 
 
 def top_cell(visits: DataFrame) -> DataFrame:
     """The ``client_cell_share`` row of each client's most visited cell; the smallest code wins ties."""
     return visits.groupBy(*CLIENT_LEVEL).agg(
-        F.expr("min(struct(-freq, cell)).cell AS cell"),
-        F.expr("max(freq) AS freq"),
-        F.expr("count(*) AS cnt_geo"),
-        F.expr("sum(freq) AS sum_geo_trx"),
-        F.expr("max(freq) / sum(freq) AS prc_use"),
+        F.expr(_commonest_cell("freq")).alias("cell"),
+        F.max("freq").alias("freq"),
+        F.count("*").alias("cnt_geo"),
+        F.sum("freq").alias("sum_geo_trx"),
+        (F.max("freq") / F.sum("freq")).alias("prc_use"),
     )
 
 
-def top_cells(visits: DataFrame, count: int) -> DataFrame:
+def top_cells(visits: DataFrame, count: int, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Each client's ``count`` most visited cells, ranked, with their own and cumulative share of all visits."""
-    visits = visits.select(*CLIENT_LEVEL, "cell", "freq").dropna()
-    totals = visits.groupBy(*CLIENT_LEVEL).agg(F.sum("freq").alias("total"))
-    best = top_per_group(visits, CLIENT_LEVEL, [F.desc("freq"), "cell"], count, "cell_rank")
-    so_far = F.sum("freq").over(Window.partitionBy(*CLIENT_LEVEL).orderBy(F.desc("freq"), "cell"))
-    return (
-        best.withColumn("so_far", so_far)
-        .join(totals, CLIENT_LEVEL)
-        .selectExpr(
-            *CLIENT_LEVEL, "cell_rank", "cell", "freq", "freq / total AS prc_use", "so_far / total AS cum_prc_use"
-        )
-    )
+    known, order = visits.select(*CLIENT_LEVEL, "cell", "freq").where("cell IS NOT NULL"), [F.desc("freq"), "cell"]
+    weighed = with_group_totals(known, CLIENT_LEVEL, {"total": F.sum("freq")}, hot)
+    so_far = F.sum("freq").over(Window.partitionBy(*CLIENT_LEVEL).orderBy(*order))
+    shares = {"prc_use": F.col("freq") / F.col("total"), "cum_prc_use": so_far / F.col("total")}
+    return top_per_group(weighed, CLIENT_LEVEL, order, count, "cell_rank").withColumns(shares).drop("total")
 
 
 def visit_profile(visits: DataFrame) -> DataFrame:
@@ -201,7 +199,7 @@ def visit_profile(visits: DataFrame) -> DataFrame:
         measures = {
             "cnt": f"sum({freq})",
             "sum": f"sum(coalesce(cell, 0) * {freq})",
-            "mode": f"min(if({known}, struct(-{freq}, cell), NULL)).cell",
+            "mode": f"{_commonest_cell(freq)} FILTER (WHERE {known})",
             "nunique": f"count_if({known})",
             "cnt_mode": f"max(if({known}, {freq}, 0))",
             "prc_visit": f"max(if({known}, {freq}, 0)) / sum({freq})",
@@ -221,14 +219,22 @@ def client_geo_profile(visits: DataFrame, levels: Sequence[int] = LEVELS) -> Dat
     return visit_profile(visits).groupBy(*KEY).agg(*columns)
 
 
-def enrich_with_cell_stats(
-    profile: DataFrame, cells: DataFrame, via: str = "mode_geohash_4", cell: str = "geohash_4"
-) -> DataFrame:
+def enrich_with_cell_stats(profile: DataFrame, cells: DataFrame, via: str, busy: HotKeys) -> DataFrame:
     """Add the statistics of the cell that column ``via`` names; null if there are none.
 
-    A large share of all clients may have the same main cell, so this is a skew-safe ``lookup``.
+    ``busy`` holds the hot values of the cell column of ``cells``. A large share of all clients may have one of
+    those as their main cell, or have none, so the join is salted for both.
     """
-    on = ["report_next_end", via]
-    stats = cells.withColumnRenamed(cell, via)
+    on = [via, "report_next_end"]
+    stats = cells.withColumnRenamed(busy.column, via)
     added = [name for name in stats.columns if name not in on]
-    return lookup(profile, stats, on, costly_rows=True).selectExpr(*profile.columns, *added)
+    hot = HotKeys(via, {**busy.ways, None: max(busy.ways.values())}) if busy else NO_HOT_KEYS
+    return lookup(profile, stats, on, hot=hot).selectExpr(*profile.columns, *added)
+
+
+def _commonest_cell(freq: str) -> str:
+    """An aggregate for the cell with the highest ``freq``, and of those the smallest.
+
+    Both criteria are put into one exact decimal, because ordering by a struct would make Spark sort every row.
+    """
+    return f"max_by(cell, CAST({freq} AS decimal(16)) * {2**64}BD - cell)"

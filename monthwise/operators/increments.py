@@ -10,6 +10,7 @@ from monthwise.functions.dates import month_index, shift_months
 from monthwise.months import KEY, Months
 from monthwise.operators import geo
 from monthwise.operators.relational import union_all
+from monthwise.operators.skew import HotKeys, gather, per_client
 from monthwise.operators.windows import EXPANDING, HALF_YEAR, assign_windows
 from monthwise.sources.schemas import TARGETS
 
@@ -52,7 +53,7 @@ def extend_history(stored: DataFrame | None, delivered: DataFrame, months: Month
         *(f"coalesce(datediff(report_next_end, max(last_{t})), 0) AS days_last_buy_{t}" for t in TARGETS),
     ]
     return (
-        assign_windows(union_all(entries).repartition("client_id"), EXPANDING, months, time="mon")
+        assign_windows(gather(union_all(entries), "client_id"), EXPANDING, months, time="mon")
         .withColumns({"month": month_index("mon"), "report": month_index("report_next_end")})
         .groupBy(*KEY)
         .agg(*map(F.expr, features))
@@ -75,4 +76,8 @@ def affected_profiles(counts: DataFrame, delivered: DataFrame, span: Sequence[da
     affected = assign_windows(delivered.select("client_id", "month").distinct(), HALF_YEAR, time="month")
     first, last = (shift_months(F.lit(month), sign * (HALF_YEAR - 1)) for month, sign in zip(span, (-1, 1)))
     nearby = counts.where(F.col("month").between(first, last)).withColumnRenamed("month", "event_time")
-    return geo.visit_profile(geo.half_year_visits(nearby, levels=[level], requests=affected, weight="events"))
+
+    def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.visit_profile(geo.half_year_visits(own, levels=[level], requests=affected, hot=hot, weight="events"))
+
+    return per_client(nearby, profiles)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.columns import ColumnOrName, quoted
 from monthwise.months import KEY
-from monthwise.operators.skew import lookup
+from monthwise.operators.skew import HotKeys, lookup
 
 
 def project_columns(
@@ -108,15 +108,17 @@ def union_tagged(parts: Mapping[str, DataFrame], tag: str = "type") -> DataFrame
     return union_all([rows.select(F.lit(name).alias(tag), "*") for name, rows in parts.items()])
 
 
-def restrict_to_sample(rows: DataFrame, sample: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
+def restrict_to_sample(
+    rows: DataFrame, sample: DataFrame, on: Sequence[str] = KEY, hot: HotKeys | None = None
+) -> DataFrame:
     """Keep the rows whose key is listed in ``sample``. Repeats in the list multiply nothing."""
-    return lookup(rows, distinct_keys(sample, on), on, "left_semi")
+    return lookup(rows, distinct_keys(sample, on), on, "left_semi", hot)
 
 
-def exclude_holdout(rows: DataFrame, *holdouts: DataFrame) -> DataFrame:
+def exclude_holdout(client_months: DataFrame, *holdouts: DataFrame) -> DataFrame:
     """Drop *every* month of each client named in a holdout list, so that no model sees them."""
     clients = union_all([holdout.select("client_id") for holdout in holdouts]).distinct()
-    return lookup(rows, clients, ["client_id"], "left_anti")
+    return client_months.join(clients, "client_id", "left_anti")
 
 
 def merge_feature_blocks(base: DataFrame, *blocks: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.months import Months
 from monthwise.operators.relational import top_per_group, union_tagged
-from monthwise.operators.skew import lookup
+from monthwise.operators.skew import broadcast_if_small, gather
 from monthwise.operators.windows import EXPANDING, HALF_YEAR, assign_windows
 from monthwise.session import materialize
 
@@ -40,7 +40,7 @@ def estimate_visitors(sketches: DataFrame, cell: str, months: Months) -> DataFra
     ]
     # A cell has one sketch per month. Bringing those together first means their copies are never shuffled.
     return (
-        assign_windows(sketches.repartition(cell), EXPANDING, months, time="report_end")
+        assign_windows(gather(sketches, cell), EXPANDING, months, time="report_end")
         .groupBy(cell, "report_next_end")
         .agg(F.expr(f"sum(events) FILTER (WHERE {recent}) AS ftime_events"), *estimates)
         .where("ftime_events > 0")
@@ -94,6 +94,6 @@ def frequent_values(
     counts = summaries.where(complete).selectExpr(*by, "total", f"inline(top) AS ({value}, estimate)")
     flat = summaries.where(~complete).drop("top")
     if not flat.isEmpty():
-        exact = lookup(rows, flat, by, "inner").groupBy(*by, "total", value).agg(F.expr("count(*) AS estimate"))
-        counts = counts.unionByName(exact)
+        exact = rows.join(broadcast_if_small(flat), list(by)).groupBy(*by, "total", value)
+        counts = counts.unionByName(exact.agg(F.count("*").alias("estimate")))
     return top_per_group(counts, by, [F.desc("estimate"), value], count, "rank")

@@ -1,119 +1,186 @@
-"""Joins and orderings that stay balanced when one key holds a large share of all rows."""
+"""Joins, per-client work and orderings that stay balanced when one key holds a large share of all rows.
 
-import re
-from collections.abc import Sequence
+``HotKeys`` names the few values of a column that are too heavy for one task. It decides only where rows are
+processed: every row is used, and the results are the same whichever keys it lists.
+"""
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+import math
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from monthwise.functions.columns import ColumnOrName, quoted
-from monthwise.session import materialize
+from monthwise.functions.columns import ColumnOrName
+from monthwise.session import materialize, shuffle_partitions
+
+# The session setting for how many rows make a key hot, and its default.
+HOT_KEY_SETTING = "spark.monthwise.hotKeyRows"
+HOT_KEY_ROWS = 50_000
+# Only the heaviest keys are listed. Any other holds under 1/5,000 of the rows and takes the ordinary path.
+MAX_HOT_KEYS = 5_000
+MAX_BROADCAST_ROWS = 500_000
+# Key weights are estimated from a share of the rows in which a barely hot key shows up about this often.
+_SIGHTINGS = 100
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The heavy values of one column, each with the number of tasks that should share its rows."""
+
+    column: str = "client_id"
+    ways: Mapping[Hashable, int] = field(default_factory=dict)
+
+    @classmethod
+    def find(cls, rows: DataFrame, column: str = "client_id") -> "HotKeys":
+        """Weigh the keys in one scan of that column, so ``rows`` should be cheap to read."""
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        bar = min(limit, _SIGHTINGS)
+        seen = rows.select(F.col(column).alias("key")).sample(bar / limit, seed=0).groupBy("key").count()
+        heaviest = seen.where(f"count > {bar}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        # Powers of two keep the expression in ``spread`` short, however many keys there are.
+        return cls(column, {key: 2 ** math.ceil(math.log2(count / bar)) for key, count in heaviest})
+
+    def __bool__(self) -> bool:
+        return bool(self.ways)
+
+    def spread(self) -> Column:
+        """The number of tasks for each row's key; 1 unless it is hot."""
+        tiers = [
+            F.when(self._among(key for key, own in self.ways.items() if own == ways), ways)
+            for ways in sorted(set(self.ways.values()), reverse=True)
+        ]
+        return F.coalesce(*tiers, F.lit(1))
+
+    def branch(
+        self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], heavy: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply ``heavy`` to the rows of hot keys and ``ordinary`` to all others, and stack the results."""
+        if not self:
+            return ordinary(rows)
+        is_hot = self._among(self.ways)
+        return ordinary(rows.where(~is_hot)).unionByName(heavy(rows.where(is_hot)))
+
+    def _among(self, keys: Iterable[Hashable]) -> Column:
+        keys, column = list(keys), F.col(self.column)
+        listed = column.isin([key for key in keys if key is not None])
+        return column.isNull() | listed if None in keys else column.isNotNull() & listed
+
+
+NO_HOT_KEYS = HotKeys()
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together for work that multiplies them.
+
+    The partition count is explicit so that Spark does not merge partitions by their size before that work.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
 
-HOT_KEY_ROWS = 100_000
-# Bounds the broadcast list of keys to spread. Lighter keys are joined whole, with the same result.
-MAX_HOT_KEYS = 50_000
+def per_client(events: DataFrame, build: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    """Run ``build``, whose groupings and joins all include ``client_id``, in the way that suits each client.
+
+    Ordinary clients are gathered once, after which Spark needs no other shuffle for them. Hot clients are
+    never gathered: each of their aggregates combines before its own shuffle, and ``build`` is told who they
+    are so that it can salt its joins.
+    """
+    hot = HotKeys.find(events)
+    return hot.branch(events, lambda rows: build(gather(rows, "client_id"), NO_HOT_KEYS), lambda rows: build(rows, hot))
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    costly_rows: bool = False,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` with one row per key (inner, left, semi or anti).
 
-    The table is computed and measured first. If it fits under ``spark.sql.autoBroadcastJoinThreshold``
-    it is broadcast and ``rows`` are not shuffled at all. Otherwise each heavy key is salted over as many
-    tasks as it needs. Finding those keys reads ``rows`` a second time; ``costly_rows`` says that they
-    are better stored than computed twice.
+    The rows of hot keys are salted, and only their table rows are copied. Without ``hot``, the first join
+    column of ``rows`` is weighed.
     """
-    on = list(on)
-    table, size = _measured(table)
-    if size <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), on, how)
+    hot = HotKeys.find(rows, on[0]) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(on), how)
+    # Unlike a hash, the partition number also parts identical rows. A retried task gets the same one.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.spread())
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.spread() - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
-    if costly_rows:
-        rows = materialize(rows)
-    ways = rows.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {hot_key_rows})) AS _ways"))
-    hot = F.broadcast(materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS)))
-    # The partition number also separates identical rows, and is the same when a task is retried.
-    left = rows.join(hot, on, "left").withColumn("_salt", F.expr("spark_partition_id() % nvl(_ways, 1)"))
-    right = table.join(hot, on, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_ways, 1) - 1))"))
-    return left.drop("_ways").join(right.drop("_ways").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and count a narrow table, and mark it for broadcast only if it is within ``MAX_BROADCAST_ROWS``."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys) -> DataFrame:
+    """Add aggregates of each row's group: by a window, or by a salted join if some groups are hot."""
+    if not hot:
+        return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup(rows, groups, keys, "inner", hot)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's 1-based ``position`` within its key and the key's ``group_rows``.
+    """Add each row's 1-based ``position`` within its key and the key's ``group_rows``. Keys must not be null.
 
-    A window would sort a whole group in one task. Here groups are cut into ordered slices; a row's
-    position is its place in its slice plus the size of the earlier ones. Keys must not be null.
+    A window sorts a whole group in one task, so hot groups are cut into ordered slices instead. A row's
+    position is then its place in its slice plus the size of the earlier ones.
     """
-    ordered = _sliced(rows, keys, order).sortWithinPartitions(*keys, *order)
-    placed = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
-    )
-    slices = placed.groupBy(*keys, "_slice").agg(F.count("*").alias("_sum"), F.min("_place").alias("_start"))
-    return (
-        lookup(placed, _with_offsets(slices, keys, "group_rows"), [*keys, "_slice"], "inner")
-        .withColumn("position", F.expr("_before + _place - _start + 1"))
-        .select(*rows.columns, "position", "group_rows")
-    )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        size = F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return rows.withColumns({"position": F.row_number().over(ordered).cast("bigint"), "group_rows": size})
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        placed = _slices(rows, keys, order)
+        slices = placed.groupBy(*keys, "_slice").agg(F.count("*").alias("_sum"), F.min("_place").alias("_start"))
+        return (
+            placed.join(_offsets(slices, keys, "group_rows"), [*keys, "_slice"])
+            .withColumn("position", F.expr("_before + _place - _start + 1"))
+            .select(*rows.columns, "position", "group_rows")
+        )
+
+    return HotKeys.find(rows, keys[0]).branch(rows, whole, sliced)
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the sum of ``weight`` up to and including each row (``running``) and over its key (``total``).
 
-    Groups are sliced as in ``number_rows``. Keys must not be null.
+    Hot groups are sliced as in ``number_rows``. Keys must not be null.
     """
-    placed = materialize(_sliced(rows, keys, order).withColumn("_slice", F.spark_partition_id()))
-    slices = placed.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_sum"))
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        placed.join(_with_offsets(slices, keys, "total"), [*keys, "_slice"])
-        .withColumn("running", F.col("_before") + F.sum(weight).over(so_far))
-        .select(*rows.columns, "running", "total")
-    )
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Range-partition the rows. The bounds are sampled, so callers store the result before reusing it."""
-    # The source partition is the last sort key, so that even a run of identical rows can be cut.
-    tagged = rows.withColumn("_source", F.spark_partition_id())
-    return tagged.repartitionByRange(*keys, *order, "_source").drop("_source")
 
+    def sum_over(group: Sequence[str], last: int) -> Column:
+        return F.sum(weight).over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last))
 
-def _with_offsets(slices: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    before = F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")
-    return slices.withColumns({"_before": before, total: F.sum("_sum").over(group)})
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"running": sum_over(keys, 0), "total": sum_over(keys, Window.unboundedFollowing)})
 
+    def sliced(rows: DataFrame) -> DataFrame:
+        placed = _slices(rows, keys, order)
+        slices = placed.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_sum"))
+        return (
+            placed.join(_offsets(slices, keys, "total"), [*keys, "_slice"])
+            .withColumn("running", F.col("_before") + sum_over([*keys, "_slice"], 0))
+            .select(*rows.columns, "running", "total")
+        )
 
-def _measured(table: DataFrame) -> tuple[DataFrame, int]:
-    """Store a table, and count its bytes on the way."""
-    size = Observation()
-    row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
-    stored = materialize(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-    return stored, size.get.get("bytes") or 0
+    return (HotKeys.find(rows, keys[0]) if hot is None else hot).branch(rows, whole, sliced)
 
 
-def _field_bytes(field: StructField) -> str:
-    name, kind = quoted(field.name), field.dataType
-    if isinstance(kind, StringType | BinaryType):
-        return f"8 + nvl(octet_length({name}), 0)"
-    if isinstance(kind, AtomicType):
-        return "8"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"24 + 8 * nvl(array_size({name}), 0)"
-    return f"8 + 8 * nvl(octet_length(string({name})), 0)"
+def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort the rows into ranges and note where each lies. The result is stored, so that never changes."""
+    # The source partition is the last range key, so that even a run of identical rows can be cut.
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, *order, "_source")
+    ordered = ranged.drop("_source").sortWithinPartitions(*keys, *order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+def _offsets(slices: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
+    """Add to each slice's ``_sum`` that of the key's earlier slices and that of all its slices."""
+    group = Window.partitionBy(*keys)
+    before = F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")
+    return broadcast_if_small(slices.withColumns({"_before": before, total: F.sum("_sum").over(group)}))

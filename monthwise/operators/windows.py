@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_end, month_index, shift_months
 from monthwise.months import ALL_MONTHS, KEY, Months, month_name
 from monthwise.operators.relational import filter_time_range
-from monthwise.operators.skew import lookup
+from monthwise.operators.skew import NO_HOT_KEYS, HotKeys, gather, lookup
 
 Bounds = Literal["calendar", "legacy"]
 
@@ -75,31 +75,43 @@ def window_reach(length: int, bounds: Bounds = "calendar", time: str = "event_ti
     return [column.alias(name) for column, name in zip([month_index(time), soonest, latest], REACH)]
 
 
-def fan_out(partials: DataFrame, months: Months = ALL_MONTHS, requests: DataFrame | None = None) -> DataFrame:
+def fan_out(
+    partials: DataFrame, months: Months = ALL_MONTHS, requests: DataFrame | None = None, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Copy rows that carry the ``REACH`` columns to each report month they reach.
 
-    Adds ``report_next_end``, and ``in_month`` for rows of the month just before it. With ``requests``,
-    a list of client-months, copies are made only for the listed ones.
+    Adds ``report_next_end``, and ``in_month`` for rows of the month just before it. With ``requests``, a list
+    of client-months, copies are made only for the listed ones; that join is salted for ``hot`` clients.
     """
     first = f"greatest(_month + _soonest, {months.first_number})"
     last = f"least(_month + _latest, {months.last_number})"
-    partials = partials.where("_month IS NOT NULL")
     if requests is None:
-        reached = f"if({first} <= {last}, sequence({first}, {last}), NULL)"
+        reached = f"if(_month IS NOT NULL AND {first} <= {last}, sequence({first}, {last}), NULL)"
         copies = partials.selectExpr("*", f"explode({reached}) AS _report")
     else:
-        wanted = requests.groupBy("client_id").agg(
-            F.collect_set(month_index("report_next_end")).alias("_wanted")
-        )
+        wanted = requests.groupBy("client_id").agg(F.collect_set(month_index("report_next_end")).alias("_wanted"))
         copies = (
-            lookup(partials, wanted, ["client_id"], "inner", costly_rows=True)
+            lookup(partials, wanted, ["client_id"], "inner", hot)
             .selectExpr("*", "explode(_wanted) AS _report")
-            .where(f"_report >= {first} AND _report <= {last}")
+            .where("_report - _month BETWEEN _soonest AND _latest")
+            .where(F.col("_report").between(months.first_number, months.last_number))
         )
     placed = {"report_next_end": month_end("_report"), "in_month": F.expr("_report = _month + 1")}
     return copies.withColumns(placed).drop(*REACH, "_wanted", "_report")
 
 
+def join_client_months(rows: DataFrame, table: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """Left-join a table with one row per client-month, without moving rows that are gathered by client.
+
+    Spark would shuffle them again for a join on both keys. So each client's table rows, which the calendar
+    bounds, become one map by month, and the join is on the client alone.
+    """
+    entry = F.struct("report_next_end", F.struct(*(name for name in table.columns if name not in KEY)))
+    clients = table.groupBy("client_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_by_month"))
+    joined = lookup(rows, clients, ["client_id"], "left", hot)
+    return joined.withColumn("_own", F.try_element_at("_by_month", "report_next_end")).select(*rows.columns, "_own.*")
+
+
 def assign_windows(
     events: DataFrame,
     length: int,
@@ -107,13 +119,14 @@ def assign_windows(
     *,
     bounds: Bounds = "calendar",
     requests: DataFrame | None = None,
+    hot: HotKeys = NO_HOT_KEYS,
     time: str = "event_time",
 ) -> DataFrame:
     """One row per event and report month whose window of ``length`` months holds it."""
     if length == EXPANDING and requests is None and not months.has_last:
         raise ValueError("An expanding window needs a last report month or a list of requests")
     timed = reachable(events, months, length, time).select("*", *window_reach(length, bounds, time))
-    return fan_out(timed, months, requests)
+    return fan_out(timed, months, requests, hot)
 
 
 def count_under_both_bounds(events: DataFrame, months: Months, origin: date) -> DataFrame:
@@ -141,7 +154,7 @@ def count_under_both_bounds(events: DataFrame, months: Months, origin: date) ->
     }
     # A client has a handful of rows per month. Bringing them together first means copies are never shuffled.
     return (
-        fan_out(alike.count().repartition("client_id"), months)
+        fan_out(gather(alike.count(), "client_id"), months)
         .withColumn("age", month_index("report_next_end") - F.col("month"))
         .groupBy(*KEY)
         .agg(*(F.expr(f"sum(if({inside}, count, 0)) AS {name}") for name, inside in windows.items()))

@@ -35,6 +35,11 @@ def merged_labels(spark: SparkSession, inputs: InputsOrFolder, *tables: str) ->
     return merge_labels(raw_labels(spark, inputs, *tables))
 
 
+def purchases(spark: SparkSession, inputs: InputsOrFolder, *tables: str) -> DataFrame:
+    """The ``merged_labels`` that show a purchase. The far more numerous others are dropped before the shuffle."""
+    return merge_labels(raw_labels(spark, inputs, *tables).where(F.greatest(*TARGETS) == 1))
+
+
 def inflation_factors(
     spark: SparkSession, inputs: InputsOrFolder, headers: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on location events. ``bounds="legacy"`` reproduces older tables; see ``operators.windows``."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,15 @@ from monthwise.months import KEY, Months
 from monthwise.operators import geo
 from monthwise.operators.profiling import histogram, impute_median
 from monthwise.operators.relational import fill_missing
-from monthwise.operators.skew import number_rows
-from monthwise.operators.windows import Bounds, count_under_both_bounds
-from monthwise.plans.common import FEATURE_MONTHS, ORIGIN, REQUESTED_MONTHS, answerable, merged_labels, requested_keys
-from monthwise.session import materialize
+from monthwise.operators.skew import HotKeys, number_rows, per_client
+from monthwise.operators.windows import Bounds, count_under_both_bounds, join_client_months
+from monthwise.plans.common import FEATURE_MONTHS, ORIGIN, REQUESTED_MONTHS, answerable, purchases, requested_keys
+from monthwise.session import run_together
 from monthwise.sources.readers import InputsOrFolder, load
 from monthwise.sources.schemas import TARGETS
 from monthwise.sources.tables import Outputs, Table
 
 
-def _publish_by_level(spark: SparkSession, output_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
-    """Write one CSV table per level, each row led by the month it describes and the report month."""
-    others = [column for column in rows.columns if column not in ("geo_level", "report_next_end")]
-    dated = rows.withColumn("report_end", shift_months("report_next_end", -1))
-    ordered = dated.selectExpr("geo_level", "report_end", "report_next_end", *others)
-    return Outputs(spark, output_dir).sink_csv(name, ordered, partition_by="geo_level")
-
-
 def geo_cell_month_stats(
     spark: SparkSession,
     inputs: InputsOrFolder,
@@ -37,9 +30,12 @@ def geo_cell_month_stats(
     bounds: Bounds = "calendar",
 ) -> DataFrame:
     """Publish each cell's monthly traffic and how much its visitors bought, by the train labels."""
-    months = Months.counted(first_month, month_count)
-    visits = geo.month_visits(load(spark, inputs, "geo_events"), months, bounds=bounds)
-    stats = geo.cell_label_stats(visits, merged_labels(spark, inputs, "train_targets"))
+    months, bought = Months.counted(first_month, month_count), purchases(spark, inputs, "train_targets")
+
+    def visitors(events: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.join_visitor_labels(geo.month_visits(events, months, bounds=bounds), bought, hot)
+
+    stats = geo.cell_label_stats(per_client(load(spark, inputs, "geo_events"), visitors))
     return _publish_by_level(spark, output_dir, "geo_cell_month_stats", stats)
 
 
@@ -52,8 +48,12 @@ def geo_client_cell_shares(
     bounds: Bounds = "calendar",
 ) -> DataFrame:
     """Publish the cells that each client visited in each month, with each cell's share of the visits."""
-    visits = geo.month_visits(load(spark, inputs, "geo_events"), months, bounds=bounds)
-    return _publish_by_level(spark, output_dir, "geo_client_cell_shares", geo.client_cell_share(visits))
+
+    def shares(events: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.client_cell_share(geo.month_visits(events, months, bounds=bounds), hot)
+
+    rows = per_client(load(spark, inputs, "geo_events"), shares)
+    return _publish_by_level(spark, output_dir, "geo_client_cell_shares", rows)
 
 
 def geo_client_top_cell(
@@ -65,8 +65,9 @@ def geo_client_top_cell(
     bounds: Bounds = "calendar",
 ) -> DataFrame:
     """Publish each client's most visited cell of each month."""
-    visits = geo.month_visits(load(spark, inputs, "geo_events"), months, bounds=bounds)
-    return _publish_by_level(spark, output_dir, "geo_client_top_cell", geo.top_cell(visits))
+    events = load(spark, inputs, "geo_events")
+    rows = per_client(events, lambda own, _: geo.top_cell(geo.month_visits(own, months, bounds=bounds)))
+    return _publish_by_level(spark, output_dir, "geo_client_top_cell", rows)
 
 
 def geo_cell_popularity(
@@ -81,8 +82,7 @@ def geo_cell_popularity(
     """Publish each coarse cell's traffic and purchases among requested clients, for the month and half-year."""
     events = load(spark, inputs, "geo_events")
     requests = answerable(requested_keys(spark, inputs, key_list), events, months)
-    visits = geo.half_year_visits(events, months, [4], bounds, requests=requests)
-    cells = geo.cell_popularity(visits, geo.window_purchases(merged_labels(spark, inputs), months, bounds))
+    cells = _cell_popularity(events, requests, purchases(spark, inputs), months, bounds)
     return Outputs(spark, output_dir).sink_parquet("geo_cell_popularity", cells)
 
 
@@ -92,15 +92,24 @@ def geo_feature_table(
     requests: DataFrame,
     months: Months = REQUESTED_MONTHS,
     bounds: Bounds = "calendar",
-    cells: DataFrame | None = None,
+    cell_table: str | None = None,
 ) -> DataFrame:
-    """The rows of ``geo_client_features``. Without ``cells``, their popularity comes from the same visits."""
+    """The rows of ``geo_client_features``, unpublished."""
     events = load(spark, inputs, "geo_events")
-    visits = geo.half_year_visits(events, months, bounds=bounds, requests=answerable(requests, events, months))
-    if cells is None:
-        visits = materialize(visits)
-        cells = geo.cell_popularity(visits, geo.window_purchases(merged_labels(spark, inputs), months, bounds))
-    return geo.enrich_with_cell_stats(geo.client_geo_profile(visits), cells)
+    requests = answerable(requests, events, months)
+
+    def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.client_geo_profile(geo.half_year_visits(own, months, bounds=bounds, requests=requests, hot=hot))
+
+    def popularity() -> DataFrame:
+        if cell_table:
+            return Table(spark, cell_table).read()
+        return _cell_popularity(events, requests, purchases(spark, inputs), months, bounds)
+
+    profile, cells, busy = run_together(
+        spark, partial(per_client, events, profiles), popularity, partial(HotKeys.find, events, "geohash_4")
+    )
+    return geo.enrich_with_cell_stats(profile, cells, "mode_geohash_4", busy)
 
 
 def geo_client_features(
@@ -118,8 +127,7 @@ def geo_client_features(
     They profile the half-year and the month at three levels, and add the popularity of the month's main
     coarse cell. ``cell_table`` is the path of a published ``geo_cell_popularity`` to reuse.
     """
-    cells = Table(spark, cell_table).read() if cell_table else None
-    features = geo_feature_table(spark, inputs, requested_keys(spark, inputs, key_list), months, bounds, cells)
+    features = geo_feature_table(spark, inputs, requested_keys(spark, inputs, key_list), months, bounds, cell_table)
     return Outputs(spark, output_dir).sink_parquet("geo_client_features", features)
 
 
@@ -127,19 +135,19 @@ def geo_top_five_cells(
     spark: SparkSession, inputs: InputsOrFolder, *, months: Months = FEATURE_MONTHS, count: int = 5
 ) -> DataFrame:
     """Each client's most visited cells of the last half-year, and the share of all visits they account for."""
-    best = geo.top_cells(geo.half_year_visits(load(spark, inputs, "geo_events"), months), count)
+    events = load(spark, inputs, "geo_events")
+    best = per_client(events, lambda own, hot: geo.top_cells(geo.half_year_visits(own, months), count, hot))
     return best.select("geo_level", *KEY, "cell_rank", "cell", "freq", "prc_use", "cum_prc_use")
 
 
 def cells_per_client_histogram(spark: SparkSession, inputs: InputsOrFolder, *, bins: int = 10) -> DataFrame:
     """How many different cells clients visit in a month, as a histogram per level."""
-    visits = geo.month_visits(load(spark, inputs, "geo_events"))
-    cells = visits.groupBy(*geo.CLIENT_LEVEL).agg(F.expr("count(*) AS cells"))
-    return histogram(cells, "cells", ["geo_level"], bins).withColumnRenamed("row_count", "client_months")
 
+    def cells_visited(events: DataFrame, _: HotKeys) -> DataFrame:
+        return geo.month_visits(events).groupBy(*geo.CLIENT_LEVEL).agg(F.count("*").alias("cells"))
 
-def _coarse_profile(events: DataFrame, months: Months) -> DataFrame:
-    return geo.visit_profile(geo.half_year_visits(events.where("geohash_4 IS NOT NULL"), months, [4]))
+    counts = per_client(load(spark, inputs, "geo_events"), cells_visited)
+    return histogram(counts, "cells", ["geo_level"], bins).withColumnRenamed("row_count", "client_months")
 
 
 def geo_features_median_imputed(
@@ -163,8 +171,17 @@ def geo_halfyear_cell_enrichment(
 
     The cell is measured on all its visitors, so these features don't depend on any sample.
     """
-    events = load(spark, inputs, "geo_events")
-    visitors = geo.join_visitor_labels(geo.month_visits(events, months, [4]), merged_labels(spark, inputs))
+    events, bought = load(spark, inputs, "geo_events"), purchases(spark, inputs)
+
+    def labelled_visits(own: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.join_visitor_labels(geo.month_visits(own, months, geo.COARSE), bought, hot)
+
+    visitors, profile, busy = run_together(
+        spark,
+        partial(per_client, events, labelled_visits),
+        partial(_coarse_profile, events, months),
+        partial(HotKeys.find, events, "geohash_4"),
+    )
     cells = geo.cell_traffic(visitors, TARGETS).selectExpr(
         "cell AS geohash_4",
         "report_next_end",
@@ -172,8 +189,8 @@ def geo_halfyear_cell_enrichment(
         "uniq_clients",
         *(f"cur_sum_{target} / uniq_clients AS rate_{target}" for target in TARGETS),
     )
-    main_cells = _coarse_profile(events, months).selectExpr(*KEY, "ftime_mode AS geohash_4_ftime")
-    return fill_missing(geo.enrich_with_cell_stats(main_cells, cells, via="geohash_4_ftime"))
+    main_cells = profile.selectExpr(*KEY, "ftime_mode AS geohash_4_ftime")
+    return fill_missing(geo.enrich_with_cell_stats(main_cells, cells, "geohash_4_ftime", busy))
 
 
 def window_bounds_comparison(
@@ -195,3 +212,28 @@ def client_geo_timeline(spark: SparkSession, inputs: InputsOrFolder, output_dir:
     )
     ordered = timeline.sortWithinPartitions("client_id", "event_no")
     return Outputs(spark, output_dir).sink_parquet("client_geo_timeline", ordered)
+
+
+def _publish_by_level(spark: SparkSession, output_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
+    """Write one CSV table per level, each row led by the month it describes and the report month."""
+    others = [column for column in rows.columns if column not in ("geo_level", "report_next_end")]
+    dated = rows.withColumn("report_end", shift_months("report_next_end", -1))
+    ordered = dated.selectExpr("geo_level", "report_end", "report_next_end", *others)
+    return Outputs(spark, output_dir).sink_csv(name, ordered, partition_by="geo_level")
+
+
+def _cell_popularity(
+    events: DataFrame, requests: DataFrame, labels: DataFrame, months: Months, bounds: Bounds
+) -> DataFrame:
+    bought = geo.window_purchases(labels, months, bounds)
+
+    def visitors(own: DataFrame, hot: HotKeys) -> DataFrame:
+        visits = geo.half_year_visits(own, months, geo.COARSE, bounds, requests=requests, hot=hot)
+        return join_client_months(visits, bought, hot)
+
+    return geo.cell_popularity(per_client(events, visitors))
+
+
+def _coarse_profile(events: DataFrame, months: Months) -> DataFrame:
+    known = events.where("geohash_4 IS NOT NULL")
+    return per_client(known, lambda own, _: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE)))
