@@ -5,7 +5,7 @@ are partitioned differently. Here every pass over the points serves all groups,
 only on the points and the seed, and the fit stops on the gain that one more reassignment would bring.
 """
 
-from collections.abc import Hashable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.matrices import pack, rows_by_value, squared_distances, to_matrix
+from monthwise.functions.matrices import rows_by_value, squared_distances, to_matrix
 from monthwise.operators.batches import map_vectors
-from monthwise.operators.moments import group_vector_mean
-from monthwise.session import collect_bounded
+from monthwise.operators.moments import add_up
+from monthwise.session import collect_bounded, small_table
 
 MAX_CENTRES = 10_000
 # Starting centres are picked among this many distinct points per cluster.
@@ -24,7 +24,7 @@ _CANDIDATES_PER_CLUSTER = 16
 # Squared distances below this share of a point's squared length are floating-point error.
 _NOISE = 1e-12
 
-_Centres = dict[Hashable, np.ndarray]
+_Centres = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,28 +41,47 @@ class Clusters:
 
     @classmethod
     def from_table(cls, table: DataFrame, dim: int) -> "Clusters":
+        """Load what ``to_table`` stored, to assign later months."""
         stored = collect_bounded(table, MAX_CENTRES, "cluster centres").sort_by("cluster_id")
-        return cls(_by_group(stored, "space", "anchor", dim), _by_group(stored, "space", "centre", dim), dim)
+        return cls(_by_group(stored, "anchor", dim), _by_group(stored, "centre", dim), dim)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per group (``space``) and cluster."""
         rows = [
-            (group, cluster, anchor.tolist(), centre.tolist())
+            {"space": group, "cluster_id": cluster, "anchor": anchor, "centre": centre}
             for group, anchors in self.anchors.items()
             for cluster, (anchor, centre) in enumerate(zip(anchors, self.centres[group]))
         ]
-        schema = "space string, cluster_id int, anchor array<double>, centre array<double>"
-        return spark.createDataFrame(rows, schema).coalesce(1)
+        return small_table(spark, rows, "space string, cluster_id int, anchor array<double>, centre array<double>")
 
-    def assign(self, points: DataFrame, vector: str, by: str, keep_vector: bool = False) -> DataFrame:
+    def assign(self, points: DataFrame, vector: str, by: str) -> DataFrame:
         """Replace the vector by ``cluster_id`` and ``centre_distance``; null for a group that was not fitted."""
 
         def compute(vectors: np.ndarray, groups: pa.Array) -> list:
-            chosen = _nearest(vectors, groups, self.anchors)
-            distances = np.sqrt(_squares_to(vectors, groups, self.centres, chosen))
+            chosen, distances = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.nan)
+            for group, rows in rows_by_value(groups):
+                if group in self.anchors:
+                    chosen[rows] = _nearest(vectors[rows], self.anchors[group])
+                    distances[rows] = np.linalg.norm(vectors[rows] - self.centres[group][chosen[rows]], axis=1)
             return [pa.array(chosen, mask=np.isnan(distances)), distances]
 
-        fields = "cluster_id int, centre_distance double"
-        return map_vectors(points, vector, self.dim, compute, fields, using=[by], keep_vector=keep_vector)
+        return map_vectors(points, vector, self.dim, compute, "cluster_id int, centre_distance double", using=[by])
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """What one pass found: for each anchor that some point chose, its ``members`` and their mean."""
+
+    anchors: np.ndarray
+    members: np.ndarray
+    means: np.ndarray
+    cost_to_anchors: float
+
+    def has_settled(self, following: "_Grouping", tolerance: float) -> bool:
+        """Whether the ``following`` pass, which moved each point to its nearest mean, gained too little."""
+        cost = self.cost_to_anchors - self.members @ np.square(self.means - self.anchors).sum(axis=1)
+        noise = _NOISE * (self.members @ np.square(self.means).sum(axis=1))
+        return cost - following.cost_to_anchors <= tolerance * cost + noise
 
 
 def fit_clusters(
@@ -74,30 +93,24 @@ def fit_clusters(
     distances by at most ``tolerance`` of it. ``points`` are read once per pass, so materialize them.
     """
     points = points.select(F.col(by).alias("space"), F.col(vector).alias("point"))
-    anchors = _starting_centres(points, dim, count, seed)
-    previous: dict[Hashable, tuple[np.ndarray, float]] = {}
-    fitted = Clusters({}, {}, dim)
+    anchors, previous, fitted = _starting_centres(points, dim, count, seed), {}, Clusters({}, {}, dim)
     while anchors:
-        labelled = _label(points.where(F.col("space").isin(list(anchors))), anchors, dim)
-        for group, (members, means, cost) in _cluster_means(labelled, dim).items():
-            used = anchors.pop(group)
-            noise = _NOISE * (members @ np.square(means).sum(axis=1))
-            if len(means) < count and (outlier := _outlier(labelled, group, dim)) is not None:
-                anchors[group] = np.vstack([means, outlier])
-                previous.pop(group, None)
-            elif group in previous and previous[group][1] - cost <= tolerance * previous[group][1] + noise:
-                fitted.anchors[group], fitted.centres[group] = previous[group][0], used
+        groupings, anchors = _group_points(points, anchors, dim, count), {}
+        for group, grouping in groupings.items():
+            earlier = previous.pop(group, None)
+            stray = _farthest_stray(points, group, grouping.means) if len(grouping.means) < count else None
+            if stray is not None:
+                anchors[group] = np.vstack([grouping.means, stray])
+            elif earlier is not None and earlier.has_settled(grouping, tolerance):
+                fitted.anchors[group], fitted.centres[group] = earlier.anchors, earlier.means
             else:
-                anchors[group] = means
-                previous.pop(group, None)
-                if len(means) == len(used):
-                    previous[group] = used, cost - members @ np.square(means - used).sum(axis=1)
+                anchors[group], previous[group] = grouping.means, grouping
     return fitted
 
 
-def _by_group(table: pa.Table, by: str, vector: str, dim: int) -> _Centres:
+def _by_group(table: pa.Table, vector: str, dim: int) -> _Centres:
     matrix = to_matrix(table[vector], dim)
-    return {group: matrix[members] for group, members in rows_by_value(table[by])}
+    return {group: matrix[rows] for group, rows in rows_by_value(table["space"])}
 
 
 def _starting_centres(points: DataFrame, dim: int, count: int, seed: int) -> _Centres:
@@ -107,7 +120,7 @@ def _starting_centres(points: DataFrame, dim: int, count: int, seed: int) -> _Ce
     lowest = buckets.agg(F.min_by("point", "hash").alias("point"))
     sample = collect_bounded(lowest, MAX_CENTRES * _CANDIDATES_PER_CLUSTER, "starting points").sort_by("bucket")
     centres = {}
-    for group, candidates in _by_group(sample, "space", "point", dim).items():
+    for group, candidates in _by_group(sample, "point", dim).items():
         random = np.random.default_rng(seed)
         chosen = [random.integers(len(candidates))]
         gaps = np.square(candidates - candidates[chosen[0]]).sum(axis=1)
@@ -120,51 +133,41 @@ def _starting_centres(points: DataFrame, dim: int, count: int, seed: int) -> _Ce
     return centres
 
 
-def _nearest(vectors: np.ndarray, groups: pa.Array, anchors: _Centres) -> np.ndarray:
+def _nearest(vectors: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Each point's nearest anchor. Near-ties go to the first, so equal points always agree."""
-    chosen = np.zeros(len(vectors), np.int32)
-    for group, members in rows_by_value(groups):
-        if group in anchors:
-            origin = anchors[group].mean(axis=0)
-            squares = squared_distances(vectors[members] - origin, anchors[group] - origin)
-            bar = squares.min(axis=1) + _NOISE * np.abs(squares).max(axis=1)
-            chosen[members] = (squares <= bar[:, None]).argmax(axis=1)
-    return chosen
-
-
-def _squares_to(vectors: np.ndarray, groups: pa.Array, centres: _Centres, chosen: np.ndarray) -> np.ndarray:
-    squares = np.full(len(vectors), np.nan)
-    for group, members in rows_by_value(groups):
-        if group in centres:
-            squares[members] = np.square(vectors[members] - centres[group][chosen[members]]).sum(axis=1)
-    return squares
-
-
-def _label(points: DataFrame, anchors: _Centres, dim: int) -> DataFrame:
-    """Each point's cluster and ``cost``. The cost is also appended to the point, to be averaged with it."""
-    anchors = dict(anchors)
-
-    def compute(vectors: np.ndarray, groups: pa.Array) -> list:
-        chosen = _nearest(vectors, groups, anchors)
-        costs = _squares_to(vectors, groups, anchors, chosen)
-        return [chosen, costs, pack(np.column_stack([vectors, costs]))]
-
-    return map_vectors(points, "point", dim, compute, "cluster_id int, cost double, extended binary", using=["space"])
-
-
-def _cluster_means(labelled: DataFrame, dim: int) -> dict[Hashable, tuple[np.ndarray, np.ndarray, float]]:
-    """Per group: the sizes and means of its non-empty clusters, and the summed cost of its points."""
-    means = group_vector_mean(labelled, ["space", "cluster_id"], "extended", dim + 1, packed=True, few_groups=True)
-    table = collect_bounded(means, MAX_CENTRES, "clusters").sort_by("cluster_id")
-    sizes, extended = table["members"].to_numpy(), to_matrix(table["mean_embedding"], dim + 1)
-    return {
-        group: (sizes[rows], extended[rows, :dim], sizes[rows] @ extended[rows, dim])
-        for group, rows in rows_by_value(table["space"])
-    }
-
-
-def _outlier(labelled: DataFrame, group: Hashable, dim: int) -> np.ndarray | None:
-    """The point farthest from its anchor, to found a missing cluster; None if all lie on their anchors."""
-    worst = labelled.where(F.col("space") == group).orderBy(F.desc("cost"), "extended").first()
-    point = np.frombuffer(worst["extended"])[:dim]
-    return point if worst["cost"] > _NOISE * np.square(point).sum() else None
+    origin = anchors.mean(axis=0)
+    squares = squared_distances(vectors - origin, anchors - origin)
+    bar = squares.min(axis=1) + _NOISE * np.abs(squares).max(axis=1)
+    return (squares <= bar[:, None]).argmax(axis=1)
+
+
+def _group_points(points: DataFrame, anchors: _Centres, dim: int, count: int) -> dict[str, _Grouping]:
+    """One pass over the points. Each task sends only every cluster's size, cost and summed points."""
+
+    def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for group, vectors in _by_group(batch, "point", dim).items():
+            chosen, sums = _nearest(vectors, anchors[group]), np.zeros((count, dim + 2))
+            for cluster in np.unique(chosen):
+                own = vectors[chosen == cluster]
+                sums[cluster] = np.append([len(own), np.square(own - anchors[group][cluster]).sum()], own.sum(axis=0))
+            yield group, sums.ravel()
+
+    groupings = {}
+    for group, sums in add_up(points.where(F.col("space").isin(list(anchors))), tally, dim, count * (dim + 2)).items():
+        sums = sums.reshape(count, dim + 2)
+        used = np.flatnonzero(sums[:, 0])
+        groupings[group] = _Grouping(anchors[group][used], sums[used, 0], sums[used, 2:] / sums[used, :1], sums[:, 1].sum())
+    return groupings
+
+
+def _farthest_stray(points: DataFrame, group: str, means: np.ndarray) -> np.ndarray | None:
+    """The point farthest from every mean, to found a missing cluster; None if all points lie on one."""
+    dim = means.shape[1]
+
+    def compute(vectors: np.ndarray) -> list[np.ndarray]:
+        squares = np.square(vectors - means[_nearest(vectors, means)]).sum(axis=1)
+        return [np.where(squares > _NOISE * np.square(vectors).sum(axis=1), squares, 0.0)]
+
+    gaps = map_vectors(points.where(F.col("space") == group), "point", dim, compute, "gap double", keep_vector=True)
+    farthest = gaps.where("gap > 0").orderBy(F.desc("gap"), "point").limit(1).toArrow()
+    return to_matrix(farthest["point"], dim)[0] if farthest.num_rows else None

@@ -24,7 +24,8 @@ def fit_components(rows: DataFrame, vector: str, by: str, dim: int, count: int)
         values, columns = np.linalg.eigh(covariances)
         variances = values[:, ::-1][:, :count]
         axes = np.array([orient(matrix.T[::-1][:count]).ravel() for matrix in columns])
-        return [moments.members, moments.mean, axes, np.where(variances < _NEGLIGIBLE * totals[:, None], 0, variances), totals]
+        variances = np.where(variances < _NEGLIGIBLE * totals[:, None], 0, variances)
+        return [moments.members, moments.mean, axes, variances, totals]
 
     fields = "vector_count bigint, mean array<double>, axes array<double>, variances array<double>, total double"
     partials = partial_moments(rows, [by], vector, dim, "scatter")
@@ -41,7 +42,8 @@ def explained_variance(components: DataFrame, by: str) -> DataFrame:
         "variance AS explained_variance",
         "variance / total AS explained_ratio",
     )
-    return shares.withColumn("cumulative_ratio", F.sum("explained_ratio").over(Window.partitionBy(by).orderBy("component")))
+    so_far = Window.partitionBy(by).orderBy("component")
+    return shares.withColumn("cumulative_ratio", F.sum("explained_ratio").over(so_far))
 
 
 def project(rows: DataFrame, components: DataFrame, vector: str, by: str, dim: int, count: int) -> DataFrame:

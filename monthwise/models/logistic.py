@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.columns import quoted
 from monthwise.functions.matrices import to_matrix
 from monthwise.operators.batches import map_vectors
-from monthwise.session import collect_bounded, run_together
+from monthwise.session import collect_bounded, run_together, small_table
 
 MAX_MODELS = 100
 _MODEL_SCHEMA = "model string, features array<string>, weights array<double>, intercept double"
@@ -32,17 +32,18 @@ def fit_models(
     one class gives an infinite intercept, so that it scores that class's value; an empty one scores 0.
     """
 
-    def fit(name: str, rows: DataFrame) -> tuple:
+    def fit(rows: DataFrame) -> dict:
         lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
-            return name, list(features), [0.0] * len(features), float("inf" if highest else "-inf")
+            return {"weights": np.zeros(len(features)), "intercept": np.inf if highest else -np.inf}
         learner = LogisticRegression(regParam=2 * penalty, standardization=standardize, tol=tolerance, maxIter=1000)
         model = learner.fit(rows.select("label", array_to_vector(F.col("features")).alias("features")))
-        return name, list(features), model.coefficients.toArray().tolist(), model.intercept
+        return {"weights": model.coefficients.toArray(), "intercept": model.intercept}
 
     spark = next(iter(examples.values())).sparkSession
-    fitted = run_together(spark, *(partial(fit, name, rows) for name, rows in examples.items()))
-    return spark.createDataFrame(fitted, _MODEL_SCHEMA).coalesce(1)
+    fitted = run_together(spark, *(partial(fit, rows) for rows in examples.values()))
+    models = [{"model": name, "features": list(features), **model} for name, model in zip(examples, fitted)]
+    return small_table(spark, models, _MODEL_SCHEMA)
 
 
 def score_rows(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:

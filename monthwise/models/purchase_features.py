@@ -15,6 +15,7 @@ from monthwise.operators.labels import merge_labels
 from monthwise.operators.money import payment_features
 from monthwise.operators.relational import merge_feature_blocks, union_all
 from monthwise.operators.similarity import VectorSet, extreme_prototype
+from monthwise.operators.skew import HotKeys, per_client
 from monthwise.operators.windows import HALF_YEAR, assign_windows
 from monthwise.sources.schemas import TARGETS
 
@@ -49,7 +50,11 @@ def payment_block(keys: DataFrame, valued: DataFrame) -> DataFrame:
 
 def geo_block(keys: DataFrame, events: DataFrame) -> DataFrame:
     """How much and how widely the client moved."""
-    return geo.visit_profile(geo.half_year_visits(events, levels=[4], requests=keys)).selectExpr(
+
+    def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.visit_profile(geo.half_year_visits(own, levels=geo.COARSE, requests=keys, hot=hot))
+
+    return per_client(events, profiles).selectExpr(
         *KEY,
         "log1p(ftime_cnt) AS half_year_visits",
         "log1p(month_cnt) AS month_visits",

@@ -7,23 +7,24 @@ a generalized eigenproblem, so training takes one distributed pass and no labels
 1. Each event's attributes are hashed into ``SLOTS`` counters, per client and half month.
 2. The two halves of a client-month form a pair. Spark adds up the scatter of the pairs' sums (what tells
    clients apart) and of their differences (noise). The encoder keeps the directions with the best ratio.
-3. A client-month's embedding averages the client's encoded earlier months, recent ones weighing more.
+3. A client-month's embedding adds up the client's encoded earlier months, recent ones weighing more.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_end, month_index
-from monthwise.functions.matrices import orient, to_matrix, unit_rows
-from monthwise.months import month_number
-from monthwise.operators.batches import map_groups
-from monthwise.operators.moments import Moments, merge_moments, partial_moments
-from monthwise.operators.relational import union_all, union_tagged
+from monthwise.functions.dates import month_index
+from monthwise.functions.matrices import orient, rows_by_value, to_column, unit_rows
+from monthwise.months import KEY, month_number
+from monthwise.operators.batches import extended_schema, small_batches
+from monthwise.operators.moments import add_up
+from monthwise.operators.skew import HotKeys, gather, per_client
 from monthwise.session import collect_bounded
 from monthwise.sources.schemas import TRANSACTION_CODES
 
@@ -33,77 +34,70 @@ MONTHLY_DECAY = 0.7
 
 _RHYTHM = ("dayofweek(event_time)", "hour(event_time) div 4")
 _AMOUNT_SCALE = "if(abs(amount) < double('inf'), sign(amount) * rint(log2(1 + abs(amount))), NULL)"
-# What describes an event of each kind, as SQL over its table.
+# What describes an event of each kind, as SQL over its table. The first attribute is never null.
 EVENT_ATTRIBUTES = {
-    "trx": (*TRANSACTION_CODES, _AMOUNT_SCALE, *_RHYTHM),
-    "geo": ("geohash_4", "geohash_5", "geohash_6", *_RHYTHM),
+    "trx": (*_RHYTHM, *TRANSACTION_CODES, _AMOUNT_SCALE),
+    "geo": (*_RHYTHM, "geohash_4", "geohash_5", "geohash_6"),
 }
 
 # The scatter matrices start from a prior worth this many pairs, which settles directions without data.
 _PRIOR_PAIRS = 200
-_CLIENT = ["client_id", "emb_kind"]
+# Training adds up the number of pairs, their total, and two matrices of products.
+_TALLY_PARTS = np.cumsum([1, SLOTS, SLOTS**2, SLOTS**2])
 
 
-def count_tokens(events: Mapping[str, DataFrame]) -> DataFrame:
-    """Per kind, client, month, half of it and slot: how many event attributes hash there.
+def monthly_tokens(events: DataFrame, kind: str) -> DataFrame:
+    """Per client and month: its ``events``, and ``tokens``: how often each slot was hit ``early`` and ``late``.
 
-    However many events a client has, at most ``2 * SLOTS`` rows per month remain. Each event is counted
-    once in ``events``, with its last attribute, which is never null.
+    However many events a client has, a month's row holds at most ``SLOTS`` tokens.
     """
 
-    def tokens(kind: str, rows: DataFrame) -> DataFrame:
-        attributes = EVENT_ATTRIBUTES[kind]
-        slots = [f"nvl2({a}, int(pmod(xxhash64({n}, {a}), {SLOTS})), NULL)" for n, a in enumerate(attributes)]
-        return (
-            rows.where("event_time IS NOT NULL")
-            .withColumns({"month": month_index("event_time"), "half": F.expr("int(day(event_time) > 15)")})
-            .selectExpr("client_id", "month", "half", f"posexplode(array({', '.join(slots)})) AS (place, slot)")
-            .where("slot IS NOT NULL")
-            .selectExpr("client_id", "month", "half", "slot", f"place = {len(attributes) - 1} AS counted")
-        )
-
-    tagged = union_tagged({kind: tokens(kind, rows) for kind, rows in events.items()}, "emb_kind")
-    return tagged.groupBy(*_CLIENT, "month", "half", "slot").agg(
-        F.expr("count(*) AS tokens"), F.expr("count_if(counted) AS events")
+    def count(own: DataFrame, _: HotKeys) -> DataFrame:
+        hits = own.selectExpr("client_id", "month", "is_late", "posexplode(slots) AS (place, slot)")
+        by_slot = hits.where("slot IS NOT NULL").groupBy("client_id", "month", "slot")
+        counts = ["count_if(NOT is_late) AS early", "count_if(is_late) AS late", "count_if(place = 0) AS events"]
+        by_month = by_slot.agg(*map(F.expr, counts)).groupBy("client_id", "month")
+        return by_month.agg(F.sum("events").alias("events"), F.expr("collect_list(struct(slot, early, late)) AS tokens"))
+
+    slots = [
+        F.expr(f"nvl2({attribute}, int(pmod(xxhash64({place}, {attribute}), {SLOTS})), NULL)")
+        for place, attribute in enumerate(EVENT_ATTRIBUTES[kind])
+    ]
+    hashed = events.where("event_time IS NOT NULL").select(
+        "client_id",
+        month_index("event_time").alias("month"),
+        (F.day("event_time") > 15).alias("is_late"),
+        F.array(*slots).alias("slots"),
     )
+    return per_client(hashed, count).withColumn("emb_kind", F.lit(kind))
 
 
-def train_encoders(counts: DataFrame, before: date, dim: int, seed: int) -> DataFrame:
-    """One row per kind with the ``centre`` and ``weights`` learned from the months before that of ``before``."""
-
-    def pair_views(client: pa.RecordBatch) -> Iterator[dict]:
-        for halves in _count_grid(client)[1]:
-            if halves.any(axis=1).all():
-                early, late = _profiles(halves)
-                yield {"view": "sum", "vector": (early + late).tobytes()}
-                yield {"view": "difference", "vector": (early - late).tobytes()}
-
-    def finish(moments: Moments) -> list[np.ndarray]:
-        return [moments.mean, moments.scatter().reshape(len(moments.members), -1)]
-
-    earlier = counts.where(f"month < {month_number(before)}")
-    views = map_groups(earlier, _CLIENT, [], pair_views, "view string, vector binary")
-    keys, fields = ["emb_kind", "view"], "mean array<double>, scatter array<double>"
-    partials = partial_moments(views, keys, "vector", SLOTS, "scatter")
-    scatters = merge_moments(partials, keys, SLOTS, "scatter", finish, fields, few_groups=True)
-    table = collect_bounded(scatters, 2 * len(EVENT_ATTRIBUTES), "scatter matrices")
-    names = list(zip(table["emb_kind"].to_pylist(), table["view"].to_pylist()))
-    means = dict(zip(names, to_matrix(table["mean"], SLOTS)))
-    matrices = dict(zip(names, to_matrix(table["scatter"], SLOTS**2).reshape(-1, SLOTS, SLOTS)))
-    encoders = [
-        {
-            "emb_kind": kind,
-            "centre": means.get((kind, "sum"), np.zeros(SLOTS)) / 2,
-            "weights": _best_directions(
-                matrices.get((kind, "sum"), 0), matrices.get((kind, "difference"), 0), dim, seed
-            ).ravel(),
-        }
-        for kind in EVENT_ATTRIBUTES
-    ]
-    return counts.sparkSession.createDataFrame(pa.Table.from_pylist(encoders))
+def train_encoders(months: DataFrame, before: date, dim: int, seed: int) -> DataFrame:
+    """One row per kind with the ``centre`` and ``weights`` learned from the months before that of ``before``.
 
+    ``pairs`` tells how many examples there were. With none, the encoder is a seeded random projection.
+    """
 
-def encode_requests(counts: DataFrame, requests: DataFrame, encoders: DataFrame) -> DataFrame:
+    def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        early, late = (_densified(*_profiles(batch["tokens"], half), len(batch)) for half in ("early", "late"))
+        for kind, rows in rows_by_value(batch["emb_kind"]):
+            sums, gaps = early[rows] + late[rows], early[rows] - late[rows]
+            yield kind, np.concatenate([[len(sums)], sums.sum(axis=0), (sums.T @ sums).ravel(), (gaps.T @ gaps).ravel()])
+
+    paired = "array_max(tokens.early) > 0 AND array_max(tokens.late) > 0"
+    examples = months.where(f"month < {month_number(before)} AND {paired}").select("emb_kind", "tokens")
+    tallies = add_up(examples, tally, SLOTS, int(_TALLY_PARTS[-1]))
+    encoders = []
+    for kind in EVENT_ATTRIBUTES:
+        (pairs,), total, products, noise = np.split(tallies.get(kind, np.zeros(_TALLY_PARTS[-1])), _TALLY_PARTS[:-1])
+        mean = total / max(pairs, 1)
+        signal = products.reshape(SLOTS, SLOTS) - np.outer(total, mean)
+        weights = _best_directions(signal, noise.reshape(SLOTS, SLOTS), dim, seed)
+        encoders.append({"emb_kind": kind, "pairs": int(pairs), "centre": mean / 2, "weights": weights.ravel()})
+    return months.sparkSession.createDataFrame(pa.Table.from_pylist(encoders))
+
+
+def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame) -> DataFrame:
     """Per request and kind: the ``event_count`` before the report month, and ``emb_trx``, their embedding.
 
     Embeddings have length 1, or are all zero where the client has no earlier event.
@@ -113,39 +107,45 @@ def encode_requests(counts: DataFrame, requests: DataFrame, encoders: DataFrame)
         kind.as_py(): (centre.values.to_numpy(), weights.values.to_numpy().reshape(-1, SLOTS))
         for kind, centre, weights in zip(stored["emb_kind"], stored["centre"], stored["weights"])
     }
-
-    def encode(client: pa.RecordBatch) -> Iterator[dict]:
-        asked = client["slot"].null_count
-        reports, history = client["month"].to_numpy()[:asked], client[asked:]
-        centre, weights = models[client["emb_kind"][0].as_py()]
-        months, grid = _count_grid(history)
-        ages = reports[:, None] - months
-        recency = np.where(ages > 0, MONTHLY_DECAY ** np.maximum(ages, 0), 0)
-        vectors = unit_rows(recency @ (_profiles(grid.sum(axis=1)) - centre) @ weights.T)
-        seen = (reports[:, None] > history["month"].to_numpy()) @ history["events"].to_numpy()
-        for report, events, vector in zip(reports, seen, vectors.astype(np.float32)):
-            yield {"report": report, "event_count": events, "emb_trx": vector}
-
-    # Requests travel with the counts as rows without a slot, and sort before them.
-    asked = requests.select(
-        "client_id", month_index("report_next_end").alias("month"), F.explode(F.lit(list(models))).alias("emb_kind")
+    client, report = ["client_id", "emb_kind"], month_index("report_next_end")
+    # A client's history has at most one entry per calendar month.
+    histories = gather(months, *client).groupBy(*client).agg(F.expr("collect_list(struct(month, events, tokens)) AS past"))
+    asked = (
+        requests.withColumn("emb_kind", F.explode(F.lit(list(models))))
+        .join(histories, client, "left")
+        .withColumns({"report": report, "past": F.filter("past", lambda entry: entry["month"] < report)})
+        .withColumn("event_count", F.expr("coalesce(aggregate(past.events, 0L, (a, b) -> a + b), 0)"))
     )
-    fields = "report int, event_count bigint, emb_trx array<float>"
-    encoded = map_groups(union_all([counts, asked]), _CLIENT, ["slot"], encode, fields)
-    return encoded.select("client_id", month_end("report").alias("report_next_end"), "emb_kind", "event_count", "emb_trx")
+    kept = [*KEY, "emb_kind", "event_count"]
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, SLOTS):
+            for kind, of_kind in rows_by_value(batch["emb_kind"]):
+                rows, (centre, weights) = batch.filter(of_kind), models[kind]
+                vectors = unit_rows(_recent_profile(rows["past"], rows["report"].to_numpy(), centre) @ weights.T)
+                yield rows.select(kept).append_column("emb_trx", to_column(vectors.astype(np.float32)))
+
+    return asked.mapInArrow(encode, extended_schema(asked, kept, "emb_trx array<float>"))
+
+
+def _profiles(tokens: pa.ListArray, *halves: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, slot and value of each count, damped and normalized so that what a client does outweighs how often."""
+    entries, rows = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
+    damped = np.log1p(sum(entries.field(half).to_numpy() for half in halves))
+    return rows, entries.field("slot").to_numpy(), damped / np.sqrt(np.bincount(rows, damped**2))[rows]
 
 
-def _count_grid(counts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A client's active months, and their token counts by month, half and slot."""
-    months, rows = np.unique(counts["month"].to_numpy(), return_inverse=True)
-    grid = np.zeros((len(months), 2, SLOTS))
-    grid[rows, counts["half"].to_numpy(), counts["slot"].to_numpy()] = counts["tokens"].to_numpy()
-    return months, grid
+def _densified(rows: np.ndarray, slots: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
+    return np.bincount(rows * SLOTS + slots, values, height * SLOTS).reshape(height, SLOTS)
 
 
-def _profiles(counts: np.ndarray) -> np.ndarray:
-    """Damp and normalize counts, so that what a client does matters more than how often."""
-    return unit_rows(np.log1p(counts))
+def _recent_profile(past: pa.ListArray, reports: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Per row, the sum of its centred monthly profiles, each discounted by its age."""
+    months, owners = past.flatten(), pc.list_parent_indices(past).to_numpy()
+    recency = MONTHLY_DECAY ** (reports[owners] - months.field("month").to_numpy())
+    of_month, slots, values = _profiles(months.field("tokens"), "early", "late")
+    totals = _densified(owners[of_month], slots, values * recency[of_month], len(past))
+    return totals - np.outer(np.bincount(owners, recency, len(past)), centre)
 
 
 def _best_directions(signal: np.ndarray, noise: np.ndarray, dim: int, seed: int) -> np.ndarray:

@@ -34,6 +34,15 @@ class Months:
         if self.first_number > self.last_number:
             raise ValueError(f"The first month {self.first} is after the last month {self.last}")
 
+    def __str__(self) -> str:
+        return f"{self.first if self.has_first else ''}..{self.last if self.has_last else ''}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Months":
+        """Read ``2022-02..2023-02``. Either end may be empty."""
+        first, last = text.split("..")
+        return cls(first or _EARLIEST, last or _LATEST)
+
     @classmethod
     def counted(cls, first: str, count: int) -> "Months":
         """``count`` months from ``first`` on."""

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from monthwise.functions.matrices import is_present, scatter_rows, to_column, to_matrix
+from monthwise.operators.skew import gather
 
 # Keeps a batch's matrices within a few dozen megabytes, whatever the session's Arrow batch size.
 _BATCH_ELEMENTS = 2**21
@@ -98,4 +99,19 @@ def map_groups(
         while chunk := list(islice(described, _OUTPUT_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return gather(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def combine_copies(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows within each batch into one, with their number in ``copies``. There is no shuffle.
+
+    Spark does this by itself before an aggregate, but not before it deduplicates a stream.
+    """
+    names = rows.columns
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns([*names, "copies"]).to_batches()
+
+    return rows.mapInArrow(run, extended_schema(rows, names, "copies bigint"))

@@ -116,10 +116,12 @@ def products_ever_bought(labels: DataFrame) -> DataFrame:
     return with_any_purchase(labels.groupBy("client_id").agg(*_largest_targets()))
 
 
-def label_balance(labels: DataFrame, names: Sequence[str] = PURCHASE_LABELS) -> DataFrame:
-    """Per label, the positive and negative rows and the positives per 100 negatives."""
-    counts = labels.selectExpr("count(*) AS labelled", *(f"count_if({n} = 1) AS {n}" for n in names))
-    return counts.unpivot("labelled", list(names), "label", "positives").selectExpr(
+def label_balance(labels: DataFrame, by: Sequence[str] = (), names: Sequence[str] = PURCHASE_LABELS) -> DataFrame:
+    """Per group and label, the positive and negative rows and the positives per 100 negatives."""
+    positives = [F.count_if(F.col(name) == 1).alias(name) for name in names]
+    counts = labels.groupBy(*by).agg(F.count("*").alias("labelled"), *positives)
+    return counts.unpivot([*by, "labelled"], list(names), "label", "positives").selectExpr(
+        *by,
         "label",
         "positives",
         "labelled - positives AS negatives",
@@ -145,6 +147,11 @@ def with_scoring_rows(labels: DataFrame, keys: DataFrame) -> DataFrame:
     return known.unionByName(keys.selectExpr(*KEY, *(f"0 AS {t}" for t in TARGETS), "true AS is_scoring"))
 
 
+def with_holdout(client_months: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Add ``holdout``: ``test`` if that list names the client, else ``val`` if that one does, else null."""
+    return client_months.join(holdout.groupBy("client_id").agg(F.min("holdout").alias("holdout")), "client_id", "left")
+
+
 def attach_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Give each row the merged labels of its client and report month. Many rows may share one label."""
     return lookup(rows, by_report_month(labels), KEY, how)

@@ -1,4 +1,4 @@
-"""Element-wise aggregates of vectors, in a partial and a final step like Spark's own aggregates.
+"""Element-wise sums, means and spreads of vectors, combined before and after one shuffle.
 
 A *partial* holds a group's count, its packed total and, if asked for, a packed measure of spread. Each
 task reduces its rows to partials before the shuffle, and reducers fold them as they stream by, so no
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.matrices import is_present, pack, scatter_rows, to_column, to_matrix
 from monthwise.operators.batches import extended_schema, run_starts, small_batches
+from monthwise.session import collect_bounded, shuffle_partitions
 
 # "ranges": squared deviations, minimum and maximum per element. "scatter": all products of deviations.
 Spread = Literal["ranges", "scatter"] | None
@@ -27,6 +28,7 @@ _STATE = ["members", "total", "spread"]
 _STATE_FIELDS = "members bigint, total binary, spread binary"
 # How many of its heaviest groups a task keeps combining from one batch to the next.
 _CARRIED_GROUPS = 256
+_MAX_TALLIES = 100
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ def merge_moments(
     With ``few_groups`` every task has a partial of every key. Jobs that are configured for many
     partitions then merge in two levels, so that no reducer has to read a partial from every task.
     """
-    branches = math.isqrt(int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    branches = math.isqrt(shuffle_partitions(partials.sparkSession))
     if few_groups and branches >= 4:
         branched = partials.withColumn("_branch", F.spark_partition_id() % branches)
         partials = merge_moments(branched, [*keys, "_branch"], dim, spread, Moments.state, _STATE_FIELDS)
@@ -144,17 +146,36 @@ def merge_moments(
     return partials.select(*keys, *_STATE).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def group_vector_mean(
-    rows: DataFrame, keys: Sequence[str], vector: str, dim: int, *, packed: bool = False, few_groups: bool = False
-) -> DataFrame:
+def add_up(
+    rows: DataFrame, tally: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]], dim: int, width: int
+) -> dict[str, np.ndarray]:
+    """One pass of model fitting: sum the few named arrays of ``width`` values that ``tally`` makes of each batch.
+
+    ``dim`` is the length of the vectors in a row, and only limits the size of a batch.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in small_batches(batches, dim):
+            for name, values in tally(batch):
+                sums[name] = sums.get(name, 0) + values
+        for name, total in sums.items():
+            yield pa.record_batch([[name], [1], pack(total[None]), pa.nulls(1, pa.binary())], names=["name", *_STATE])
+
+    partials = rows.mapInArrow(run, f"name string, {_STATE_FIELDS}")
+    merged = merge_moments(partials, ["name"], width, None, Moments.state, _STATE_FIELDS, few_groups=True)
+    table = collect_bounded(merged, _MAX_TALLIES, "tallies")
+    return dict(zip(table["name"].to_pylist(), to_matrix(table["total"], width)))
+
+
+def group_vector_mean(rows: DataFrame, keys: Sequence[str], vector: str, dim: int, packed: bool = False) -> DataFrame:
     """Per key: ``members``, the element-wise ``mean_embedding``, and ``sum_embedding``, a scalar total."""
 
     def finish(moments: Moments) -> list:
         return [moments.members, pack(moments.mean) if packed else moments.mean, moments.total.sum(axis=1)]
 
     fields = f"members bigint, mean_embedding {'binary' if packed else 'array<double>'}, sum_embedding double"
-    partials = partial_moments(rows, keys, vector, dim)
-    return merge_moments(partials, keys, dim, None, finish, fields, few_groups=few_groups)
+    return merge_moments(partial_moments(rows, keys, vector, dim), keys, dim, None, finish, fields)
 
 
 def group_vector_variance(rows: DataFrame, keys: Sequence[str], vector: str, dim: int) -> DataFrame:

@@ -7,13 +7,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import days_between, parse_date
-from monthwise.months import KEY
+from monthwise.functions.dates import days_between, event_report_month, parse_date
+from monthwise.months import KEY, Months
 from monthwise.operators import coverage, validation
 from monthwise.operators.labels import PURCHASE_LABELS, merge_labels, scoring_keys
 from monthwise.operators.profiling import profile_table, repeated_keys
 from monthwise.operators.relational import union_all, union_tagged
-from monthwise.plans.common import LABEL_TABLES, inflation_factors, raw_labels, requested_keys
+from monthwise.operators.windows import MONTH, assign_windows, report_calendar
+from monthwise.plans.common import FEATURE_MONTHS, LABEL_TABLES, inflation_factors, raw_labels, requested_keys
 from monthwise.session import materialize, run_together
 from monthwise.sources.readers import CLIENT_LIST, InputsOrFolder, load, load_all, scan_csv_keys
 from monthwise.sources.schemas import TARGETS
@@ -81,6 +82,40 @@ def request_coverage_by_month(spark: SparkSession, inputs: InputsOrFolder) -> Da
     return coverage.request_coverage(requested_keys(spark, inputs), _load_sources(spark, inputs, EVENT_SOURCES))
 
 
+def source_volume_by_month(spark: SparkSession, inputs: InputsOrFolder, *, months: Months = FEATURE_MONTHS) -> DataFrame:
+    """The report calendar with each event source's rows and clients, so that a missing delivery stands out."""
+    sources = _load_sources(spark, inputs, EVENT_SOURCES)
+    events = union_tagged({name: rows.select("client_id", "event_time") for name, rows in sources.items()}, "source")
+    clients = assign_windows(events, MONTH, months).groupBy("source", *KEY).count()
+    volumes = (
+        clients.groupBy("report_next_end")
+        .pivot("source", list(sources))
+        .agg(F.sum("count").alias("rows"), F.count("client_id").alias("clients"))
+    )
+    return report_calendar(spark, months).join(volumes, "report_next_end", "left").fillna(0)
+
+
+def month_key_drift(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
+    """Per report month, the dialogs that find a label, and those that did when month shifts kept the day number.
+
+    Older tables were keyed that way and silently lost the dialogs of short months; this measures the loss.
+    """
+    keys = event_report_month("event_time"), event_report_month("event_time", snap=False)
+    dialogs = load(spark, inputs, "dialogs").where("event_time IS NOT NULL").groupBy("client_id", *keys).count()
+    labelled = raw_labels(spark, inputs).groupBy("client_id").agg(F.collect_set("mon").alias("months"))
+    return (
+        dialogs.toDF(*KEY, "legacy_key", "dialogs")
+        .join(labelled, "client_id", "left")
+        .groupBy("report_next_end")
+        .agg(
+            F.expr("sum(dialogs) AS dialog_count"),
+            F.expr("sum(if(array_contains(months, report_next_end), dialogs, 0)) AS labelled"),
+            F.expr("sum(if(legacy_key != report_next_end, dialogs, 0)) AS legacy_misdated"),
+            F.expr("sum(if(array_contains(months, legacy_key), dialogs, 0)) AS legacy_labelled"),
+        )
+    )
+
+
 def profile_sources(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Profile each raw table: rows, clients, missing times, date range and rows per client."""
     days = dict.fromkeys(EVENT_SOURCES.values(), "event_time") | dict.fromkeys(LABEL_TABLES, "mon")

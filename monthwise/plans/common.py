@@ -10,7 +10,9 @@ from monthwise.functions.dates import event_report_month, is_month_end, parse_da
 from monthwise.functions.vectors import is_usable
 from monthwise.months import Months
 from monthwise.operators.labels import merge_labels, typed_labels
+from monthwise.operators.money import present_value
 from monthwise.operators.relational import project_columns, union_all
+from monthwise.operators.similarity import VectorSet
 from monthwise.sources.readers import Inputs, InputsOrFolder, load, load_all, scan_rate_table
 from monthwise.sources.schemas import TARGETS
 
@@ -47,6 +49,11 @@ def inflation_factors(
     return union_all([scan_rate_table(spark, path, headers) for path in Inputs.of(inputs).locate("inflation")])
 
 
+def valued_payments(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
+    """All payments with their ``normal_amount``, which is null without a finite amount or an inflation factor."""
+    return present_value(load(spark, inputs, "trx_events"), inflation_factors(spark, inputs))
+
+
 def requested_keys(spark: SparkSession, inputs: InputsOrFolder, key_list: DataFrame | None = None) -> DataFrame:
     """The rows of a key list (default: ``feature_requests``) that are dated a month end; repeats stay."""
     rows = load(spark, inputs, "feature_requests") if key_list is None else key_list
@@ -68,6 +75,16 @@ def usable_dialogs(spark: SparkSession, inputs: InputsOrFolder, dim: int) -> Dat
     return load(spark, inputs, "dialogs").where(is_usable("embedding", dim))
 
 
+def search_questions(spark: SparkSession, inputs: InputsOrFolder, dim: int) -> VectorSet:
+    """The vectors of the search questions, by ascending id."""
+    return VectorSet.fetch(load(spark, inputs, "search_queries"), "query_id", "embedding", dim)
+
+
+def topic_vectors(spark: SparkSession, inputs: InputsOrFolder, dim: int) -> VectorSet:
+    """Each topic's vector of both its examples, by ascending name."""
+    return VectorSet.fetch(load(spark, inputs, "dialog_topics"), "topic", "posneg_emb", dim)
+
+
 def with_report_month(events: DataFrame) -> DataFrame:
     """The events that have a time, with the ``report_next_end`` that their month feeds."""
     return events.where("event_time IS NOT NULL").withColumn("report_next_end", event_report_month("event_time"))
@@ -79,6 +96,6 @@ def sequence_embeddings(spark: SparkSession, inputs: InputsOrFolder) -> DataFram
     return rows.withColumn("report_next_end", parse_date("report_next_end"))
 
 
-def dated_vectors(spark: SparkSession, inputs: InputsOrFolder, dim: int) -> DataFrame:
-    """The sequence embeddings that are dated a month end and have a usable vector."""
-    return sequence_embeddings(spark, inputs).where(is_month_end("report_next_end") & is_usable("emb_trx", dim))
+def dated_vectors(embeddings: DataFrame, dim: int) -> DataFrame:
+    """Those ``sequence_embeddings`` that are dated a month end and have a usable vector."""
+    return embeddings.where(is_month_end("report_next_end") & is_usable("emb_trx", dim))

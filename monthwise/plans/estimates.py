@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from monthwise.models.search_index import DialogIndex
 from monthwise.months import Months
 from monthwise.operators import sketches
+from monthwise.operators.distances import diameter_bounds
 from monthwise.operators.geo import by_level
-from monthwise.operators.geometry import diameter_bounds
-from monthwise.operators.money import present_value
 from monthwise.operators.relational import filter_time_range
 from monthwise.operators.sampling import SEED
-from monthwise.plans.common import FEATURE_MONTHS, LABEL_TABLES, ORIGIN, inflation_factors, usable_dialogs
-from monthwise.plans.dialogs import search_questions
+from monthwise.plans.common import (
+    FEATURE_MONTHS,
+    LABEL_TABLES,
+    ORIGIN,
+    search_questions,
+    usable_dialogs,
+    valued_payments,
+)
 from monthwise.sources.readers import InputsOrFolder, load, load_all
 from monthwise.sources.schemas import DIALOG_DIM
 from monthwise.sources.tables import Outputs
@@ -42,8 +47,8 @@ def approx_source_overlap(spark: SparkSession, inputs: InputsOrFolder) -> DataFr
 
 def approx_amount_quantiles(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of normalized amounts per month and payment type."""
-    valued = present_value(load(spark, inputs, "trx_events"), inflation_factors(spark, inputs))
-    dated = valued.where("normal_amount IS NOT NULL").withColumn("report_end", F.last_day("event_time"))
+    valued = valued_payments(spark, inputs).where("normal_amount IS NOT NULL")
+    dated = valued.withColumn("report_end", F.last_day("event_time"))
     return sketches.estimate_quantiles(dated, ["report_end", "event_type"], "normal_amount", (50, 90, 99))
 
 

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_index
 from monthwise.functions.vectors import is_usable
 from monthwise.months import KEY, Months, month_name, month_number
-from monthwise.operators import geometry, increments
+from monthwise.operators import increments, trajectories
 from monthwise.operators.labels import merge_labels
 from monthwise.operators.moments import group_vector_variance
 from monthwise.operators.relational import filter_rows, restrict_to_sample
+from monthwise.operators.skew import NO_HOT_KEYS
 from monthwise.operators.windows import MONTH, reachable
-from monthwise.plans.common import raw_labels, with_report_month
+from monthwise.plans.common import HISTORY_MONTHS, raw_labels, with_report_month
 from monthwise.session import materialize
+from monthwise.sources.files import Files
 from monthwise.sources.readers import InputsOrFolder, load
 from monthwise.sources.schemas import DIALOG_DIM, TARGETS
 from monthwise.sources.tables import Outputs
 
-
-def _by_month(rows: DataFrame, month: str = "report_next_end") -> DataFrame:
-    """Gather each month's rows into few, evenly sized files."""
-    return rows.hint("rebalance", month)
+# Tables that only ever grow are merged rarely, just to keep the number of their files down.
+_APPENDS_PER_MERGE = 64
 
 
 class LabelStore:
@@ -39,10 +39,12 @@ class LabelStore:
     def start(self, labels: DataFrame) -> None:
         """Store the first labels, unless that has been done."""
         rows = merge_labels(labels).withColumn("outcome", F.lit("untouched"))
-        self.table.replace_partitions(_by_month(rows, "mon"), "start")
+        self.table.replace_partitions(rows, "start")
 
     def deliver(self, labels: DataFrame, delivery: str) -> None:
         """Insert or wholly replace the delivered client-months; ``outcome`` records what happened to each."""
+        if self.table.holds(delivery):
+            return
         targets = f"array({', '.join(TARGETS)})"
         outcome = f"""CASE WHEN known IS NULL THEN 'inserted'
             WHEN known = {targets} THEN 'confirmed' ELSE 'updated' END AS outcome"""
@@ -50,7 +52,7 @@ class LabelStore:
         months = delivered.agg(F.collect_set("mon")).first()[0]
         stored = filter_rows(self.table.read(), mon=months).selectExpr("client_id", "mon", f"{targets} AS known")
         compared = delivered.join(stored, ["client_id", "mon"], "left").selectExpr(*delivered.columns, outcome)
-        self.table.upsert(_by_month(compared, "mon"), delivery)
+        self.table.upsert(compared, delivery)
 
 
 class HistoryStore:
@@ -66,6 +68,7 @@ class HistoryStore:
         """
         first, last = labels.agg(F.min("mon"), F.max("mon")).first()
         if last is None:
+            self.table.create_if_missing(increments.extend_history(None, labels, HISTORY_MONTHS).schema)
             return
         stored_months = self.table.partitions()
         covered = month_number(max(stored_months)[:7] if stored_months else first)
@@ -73,7 +76,7 @@ class HistoryStore:
             months = Months(month_name(covered + 1), month_name(month_number(last) + 1))
             fresh = merge_labels(labels.where(month_index("mon") >= covered))
             rows = increments.extend_history(self.table.read() if stored_months else None, fresh, months)
-            self.table.replace_partitions(_by_month(rows))
+            self.table.replace_partitions(rows)
 
 
 class GeoProfileStore:
@@ -91,19 +94,19 @@ class GeoProfileStore:
         columns: Sequence[str] = ("ftime_cnt", "ftime_nunique", "ftime_mode", "nvl(month_cnt, 0) AS month_cnt"),
         merge_after: int = 1,
     ) -> None:
-        self.table = outputs.table(f"{name}/table", partition_by="report_next_end", keys=KEY)
-        self._counts = outputs.table(f"{name}/counts", partition_by="month")
-        self._level, self._columns, self._merge_after = level, columns, merge_after
+        self.table = outputs.table(f"{name}/table", partition_by="report_next_end", keys=KEY, merge_after=merge_after)
+        self._counts = outputs.table(f"{name}/counts", partition_by="month", merge_after=_APPENDS_PER_MERGE)
+        self._level, self._columns = level, columns
 
     def deliver(self, events: DataFrame, delivery: str) -> None:
         """Count the delivered events, and upsert the client-months whose half-year holds any of them."""
         if self.table.holds(delivery):
             return
         delivered = materialize(increments.count_cell_months(events, self._level))
-        self._counts.append(_by_month(delivered, "month"), delivery)
+        self._counts.append(delivered, delivery)
         span = delivered.agg(F.min("month"), F.max("month")).first()
         profiles = increments.affected_profiles(self._counts.read(), delivered, span, self._level)
-        self.table.upsert(_by_month(profiles.selectExpr(*KEY, *self._columns)), delivery, self._merge_after)
+        self.table.upsert(profiles.selectExpr(*KEY, *self._columns), delivery)
 
 
 class DialogPathStore:
@@ -116,49 +119,54 @@ class DialogPathStore:
     def __init__(
         self, outputs: Outputs, name: str = "dialog_paths", dim: int = DIALOG_DIM, merge_after: int = 1
     ) -> None:
-        self.table = outputs.table(f"{name}/table", keys=["client_id"])
-        self._dialogs = outputs.table(f"{name}/dialogs", partition_by="report_next_end")
-        self._segments = outputs.table(f"{name}/segments", keys=KEY)
-        self._dim, self._merge_after = dim, merge_after
+        self.table = outputs.table(f"{name}/table", keys=["client_id"], merge_after=merge_after)
+        self._dialogs = outputs.table(f"{name}/dialogs", partition_by="report_next_end", merge_after=_APPENDS_PER_MERGE)
+        self._segments = outputs.table(f"{name}/segments", keys=KEY, merge_after=merge_after)
+        self._dim = dim
 
     def deliver(self, dialogs: DataFrame, delivery: str) -> None:
         """Add usable dialogs, and upsert the paths of their clients."""
         if self.table.holds(delivery):
             return
         delivered = materialize(with_report_month(dialogs))
-        self._dialogs.append(_by_month(delivered), delivery)
+        self._dialogs.append(delivered, delivery)
         months = delivered.agg(F.collect_set("report_next_end")).first()[0]
         touched = restrict_to_sample(filter_rows(self._dialogs.read(), report_next_end=months), delivered)
-        self._segments.upsert(geometry.path_segments(touched, KEY, self._dim), delivery, self._merge_after)
-        pieces = restrict_to_sample(self._segments.read(), delivered, ["client_id"])
-        paths = geometry.join_segments(pieces, ["client_id"], self._dim).withColumnRenamed("members", "dialog_count")
-        self.table.upsert(paths, delivery, self._merge_after)
+        self._segments.upsert(trajectories.path_segments(touched, KEY, self._dim), delivery)
+        pieces = restrict_to_sample(self._segments.read(), delivered, ["client_id"], NO_HOT_KEYS)
+        paths = trajectories.join_segments(pieces, ["client_id"], self._dim)
+        self.table.upsert(paths.withColumnRenamed("members", "dialog_count"), delivery)
 
 
 class DialogBackfill:
-    """Monthly dialog summaries, partitioned by report month and filled oldest month first."""
+    """Monthly dialog summaries, partitioned by report month and filled oldest month first.
+
+    A month is marked in the table's ``_complete`` folder once it is published. An unmarked one is written anew.
+    """
 
     def __init__(self, dialogs: DataFrame, outputs: Outputs, dim: int = DIALOG_DIM) -> None:
         self.table = outputs.table("dialog_months", partition_by="report_next_end")
+        self._marks = Files(outputs.spark, f"{self.table.path}/_complete")
         self._dialogs, self._dim = with_report_month(dialogs), dim
+        self._months = sorted(self._dialogs.agg(F.collect_set(month_index("report_next_end"))).first()[0])
+        self.table.create_if_missing(self._summaries(self._dialogs).schema)
 
     def missing_months(self) -> list[str]:
         """The report months that have dialogs but are not marked complete."""
-        months = self._dialogs.agg(F.collect_set(month_index("report_next_end"))).first()[0]
-        return [month for month in map(month_name, sorted(months)) if not self.table.holds(month)]
-
-    def run(self, limit: int | None = None) -> int:
-        """Fill up to ``limit`` missing months from one scan, marking each in turn. Returns how many remain."""
-        missing = self.missing_months()
-        if chosen := missing[:limit]:
-            rows = materialize(self._summaries(Months(chosen[0], chosen[-1])))
+        complete = self._marks.names("????-??")
+        return [month for month in map(month_name, self._months) if month not in complete]
+
+    def run(self, limit: int | None = None) -> None:
+        """Fill up to ``limit`` missing months, from one scan of just their span."""
+        if chosen := self.missing_months()[:limit]:
+            span = reachable(self._dialogs, Months(chosen[0], chosen[-1]), MONTH)
+            wanted = span.where(month_index("report_next_end").isin([month_number(month) for month in chosen]))
+            self.table.replace_partitions(self._summaries(wanted))
             for month in chosen:
-                self.table.replace_partitions(rows.where(f"report_next_end = last_day(DATE '{month}-01')"), month)
-        return len(missing) - len(chosen)
+                self._marks.write_text(month, "")
 
-    def _summaries(self, months: Months) -> DataFrame:
-        usable = reachable(self._dialogs, months, MONTH).where(is_usable("embedding", self._dim))
-        spread = group_vector_variance(usable, KEY, "embedding", self._dim)
+    def _summaries(self, dialogs: DataFrame) -> DataFrame:
+        spread = group_vector_variance(dialogs.where(is_usable("embedding", self._dim)), KEY, "embedding", self._dim)
         return spread.selectExpr(*KEY, "members AS dialog_count", "sum_embedding", "embedding_variance")
 
 
@@ -193,7 +201,6 @@ def backfill_dialog_months(
     from the stored marks, exactly as a restart does, so a failure costs at most one pass.
     """
     backfill = DialogBackfill(load(spark, inputs, "dialogs"), Outputs(spark, output_dir), dim)
-    remaining = len(backfill.missing_months())
     for passes_left in range(passes, 0, -1):
-        remaining = backfill.run(limit=math.ceil(remaining / passes_left))
+        backfill.run(limit=math.ceil(len(backfill.missing_months()) / passes_left))
     return backfill.table.read()

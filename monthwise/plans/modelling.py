@@ -11,11 +11,12 @@ from monthwise.functions.numeric import is_finite
 from monthwise.models.logistic import fit_models, score_rows
 from monthwise.models.purchase_features import dialog_block, feature_matrix, geo_block, history_block, payment_block
 from monthwise.months import KEY, Months
-from monthwise.operators.labels import by_report_month, scoring_keys, with_scoring_rows
+from monthwise.operators.history import full_history
+from monthwise.operators.labels import by_report_month, scoring_keys, with_holdout, with_scoring_rows
 from monthwise.operators.moments import group_vector_mean
 from monthwise.operators.money import normalize_currency, payment_features, present_value
 from monthwise.operators.profiling import require_unique, roc_auc
-from monthwise.operators.relational import filter_rows, merge_feature_blocks, restrict_to_sample, union_tagged
+from monthwise.operators.relational import filter_rows, merge_feature_blocks, union_tagged
 from monthwise.operators.sampling import SEED, hard_negatives, sample_negatives
 from monthwise.plans.common import (
     HISTORY_MONTHS,
@@ -24,11 +25,12 @@ from monthwise.plans.common import (
     inflation_factors,
     merged_labels,
     requested_keys,
+    sequence_embeddings,
+    topic_vectors,
     usable_dialogs,
+    valued_payments,
 )
-from monthwise.plans.dialogs import topic_vectors
 from monthwise.plans.geo import geo_feature_table
-from monthwise.plans.labels import purchase_history_table
 from monthwise.session import materialize, run_together
 from monthwise.sources.readers import InputsOrFolder, load
 from monthwise.sources.schemas import DIALOG_DIM, SEQUENCE_DIM, TARGETS
@@ -38,15 +40,6 @@ from monthwise.sources.tables import Outputs
 PENALTY = 0.001
 
 
-def _with_holdout(rows: DataFrame, holdout: DataFrame) -> DataFrame:
-    """Add ``holdout`` to rows with unique keys: ``test`` or else ``val`` if that list names the client."""
-    return rows.join(holdout.groupBy("client_id").agg(F.min("holdout").alias("holdout")), "client_id", "left")
-
-
-def _valued_payments(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
-    return present_value(load(spark, inputs, "trx_events"), inflation_factors(spark, inputs))
-
-
 def model_input_table(
     spark: SparkSession,
     inputs: InputsOrFolder,
@@ -64,9 +57,9 @@ def model_input_table(
     requests = materialize(requested_keys(spark, inputs, key_list).distinct())
     labels = merged_labels(spark, inputs)
     builders = {
-        "history": lambda: restrict_to_sample(purchase_history_table(labels, history_months, origin), requests),
+        "history": lambda: full_history(labels, history_months, origin).join(requests, KEY, "left_semi"),
         "geo": lambda: geo_feature_table(spark, inputs, requests),
-        "payment": lambda: payment_features(_valued_payments(spark, inputs), requests),
+        "payment": lambda: payment_features(valued_payments(spark, inputs), requests),
     }
 
     def build(name: str) -> DataFrame:
@@ -75,7 +68,7 @@ def model_input_table(
         return block
 
     blocks = dict(zip(builders, run_together(spark, *(partial(build, name) for name in builders))))
-    labelled = _with_holdout(requests, load(spark, inputs, "holdout_keys")).join(by_report_month(labels), KEY, "left")
+    labelled = with_holdout(requests, load(spark, inputs, "holdout_keys")).join(by_report_month(labels), KEY, "left")
     role = "coalesce(holdout, if(is_target IS NULL, 'unlabelled', 'train')) AS split_role"
     base = labelled.selectExpr(*KEY, role, *TARGETS)
     table = merge_feature_blocks(base, *blocks.values()).hint("rebalance", "report_next_end")
@@ -99,7 +92,7 @@ def _with_all_features(
     blocks = run_together(
         spark,
         lambda: history_block(rows, labels),
-        lambda: payment_block(rows, _valued_payments(spark, inputs)),
+        lambda: payment_block(rows, valued_payments(spark, inputs)),
         lambda: geo_block(rows, load(spark, inputs, "geo_events")),
         lambda: dialog_block(rows, usable_dialogs(spark, inputs, dim), topic_vectors(spark, inputs, dim)),
     )
@@ -120,7 +113,7 @@ def train_purchase_models(
     Publishes the models with their feature list, and each product's AUC on the val and the test clients.
     """
     outputs, labels = Outputs(spark, output_dir), merged_labels(spark, inputs, "train_targets")
-    rows = _with_holdout(by_report_month(labels), load(spark, inputs, "holdout_keys"))
+    rows = with_holdout(by_report_month(labels), load(spark, inputs, "holdout_keys"))
     rows, features = _with_all_features(spark, inputs, rows, labels, dim)
     models = _publish_product_models(rows.where("holdout IS NULL"), features, outputs, "purchase_models/models")
 
@@ -161,7 +154,7 @@ def compare_samplers(
     labels, holdout = materialize(merged_labels(spark, inputs, "train_targets")), load(spark, inputs, "holdout_keys")
     keys = by_report_month(labels).select(*KEY, "is_target")
     blocks = history_block(keys, labels), payment_block(keys, normalize_currency(load(spark, inputs, "trx_events")))
-    rows, features = feature_matrix(_with_holdout(keys, holdout), blocks)
+    rows, features = feature_matrix(with_holdout(keys, holdout), blocks)
     rows = materialize(rows)
 
     pool = rows.where("holdout IS NULL")
@@ -177,7 +170,7 @@ def compare_samplers(
     listed = filter_rows(holdout, holdout="val").withColumn("report_next_end", parse_date("report_next_end"))
     columns = ", ".join(f"'{name}', {size}L, `{name}`" for name, size in zip(samples, sizes))
     scored = materialize(
-        score_rows(restrict_to_sample(rows, listed), models, features)
+        score_rows(rows.join(listed.distinct(), KEY, "left_semi"), models, features)
         .selectExpr(*KEY, "is_target", f"stack({len(samples)}, {columns}) AS (sampler, train_rows, score)")
         .select("sampler", *KEY, "is_target", "train_rows", "score")
     )
@@ -199,10 +192,11 @@ def embedding_purchase_classifier(
     Held-out and unlabelled client-months are scored but not trained on. If training lacks a class there
     is nothing to learn, and all scores are null.
     """
-    points = group_vector_mean(filter_rows(dated_vectors(spark, inputs, dim), emb_kind=kind), KEY, "emb_trx", dim)
+    vectors = dated_vectors(filter_rows(sequence_embeddings(spark, inputs), emb_kind=kind), dim)
+    points = group_vector_mean(vectors, KEY, "emb_trx", dim)
     labels = by_report_month(merged_labels(spark, inputs, "train_targets"))
     rows = materialize(
-        points.join(_with_holdout(labels, load(spark, inputs, "holdout_keys")), KEY, "left").selectExpr(
+        points.join(with_holdout(labels, load(spark, inputs, "holdout_keys")), KEY, "left").selectExpr(
             *KEY, "is_target", "is_target IS NOT NULL AND holdout IS NULL AS in_training", "mean_embedding AS features"
         )
     )

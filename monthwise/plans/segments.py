@@ -11,6 +11,7 @@ from monthwise.models import components, sequence_encoder
 from monthwise.models.clusters import fit_clusters
 from monthwise.months import KEY
 from monthwise.operators.moments import group_vector_mean
+from monthwise.operators.relational import union_all
 from monthwise.operators.sampling import SEED
 from monthwise.plans.common import (
     ORIGIN,
@@ -49,7 +50,7 @@ def cluster_sequence_embeddings(
     dim: int = SEQUENCE_DIM,
 ) -> DataFrame:
     """Segment client-months by k-means on each kind of sequence embedding."""
-    rows, outputs = dated_vectors(spark, inputs, dim), Outputs(spark, output_dir)
+    rows, outputs = dated_vectors(sequence_embeddings(spark, inputs), dim), Outputs(spark, output_dir)
     return _cluster_months(rows, "emb_trx", dim, clusters, seed, outputs, "sequence_clusters").drop("members")
 
 
@@ -106,8 +107,8 @@ def learn_sequence_embeddings(
     any vector. The published table can serve as the ``seq_embeddings`` input of the other jobs.
     """
     outputs, requests = Outputs(spark, output_dir), requested_keys(spark, inputs, key_list).distinct()
-    payments, places = load_all(spark, inputs, "trx_events", "geo_events")
-    counts = materialize(sequence_encoder.count_tokens({"trx": payments, "geo": places}))
+    events = dict(zip(("trx", "geo"), load_all(spark, inputs, "trx_events", "geo_events")))
+    counts = materialize(union_all([sequence_encoder.monthly_tokens(rows, kind) for kind, rows in events.items()]))
     cutoff = train_before or requests.agg(F.min("report_next_end")).first()[0] or ORIGIN
     encoders = outputs.sink_parquet("sequence_encoders", sequence_encoder.train_encoders(counts, cutoff, dim, seed))
     return outputs.sink_parquet("learned_embeddings", sequence_encoder.encode_requests(counts, requests, encoders))

@@ -10,17 +10,25 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from monthwise.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Streams accept rows however late they come, so their state only grows and belongs off the heap.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles longer methods, which fused code for wide feature tables would otherwise reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share most of their steps, so compiled code is worth keeping from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Streams accept rows however late they come, so their state only grows and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -74,6 +82,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A single-partition table of a few rows that were made locally, such as model weights."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields).coalesce(1)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:

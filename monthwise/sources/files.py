@@ -13,25 +13,21 @@ class Files:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _path(self, name: str):
-        return self._hadoop_path(f"{self._folder}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
+    def is_single_file(self) -> bool:
+        """Whether the supposed folder is itself a file."""
+        return self._system.isFile(self._path(""))
 
     def names(self, pattern: str) -> list[str]:
         """The last name in each path that matches a glob pattern, in sorted order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
     def last(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob pattern."""
+        """The last of ``names``, without fetching the others."""
         matches = self._matches(pattern)
-        if len(matches) == 0:
-            return None
-        parts = matches[len(matches) - 1].getPath().toString().split("/")
-        return "/".join(parts[-len(pattern.split("/")) :])
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,8 +47,14 @@ class Files:
 
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
-        folder = self._hadoop_path(self._folder)
+        folder = self._path("")
         if self._system.exists(folder):
             raise FileExistsError(self._folder)
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
+
+    def _path(self, name: str):
+        return self._hadoop_path(f"{self._folder}/{name}")
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path(pattern)) or []

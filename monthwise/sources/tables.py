@@ -1,10 +1,10 @@
 """Publishing job results as Parquet or CSV.
 
 Overwriting a folder in place shows readers half a table, and loses the old one if the job dies. So every
-write goes to a new numbered folder, and counts only once a small manifest is placed beside the files::
+write goes to a new numbered folder of ordinary files, and counts only once a small manifest follows it::
 
-    geo_client_features/version=000002/part-....parquet
-    geo_client_features/version=000002/_manifest.json
+    geo_client_features/version=000000002/part-....parquet
+    geo_client_features/_published/000000002.json
 
 The newest manifest names the folders that make up the table. Nothing is ever deleted here;
 ``Table.superseded`` lists what a retention policy may clear. A table has one writer at a time.
@@ -26,14 +26,18 @@ from monthwise.session import run_together, scratch_folder
 from monthwise.sources.files import Files
 from monthwise.sources.readers import CSV_OPTIONS
 
-_MANIFEST = "_manifest.json"
+_MANIFESTS = "_published"
+_VERSION_DIGITS = 9
 
 # Partition folder name ("" if the table has no partitions) -> the versions holding its rows.
 _Layout = dict[str, list[str]]
 
 
 class Table:
-    """One published table. Reading needs only its path; the other arguments say how to write it."""
+    """One published table. Reading needs only its path; the other arguments say how to write it.
+
+    A partition that is spread over more than ``merge_after`` appends or upserts is rewritten as one.
+    """
 
     def __init__(
         self,
@@ -42,6 +46,7 @@ class Table:
         *,
         partition_by: str | None = None,
         keys: list[str] | None = None,
+        merge_after: int = 1,
         file_format: str = "parquet",
         codec: str | None = None,
     ) -> None:
@@ -50,6 +55,7 @@ class Table:
         self._files = Files(spark, path)
         self._partition_by = partition_by
         self._keys = keys or []
+        self._merge_after = merge_after
         self._format = file_format
         self._options = {"compression": codec} if codec else {}
 
@@ -59,7 +65,7 @@ class Table:
 
     def holds(self, delivery: str) -> bool:
         """Whether a write under this delivery name has been completed."""
-        return self._files.last(f"version=??????-{_checked(delivery)}/{_MANIFEST}") is not None
+        return bool(self._files.names(_manifest_name("?" * _VERSION_DIGITS, delivery)))
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
@@ -70,8 +76,8 @@ class Table:
         return self._folders(self._layout())
 
     def superseded(self) -> list[str]:
-        """Version folders with no current data. Keep their manifests, which record applied deliveries."""
-        live = {version for versions in self._layout().values() for version in versions}
+        """The version folders that hold no current rows: replaced ones, and those of failed writes."""
+        live = {f"version={version}" for versions in self._layout().values() for version in versions}
         return [f"{self.path}/{name}" for name in self._files.names("version=*") if name not in live]
 
     def read(self) -> DataFrame:
@@ -87,61 +93,58 @@ class Table:
             self._commit(self._next_version(), schema, {})
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` as the whole table, and return them as read back."""
+        """Publish ``rows`` as the whole table, in their present partitions and order, and read them back."""
         version, written = self._write(rows)
         return self._read(self._commit(version, rows.schema, written), written)
 
     def replace_partitions(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Replace the partitions that ``rows`` has. A named delivery takes effect only once."""
         if delivery is None or not self.holds(delivery):
-            version, written = self._write(rows, delivery)
-            self._commit(version, rows.schema, self._layout() | written)
+            version, written = self._write(self._in_even_files(rows))
+            self._commit(version, rows.schema, self._layout() | written, delivery)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
-        """Add ``rows``, unless this delivery has been added before."""
+        """Add ``rows``, unless this delivery has been added before. Other partitions are not touched."""
         if not self.holds(delivery):
-            version, written = self._write(rows, delivery)
+            version, written = self._write(self._in_even_files(rows))
             layout = self._layout()
-            self._commit(version, rows.schema, layout | {p: [*layout.get(p, []), version] for p in written})
-
-    def upsert(self, rows: DataFrame, delivery: str, merge_after: int = 1) -> None:
-        """Insert ``rows`` or replace those with the same keys, once per delivery.
+            self._commit(version, rows.schema, layout | {p: [*layout.get(p, []), version] for p in written}, delivery)
+        manifest = self._manifest()
+        if crowded := {p: parts for p, parts in manifest["layout"].items() if len(parts) > self._merge_after}:
+            self.replace_partitions(self._read(manifest, crowded))
 
-        Only the changed rows are written at first, and reads prefer them. A partition is rewritten when
-        it is spread over more than ``merge_after`` writes; partitions without changes never are.
-        """
+    def upsert(self, rows: DataFrame, delivery: str) -> None:
+        """Insert ``rows`` or replace those with the same keys. They are appended, and reads prefer later rows."""
         if not self._keys:
             raise ValueError(f"{self.path} was opened without keys")
         self.append(rows, delivery)
-        manifest = self._manifest()
-        crowded = {p: versions for p, versions in manifest["layout"].items() if len(versions) > merge_after}
-        if crowded:
-            merged = self._read(manifest, crowded)
-            self.replace_partitions(merged.hint("rebalance", self._partition_by) if self._partition_by else merged)
 
     def _manifest(self) -> dict | None:
-        newest = self._files.last(f"version=*/{_MANIFEST}")
-        return json.loads(self._files.read_text(newest)) if newest else None
+        newest = self._files.last(_manifest_name("*"))
+        return json.loads(self._files.read_text(f"{_MANIFESTS}/{newest}")) if newest else None
 
     def _layout(self) -> _Layout:
         return (self._manifest() or {}).get("layout", {})
 
     def _folders(self, layout: _Layout) -> list[str]:
-        return [f"{self.path}/{v}/{part}".rstrip("/") for part, versions in layout.items() for v in versions]
+        return [f"{self.path}/version={v}/{part}".rstrip("/") for part, versions in layout.items() for v in versions]
+
+    def _next_version(self) -> str:
+        latest = (self._files.last(pattern) or "0" for pattern in ("version=*", _manifest_name("*")))
+        return str(max(int(re.search(r"\d+", name).group()) for name in latest) + 1).zfill(_VERSION_DIGITS)
 
-    def _next_version(self, delivery: str | None = None) -> str:
-        previous = self._files.last("version=*")
-        number = int(re.search(r"\d+", previous).group()) + 1 if previous else 1
-        return f"version={number:06d}" + (f"-{_checked(delivery)}" if delivery else "")
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few files; Spark splits those that are too large for one."""
+        return rows.hint("rebalance", *filter(None, [self._partition_by]))
 
-    def _write(self, rows: DataFrame, delivery: str | None = None) -> tuple[str, _Layout]:
-        version = self._next_version(delivery)
+    def _write(self, rows: DataFrame) -> tuple[str, _Layout]:
+        version = self._next_version()
         writer = rows.write.format(self._format).options(**_format_options(self._format), **self._options)
-        writer.save(f"{self.path}/{version}", partitionBy=self._partition_by)
-        partitions = self._files.names(f"{version}/{self._partition_by}=*") if self._partition_by else [""]
+        writer.save(f"{self.path}/version={version}", partitionBy=self._partition_by)
+        partitions = self._files.names(f"version={version}/{self._partition_by}=*") if self._partition_by else [""]
         return version, {partition: [version] for partition in partitions}
 
-    def _commit(self, version: str, schema: StructType, layout: _Layout) -> dict:
+    def _commit(self, version: str, schema: StructType, layout: _Layout, delivery: str | None = None) -> dict:
         manifest = {
             "format": self._format,
             "schema": schema.jsonValue(),
@@ -149,7 +152,7 @@ class Table:
             "keys": self._keys,
             "layout": layout,
         }
-        self._files.write_text(f"{version}/{_MANIFEST}", json.dumps(manifest))
+        self._files.write_text(_manifest_name(version, delivery), json.dumps(manifest))
         return manifest
 
     def _read(self, manifest: dict, layout: _Layout) -> DataFrame:
@@ -163,7 +166,7 @@ class Table:
         if manifest["keys"] and any(len(versions) > 1 for versions in layout.values()):
             # With the partition column among the keys, filters on it still prune folders.
             keys = dict.fromkeys(filter(None, [*manifest["keys"], manifest["partition_by"]]))
-            version = F.substring(F.substring_index("_metadata.file_path", "/version=", -1), 1, 6)
+            version = F.substring(F.substring_index("_metadata.file_path", "/version=", -1), 1, _VERSION_DIGITS)
             rows = dedup_keys(rows.withColumn("_version", version), list(keys), [F.desc("_version")])
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
@@ -216,7 +219,9 @@ def _format_options(file_format: str) -> dict[str, str]:
     return CSV_OPTIONS if file_format == "csv" else {}
 
 
-def _checked(delivery: str) -> str:
+def _manifest_name(version: str, delivery: str | None = None) -> str:
+    if delivery is None:
+        return f"{_MANIFESTS}/{version}.json"
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
         raise ValueError(f"A delivery name may hold only letters, digits, '_', '.' and '-': {delivery!r}")
-    return delivery
+    return f"{_MANIFESTS}/{version}-{delivery}.json"

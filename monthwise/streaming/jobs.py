@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.vectors import is_usable
 from monthwise.months import KEY
+from monthwise.operators.batches import combine_copies
 from monthwise.operators.geo import by_level
 from monthwise.operators.labels import PURCHASE_LABELS, typed_labels, with_any_purchase
 from monthwise.operators.money import adjust_inflation, normalize_currency
@@ -19,7 +20,7 @@ from monthwise.plans.common import LABEL_TABLES, inflation_factors, with_report_
 from monthwise.plans.incremental import DialogPathStore, GeoProfileStore
 from monthwise.sources.readers import InputsOrFolder, load
 from monthwise.sources.schemas import DIALOG_DIM, TARGETS
-from monthwise.streaming.runtime import CATCH_UP, MERGE_AFTER, Pace, StreamJob, each_batch
+from monthwise.streaming.runtime import CATCH_UP, MERGE_AFTER, Pace, StreamJob
 
 
 def stream_normalize_transactions(
@@ -45,7 +46,8 @@ def stream_cell_traffic(
     job, keys = StreamJob(spark, inputs, output_dir, "cell_traffic", pace), ["geo_level", "report_next_end", "cell"]
     events = by_level(with_report_month(job.read("geo_events"))).select(*keys, "client_id").dropna()
     # A visitor passes the deduplication once per cell and month, so counting both kinds of row is enough.
-    counted = union_tagged({"event": events, "visitor": events.dropDuplicates()})
+    visitors = combine_copies(events).drop("copies").dropDuplicates()
+    counted = union_tagged({"event": events, "visitor": visitors})
     traffic = counted.groupBy(*keys).agg(
         F.expr("count_if(type = 'event') AS count_trx"), F.expr("count_if(type = 'visitor') AS uniq_clients")
     )
@@ -68,8 +70,7 @@ def stream_client_modal_cell(
         "ftime_prc_visit AS prc_visit",
     )
     store = GeoProfileStore(job.outputs, "modal_cells", level=6, columns=columns, merge_after=MERGE_AFTER)
-    job.run(table=each_batch(job.read("geo_events"), store.deliver))
-    return store.table.read()
+    return job.feed(job.read("geo_events"), store)
 
 
 def stream_label_totals(
@@ -79,7 +80,7 @@ def stream_label_totals(
     job = StreamJob(spark, inputs, output_dir, "label_totals", pace)
     labels = with_any_purchase(typed_labels(job.read(*LABEL_TABLES))).withColumn("labelled", F.lit(1))
     facts = labels.unpivot(["client_id", "mon"], ["labelled", *PURCHASE_LABELS], "fact", "holds")
-    new_facts = facts.where("holds = 1").dropDuplicates()
+    new_facts = combine_copies(facts.where("holds = 1")).select("client_id", "mon", "fact").dropDuplicates()
     totals = new_facts.groupBy("mon").agg(
         F.expr("count_if(fact = 'labelled') AS labelled_clients"),
         *(F.expr(f"count_if(fact = '{label}') AS sum_{label}") for label in PURCHASE_LABELS),
@@ -137,8 +138,7 @@ def stream_dialog_path(
     """Keep each client's path through dialog space right while dialogs arrive out of order."""
     job = StreamJob(spark, inputs, output_dir, "dialog_paths", pace)
     store = DialogPathStore(job.outputs, "dialog_paths", dim, MERGE_AFTER)
-    job.run(table=each_batch(job.read("dialogs").where(is_usable("embedding", dim)), store.deliver))
-    return store.table.read()
+    return job.feed(job.read("dialogs").where(is_usable("embedding", dim)), store)
 
 
 def stream_dialog_label_join(

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise.operators.relational import union_all
+from monthwise.sources.files import Files
 from monthwise.sources.readers import Inputs, InputsOrFolder, ddl
 from monthwise.sources.schemas import SCHEMAS
-from monthwise.sources.tables import Outputs
+from monthwise.sources.tables import Outputs, Table
 
 # A batch writes only the rows it changed. A partition is rewritten once it is spread over more writes.
 MERGE_AFTER = 16
@@ -26,6 +28,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Store(Protocol):
+    """A stored table that takes each named delivery exactly once."""
+
+    table: Table
+
+    def deliver(self, rows: DataFrame, delivery: str, /) -> None: ...
+
+
 class StreamJob:
     """One streaming job. Its table, quarantine and progress lie together in ``<output_dir>/<name>``."""
 
@@ -36,10 +46,11 @@ class StreamJob:
     def read(self, *tables: str) -> DataFrame:
         """The files landing anywhere under the folders of one or more like tables, as one stream."""
         reader = self._spark.readStream.options(maxFilesPerTrigger=self._pace.files_per_batch, recursiveFileLookup=True)
-        folders = [(table, path) for table in tables for path in self._inputs.locate(table)]
+        folders = [(table, self._watchable(path)) for table in tables for path in self._inputs.locate(table)]
         return union_all([reader.schema(ddl(SCHEMAS[table])).parquet(path) for table, path in folders])
 
     def folder(self, part: str) -> str:
+        """A path within the job's own output folder."""
         return f"{self.outputs.folder}/{self._name}/{part}"
 
     def run(self, **writers: DataStreamWriter) -> None:
@@ -60,20 +71,32 @@ class StreamJob:
         self, totals: DataFrame, keys: list[str], partition_by: str | None = None, **others: DataStreamWriter
     ) -> DataFrame:
         """Upsert the rows of a streaming aggregate that each batch changes, and return the stored table."""
-        table = self.outputs.table(f"{self._name}/table", keys=keys, partition_by=partition_by)
+        table = self.outputs.table(f"{self._name}/table", keys=keys, partition_by=partition_by, merge_after=MERGE_AFTER)
 
         def upsert(changes: DataFrame, delivery: str) -> None:
             if table.holds(delivery):
                 # The batch was stored before a stop. It must still run, for its state to be saved.
                 changes.write.format("noop").mode("append").save()
             else:
-                table.upsert(changes.hint("rebalance", *filter(None, [partition_by])), delivery, MERGE_AFTER)
+                table.upsert(changes, delivery)
 
-        self.run(table=each_batch(totals, upsert).outputMode("update"), **others)
+        self.run(table=_each_batch(totals, upsert).outputMode("update"), **others)
         table.create_if_missing(totals.schema)
         return table.read()
 
+    def feed(self, stream: DataFrame, store: Store) -> DataFrame:
+        """Deliver each batch to a store, and return its table."""
+        self.run(table=_each_batch(stream, store.deliver))
+        if not store.table.exists():
+            store.deliver(self._spark.createDataFrame([], stream.schema), "nothing")
+        return store.table.read()
+
+    def _watchable(self, path: str) -> str:
+        """Spark watches only folders and patterns, so a single file becomes a pattern that matches just it."""
+        parent, slash, name = path.rpartition("/")
+        return f"{parent}{slash}{{{name}}}" if Files(self._spark, path).is_single_file() else path
+
 
-def each_batch(stream: DataFrame, deliver: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def _each_batch(stream: DataFrame, deliver: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Hand each batch to ``deliver`` under a name that stays the same when the batch is replayed."""
     return stream.writeStream.foreachBatch(lambda batch, number: deliver(batch, f"batch_{number}"))
