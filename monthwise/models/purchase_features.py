@@ -1,80 +1,98 @@
 """The inputs of the purchase models. Training and scoring both call ``feature_matrix``, so they cannot differ.
 
-Every block describes only the time before a key's report month. Counts and amounts are heavy-tailed and
-the models are linear, so they enter as logarithms.
+Each source is a ``Block``: a few counts per client and calendar month, and features that look back on them.
+Every frame ends before the report month. Counts and amounts are heavy-tailed and the models are linear, so
+they enter as logarithms.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.functions.dates import month_index
+from monthwise.functions.numeric import is_finite
 from monthwise.months import KEY
-from monthwise.operators import geo, history
-from monthwise.operators.labels import merge_labels
-from monthwise.operators.money import payment_features
-from monthwise.operators.relational import merge_feature_blocks, union_all
+from monthwise.operators.relational import union_all
 from monthwise.operators.similarity import VectorSet, extreme_prototype
-from monthwise.operators.skew import HotKeys, per_client
-from monthwise.operators.windows import HALF_YEAR, assign_windows
+from monthwise.operators.skew import gather
+from monthwise.operators.windows import HALF_YEAR, MONTH
 from monthwise.sources.schemas import TARGETS
 
-# Shrinks the purchase rate of a client with few label months towards zero.
-_PRIOR_MONTHS = 4
+# Averages are shrunk as if the client had this many more months, or payments, of nothing.
+_PRIOR = 4
 
 
-def history_block(keys: DataFrame, labels: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Block:
+    """A source's ``monthly`` counts, keyed by the month's own last day, and the ``features`` made from them."""
+
+    monthly: DataFrame
+    features: Mapping[str, Column]
+
+
+def history_block(labels: DataFrame) -> Block:
     """Whether, and how often per labelled month, each product was bought before."""
-    months = merge_labels(union_all([labels, keys.selectExpr("client_id", "report_next_end AS mon")]))
-    panel = history.labelled_panel(months).selectExpr("*", "int(target_1 IS NOT NULL) AS labelled")
-    return history.prior_purchase_count(panel, [*TARGETS, "labelled"]).selectExpr(
-        *KEY,
-        "log1p(cnt_prebuy_labelled) AS label_months",
-        *(f"sign(cnt_prebuy_{target}) AS bought_{target}" for target in TARGETS),
-        *(f"cnt_prebuy_{target} / (cnt_prebuy_labelled + {_PRIOR_MONTHS}) AS rate_{target}" for target in TARGETS),
-    )
-
-
-def payment_block(keys: DataFrame, valued: DataFrame) -> DataFrame:
-    """How often, how variously and for how much the client paid. ``valued`` carries ``normal_amount``."""
-    size = F.expr("if(abs(normal_amount) < double('inf'), log1p(abs(normal_amount)), NULL)")
-    return payment_features(valued.withColumn("normal_amount", size), keys).selectExpr(
-        *KEY,
-        "log1p(ftime_trx_cnt) AS half_year_payments",
-        "log1p(trx_cnt) AS month_payments",
-        "log1p(ftime_trx_nunique_event_type) AS payment_types",
-        "ftime_trx_mean_amount AS typical_amount",
-        "1 AS pays",
-    )
-
-
-def geo_block(keys: DataFrame, events: DataFrame) -> DataFrame:
-    """How much and how widely the client moved."""
-
-    def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
-        return geo.visit_profile(geo.half_year_visits(own, levels=geo.COARSE, requests=keys, hot=hot))
-
-    return per_client(events, profiles).selectExpr(
-        *KEY,
-        "log1p(ftime_cnt) AS half_year_visits",
-        "log1p(month_cnt) AS month_visits",
-        "log1p(ftime_nunique) AS cells",
-    )
-
-
-def dialog_block(keys: DataFrame, dialogs: DataFrame, topics: VectorSet) -> DataFrame:
+    monthly = labels.selectExpr("client_id", "mon AS report_next_end", "1 AS labelled", *(f"{t} AS had_{t}" for t in TARGETS))
+    features = {"label_months": F.log1p(_earlier("labelled"))}
+    for target in TARGETS:
+        features[f"bought_{target}"] = F.sign(_earlier(f"had_{target}"))
+        features[f"rate_{target}"] = _earlier(f"had_{target}") / (_earlier("labelled") + _PRIOR)
+    return Block(monthly, features)
+
+
+def payment_block(valued: DataFrame) -> Block:
+    """How often and for how much the client paid. ``valued`` carries ``normal_amount``."""
+    size = F.when(is_finite("normal_amount"), F.log1p(F.abs("normal_amount")))
+    monthly = _by_month(valued, payments=F.count("*"), sized=F.count(size), size=F.sum(size), paid=F.lit(1))
+    features = {
+        "month_payments": F.log1p(_earlier("payments", MONTH)),
+        "half_year_payments": F.log1p(_earlier("payments", HALF_YEAR)),
+        "payments_per_month": F.log1p(_earlier("payments") / (_earlier("paid") + 1)),
+        "typical_amount": _earlier("size") / (_earlier("sized") + _PRIOR),
+        "amount_shrinkage": _PRIOR / (_earlier("sized") + _PRIOR),
+    }
+    return Block(monthly, features)
+
+
+def geo_block(events: DataFrame) -> Block:
+    """How much the client moved, and in how many recent months beyond one coarse cell."""
+    roamed = (F.min("geohash_4") != F.max("geohash_4")).cast("int")
+    features = {
+        "month_visits": F.log1p(_earlier("visits", MONTH)),
+        "half_year_visits": F.log1p(_earlier("visits", HALF_YEAR)),
+        "roaming_months": _earlier("roamed", HALF_YEAR),
+    }
+    return Block(_by_month(events, visits=F.count("*"), roamed=roamed), features)
+
+
+def dialog_block(dialogs: DataFrame, topics: VectorSet) -> Block:
     """Which topics the client's usable dialogs of the last month were nearest to, and how much they talked."""
-    tagged = extreme_prototype(dialogs, topics).groupBy("client_id", "nearest", F.last_day("event_time").alias("day"))
-    asked = [
-        F.max((F.col("in_month") & (F.col("nearest") == topic)).cast("int")).alias(f"asked_{topic}")
-        for topic in topics.names
-    ]
-    recent = assign_windows(tagged.count(), HALF_YEAR, requests=keys, time="day")
-    return recent.groupBy(*KEY).agg(F.expr("log1p(sum(count)) AS half_year_dialogs"), *asked)
-
-
-def feature_matrix(rows: DataFrame, blocks: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
-    """Add the array ``features`` to rows with unique keys, and name its elements. What is missing is 0."""
-    names = [name for block in blocks for name in block.columns if name not in KEY]
-    values = ", ".join(f"coalesce(double(`{name}`), 0)" for name in names)
-    return merge_feature_blocks(rows, *blocks).selectExpr(*rows.columns, f"array({values}) AS features"), names
+    asked = {f"asked_{topic}": F.count_if(F.col("nearest") == topic) for topic in topics.names}
+    features = {name: F.sign(_earlier(name, MONTH)) for name in asked}
+    features["half_year_dialogs"] = F.log1p(_earlier("dialogs", HALF_YEAR))
+    return Block(_by_month(extreme_prototype(dialogs, topics), dialogs=F.count("*"), **asked), features)
+
+
+def feature_matrix(rows: DataFrame, blocks: Sequence[Block]) -> tuple[DataFrame, list[str]]:
+    """Add the array ``features`` to rows with unique keys, and name its elements.
+
+    The rows and all blocks meet in one shuffle, where a client has at most one row per source and month.
+    """
+    stacked = union_all([rows.withColumn("_wanted", F.lit(True)), *(block.monthly for block in blocks)])
+    panel = gather(stacked, "client_id").groupBy(*KEY).agg(*(F.max(n).alias(n) for n in stacked.columns if n not in KEY))
+    features = {name: value.cast("double") for block in blocks for name, value in block.features.items()}
+    matrix = panel.withColumn("_month", month_index("report_next_end")).withColumn("features", F.array(*features.values()))
+    return matrix.where("_wanted").select(*rows.columns, "features"), list(features)
+
+
+def _by_month(events: DataFrame, **counts: Column) -> DataFrame:
+    months = events.where("event_time IS NOT NULL").groupBy("client_id", F.last_day("event_time").alias("report_next_end"))
+    return months.agg(*(count.alias(name) for name, count in counts.items()))
+
+
+def _earlier(count: str, months: int | None = None) -> Column:
+    """A count's sum over the client's last ``months`` (default: all) before the row's own."""
+    frame = Window.partitionBy("client_id").orderBy("_month")
+    return F.zeroifnull(F.sum(count).over(frame.rangeBetween(-months if months else Window.unboundedPreceding, -1)))

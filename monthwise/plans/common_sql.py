@@ -96,7 +96,7 @@ USABLE_DIALOGS = f"""usable AS MATERIALIZED (
 
 PRICED_PAYMENTS = """(
     SELECT t.*, cumulative_inflation,
-        nullif(amount, 'nan') * (CASE WHEN currency = 11 THEN 1 WHEN currency IN (1, 14) THEN 70 ELSE 20 END)
+        if(isnan(amount), NULL, amount) * (CASE WHEN currency = 11 THEN 1 WHEN currency IN (1, 14) THEN 70 ELSE 20 END)
             * cumulative_inflation AS normal_amount
     FROM trx_events t LEFT JOIN inflation ON rate_year = year(event_time) AND rate_month = month(event_time)
 )"""

@@ -91,10 +91,10 @@ def _with_all_features(
     rows = materialize(rows)
     blocks = run_together(
         spark,
-        lambda: history_block(rows, labels),
-        lambda: payment_block(rows, valued_payments(spark, inputs)),
-        lambda: geo_block(rows, load(spark, inputs, "geo_events")),
-        lambda: dialog_block(rows, usable_dialogs(spark, inputs, dim), topic_vectors(spark, inputs, dim)),
+        lambda: history_block(labels),
+        lambda: payment_block(valued_payments(spark, inputs)),
+        lambda: geo_block(load(spark, inputs, "geo_events")),
+        lambda: dialog_block(usable_dialogs(spark, inputs, dim), topic_vectors(spark, inputs, dim)),
     )
     matrix, names = feature_matrix(rows, blocks)
     return materialize(matrix), names
@@ -153,7 +153,7 @@ def compare_samplers(
     """
     labels, holdout = materialize(merged_labels(spark, inputs, "train_targets")), load(spark, inputs, "holdout_keys")
     keys = by_report_month(labels).select(*KEY, "is_target")
-    blocks = history_block(keys, labels), payment_block(keys, normalize_currency(load(spark, inputs, "trx_events")))
+    blocks = history_block(labels), payment_block(normalize_currency(load(spark, inputs, "trx_events")))
     rows, features = feature_matrix(with_holdout(keys, holdout), blocks)
     rows = materialize(rows)
 

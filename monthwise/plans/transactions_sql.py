@@ -16,14 +16,14 @@ SELECT '#' AS column_name,
 FROM (
     SELECT coalesce(bool_and(x = floor(x) AND abs(x) < 2 ^ 63), true) AS whole, min(x) AS low, max(x) AS high,
         count(*) AS row_count, count(*) - count(x) AS missing
-    FROM (SELECT nullif(#::DOUBLE, 'nan') AS x FROM trx_events)
+    FROM (SELECT if(isnan(#::DOUBLE), NULL, #::DOUBLE) AS x FROM trx_events)
 )"""
 
 COMPACT_TRANSACTIONS = each(_COLUMN_REPORT, ["amount", *TRANSACTION_CODES], " UNION ALL ")
 
 NORMALIZE_TRANSACTIONS = f"""
-SELECT client_id, event_time, nullif(amount, 'nan') AS amount, event_type, event_subtype,
-    {each("nullif(#, 'nan') AS #", ["currency", *PARTY_CODES])}, normal_amount
+SELECT client_id, event_time, if(isnan(amount), NULL, amount) AS amount, event_type, event_subtype,
+    {each("if(isnan(#), NULL, #) AS #", ["currency", *PARTY_CODES])}, normal_amount
 FROM {PRICED_PAYMENTS} WHERE cumulative_inflation IS NOT NULL
 """
 
@@ -37,7 +37,7 @@ FROM ({_CODES}) WHERE NOT isnan(code) GROUP BY column_name, code
 """
 
 LARGEST_TRANSACTIONS = f"""
-SELECT normal_amount, client_id, event_time, amount, nullif(currency, 'nan') AS currency
+SELECT normal_amount, client_id, event_time, amount, if(isnan(currency), NULL, currency) AS currency
 FROM {PRICED_PAYMENTS} WHERE isfinite(normal_amount) ORDER BY ALL DESC NULLS LAST LIMIT 100
 """
 

@@ -1,4 +1,4 @@
-"""Spark sessions, and the three datasets that every job is run on."""
+"""Spark sessions, and the datasets that jobs are run on."""
 
 import os
 from collections.abc import Callable, Iterator

@@ -107,10 +107,11 @@ def physical_plan(table: DataFrame) -> str:
 def _in_order(table: pa.Table) -> pa.Table:
     exact, rounded = [], []
     for column in table.columns:
-        values = pc.list_element(column, 0) if pa.types.is_list(column.type) else column
-        if pa.types.is_floating(values.type):
-            rounded.append(pc.round(values, 5))
+        if pa.types.is_list(column.type):
+            column = pa.array([np.nansum(np.array(values, float)) for values in column.to_pylist()], pa.float64())
+        if pa.types.is_floating(column.type):
+            rounded.append(pc.round(column, 5))
         else:
-            exact.append(values)
+            exact.append(column)
     keys = pa.table({str(place): values for place, values in enumerate(exact + rounded)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
