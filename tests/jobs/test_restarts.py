@@ -20,18 +20,18 @@ JANUARY, FEBRUARY, MARCH = (datetime(2022, month, 9) for month in (1, 2, 3))
 
 
 @pytest.fixture
-def stopping(monkeypatch):
-    """A context in which work dies just before, or just after, the n-th manifest or mark is written."""
+def stopping(monkeypatch, tmp_path):
+    """A context in which work dies just before, or just after, the test's n-th manifest or mark is written."""
     write_text = Files.write_text
 
     @contextmanager
     def stop(at: int, after: bool = False):
         writes = count(1)
 
-        def failing(*arguments):
-            is_fatal = next(writes) == at
+        def failing(files, name, text):
+            is_fatal = files._folder.startswith(str(tmp_path)) and next(writes) == at
             if after or not is_fatal:
-                write_text(*arguments)
+                write_text(files, name, text)
             if is_fatal:
                 raise OSError("made-up stop")
 

@@ -108,6 +108,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     exact, rounded = [], []
     for column in table.columns:
         if pa.types.is_list(column.type):
+            exact.append(pc.list_value_length(column))
             column = pa.array([np.nansum(np.array(values, float)) for values in column.to_pylist()], pa.float64())
         if pa.types.is_floating(column.type):
             rounded.append(pc.round(column, 5))
