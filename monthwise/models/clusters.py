@@ -154,9 +154,9 @@ def _group_points(points: DataFrame, anchors: _Centres, dim: int, count: int) ->
 
     groupings = {}
     for group, sums in add_up(points.where(F.col("space").isin(list(anchors))), tally, dim, count * (dim + 2)).items():
-        sums = sums.reshape(count, dim + 2)
-        used = np.flatnonzero(sums[:, 0])
-        groupings[group] = _Grouping(anchors[group][used], sums[used, 0], sums[used, 2:] / sums[used, :1], sums[:, 1].sum())
+        sizes, costs, totals = np.hsplit(sums.reshape(count, dim + 2), [1, 2])
+        used = np.flatnonzero(sizes)
+        groupings[group] = _Grouping(anchors[group][used], sizes[used, 0], totals[used] / sizes[used], costs.sum())
     return groupings
 
 

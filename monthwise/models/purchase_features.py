@@ -34,7 +34,8 @@ class Block:
 
 def history_block(labels: DataFrame) -> Block:
     """Whether, and how often per labelled month, each product was bought before."""
-    monthly = labels.selectExpr("client_id", "mon AS report_next_end", "1 AS labelled", *(f"{t} AS had_{t}" for t in TARGETS))
+    had = [F.col(target).alias(f"had_{target}") for target in TARGETS]
+    monthly = labels.select("client_id", F.col("mon").alias("report_next_end"), F.lit(1).alias("labelled"), *had)
     features = {"label_months": F.log1p(_earlier("labelled"))}
     for target in TARGETS:
         features[f"bought_{target}"] = F.sign(_earlier(f"had_{target}"))
@@ -81,15 +82,21 @@ def feature_matrix(rows: DataFrame, blocks: Sequence[Block]) -> tuple[DataFrame,
     The rows and all blocks meet in one shuffle, where a client has at most one row per source and month.
     """
     stacked = union_all([rows.withColumn("_wanted", F.lit(True)), *(block.monthly for block in blocks)])
-    panel = gather(stacked, "client_id").groupBy(*KEY).agg(*(F.max(n).alias(n) for n in stacked.columns if n not in KEY))
     features = {name: value.cast("double") for block in blocks for name, value in block.features.items()}
-    matrix = panel.withColumn("_month", month_index("report_next_end")).withColumn("features", F.array(*features.values()))
-    return matrix.where("_wanted").select(*rows.columns, "features"), list(features)
+    matrix = (
+        gather(stacked, "client_id")
+        .groupBy(*KEY)
+        .agg(*(F.max(name).alias(name) for name in stacked.columns if name not in KEY))
+        .withColumn("_month", month_index("report_next_end"))
+        .withColumn("features", F.array(*features.values()))
+        .where("_wanted")
+    )
+    return matrix.select(*rows.columns, "features"), list(features)
 
 
 def _by_month(events: DataFrame, **counts: Column) -> DataFrame:
-    months = events.where("event_time IS NOT NULL").groupBy("client_id", F.last_day("event_time").alias("report_next_end"))
-    return months.agg(*(count.alias(name) for name, count in counts.items()))
+    dated = events.where("event_time IS NOT NULL").withColumn("report_next_end", F.last_day("event_time"))
+    return dated.groupBy(*KEY).agg(*(count.alias(name) for name, count in counts.items()))
 
 
 def _earlier(count: str, months: int | None = None) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_index
 from monthwise.functions.matrices import orient, rows_by_value, to_column, unit_rows
 from monthwise.months import KEY, month_number
-from monthwise.operators.batches import extended_schema, small_batches
+from monthwise.operators.batches import extended_schema, map_batches, small_batches
 from monthwise.operators.moments import add_up
 from monthwise.operators.skew import HotKeys, gather, per_client
 from monthwise.session import collect_bounded
@@ -34,7 +34,7 @@ MONTHLY_DECAY = 0.7
 
 _RHYTHM = ("dayofweek(event_time)", "hour(event_time) div 4")
 _AMOUNT_SCALE = "if(abs(amount) < double('inf'), sign(amount) * rint(log2(1 + abs(amount))), NULL)"
-# What describes an event of each kind, as SQL over its table. The first attribute is never null.
+# What describes an event of each kind, as SQL over its table. A null is a value like any other.
 EVENT_ATTRIBUTES = {
     "trx": (*_RHYTHM, *TRANSACTION_CODES, _AMOUNT_SCALE),
     "geo": (*_RHYTHM, "geohash_4", "geohash_5", "geohash_6"),
@@ -53,14 +53,17 @@ def monthly_tokens(events: DataFrame, kind: str) -> DataFrame:
     """
 
     def count(own: DataFrame, _: HotKeys) -> DataFrame:
-        hits = own.selectExpr("client_id", "month", "is_late", "posexplode(slots) AS (place, slot)")
-        by_slot = hits.where("slot IS NOT NULL").groupBy("client_id", "month", "slot")
         counts = ["count_if(NOT is_late) AS early", "count_if(is_late) AS late", "count_if(place = 0) AS events"]
-        by_month = by_slot.agg(*map(F.expr, counts)).groupBy("client_id", "month")
-        return by_month.agg(F.sum("events").alias("events"), F.expr("collect_list(struct(slot, early, late)) AS tokens"))
+        return (
+            own.selectExpr("client_id", "month", "is_late", "posexplode(slots) AS (place, slot)")
+            .groupBy("client_id", "month", "slot")
+            .agg(*map(F.expr, counts))
+            .groupBy("client_id", "month")
+            .agg(F.sum("events").alias("events"), F.collect_list(F.struct("slot", "early", "late")).alias("tokens"))
+        )
 
     slots = [
-        F.expr(f"nvl2({attribute}, int(pmod(xxhash64({place}, {attribute}), {SLOTS})), NULL)")
+        F.expr(f"pmod(hash({attribute}, {place}), {SLOTS})")
         for place, attribute in enumerate(EVENT_ATTRIBUTES[kind])
     ]
     hashed = events.where("event_time IS NOT NULL").select(
@@ -82,7 +85,7 @@ def train_encoders(months: DataFrame, before: date, dim: int, seed: int) -> Data
         early, late = (_densified(*_profiles(batch["tokens"], half), len(batch)) for half in ("early", "late"))
         for kind, rows in rows_by_value(batch["emb_kind"]):
             sums, gaps = early[rows] + late[rows], early[rows] - late[rows]
-            yield kind, np.concatenate([[len(sums)], sums.sum(axis=0), (sums.T @ sums).ravel(), (gaps.T @ gaps).ravel()])
+            yield kind, np.concatenate([len(sums), sums.sum(axis=0), sums.T @ sums, gaps.T @ gaps], axis=None)
 
     paired = "array_max(tokens.early) > 0 AND array_max(tokens.late) > 0"
     examples = months.where(f"month < {month_number(before)} AND {paired}").select("emb_kind", "tokens")
@@ -109,7 +112,8 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
     }
     client, report = ["client_id", "emb_kind"], month_index("report_next_end")
     # A client's history has at most one entry per calendar month.
-    histories = gather(months, *client).groupBy(*client).agg(F.expr("collect_list(struct(month, events, tokens)) AS past"))
+    entries = F.collect_list(F.struct("month", "events", "tokens"))
+    histories = gather(months, *client).groupBy(*client).agg(entries.alias("past"))
     asked = (
         requests.withColumn("emb_kind", F.explode(F.lit(list(models))))
         .join(histories, client, "left")
@@ -125,7 +129,7 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
                 vectors = unit_rows(_recent_profile(rows["past"], rows["report"].to_numpy(), centre) @ weights.T)
                 yield rows.select(kept).append_column("emb_trx", to_column(vectors.astype(np.float32)))
 
-    return asked.mapInArrow(encode, extended_schema(asked, kept, "emb_trx array<float>"))
+    return map_batches(asked, encode, extended_schema(asked, kept, "emb_trx array<float>"))
 
 
 def _profiles(tokens: pa.ListArray, *halves: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

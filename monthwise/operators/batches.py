@@ -17,6 +17,7 @@ from monthwise.operators.skew import gather
 # Keeps a batch's matrices within a few dozen megabytes, whatever the session's Arrow batch size.
 _BATCH_ELEMENTS = 2**21
 _OUTPUT_ROWS = 1024
+_HELD_BYTES = 256 * 2**20
 
 
 def extended_schema(rows: DataFrame, kept: Sequence[str], fields: str) -> StructType:
@@ -40,6 +41,27 @@ def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def map_batches(
+    rows: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` that returns a task's results in few bursts, mostly just one after its last input.
+
+    A worker that sends large results while its input is backed up can stall on a loopback TCP connection.
+    """
+
+    def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for result in filter(len, run(batches)):
+            held.append(result)
+            size += result.get_total_buffer_size()
+            if size > _HELD_BYTES:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return rows.mapInArrow(in_bursts, schema)
+
+
 def map_vectors(
     rows: DataFrame,
     vector: str,
@@ -66,7 +88,7 @@ def map_vectors(
             added = [scatter_rows(to_column(result), present) for result in results]
             yield pa.record_batch([*(batch[name] for name in kept), *added], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def map_groups(
@@ -99,7 +121,7 @@ def map_groups(
         while chunk := list(islice(described, _OUTPUT_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return gather(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return map_batches(gather(rows, *keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
 def combine_copies(rows: DataFrame) -> DataFrame:
@@ -114,4 +136,4 @@ def combine_copies(rows: DataFrame) -> DataFrame:
             counts = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
             yield from counts.rename_columns([*names, "copies"]).to_batches()
 
-    return rows.mapInArrow(run, extended_schema(rows, names, "copies bigint"))
+    return map_batches(rows, run, extended_schema(rows, names, "copies bigint"))

@@ -8,7 +8,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from monthwise.functions.matrices import is_present, scatter_rows, to_column, unit_rows
-from monthwise.operators.batches import extended_schema, small_batches
+from monthwise.operators.batches import extended_schema, map_batches, small_batches
 from monthwise.sources.schemas import DIALOG_DIM
 
 # An encoder maps texts to one vector each. Its factory is called once per task, to load the model.
@@ -58,4 +58,4 @@ def encode_text(
             encoded = [vectors_of(batch[name], encode) for name in columns]
             yield pa.record_batch([*(batch[name] for name in kept), *encoded], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

@@ -10,7 +10,7 @@ from monthwise.functions.dates import month_index, shift_months
 from monthwise.months import KEY, Months
 from monthwise.operators import geo
 from monthwise.operators.relational import union_all
-from monthwise.operators.skew import HotKeys, gather, per_client
+from monthwise.operators.skew import HotKeys, gather, per_client, prefilter
 from monthwise.operators.windows import EXPANDING, HALF_YEAR, assign_windows
 from monthwise.sources.schemas import TARGETS
 
@@ -71,7 +71,7 @@ def affected_profiles(counts: DataFrame, delivered: DataFrame, span: Sequence[da
     """The ``visit_profile`` of just the client-months whose half-year holds some ``delivered`` counts.
 
     ``counts`` are those of all deliveries, and ``span`` is this one's first and last month. Only months
-    that share a half-year with the span are read.
+    that share a half-year with the span are read, and for a small delivery only its clients are shuffled.
     """
     affected = assign_windows(delivered.select("client_id", "month").distinct(), HALF_YEAR, time="month")
     first, last = (shift_months(F.lit(month), sign * (HALF_YEAR - 1)) for month, sign in zip(span, (-1, 1)))
@@ -80,4 +80,4 @@ def affected_profiles(counts: DataFrame, delivered: DataFrame, span: Sequence[da
     def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.visit_profile(geo.half_year_visits(own, levels=[level], requests=affected, hot=hot, weight="events"))
 
-    return per_client(nearby, profiles)
+    return per_client(prefilter(nearby, delivered, ["client_id"]), profiles)

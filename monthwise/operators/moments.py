@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.matrices import is_present, pack, scatter_rows, to_column, to_matrix
-from monthwise.operators.batches import extended_schema, run_starts, small_batches
+from monthwise.operators.batches import extended_schema, map_batches, run_starts, small_batches
 from monthwise.session import collect_bounded, shuffle_partitions
 
 # "ranges": squared deviations, minimum and maximum per element. "scatter": all products of deviations.
@@ -106,7 +106,7 @@ def partial_moments(
             yield partials.take(by_weight[_CARRIED_GROUPS:])
         yield from carried
 
-    return rows.select(*keys, vector).mapInArrow(run, extended_schema(rows, keys, _STATE_FIELDS))
+    return map_batches(rows.select(*keys, vector), run, extended_schema(rows, keys, _STATE_FIELDS))
 
 
 def merge_moments(
@@ -143,7 +143,7 @@ def merge_moments(
             results = [to_column(result) for result in finish(Moments.of(batch, dim))]
             yield _keyed(batch, keys, results, schema.names[len(keys) :])
 
-    return partials.select(*keys, *_STATE).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return map_batches(partials.select(*keys, *_STATE).repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
 def add_up(
@@ -162,7 +162,7 @@ def add_up(
         for name, total in sums.items():
             yield pa.record_batch([[name], [1], pack(total[None]), pa.nulls(1, pa.binary())], names=["name", *_STATE])
 
-    partials = rows.mapInArrow(run, f"name string, {_STATE_FIELDS}")
+    partials = map_batches(rows, run, f"name string, {_STATE_FIELDS}")
     merged = merge_moments(partials, ["name"], width, None, Moments.state, _STATE_FIELDS, few_groups=True)
     table = collect_bounded(merged, _MAX_TALLIES, "tallies")
     return dict(zip(table["name"].to_pylist(), to_matrix(table["total"], width)))

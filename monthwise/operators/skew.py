@@ -81,9 +81,9 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
 def per_client(events: DataFrame, build: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
     """Run ``build``, whose groupings and joins all include ``client_id``, in the way that suits each client.
 
-    Ordinary clients are gathered once, after which Spark needs no other shuffle for them. Hot clients are
-    never gathered: each of their aggregates combines before its own shuffle, and ``build`` is told who they
-    are so that it can salt its joins.
+    An ordinary client's few rows lie scattered over the input, so there is little to combine. They are gathered
+    once, and Spark needs no other shuffle for them. Hot clients are never gathered: each of their aggregates
+    combines before its own shuffle, and ``build`` is told who they are so that it can salt its joins.
     """
     hot = HotKeys.find(events)
     return hot.branch(events, lambda rows: build(gather(rows, "client_id"), NO_HOT_KEYS), lambda rows: build(rows, hot))
@@ -112,6 +112,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not ``wanted`` if that takes no shuffle, and otherwise none.
+
+    This only saves work ahead of a join that drops them anyway. ``wanted`` is counted, so it should be stored.
+    """
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*on).distinct()), list(on), "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys) -> DataFrame:
     """Add aggregates of each row's group: by a window, or by a salted join if some groups are hot."""
     if not hot:
@@ -153,7 +163,8 @@ def running_total(
     """
 
     def sum_over(group: Sequence[str], last: int) -> Column:
-        return F.sum(weight).over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last))
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, last))
 
     def whole(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"running": sum_over(keys, 0), "total": sum_over(keys, Window.unboundedFollowing)})

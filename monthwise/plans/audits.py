@@ -82,7 +82,9 @@ def request_coverage_by_month(spark: SparkSession, inputs: InputsOrFolder) -> Da
     return coverage.request_coverage(requested_keys(spark, inputs), _load_sources(spark, inputs, EVENT_SOURCES))
 
 
-def source_volume_by_month(spark: SparkSession, inputs: InputsOrFolder, *, months: Months = FEATURE_MONTHS) -> DataFrame:
+def source_volume_by_month(
+    spark: SparkSession, inputs: InputsOrFolder, *, months: Months = FEATURE_MONTHS
+) -> DataFrame:
     """The report calendar with each event source's rows and clients, so that a missing delivery stands out."""
     sources = _load_sources(spark, inputs, EVENT_SOURCES)
     events = union_tagged({name: rows.select("client_id", "event_time") for name, rows in sources.items()}, "source")

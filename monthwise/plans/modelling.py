@@ -11,10 +11,10 @@ from monthwise.functions.numeric import is_finite
 from monthwise.models.logistic import fit_models, score_rows
 from monthwise.models.purchase_features import dialog_block, feature_matrix, geo_block, history_block, payment_block
 from monthwise.months import KEY, Months
-from monthwise.operators.history import full_history
+from monthwise.operators.history import attach_population_lags, history_blocks
 from monthwise.operators.labels import by_report_month, scoring_keys, with_holdout, with_scoring_rows
 from monthwise.operators.moments import group_vector_mean
-from monthwise.operators.money import normalize_currency, payment_features, present_value
+from monthwise.operators.money import normalize_currency, payment_features
 from monthwise.operators.profiling import require_unique, roc_auc
 from monthwise.operators.relational import filter_rows, merge_feature_blocks, union_tagged
 from monthwise.operators.sampling import SEED, hard_negatives, sample_negatives
@@ -22,7 +22,6 @@ from monthwise.plans.common import (
     HISTORY_MONTHS,
     ORIGIN,
     dated_vectors,
-    inflation_factors,
     merged_labels,
     requested_keys,
     sequence_embeddings,
@@ -56,8 +55,13 @@ def model_input_table(
     """
     requests = materialize(requested_keys(spark, inputs, key_list).distinct())
     labels = merged_labels(spark, inputs)
+
+    def requested_history() -> DataFrame:
+        own, population = history_blocks(labels, history_months, origin)
+        return attach_population_lags(own.join(requests, KEY, "left_semi"), population)
+
     builders = {
-        "history": lambda: full_history(labels, history_months, origin).join(requests, KEY, "left_semi"),
+        "history": requested_history,
         "geo": lambda: geo_feature_table(spark, inputs, requests),
         "payment": lambda: payment_features(valued_payments(spark, inputs), requests),
     }

@@ -23,6 +23,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.unix.domain.socket.enabled": "true",
     # The JVM never compiles longer methods, which fused code for wide feature tables would otherwise reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs share most of their steps, so compiled code is worth keeping from one to the next.
@@ -44,7 +45,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

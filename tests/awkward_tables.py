@@ -90,7 +90,8 @@ class _Maker:
             keenness = self.dice.choice([0, 0.02, 0.15])
             for month in range(self.dice.choice([-1, 1, 1, 5]), self.dice.choice(last_months) + 1):
                 for _ in range(self._mostly(1, 0, 2)):
-                    rows.append((client, f"{_month_end(month):%F}", *(int(self.dice.random() < keenness) for _ in "1234")))
+                    bought = [int(self.dice.random() < keenness) for _ in range(4)]
+                    rows.append((client, f"{_month_end(month):%F}", *bought))
         return self._with_repeats(rows, 70)
 
     def geo_events(self) -> list[tuple]:
@@ -108,7 +109,8 @@ class _Maker:
             kinds = [self._mostly(self.dice.randint(1, top), None) for top in (4, 200)]
             currency = self._mostly(self.dice.choice([11, 11, 11, 1, 14, 7]), None, nan)
             codes = [self._mostly(self.dice.randint(top - 3, top), None, nan) for top in (127, 128, 32_768, 2**24 + 1)]
-            rows.append((self._client(CLIENTS[5:]), self._time(-14), amount, *kinds, currency, *codes, 2**31, 0.5, -128))
+            codes += [2**31, 0.5, -128, None]
+            rows.append((self._client(CLIENTS[5:]), self._time(-14), amount, *kinds, currency, *codes))
         return self._with_repeats(rows, 80)
 
     def dialogs(self) -> list[tuple]:
@@ -122,14 +124,15 @@ class _Maker:
         return self._with_repeats(rows, 6)
 
     def seq_embeddings(self) -> list[tuple]:
-        rows = [(ROAMER, "2022-06-30", kind, vector) for kind in ("trx", "dial") for vector in self._broken(SEQUENCE_DIM)]
+        rows = [(ROAMER, "2022-06-30", kind, v) for kind in ("trx", "dial") for v in self._broken(SEQUENCE_DIM)]
         for _ in range(400):
             kind, extras = self.dice.choice(["trx", "trx", "geo", "dial"]), (self._mostly(3, None), self.dice.random())
             rows.append((self._client(CLIENTS), self._report(), kind, self._vector(SEQUENCE_DIM), 5, *extras))
         return self._with_repeats(rows)
 
     def train_targets(self) -> list[tuple]:
-        return [*self._labels(CLIENTS[:30], [12]), ("007", "2022-04-30", 1, 1, 1, 0), ("early", "2021-12-31", 1, 0, 0, 0)]
+        special = [("007", "2022-04-30", 1, 1, 1, 0), ("early", "2021-12-31", 1, 0, 0, 0)]
+        return self._labels(CLIENTS[:30], [12]) + special
 
     def test_targets(self) -> list[tuple]:
         return [*self._labels(CLIENTS[26:36], [9, 10, 11]), ("007", "2022-04-30", 0, 0, 0, 1)]

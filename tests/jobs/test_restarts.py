@@ -67,7 +67,8 @@ def test_an_interrupted_label_delivery_takes_effect_once(dataset, stopping, tmp_
 
 @only_on("awkward")
 def test_history_grows_without_rewriting_earlier_months(dataset, stopping, tmp_path):
-    store, labels = incremental.HistoryStore(Outputs(dataset.spark, tmp_path)), raw_labels(dataset.spark, dataset.folder)
+    store = incremental.HistoryStore(Outputs(dataset.spark, tmp_path))
+    labels = raw_labels(dataset.spark, dataset.folder)
     store.deliver(labels.where("mon < '2022-03-01'"))
     early = store.table.folders()
     with stopping(1):
@@ -91,7 +92,8 @@ def test_a_backfill_picks_up_at_the_first_unmarked_month(dataset, stopping, tmp_
 
 @pytest.mark.parametrize("at", [1, 2, 3])
 def test_late_events_change_only_the_months_they_reach(frame, strained, stopping, tmp_path, at):
-    schema, store = "client_id string, event_time timestamp_ntz, geohash_4 bigint", incremental.GeoProfileStore(Outputs(strained, tmp_path))
+    schema = "client_id string, event_time timestamp_ntz, geohash_4 bigint"
+    store = incremental.GeoProfileStore(Outputs(strained, tmp_path))
     store.deliver(frame(schema, ("a", MARCH, 5), ("b", MARCH, 5)), "first")
     before, late = set(store.table.folders()), frame(schema, ("a", JANUARY, 7), ("a", JANUARY, 7), ("a", None, 1))
     with stopping(at):
@@ -176,4 +178,5 @@ def test_dialogs_and_labels_meet_in_either_order(land, catch_up):
 def test_single_files_can_be_streamed_too(spark, awkward_folder, tmp_path):
     register = jobs.stream_client_coverage(spark, awkward_folder, str(tmp_path))
     totals = register.selectExpr("sum(geo_rows)", "sum(trx_rows)", "sum(dialog_rows)").first()
-    assert list(totals) == [load(spark, awkward_folder, name).count() for name in ("geo_events", "trx_events", "dialogs")]
+    tables = ("geo_events", "trx_events", "dialogs")
+    assert list(totals) == [load(spark, awkward_folder, table).count() for table in tables]

@@ -52,7 +52,8 @@ def test_nothing_is_written_if_any_input_is_unfit(spark, awkward_folder, tmp_pat
 
 
 def test_the_built_sample_can_be_the_key_list(spark, awkward_folder, tmp_path):
-    cli.main(["run_feature_jobs", str(awkward_folder), str(tmp_path), "--jobs", "dialog_chunk_features", "--use-sample"])
+    options = ["--jobs", "dialog_chunk_features", "--use-sample"]
+    cli.main(["run_feature_jobs", str(awkward_folder), str(tmp_path), *options])
     sample, features = (
         set(rows(Outputs(spark, tmp_path).table(name).read(), "client_id", "report_next_end"))
         for name in ("build_training_sample", "dialog_chunk_features")

@@ -52,7 +52,8 @@ def test_a_model_of_one_class_scores_that_class(frame):
 def test_the_index_is_exact_when_it_assumes_nothing(frame, tmp_path):
     random = np.random.default_rng(2)
     schema = "client_id string, event_time timestamp_ntz, embedding array<float>"
-    dialogs = frame(schema, *((str(n), None, v) for n, v in enumerate(random.normal(size=(900, 6)).tolist()))).coalesce(2)
+    vectors = random.normal(size=(900, 6)).tolist()
+    dialogs = frame(schema, *((str(number), None, vector) for number, vector in enumerate(vectors))).coalesce(2)
     questions = VectorSet([1, 2, 3], random.normal(size=(3, 6)))
     index = DialogIndex.build(dialogs, Outputs(dialogs.sparkSession, tmp_path), 6, seed=1)
     hits = (index.search(questions, 10, probes=1, alignment=1), similarity_search(dialogs, questions, 10))
@@ -61,7 +62,8 @@ def test_the_index_is_exact_when_it_assumes_nothing(frame, tmp_path):
 
 
 def test_model_features_ignore_the_report_month_and_all_after_it(frame, strained, awkward_folder):
-    keys, source = frame(KEYED, ("roamer", date(2022, 7, 31)), ("nobody", date(2022, 7, 31))), (strained, awkward_folder)
+    keys = frame(KEYED, ("roamer", date(2022, 7, 31)), ("nobody", date(2022, 7, 31)))
+    source = strained, awkward_folder
 
     def features(until: str):
         blocks = [

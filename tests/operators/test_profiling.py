@@ -21,12 +21,14 @@ def test_equal_values_get_a_range_of_one(frame):
 def test_medians_of_many_distinct_values_are_exact(frame):
     values = np.random.default_rng(1).integers(0, 400, 1000)
     table = frame("g string, n bigint", *(("many", value) for value in values), ("two", 1), ("two", 2))
-    assert rows(profiling.exact_medians(table, ["n"], ["g"]), "g", "median") == [("many", np.median(values)), ("two", 1.5)]
+    medians = profiling.exact_medians(table, ["n"], ["g"])
+    assert rows(medians, "g", "median") == [("many", np.median(values)), ("two", 1.5)]
 
 
 def test_gaps_get_their_own_groups_median(frame):
     table = frame("g string, n double", ("a", 1), ("a", 4), ("a", None), ("a", nan), ("b", None))
-    assert rows(profiling.impute_median(table, ["n"], ["g"])) == [("a", 1), ("a", 2.5), ("a", 2.5), ("a", 4), ("b", None)]
+    filled = profiling.impute_median(table, ["n"], ["g"])
+    assert rows(filled) == [("a", 1), ("a", 2.5), ("a", 2.5), ("a", 4), ("b", None)]
 
 
 @pytest.mark.parametrize("few_scores", [False, True])
@@ -58,7 +60,8 @@ def test_overlaps_of_large_sets_are_estimated_closely(spark):
 
 
 def test_who_is_missing_from_which_source(frame):
-    geo, labels = frame("client_id string", ("a",), ("b",), ("b",)), frame("client_id string, y int", ("b", 0), ("c", 1))
+    geo = frame("client_id string", ("a",), ("b",), ("b",))
+    labels = frame("client_id string, y int", ("b", 0), ("c", 1))
     register = coverage.client_register({"geo": geo, "labels": labels}, ["y"])
     assert rows(coverage.missing_clients(register, ["geo", "labels"])) == [("geo", "c"), ("labels", "a")]
     assert ("geo", "labels", 2, 2, 1) in rows(coverage.overlap_matrix(register, ["geo", "labels"]))

@@ -29,7 +29,8 @@ def test_gathered_columns_take_the_place_of_the_first(frame):
 
 def test_a_time_range_includes_both_ends(frame):
     times = [None, datetime(2022, 5, 30, 23), datetime(2022, 5, 31), datetime(2022, 6, 30), datetime(2022, 6, 30, 1)]
-    assert rows(relational.filter_time_range(frame("t timestamp_ntz", *zip(times)), "t", MAY, JUNE)) == [*zip(times[2:4])]
+    table = frame("t timestamp_ntz", *zip(times))
+    assert rows(relational.filter_time_range(table, "t", MAY, JUNE)) == [*zip(times[2:4])]
 
 
 def test_filters_combine(frame):

@@ -80,3 +80,9 @@ def test_a_table_is_broadcast_only_within_the_limit(skewed, monkeypatch, limit,
     joined = skewed.join(skew.broadcast_if_small(skewed.sparkSession.range(7).toDF("n")), "n")
     assert ("Broadcast" in physical_plan(joined)) == broadcast
     assert joined.count() == ROWS
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(1, ROWS / 3), (0, ROWS)])
+def test_a_prefilter_applies_only_within_the_limit(skewed, monkeypatch, limit, kept):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    assert skew.prefilter(skewed, skewed.sparkSession.sql("SELECT 'hot' AS client_id"), ["client_id"]).count() == kept

@@ -44,7 +44,8 @@ def test_any_table_can_be_brought_to_standard_keys(spark, tmp_path):
 def test_rates_load_from_csv_with_their_own_headers(spark, tmp_path):
     path = tmp_path / "rates.csv"
     path.write_text("Mois,Année,note,cumulative_inflation\n3,2022,x,1.25\n", encoding="utf-8")
-    assert rows(readers.scan_rate_table(spark, str(path), {"Année": "rate_year", "Mois": "rate_month"})) == [(2022, 3, 1.25)]
+    headers = {"Année": "rate_year", "Mois": "rate_month"}
+    assert rows(readers.scan_rate_table(spark, str(path), headers)) == [(2022, 3, 1.25)]
     with pytest.raises(SchemaError, match="rate_year, rate_month"):
         readers.scan_rate_table(spark, str(path))
 
