@@ -5,6 +5,7 @@ Every job of ``plans`` and ``streaming`` is a subcommand, and its keyword parame
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
@@ -102,15 +103,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The rows of a job that publishes nothing by itself are published under its name."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, output_folder = options.pop("job"), options.pop("output_folder")
+    job = options.pop("job")
+    output_folder = options.pop("output_folder")
     paths = {name: places for name, *places in options.pop("table")}
     if not paths.keys() <= SCHEMAS.keys() or not all(paths.values()):
         parser.error(f"--table takes one of {', '.join(SCHEMAS)} and at least one path")
     inputs = Inputs(options.pop("input_folder"), paths)
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("monthwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, inputs, output_folder, **options)
     else:
         Outputs(spark, output_folder).sink_parquet(job.__name__, job(spark, inputs, **options))
-    print(f"{job.__name__}: published to {output_folder}")

@@ -32,7 +32,8 @@ def month_end(index: ColumnOrName) -> Column:
 
 def within(day: ColumnOrName, months: Months) -> Column:
     """Whether a date falls in one of ``months``."""
-    first, last = f"DATE '{months.first}-01'", f"last_day(DATE '{months.last}-01')"
+    first = f"DATE '{months.first}-01'"
+    last = f"last_day(DATE '{months.last}-01')"
     return as_column(day).between(F.expr(first), F.expr(last))
 
 

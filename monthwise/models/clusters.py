@@ -58,7 +58,8 @@ class Clusters:
         """Replace the vector by ``cluster_id`` and ``centre_distance``; null for a group that was not fitted."""
 
         def compute(vectors: np.ndarray, groups: pa.Array) -> list:
-            chosen, distances = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.nan)
+            chosen = np.zeros(len(vectors), np.int32)
+            distances = np.full(len(vectors), np.nan)
             for group, rows in rows_by_value(groups):
                 if group in self.anchors:
                     chosen[rows] = _nearest(vectors[rows], self.anchors[group])
@@ -93,18 +94,23 @@ def fit_clusters(
     distances by at most ``tolerance`` of it. ``points`` are read once per pass, so materialize them.
     """
     points = points.select(F.col(by).alias("space"), F.col(vector).alias("point"))
-    anchors, previous, fitted = _starting_centres(points, dim, count, seed), {}, Clusters({}, {}, dim)
+    anchors = _starting_centres(points, dim, count, seed)
+    previous = {}
+    fitted = Clusters({}, {}, dim)
     while anchors:
-        groupings, anchors = _group_points(points, anchors, dim, count), {}
+        groupings = _group_points(points, anchors, dim, count)
+        anchors = {}
         for group, grouping in groupings.items():
             earlier = previous.pop(group, None)
             stray = _farthest_stray(points, group, grouping.means) if len(grouping.means) < count else None
             if stray is not None:
                 anchors[group] = np.vstack([grouping.means, stray])
             elif earlier is not None and earlier.has_settled(grouping, tolerance):
-                fitted.anchors[group], fitted.centres[group] = earlier.anchors, earlier.means
+                fitted.anchors[group] = earlier.anchors
+                fitted.centres[group] = earlier.means
             else:
-                anchors[group], previous[group] = grouping.means, grouping
+                anchors[group] = grouping.means
+                previous[group] = grouping
     return fitted
 
 
@@ -146,7 +152,8 @@ def _group_points(points: DataFrame, anchors: _Centres, dim: int, count: int) ->
 
     def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         for group, vectors in _by_group(batch, "point", dim).items():
-            chosen, sums = _nearest(vectors, anchors[group]), np.zeros((count, dim + 2))
+            chosen = _nearest(vectors, anchors[group])
+            sums = np.zeros((count, dim + 2))
             for cluster in np.unique(chosen):
                 own = vectors[chosen == cluster]
                 sums[cluster] = np.append([len(own), np.square(own - anchors[group][cluster]).sum()], own.sum(axis=0))
@@ -163,11 +170,12 @@ def _group_points(points: DataFrame, anchors: _Centres, dim: int, count: int) ->
 def _farthest_stray(points: DataFrame, group: str, means: np.ndarray) -> np.ndarray | None:
     """The point farthest from every mean, to found a missing cluster; None if all points lie on one."""
     dim = means.shape[1]
+    # A nearer point would tie with a mean in ``_nearest``, and so never keep a cluster of its own.
+    least_gap = 10 * _NOISE * np.square(means).sum(axis=1).max()
 
     def compute(vectors: np.ndarray) -> list[np.ndarray]:
-        squares = np.square(vectors - means[_nearest(vectors, means)]).sum(axis=1)
-        return [np.where(squares > _NOISE * np.square(vectors).sum(axis=1), squares, 0.0)]
+        return [np.square(vectors - means[_nearest(vectors, means)]).sum(axis=1)]
 
     gaps = map_vectors(points.where(F.col("space") == group), "point", dim, compute, "gap double", keep_vector=True)
-    farthest = gaps.where("gap > 0").orderBy(F.desc("gap"), "point").limit(1).toArrow()
+    farthest = gaps.where(F.col("gap") > float(least_gap)).orderBy(F.desc("gap"), "point").limit(1).toArrow()
     return to_matrix(farthest["point"], dim)[0] if farthest.num_rows else None

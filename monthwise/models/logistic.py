@@ -54,7 +54,8 @@ def score_rows(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> D
     stored = collect_bounded(models, MAX_MODELS, "models").sort_by("model")
     if any(fitted != list(features) for fitted in stored["features"].to_pylist()):
         raise ValueError("The rows' features are not those that the models were fitted on")
-    weights, intercepts = to_matrix(stored["weights"], len(features)), stored["intercept"].to_numpy()
+    weights = to_matrix(stored["weights"], len(features))
+    intercepts = stored["intercept"].to_numpy()
 
     def compute(vectors: np.ndarray) -> list[np.ndarray]:
         return list(np.exp(-np.logaddexp(0, -(vectors @ weights.T + intercepts))).T)

@@ -82,7 +82,8 @@ class DialogIndex:
         bars = dict(zip(*collect_bounded(last_hits, MAX_SET_VECTORS, "questions").to_pydict().values()))
         bar = np.array([bars.get(name, -np.inf) for name in queries.names])
         # The cosine to a dialog at angle t from the centre is at most along * cos(t) + across * sin(t).
-        along, across = np.cos(angles), alignment * np.sin(angles)
+        along = np.cos(angles)
+        across = alignment * np.sin(angles)
         best = np.clip(np.arctan2(across, along), lists["inner"].to_numpy(), lists["outer"].to_numpy())
         promising = ~probed & (along * np.cos(best) + across * np.sin(best) > bar[:, None])
         if not promising.any():

@@ -84,7 +84,8 @@ def train_encoders(months: DataFrame, before: date, dim: int, seed: int) -> Data
     def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         early, late = (_densified(*_profiles(batch["tokens"], half), len(batch)) for half in ("early", "late"))
         for kind, rows in rows_by_value(batch["emb_kind"]):
-            sums, gaps = early[rows] + late[rows], early[rows] - late[rows]
+            sums = early[rows] + late[rows]
+            gaps = early[rows] - late[rows]
             yield kind, np.concatenate([len(sums), sums.sum(axis=0), sums.T @ sums, gaps.T @ gaps], axis=None)
 
     paired = "array_max(tokens.early) > 0 AND array_max(tokens.late) > 0"
@@ -110,7 +111,8 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
         kind.as_py(): (centre.values.to_numpy(), weights.values.to_numpy().reshape(-1, SLOTS))
         for kind, centre, weights in zip(stored["emb_kind"], stored["centre"], stored["weights"])
     }
-    client, report = ["client_id", "emb_kind"], month_index("report_next_end")
+    client = ["client_id", "emb_kind"]
+    report = month_index("report_next_end")
     # A client's history has at most one entry per calendar month.
     entries = F.collect_list(F.struct("month", "events", "tokens"))
     histories = gather(months, *client).groupBy(*client).agg(entries.alias("past"))
@@ -125,7 +127,8 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SLOTS):
             for kind, of_kind in rows_by_value(batch["emb_kind"]):
-                rows, (centre, weights) = batch.filter(of_kind), models[kind]
+                rows = batch.filter(of_kind)
+                (centre, weights) = models[kind]
                 vectors = unit_rows(_recent_profile(rows["past"], rows["report"].to_numpy(), centre) @ weights.T)
                 yield rows.select(kept).append_column("emb_trx", to_column(vectors.astype(np.float32)))
 
@@ -134,7 +137,8 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
 
 def _profiles(tokens: pa.ListArray, *halves: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, slot and value of each count, damped and normalized so that what a client does outweighs how often."""
-    entries, rows = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
+    entries = tokens.flatten()
+    rows = pc.list_parent_indices(tokens).to_numpy()
     damped = np.log1p(sum(entries.field(half).to_numpy() for half in halves))
     return rows, entries.field("slot").to_numpy(), damped / np.sqrt(np.bincount(rows, damped**2))[rows]
 
@@ -145,7 +149,8 @@ def _densified(rows: np.ndarray, slots: np.ndarray, values: np.ndarray, height:
 
 def _recent_profile(past: pa.ListArray, reports: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """Per row, the sum of its centred monthly profiles, each discounted by its age."""
-    months, owners = past.flatten(), pc.list_parent_indices(past).to_numpy()
+    months = past.flatten()
+    owners = pc.list_parent_indices(past).to_numpy()
     recency = MONTHLY_DECAY ** (reports[owners] - months.field("month").to_numpy())
     of_month, slots, values = _profiles(months.field("tokens"), "early", "late")
     totals = _densified(owners[of_month], slots, values * recency[of_month], len(past))

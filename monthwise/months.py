@@ -9,7 +9,8 @@ from datetime import date, datetime
 
 KEY = ["client_id", "report_next_end"]
 
-_EARLIEST, _LATEST = "0001-01", "9999-12"
+_EARLIEST = "0001-01"
+_LATEST = "9999-12"
 
 
 def month_number(month: str | date) -> int:

@@ -16,7 +16,8 @@ from monthwise.operators.skew import gather
 
 # Keeps a batch's matrices within a few dozen megabytes, whatever the session's Arrow batch size.
 _BATCH_ELEMENTS = 2**21
-_OUTPUT_ROWS = 1024
+# A described row may take megabytes, so few are converted at a time.
+_OUTPUT_ROWS = 128
 _HELD_BYTES = 256 * 2**20
 
 
@@ -50,13 +51,15 @@ def map_batches(
     """
 
     def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held = []
+        size = 0
         for result in filter(len, run(batches)):
             held.append(result)
             size += result.get_total_buffer_size()
             if size > _HELD_BYTES:
                 yield from held
-                held, size = [], 0
+                held = []
+                size = 0
         yield from held
 
     return rows.mapInArrow(in_bursts, schema)

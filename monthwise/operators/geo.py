@@ -144,7 +144,8 @@ def cell_popularity(visitors: DataFrame, level: int = 4) -> DataFrame:
     drawn by label, these figures inherit that selection.
     """
     windows = {"pre_ftime": ("freq", ""), "pre_mon": ("month_freq", "month_")}
-    sums, columns = [], []
+    sums = []
+    columns = []
     for window, (freq, source) in windows.items():
         clients = f"{window}_uniq_clients"
         bought = {f"{window}_cur_sum_{target}": f"{source}{target}" for target in TARGETS}
@@ -179,7 +180,8 @@ def top_cell(visits: DataFrame) -> DataFrame:
 
 def top_cells(visits: DataFrame, count: int, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Each client's ``count`` most visited cells, ranked, with their own and cumulative share of all visits."""
-    known, order = visits.select(*CLIENT_LEVEL, "cell", "freq").where("cell IS NOT NULL"), [F.desc("freq"), "cell"]
+    known = visits.select(*CLIENT_LEVEL, "cell", "freq").where("cell IS NOT NULL")
+    order = [F.desc("freq"), "cell"]
     weighed = with_group_totals(known, CLIENT_LEVEL, {"total": F.sum("freq")}, hot)
     so_far = F.sum("freq").over(Window.partitionBy(*CLIENT_LEVEL).orderBy(*order))
     shares = {"prc_use": F.col("freq") / F.col("total"), "cum_prc_use": so_far / F.col("total")}

@@ -1,15 +1,13 @@
 """Extending stored results by a new delivery of rows, without recomputing what it cannot change."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_index, shift_months
+from monthwise.functions.dates import days_between, month_index, shift_months
 from monthwise.months import KEY, Months
 from monthwise.operators import geo
-from monthwise.operators.relational import union_all
 from monthwise.operators.skew import HotKeys, gather, per_client, prefilter
 from monthwise.operators.windows import EXPANDING, HALF_YEAR, assign_windows
 from monthwise.sources.schemas import TARGETS
@@ -24,39 +22,31 @@ def extend_history(stored: DataFrame | None, delivered: DataFrame, months: Month
     the stored table only the last three months are read: their running totals stand in for all earlier
     labels, and they carry clients who are absent from the delivery.
     """
-    entries = [
-        delivered.selectExpr(
-            "client_id", "mon", "false AS running", *TARGETS, *(f"if({t} = 1, mon, NULL) AS last_{t}" for t in TARGETS)
-        )
-    ]
+    entries = _label_entries(delivered)
     if stored is not None:
         recent = stored.where(month_index("report_next_end") >= months.first_number - RECENT_MONTHS)
-        entries.append(
-            recent.withColumn("mon", shift_months("report_next_end", -1)).selectExpr(
-                "client_id",
-                "mon",
-                "true AS running",
-                *(f"sum_{t}_by_all_period AS {t}" for t in TARGETS),
-                *(f"date_sub(report_next_end, nullif(days_last_buy_{t}, 0)) AS last_{t}" for t in TARGETS),
-            )
-        )
-
-    def bought_through(target: str, month: str) -> str:
-        counted = f"if(running, month = least({month}, {months.first_number - 2}), month <= {month})"
-        return f"sum(if({counted}, {target}, 0))"
-
-    totals = {target: bought_through(target, "report - 1") for target in TARGETS}
-    older = {target: bought_through(target, f"report - {RECENT_MONTHS + 1}") for target in TARGETS}
-    features = [
-        *(f"{totals[t]} AS sum_{t}_by_all_period" for t in TARGETS),
-        *(f"{totals[t]} - {older[t]} AS sum_{t}_by_{RECENT_MONTHS}_mon" for t in TARGETS),
-        *(f"coalesce(datediff(report_next_end, max(last_{t})), 0) AS days_last_buy_{t}" for t in TARGETS),
-    ]
+        entries = entries.unionByName(_balance_entries(recent))
+    last_balance = months.first_number - 2
+
+    def bought_until(target: str, months_back: int) -> Column:
+        """The purchases up to that many months before the report: the latest balance, and the labels since."""
+        cutoff = F.col("report") - months_back
+        is_latest_balance = F.col("is_balance") & (F.col("month") == F.least(cutoff, F.lit(last_balance)))
+        is_earlier_label = ~F.col("is_balance") & (F.col("month") <= cutoff)
+        return F.sum(F.when(is_latest_balance | is_earlier_label, F.col(target)).otherwise(0))
+
+    totals = {target: bought_until(target, 1) for target in TARGETS}
+    older = {target: bought_until(target, RECENT_MONTHS + 1) for target in TARGETS}
+    idle_days = {target: days_between(F.max(f"last_{target}"), "report_next_end") for target in TARGETS}
     return (
-        assign_windows(gather(union_all(entries), "client_id"), EXPANDING, months, time="mon")
+        assign_windows(gather(entries, "client_id"), EXPANDING, months, time="mon")
         .withColumns({"month": month_index("mon"), "report": month_index("report_next_end")})
         .groupBy(*KEY)
-        .agg(*map(F.expr, features))
+        .agg(
+            *(totals[target].alias(f"sum_{target}_by_all_period") for target in TARGETS),
+            *((totals[target] - older[target]).alias(f"sum_{target}_by_{RECENT_MONTHS}_mon") for target in TARGETS),
+            *(F.zeroifnull(idle_days[target]).alias(f"days_last_buy_{target}") for target in TARGETS),
+        )
     )
 
 
@@ -64,20 +54,38 @@ def count_cell_months(events: DataFrame, level: int) -> DataFrame:
     """A delivery's ``events`` per client, ``month`` and known cell. Counts of several deliveries simply add."""
     cell = f"geohash_{level}"
     known = events.dropna(subset=["event_time", cell])
-    return known.groupBy("client_id", cell, F.last_day("event_time").alias("month")).agg(F.expr("count(*) AS events"))
+    return known.groupBy("client_id", cell, F.last_day("event_time").alias("month")).agg(F.count("*").alias("events"))
 
 
-def affected_profiles(counts: DataFrame, delivered: DataFrame, span: Sequence[date], level: int) -> DataFrame:
+def affected_profiles(counts: DataFrame, delivered: DataFrame, first: date, last: date, level: int) -> DataFrame:
     """The ``visit_profile`` of just the client-months whose half-year holds some ``delivered`` counts.
 
-    ``counts`` are those of all deliveries, and ``span`` is this one's first and last month. Only months
-    that share a half-year with the span are read, and for a small delivery only its clients are shuffled.
+    ``counts`` are those of all deliveries, and this one runs from month ``first`` to ``last``. Only months that
+    share a half-year with those are read, and for a small delivery only its own clients are shuffled.
     """
     affected = assign_windows(delivered.select("client_id", "month").distinct(), HALF_YEAR, time="month")
-    first, last = (shift_months(F.lit(month), sign * (HALF_YEAR - 1)) for month, sign in zip(span, (-1, 1)))
-    nearby = counts.where(F.col("month").between(first, last)).withColumnRenamed("month", "event_time")
+    reach = HALF_YEAR - 1
+    is_near = F.col("month").between(shift_months(F.lit(first), -reach), shift_months(F.lit(last), reach))
+    nearby = counts.where(is_near).withColumnRenamed("month", "event_time")
 
     def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.visit_profile(geo.half_year_visits(own, levels=[level], requests=affected, hot=hot, weight="events"))
 
     return per_client(prefilter(nearby, delivered, ["client_id"]), profiles)
+
+
+def _label_entries(labels: DataFrame) -> DataFrame:
+    """Each label row as the purchases in its own month."""
+    last_buys = [F.when(F.col(target) == 1, F.col("mon")).alias(f"last_{target}") for target in TARGETS]
+    return labels.select("client_id", "mon", F.lit(False).alias("is_balance"), *TARGETS, *last_buys)
+
+
+def _balance_entries(stored: DataFrame) -> DataFrame:
+    """Each stored row as the balance of all purchases up to the month before its report."""
+    return stored.withColumn("mon", shift_months("report_next_end", -1)).selectExpr(
+        "client_id",
+        "mon",
+        "true AS is_balance",
+        *(f"sum_{target}_by_all_period AS {target}" for target in TARGETS),
+        *(f"date_sub(report_next_end, nullif(days_last_buy_{target}, 0)) AS last_{target}" for target in TARGETS),
+    )

@@ -49,7 +49,9 @@ class Moments:
 
     def ranges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per element: the sum of squared deviations (exactly 0 if constant), the minimum and the maximum."""
-        squares, low, high = np.zeros_like(self.total), self.mean, self.mean
+        squares = np.zeros_like(self.total)
+        low = self.mean
+        high = self.mean
         held = is_present(self.spread)
         stored = to_matrix(self.spread.drop_null(), 3 * self.total.shape[1])
         squares[held], low[held], high[held] = np.hsplit(stored, 3)
@@ -65,7 +67,8 @@ class Moments:
 
     def merged(self, starts: np.ndarray, spread: Spread) -> "Moments":
         """Merge each run of rows, which begin at ``starts``, into one."""
-        members, total = np.add.reduceat(self.members, starts), _reduce_runs(np.add, self.total, starts)
+        members = np.add.reduceat(self.members, starts)
+        total = _reduce_runs(np.add, self.total, starts)
         if spread is None:
             return Moments(members, total, pa.nulls(len(starts), pa.binary()))
         edges = np.append(starts, len(self.members))
@@ -97,7 +100,8 @@ def partial_moments(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = []
         for batch in small_batches(batches, dim):
-            ones, no_spread = np.ones(len(batch), np.int64), pa.nulls(len(batch), pa.binary())
+            ones = np.ones(len(batch), np.int64)
+            no_spread = pa.nulls(len(batch), pa.binary())
             singles = _keyed(batch, keys, Moments(ones, to_matrix(batch[vector], dim), no_spread).state())
             ordered = pa.concat_batches([*carried, singles]).sort_by([(key, "ascending") for key in keys])
             partials = _merge_runs(ordered, keys, dim, spread)

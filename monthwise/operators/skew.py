@@ -62,7 +62,8 @@ class HotKeys:
         return ordinary(rows.where(~is_hot)).unionByName(heavy(rows.where(is_hot)))
 
     def _among(self, keys: Iterable[Hashable]) -> Column:
-        keys, column = list(keys), F.col(self.column)
+        keys = list(keys)
+        column = F.col(self.column)
         listed = column.isin([key for key in keys if key is not None])
         return column.isNull() | listed if None in keys else column.isNotNull() & listed
 

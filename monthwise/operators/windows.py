@@ -67,7 +67,8 @@ def window_reach(length: int, bounds: Bounds = "calendar", time: str = "event_ti
     """The ``REACH`` columns: an event's month, and how many months later it first and last counts."""
     if bounds not in ("calendar", "legacy"):
         raise ValueError(f"bounds must be 'calendar' or 'legacy', not {bounds!r}")
-    soonest, latest = F.lit(1), F.lit(length)
+    soonest = F.lit(1)
+    latest = F.lit(length)
     if bounds == "legacy":
         soonest += (F.col(time) > F.last_day(time)).cast("int")
         if length not in (MONTH, EXPANDING):

@@ -188,7 +188,8 @@ def validate_inputs(spark: SparkSession, inputs: InputsOrFolder, output_dir: str
         "dialogs": validation.judge_dialogs,
         "seq_embeddings": validation.judge_sequence_embeddings,
     }
-    outputs, writes = Outputs(spark, output_dir), []
+    outputs = Outputs(spark, output_dir)
+    writes = []
 
     def publish(table: str, folder: str, rows: DataFrame, verdict: str) -> DataFrame:
         stored = outputs.sink_parquet(f"{folder}/{table}", rows)
@@ -204,7 +205,8 @@ def validate_inputs(spark: SparkSession, inputs: InputsOrFolder, output_dir: str
 
 def scoring_snapshot(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """For each client due a score: the month to predict, and what every source knows from before it."""
-    labels, tables = raw_labels(spark, inputs), _load_sources(spark, inputs, EVENT_SOURCES)
+    labels = raw_labels(spark, inputs)
+    tables = _load_sources(spark, inputs, EVENT_SOURCES)
     sources = {name: rows.select("client_id", "event_time") for name, rows in tables.items()}
     sources["label"] = merge_labels(labels).selectExpr(
         "client_id", "CAST(mon AS timestamp_ntz) AS event_time", f"{' + '.join(TARGETS)} AS bought"

@@ -30,7 +30,8 @@ def geo_cell_month_stats(
     bounds: Bounds = "calendar",
 ) -> DataFrame:
     """Publish each cell's monthly traffic and how much its visitors bought, by the train labels."""
-    months, bought = Months.counted(first_month, month_count), purchases(spark, inputs, "train_targets")
+    months = Months.counted(first_month, month_count)
+    bought = purchases(spark, inputs, "train_targets")
 
     def visitors(events: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.join_visitor_labels(geo.month_visits(events, months, bounds=bounds), bought, hot)
@@ -171,7 +172,8 @@ def geo_halfyear_cell_enrichment(
 
     The cell is measured on all its visitors, so these features don't depend on any sample.
     """
-    events, bought = load(spark, inputs, "geo_events"), purchases(spark, inputs)
+    events = load(spark, inputs, "geo_events")
+    bought = purchases(spark, inputs)
 
     def labelled_visits(own: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.join_visitor_labels(geo.month_visits(own, months, geo.COARSE), bought, hot)

@@ -96,7 +96,8 @@ class GeoProfileStore:
     ) -> None:
         self.table = outputs.table(f"{name}/table", partition_by="report_next_end", keys=KEY, merge_after=merge_after)
         self._counts = outputs.table(f"{name}/counts", partition_by="month", merge_after=_APPENDS_PER_MERGE)
-        self._level, self._columns = level, columns
+        self._level = level
+        self._columns = columns
 
     def deliver(self, events: DataFrame, delivery: str) -> None:
         """Count the delivered events, and upsert the client-months whose half-year holds any of them."""
@@ -104,8 +105,8 @@ class GeoProfileStore:
             return
         delivered = materialize(increments.count_cell_months(events, self._level))
         self._counts.append(delivered, delivery)
-        span = delivered.agg(F.min("month"), F.max("month")).first()
-        profiles = increments.affected_profiles(self._counts.read(), delivered, span, self._level)
+        first, last = delivered.agg(F.min("month"), F.max("month")).first()
+        profiles = increments.affected_profiles(self._counts.read(), delivered, first, last, self._level)
         self.table.upsert(profiles.selectExpr(*KEY, *self._columns), delivery)
 
 
@@ -148,7 +149,8 @@ class DialogBackfill:
     def __init__(self, dialogs: DataFrame, outputs: Outputs, dim: int = DIALOG_DIM) -> None:
         self.table = outputs.table("dialog_months", partition_by="report_next_end")
         self._marks = Files(outputs.spark, f"{self.table.path}/_complete")
-        self._dialogs, self._dim = with_report_month(dialogs), dim
+        self._dialogs = with_report_month(dialogs)
+        self._dim = dim
         self._months = sorted(self._dialogs.agg(F.collect_set(month_index("report_next_end"))).first()[0])
         self.table.create_if_missing(self._summaries(self._dialogs).schema)
 
@@ -181,7 +183,8 @@ def upsert_targets(spark: SparkSession, inputs: InputsOrFolder, output_dir: str
 
 def append_history_month(spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None) -> DataFrame:
     """Bring the stored history features up to the month before the newest labels, then append that month."""
-    store, labels = HistoryStore(Outputs(spark, output_dir)), raw_labels(spark, inputs)
+    store = HistoryStore(Outputs(spark, output_dir))
+    labels = raw_labels(spark, inputs)
     newest = F.col("mon") == F.lit(labels.agg(F.max("mon")).first()[0])
     store.deliver(labels.where(~newest))
     store.deliver(labels.where(newest))

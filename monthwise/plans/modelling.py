@@ -116,7 +116,8 @@ def train_purchase_models(
 
     Publishes the models with their feature list, and each product's AUC on the val and the test clients.
     """
-    outputs, labels = Outputs(spark, output_dir), merged_labels(spark, inputs, "train_targets")
+    outputs = Outputs(spark, output_dir)
+    labels = merged_labels(spark, inputs, "train_targets")
     rows = with_holdout(by_report_month(labels), load(spark, inputs, "holdout_keys"))
     rows, features = _with_all_features(spark, inputs, rows, labels, dim)
     models = _publish_product_models(rows.where("holdout IS NULL"), features, outputs, "purchase_models/models")
@@ -135,7 +136,8 @@ def score_submission(
     spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, dim: int = DIALOG_DIM
 ) -> DataFrame:
     """Fit the purchase models on all labels, and publish the four chances of every client due a score as CSV."""
-    outputs, labels = Outputs(spark, output_dir), materialize(merged_labels(spark, inputs))
+    outputs = Outputs(spark, output_dir)
+    labels = materialize(merged_labels(spark, inputs))
     clients = load(spark, inputs, "scoring_clients")
     rows = with_scoring_rows(labels, scoring_keys(clients, labels))
     rows, features = _with_all_features(spark, inputs, rows, labels, dim)
@@ -155,7 +157,8 @@ def compare_samplers(
 
     Each model scores the client-months of the val list. Publishes every sampler's size and AUC.
     """
-    labels, holdout = materialize(merged_labels(spark, inputs, "train_targets")), load(spark, inputs, "holdout_keys")
+    labels = materialize(merged_labels(spark, inputs, "train_targets"))
+    holdout = load(spark, inputs, "holdout_keys")
     keys = by_report_month(labels).select(*KEY, "is_target")
     blocks = history_block(labels), payment_block(normalize_currency(load(spark, inputs, "trx_events")))
     rows, features = feature_matrix(with_holdout(keys, holdout), blocks)

@@ -1,22 +1,24 @@
 """Running the feature jobs together, so that a stopped run resumes without redoing finished ones."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.plans import dialogs, embeddings, geo, labels, samples, transactions
 from monthwise.plans.common import LABEL_TABLES, inflation_factors
 from monthwise.plans.embeddings import FEATURE_KINDS
-from monthwise.session import run_together
+from monthwise.session import run_together, small_table
 from monthwise.sources.files import Files
 from monthwise.sources.readers import Inputs, InputsOrFolder, load_all
 from monthwise.sources.tables import Outputs, stamped
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeatureJob:
@@ -71,21 +73,25 @@ def run_feature_jobs(
     if unknown := [name for name in jobs if name not in FEATURE_JOBS]:
         raise ValueError(f"Unknown jobs {unknown}; choose from {list(FEATURE_JOBS)}")
     needs = {name: _prerequisites(name, use_sample) for name in FEATURE_JOBS}
-    needed = {earlier for name in jobs for earlier in (name, *needs[name])}
-    wanted = [name for name in FEATURE_JOBS if name in needed or not jobs]
-    _check_inputs(spark, inputs, {table for name in wanted for table in FEATURE_JOBS[name].reads})
+    needed = {earlier for name in jobs or FEATURE_JOBS for earlier in (name, *needs[name])}
+    wanted = [name for name in FEATURE_JOBS if name in needed]
+
+    tables = {table for name in wanted for table in FEATURE_JOBS[name].reads}
+    _check_inputs(spark, inputs, tables - {_REQUESTS} if use_sample else tables)
 
-    run, row_counts = _Run(Inputs.of(inputs), Outputs(spark, output_dir), use_sample), {}
+    run = _Run(Inputs.of(inputs), Outputs(spark, output_dir), use_sample)
+    row_counts: dict[str, int] = {}
     while ready := [name for name in wanted if name not in row_counts and needs[name] <= row_counts.keys()]:
         finished = run_together(spark, *(partial(run.finish, name) for name in ready), at_once=at_once)
         row_counts.update(zip(ready, finished))
     report = [{"job": name, "status": "done", "row_count": row_counts[name]} for name in wanted]
-    return spark.createDataFrame(pa.Table.from_pylist(report))
+    return small_table(spark, report, "job string, status string, row_count bigint")
 
 
 def _prerequisites(name: str, use_sample: bool) -> set[str]:
     """The jobs whose output this one reads, directly or not."""
-    reads, direct = FEATURE_JOBS[name].reads, set()
+    reads = FEATURE_JOBS[name].reads
+    direct = set()
     if "train_targets" in reads and name != "compact_targets":
         direct.add("compact_targets")
     if _REQUESTS in reads and use_sample:
@@ -105,17 +111,23 @@ class _Run:
     """The manifest of a run: its settings, and one record for each finished job."""
 
     def __init__(self, inputs: Inputs, outputs: Outputs, use_sample: bool) -> None:
-        self._inputs, self._outputs, self._use_sample = inputs, outputs, use_sample
+        self._inputs = inputs
+        self._outputs = outputs
+        self._use_sample = use_sample
         self._records = Files(outputs.spark, f"{outputs.folder}/_run")
-        now = datetime.now(UTC).isoformat()
-        settings = self._recorded("settings", lambda: {"started": now, "use_sample": use_sample})
-        if settings["use_sample"] != use_sample:
-            raise ValueError(f"The run in {outputs.folder} was started with use_sample={settings['use_sample']}")
-        self._started = datetime.fromisoformat(settings["started"])
+
+        places = {table: inputs.locate(table) for job in FEATURE_JOBS.values() for table in job.reads}
+        settings = {"use_sample": use_sample, "inputs": places}
+        first_start = self._recorded("start", lambda: {"time": datetime.now(UTC).isoformat(), "settings": settings})
+        if first_start["settings"] != settings:
+            raise ValueError(f"The run in {outputs.folder} was started with other settings: {first_start['settings']}")
+        self._started = datetime.fromisoformat(first_start["time"])
 
     def finish(self, name: str) -> int:
         """Run a job unless it is recorded as finished, and return the number of rows it stored."""
-        return self._recorded(name, partial(self._execute, name))["row_count"]
+        row_count = self._recorded(name, partial(self._execute, name))["row_count"]
+        _log.info("%s is done, with %d rows", name, row_count)
+        return row_count
 
     def _recorded(self, name: str, make: Callable[[], dict]) -> dict:
         if not self._records.names(f"{name}.json"):
@@ -123,19 +135,21 @@ class _Run:
         return json.loads(self._records.read_text(f"{name}.json"))
 
     def _execute(self, name: str) -> dict:
-        job, earlier, table = FEATURE_JOBS[name], _prerequisites(name, self._use_sample), self._outputs.table
-        inputs, options = self._inputs, {}
+        job = FEATURE_JOBS[name]
+        options = {
+            "geo_client_features": {"cell_table": self._outputs.table("geo_cell_popularity").path},
+            "sequence_embedding_features": {"run_time": self._started},
+        }.get(name, {})
+        job.run(self._outputs.spark, self._inputs_for(name), self._outputs.folder, **options)
+        stored = [stamped(f"{name}/{part}", options.get("run_time")) for part in job.parts] or [name]
+        return {"tables": stored, "row_count": sum(self._outputs.table(table).read().count() for table in stored)}
+
+    def _inputs_for(self, name: str) -> Inputs:
+        """The run's inputs, with earlier jobs' tables in place of the raw ones that they refine."""
+        earlier = _prerequisites(name, self._use_sample)
+        refined = {}
         if "compact_targets" in earlier:
-            inputs = inputs.using(
-                train_targets=table("compact_targets/train").folders(),
-                test_targets=table("compact_targets/test").folders(),
-            )
+            refined |= {"train_targets": "compact_targets/train", "test_targets": "compact_targets/test"}
         if "build_training_sample" in earlier:
-            inputs = inputs.using(feature_requests=table("build_training_sample").folders())
-        if "geo_cell_popularity" in earlier:
-            options["cell_table"] = table("geo_cell_popularity").path
-        if name == "sequence_embedding_features":
-            options["run_time"] = self._started
-        job.run(self._outputs.spark, inputs, self._outputs.folder, **options)
-        stored = [stamped(f"{name}/{part}", options.get("run_time")) for part in job.parts] or [name]
-        return {"tables": stored, "row_count": sum(table(part).read().count() for part in stored)}
+            refined[_REQUESTS] = "build_training_sample"
+        return self._inputs.using(**{raw: self._outputs.table(table).folders() for raw, table in refined.items()})

@@ -50,7 +50,8 @@ def cluster_sequence_embeddings(
     dim: int = SEQUENCE_DIM,
 ) -> DataFrame:
     """Segment client-months by k-means on each kind of sequence embedding."""
-    rows, outputs = dated_vectors(sequence_embeddings(spark, inputs), dim), Outputs(spark, output_dir)
+    rows = dated_vectors(sequence_embeddings(spark, inputs), dim)
+    outputs = Outputs(spark, output_dir)
     return _cluster_months(rows, "emb_trx", dim, clusters, seed, outputs, "sequence_clusters").drop("members")
 
 
@@ -106,7 +107,8 @@ def learn_sequence_embeddings(
     months before ``train_before``, by default the first requested one, so that nothing later affects
     any vector. The published table can serve as the ``seq_embeddings`` input of the other jobs.
     """
-    outputs, requests = Outputs(spark, output_dir), requested_keys(spark, inputs, key_list).distinct()
+    outputs = Outputs(spark, output_dir)
+    requests = requested_keys(spark, inputs, key_list).distinct()
     events = dict(zip(("trx", "geo"), load_all(spark, inputs, "trx_events", "geo_events")))
     counts = materialize(union_all([sequence_encoder.monthly_tokens(rows, kind) for kind, rows in events.items()]))
     cutoff = train_before or requests.agg(F.min("report_next_end")).first()[0] or ORIGIN

@@ -70,7 +70,8 @@ class SchemaError(ValueError):
 def reading_types(table: str, stored: StructType, required: list[str] | None = None) -> dict[str, str]:
     """Check a stored schema and return the type to read each required column in (default: all declared)."""
     found = {field.name: field.dataType.simpleString() for field in stored}
-    types, problems = {}, []
+    types = {}
+    problems = []
     for name in required or SCHEMAS[table]:
         declared = "date" if name in _DATE_COLUMNS and found.get(name) == "date" else SCHEMAS[table][name]
         if name not in found:

@@ -11,6 +11,7 @@ The newest manifest names the folders that make up the table. Nothing is ever de
 """
 
 import json
+import logging
 import os
 import re
 from datetime import datetime
@@ -26,6 +27,8 @@ from monthwise.session import run_together, scratch_folder
 from monthwise.sources.files import Files
 from monthwise.sources.readers import CSV_OPTIONS
 
+_log = logging.getLogger(__name__)
+
 _MANIFESTS = "_published"
 _VERSION_DIGITS = 9
 
@@ -153,6 +156,7 @@ class Table:
             "layout": layout,
         }
         self._files.write_text(_manifest_name(version, delivery), json.dumps(manifest))
+        _log.info("Published version %s of %s", int(version), self.path)
         return manifest
 
     def _read(self, manifest: dict, layout: _Layout) -> DataFrame:

@@ -43,7 +43,8 @@ def stream_cell_traffic(
     spark: SparkSession, inputs: InputsOrFolder, output_dir: str, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each cell's monthly events and exact distinct visitors up to date, at three levels."""
-    job, keys = StreamJob(spark, inputs, output_dir, "cell_traffic", pace), ["geo_level", "report_next_end", "cell"]
+    job = StreamJob(spark, inputs, output_dir, "cell_traffic", pace)
+    keys = ["geo_level", "report_next_end", "cell"]
     events = by_level(with_report_month(job.read("geo_events"))).select(*keys, "client_id").dropna()
     # A visitor passes the deduplication once per cell and month, so counting both kinds of row is enough.
     visitors = combine_copies(events).drop("copies").dropDuplicates()
@@ -115,7 +116,8 @@ def stream_dialog_sentiment(
     spark: SparkSession, inputs: InputsOrFolder, output_dir: str, *, pace: Pace = CATCH_UP, dim: int = DIALOG_DIM
 ) -> DataFrame:
     """Keep monthly statistics of how pleased and how displeased each client's dialogs are."""
-    job, moods = StreamJob(spark, inputs, output_dir, "dialog_sentiment", pace), ["positive_emb", "negative_emb"]
+    job = StreamJob(spark, inputs, output_dir, "dialog_sentiment", pace)
+    moods = ["positive_emb", "negative_emb"]
     prototypes = prototype_set(load(spark, inputs, "dialog_topics"), dim).only(moods)
     usable, rejected = split_by_verdict(judge_dialogs(job.read("dialogs"), dim))
     scored = with_report_month(prototype_similarity(usable, prototypes))

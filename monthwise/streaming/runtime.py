@@ -41,7 +41,10 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, inputs: InputsOrFolder, output_dir: str, name: str, pace: Pace) -> None:
         self.outputs = Outputs(spark, output_dir)
-        self._spark, self._inputs, self._name, self._pace = spark, Inputs.of(inputs), name, pace
+        self._spark = spark
+        self._inputs = Inputs.of(inputs)
+        self._name = name
+        self._pace = pace
 
     def read(self, *tables: str) -> DataFrame:
         """The files landing anywhere under the folders of one or more like tables, as one stream."""

@@ -40,6 +40,8 @@ def test_a_restart_redoes_only_the_unfinished_job(spark, awkward_folder, tmp_pat
     report = runner.run_feature_jobs(spark, awkward_folder, outputs.folder, jobs=[name])
     assert rows(report)[1] == (name, "done", job.run(spark, awkward_folder).count())
     assert [len(outputs.table(table).superseded()) for table in ("compact_targets/all", name)] == [0, 1]
+    with pytest.raises(ValueError, match="other settings"):
+        runner.run_feature_jobs(spark, awkward_folder, outputs.folder, jobs=[name], use_sample=True)
 
 
 def test_nothing_is_written_if_any_input_is_unfit(spark, awkward_folder, tmp_path):
