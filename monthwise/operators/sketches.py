@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.months import Months
@@ -16,6 +16,7 @@ VISITOR_SKETCH_SIZE = 14
 SOURCE_SKETCH_SIZE = 16
 # A frequent-items summary of this size misses at most 0.035% of a group's rows in any count.
 TRACKED_ITEMS = 10_000
+_BRANCHES = 512
 
 
 def visitor_sketches(events: DataFrame, cell: str) -> DataFrame:
@@ -50,10 +51,8 @@ def estimate_visitors(sketches: DataFrame, cell: str, months: Months) -> DataFra
 def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each two sources, in name order, estimate their distinct clients, those in ``either`` and ``shared``."""
     clients = union_tagged({name: rows.select("client_id") for name, rows in sources.items()}, "source")
-    # Merging in two levels keeps the last task from reading one sketch per input split.
-    branches = clients.groupBy("source", (F.spark_partition_id() % 256).alias("branch")).agg(
-        F.hll_sketch_agg("client_id", SOURCE_SKETCH_SIZE).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg("client_id", SOURCE_SKETCH_SIZE)
+    branches = clients.groupBy("source", _branch()).agg(sketch.alias("sketch"))
     entries = ", ".join(f"'{name}', hll_union_agg(sketch, true) FILTER (WHERE source = '{name}')" for name in sources)
     return (
         branches.selectExpr(f"map({entries}) AS sketches")
@@ -88,7 +87,11 @@ def frequent_values(
     """
     rows = rows.select(*by, value).dropna(subset=[value])
     summaries = materialize(
-        rows.groupBy(*by).agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k({value}, {count}, {tracked}) AS top"))
+        rows.groupBy(*by, _branch())
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS sketch"))
+        .groupBy(*by)
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(*by, "total", f"approx_top_k_estimate(sketch, {count}) AS top")
     )
     complete = F.expr(f"size(top) = {count} OR aggregate(top.count, 0L, (a, b) -> a + b) = total")
     counts = summaries.where(complete).selectExpr(*by, "total", f"inline(top) AS ({value}, estimate)")
@@ -97,3 +100,8 @@ def frequent_values(
         exact = rows.join(broadcast_if_small(flat), list(by)).groupBy(*by, "total", value)
         counts = counts.unionByName(exact.agg(F.count("*").alias("estimate")))
     return top_per_group(counts, by, [F.desc("estimate"), value], count, "rank")
+
+
+def _branch() -> Column:
+    """A first level to merge few groups in, so that no task has to read a sketch from every input split."""
+    return (F.spark_partition_id() % _BRANCHES).alias("branch")

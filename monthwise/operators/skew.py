@@ -38,8 +38,10 @@ class HotKeys:
         bar = min(limit, _SIGHTINGS)
         seen = rows.select(F.col(column).alias("key")).sample(bar / limit, seed=0).groupBy("key").count()
         heaviest = seen.where(f"count > {bar}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        most_useful = 4 * shuffle_partitions(rows.sparkSession)
+        tasks = {key: min(count / bar, most_useful) for key, count in heaviest}
         # Powers of two keep the expression in ``spread`` short, however many keys there are.
-        return cls(column, {key: 2 ** math.ceil(math.log2(count / bar)) for key, count in heaviest})
+        return cls(column, {key: 2 ** math.ceil(math.log2(needed)) for key, needed in tasks.items()})
 
     def __bool__(self) -> bool:
         return bool(self.ways)
