@@ -65,6 +65,11 @@ class Months:
     def has_last(self) -> bool:
         return self.last != _LATEST
 
+    def count(self) -> int:
+        """The number of months in a closed range."""
+        self.require_closed()
+        return self.last_number - self.first_number + 1
+
     def require_closed(self) -> None:
         """Fail unless both ends are given, for work that makes a row per month."""
         if not (self.has_first and self.has_last):

@@ -73,6 +73,14 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
+@dataclass(frozen=True)
+class LargeGroups:
+    """The rows of the groups that exceed a limit, and the size of the largest."""
+
+    rows: DataFrame
+    largest: int
+
+
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring each key's rows together for work that multiplies them.
 
@@ -115,6 +123,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, LargeGroups | None]:
+    """The rows of groups of at most ``limit``, and the larger groups if there are any.
+
+    Unlike ``HotKeys`` this counts exactly, for work that holds a group in memory. ``rows`` should be stored.
+    """
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    largest = oversized.orderBy(F.desc("count")).first()
+    if largest is None:
+        return rows, None
+    oversized = broadcast_if_small(oversized)
+    large = LargeGroups(rows.join(oversized, list(keys), "left_semi"), largest["count"])
+    return rows.join(oversized, list(keys), "left_anti"), large
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop the rows whose key is not ``wanted`` if that takes no shuffle, and otherwise none.
 

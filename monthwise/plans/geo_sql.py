@@ -26,22 +26,30 @@ def _top_cell(length: int) -> str:
     return f"{_shares(length)} QUALIFY row_number() OVER (own ORDER BY freq DESC, cell) = 1"
 
 
-def _requested_events(length: int) -> str:
+def _inside(time: str, length: int, legacy: bool) -> str:
+    if not legacy:
+        return f"{age(time)} BETWEEN 1 AND {length}"
+    closing = "last_day(report_next_end - INTERVAL 1 MONTH)"
+    opening = f"date_trunc('month', {closing})" if length == 1 else f"{closing} - INTERVAL '{length} months 1 day'"
+    return f"{time} BETWEEN {opening} AND {closing}"
+
+
+def _requested_events(length: int, legacy: bool) -> str:
     return f"""(
         FROM {requests_for("geo_events")} JOIN geo_events USING (client_id)
-        WHERE {age("event_time")} BETWEEN 1 AND {length}
+        WHERE {_inside("event_time", length, legacy)}
     )"""
 
 
-def _popularity(prefix: str, length: int) -> str:
+def _popularity(prefix: str, length: int, legacy: bool) -> str:
     return f"""(
         WITH visitors AS (
             SELECT geohash_4, report_next_end, client_id, count(*) AS freq
-            FROM {_requested_events(length)} WHERE geohash_4 IS NOT NULL GROUP BY ALL
+            FROM {_requested_events(length, legacy)} WHERE geohash_4 IS NOT NULL GROUP BY ALL
         ), buyers AS (
             SELECT visitors.*, {each("coalesce(sum(#), 0) AS #")}
             FROM visitors LEFT JOIN {MERGED} labels
-                ON labels.client_id = visitors.client_id AND {age("mon")} BETWEEN 1 AND {length}
+                ON labels.client_id = visitors.client_id AND {_inside("mon", length, legacy)}
             GROUP BY ALL
         )
         SELECT geohash_4, report_next_end, sum(freq)::BIGINT AS {prefix}_count_trx, count(*) AS {prefix}_uniq_clients,
@@ -51,7 +59,7 @@ def _popularity(prefix: str, length: int) -> str:
     )"""
 
 
-def _profile(prefix: str, length: int, level: int) -> str:
+def _profile(prefix: str, length: int, level: int, legacy: bool) -> str:
     cell = f"geohash_{level}"
     return f"""(
         SELECT client_id, report_next_end,
@@ -63,12 +71,34 @@ def _profile(prefix: str, length: int, level: int) -> str:
             max(freq) / count(*) AS {prefix}prc_visit_{cell}
         FROM (
             SELECT *, count({cell}) OVER (PARTITION BY client_id, report_next_end, {cell}) AS freq
-            FROM {_requested_events(length)}
+            FROM {_requested_events(length, legacy)}
         )
         GROUP BY ALL
     )"""
 
 
+def _cell_table(legacy: bool) -> str:
+    return rf"""
+    SELECT half_year.*, coalesce(COLUMNS('^pre_mon_.*'), 0) AS '\0'
+    FROM {_popularity("pre_ftime", 6, legacy)} half_year
+    LEFT JOIN {_popularity("pre_mon", 1, legacy)} USING (geohash_4, report_next_end)
+    """
+
+
+def _client_table(legacy: bool) -> str:
+    profiles = " ".join(
+        f"LEFT JOIN {_profile(prefix, length, level, legacy)} USING (client_id, report_next_end)"
+        for prefix, length in (("ftime_geo_", 6), ("", 1))
+        for level in _LEVELS
+    )
+    return f"""
+    SELECT profile.*, cells.* EXCLUDE (geohash_4, report_next_end)
+    FROM (FROM (SELECT DISTINCT client_id, report_next_end FROM {_requested_events(6, legacy)}) {profiles}) profile
+    LEFT JOIN ({_cell_table(legacy)}) cells
+        ON geohash_4 = mode_geohash_4 AND cells.report_next_end = profile.report_next_end
+    """
+
+
 _CELL_STATS = [f"cur_{stat}_{target}" for stat in ("sum", "median", "var") for target in TARGETS]
 
 GEO_CELL_MONTH_STATS = f"""
@@ -88,23 +118,11 @@ GEO_CLIENT_CELL_SHARES = _shares(1)
 
 GEO_CLIENT_TOP_CELL = _top_cell(1)
 
-GEO_CELL_POPULARITY = f"""
-SELECT half_year.*, coalesce(COLUMNS('^pre_mon_.*'), 0) AS '\\0'
-FROM {_popularity("pre_ftime", 6)} half_year LEFT JOIN {_popularity("pre_mon", 1)} USING (geohash_4, report_next_end)
-"""
+GEO_CELL_POPULARITY = _cell_table(legacy=False)
 
-_PROFILES = " ".join(
-    f"LEFT JOIN {_profile(prefix, length, level)} USING (client_id, report_next_end)"
-    for prefix, length in (("ftime_geo_", 6), ("", 1))
-    for level in _LEVELS
-)
+GEO_CLIENT_FEATURES = _client_table(legacy=False)
 
-GEO_CLIENT_FEATURES = f"""
-SELECT profile.*, cells.* EXCLUDE (geohash_4, report_next_end)
-FROM (FROM (SELECT DISTINCT client_id, report_next_end FROM {_requested_events(6)}) {_PROFILES}) profile
-LEFT JOIN ({GEO_CELL_POPULARITY}) cells
-    ON geohash_4 = mode_geohash_4 AND cells.report_next_end = profile.report_next_end
-"""
+LEGACY_GEO_CLIENT_FEATURES = _client_table(legacy=True)
 
 GEO_TOP_FIVE_CELLS = f"""
 SELECT geo_level, client_id, report_next_end, row_number() OVER best::INT AS cell_rank, cell, freq, prc_use,

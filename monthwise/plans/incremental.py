@@ -133,7 +133,7 @@ class DialogPathStore:
         self._dialogs.append(delivered, delivery)
         months = delivered.agg(F.collect_set("report_next_end")).first()[0]
         stored = prefilter(filter_rows(self._dialogs.read(), report_next_end=months), delivered, KEY)
-        touched = restrict_to_sample(stored, delivered)
+        touched = materialize(restrict_to_sample(stored, delivered))
         self._segments.upsert(trajectories.path_segments(touched, KEY, self._dim), delivery)
         pieces = restrict_to_sample(self._segments.read(), delivered, ["client_id"], NO_HOT_KEYS)
         paths = trajectories.join_segments(pieces, ["client_id"], self._dim)
@@ -173,11 +173,28 @@ class DialogBackfill:
         return spread.selectExpr(*KEY, "members AS dialog_count", "sum_embedding", "embedding_variance")
 
 
-def upsert_targets(spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None) -> DataFrame:
-    """Store the train labels, merge the test labels into them as a later delivery, and return the table."""
+def upsert_targets(
+    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, delivery: str = "first"
+) -> DataFrame:
+    """Store the train labels, merge the test labels into them as a later delivery, and return the table.
+
+    For each further delivery, point ``test_targets`` at its files and give it a new name.
+    """
     store = LabelStore(Outputs(spark, output_dir))
     store.start(raw_labels(spark, inputs, "train_targets"))
-    store.deliver(raw_labels(spark, inputs, "test_targets"), "test_targets")
+    store.deliver(raw_labels(spark, inputs, "test_targets"), delivery)
+    return store.table.read()
+
+
+def refresh_geo_after_late_events(
+    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, delivery: str = "first"
+) -> DataFrame:
+    """Add the geo events, however late, to the stored half-year profiles, and return those.
+
+    The events are one delivery. For each further one, point ``geo_events`` at its files and give it a new name.
+    """
+    store = GeoProfileStore(Outputs(spark, output_dir))
+    store.deliver(load(spark, inputs, "geo_events"), delivery)
     return store.table.read()
 
 

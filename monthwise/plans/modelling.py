@@ -104,9 +104,9 @@ def _with_all_features(
     return materialize(matrix), names
 
 
-def _publish_product_models(training: DataFrame, features: list[str], outputs: Outputs, name: str) -> DataFrame:
+def _fit_product_models(training: DataFrame, features: list[str]) -> DataFrame:
     examples = {target: training.selectExpr("features", f"{target} AS label") for target in TARGETS}
-    return outputs.sink_parquet(name, fit_models(examples, features, PENALTY))
+    return fit_models(examples, features, PENALTY)
 
 
 def train_purchase_models(
@@ -120,7 +120,8 @@ def train_purchase_models(
     labels = merged_labels(spark, inputs, "train_targets")
     rows = with_holdout(by_report_month(labels), load(spark, inputs, "holdout_keys"))
     rows, features = _with_all_features(spark, inputs, rows, labels, dim)
-    models = _publish_product_models(rows.where("holdout IS NULL"), features, outputs, "purchase_models/models")
+    fitted = _fit_product_models(rows.where("holdout IS NULL"), features)
+    models = outputs.sink_parquet("purchase_models/models", fitted)
 
     held_out = rows.where("holdout IS NOT NULL").withColumnsRenamed({t: f"bought_{t}" for t in TARGETS})
     products = ", ".join(f"{number}, bought_{target}, {target}" for number, target in enumerate(TARGETS, 1))
@@ -133,23 +134,39 @@ def train_purchase_models(
 
 
 def score_submission(
-    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, dim: int = DIALOG_DIM
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output_dir: str | None = None,
+    *,
+    reuse_models: bool = False,
+    dim: int = DIALOG_DIM,
 ) -> DataFrame:
-    """Fit the purchase models on all labels, and publish the four chances of every client due a score as CSV."""
+    """Fit the purchase models on all labels, and publish the four chances of every client due a score as CSV.
+
+    Scores always come from the stored models. ``reuse_models`` takes those already in ``output_dir``.
+    """
     outputs = Outputs(spark, output_dir)
+    models = outputs.table("submission/models")
     labels = materialize(merged_labels(spark, inputs))
     clients = load(spark, inputs, "scoring_clients")
+
     rows = with_scoring_rows(labels, scoring_keys(clients, labels))
-    rows, features = _with_all_features(spark, inputs, rows, labels, dim)
-    models = _publish_product_models(rows.where("NOT is_scoring"), features, outputs, "submission/models")
+    rows, features = _with_all_features(spark, inputs, rows.where("is_scoring") if reuse_models else rows, labels, dim)
+    if not reuse_models:
+        models.replace(_fit_product_models(rows.where("NOT is_scoring"), features))
 
-    scored = materialize(score_rows(rows.where("is_scoring").select(*KEY, "features"), models, features))
-    tally = union_tagged({"due": clients, "scored": scored.select("client_id")}).groupBy("client_id")
-    if wrong := tally.agg(F.expr("count_if(type = 'scored') AS scores")).where("scores != 1").first():
-        raise ValueError(f"Client {wrong['client_id']} was scored {wrong['scores']} times")
+    scored = materialize(score_rows(rows.where("is_scoring").select(*KEY, "features"), models.read(), features))
+    _require_scored_once(clients, scored)
     return outputs.sink_csv("submission/predictions", scored)
 
 
+def _require_scored_once(clients: DataFrame, scored: DataFrame) -> None:
+    both = union_tagged({"due": clients, "scored": scored.select("client_id")})
+    tally = both.groupBy("client_id").agg(F.count_if(F.col("type") == "scored").alias("scores"))
+    if wrong := tally.where("scores != 1").first():
+        raise ValueError(f"Client {wrong['client_id']} was scored {wrong['scores']} times")
+
+
 def compare_samplers(
     spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:

@@ -1,16 +1,19 @@
 """Running the feature jobs together, so that a stopped run resumes without redoing finished ones."""
 
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.months import Months
+from monthwise.operators.windows import Bounds
 from monthwise.plans import dialogs, embeddings, geo, labels, samples, transactions
-from monthwise.plans.common import LABEL_TABLES, inflation_factors
+from monthwise.plans.common import LABEL_TABLES, ORIGIN, inflation_factors
 from monthwise.plans.embeddings import FEATURE_KINDS
 from monthwise.session import run_together, small_table
 from monthwise.sources.files import Files
@@ -62,6 +65,9 @@ def run_feature_jobs(
     *,
     jobs: Sequence[str] = (),
     use_sample: bool = False,
+    months: Months | None = None,
+    origin: date = ORIGIN,
+    bounds: Bounds = "calendar",
     at_once: int = 6,
 ) -> DataFrame:
     """Run the named feature jobs (default: all) after those they depend on, and report their stored rows.
@@ -69,6 +75,8 @@ def run_feature_jobs(
     Later jobs read the compacted labels and the cell table that earlier ones published; with
     ``use_sample`` they also take the training sample as their key list. Finished jobs are recorded in
     ``<output_dir>/_run`` and skipped by a later start, so fresh inputs need a fresh output folder.
+
+    ``months``, ``origin`` and ``bounds`` go to every job that takes them; without ``months`` each has its own.
     """
     if unknown := [name for name in jobs if name not in FEATURE_JOBS]:
         raise ValueError(f"Unknown jobs {unknown}; choose from {list(FEATURE_JOBS)}")
@@ -79,7 +87,10 @@ def run_feature_jobs(
     tables = {table for name in wanted for table in FEATURE_JOBS[name].reads}
     _check_inputs(spark, inputs, tables - {_REQUESTS} if use_sample else tables)
 
-    run = _Run(Inputs.of(inputs), Outputs(spark, output_dir), use_sample)
+    options = {"origin": origin, "bounds": bounds}
+    if months:
+        options |= {"months": months, "first_month": months.first, "month_count": months.count()}
+    run = _Run(Inputs.of(inputs), Outputs(spark, output_dir), use_sample, options)
     row_counts: dict[str, int] = {}
     while ready := [name for name in wanted if name not in row_counts and needs[name] <= row_counts.keys()]:
         finished = run_together(spark, *(partial(run.finish, name) for name in ready), at_once=at_once)
@@ -110,18 +121,21 @@ def _check_inputs(spark: SparkSession, inputs: InputsOrFolder, tables: set[str])
 class _Run:
     """The manifest of a run: its settings, and one record for each finished job."""
 
-    def __init__(self, inputs: Inputs, outputs: Outputs, use_sample: bool) -> None:
+    def __init__(self, inputs: Inputs, outputs: Outputs, use_sample: bool, options: dict) -> None:
         self._inputs = inputs
         self._outputs = outputs
         self._use_sample = use_sample
         self._records = Files(outputs.spark, f"{outputs.folder}/_run")
 
         places = {table: inputs.locate(table) for job in FEATURE_JOBS.values() for table in job.reads}
-        settings = {"use_sample": use_sample, "inputs": places}
+        settings = {"use_sample": use_sample, "inputs": places} | {name: str(value) for name, value in options.items()}
         first_start = self._recorded("start", lambda: {"time": datetime.now(UTC).isoformat(), "settings": settings})
         if first_start["settings"] != settings:
             raise ValueError(f"The run in {outputs.folder} was started with other settings: {first_start['settings']}")
-        self._started = datetime.fromisoformat(first_start["time"])
+        self._options = options | {
+            "run_time": datetime.fromisoformat(first_start["time"]),
+            "cell_table": outputs.table("geo_cell_popularity").path,
+        }
 
     def finish(self, name: str) -> int:
         """Run a job unless it is recorded as finished, and return the number of rows it stored."""
@@ -136,10 +150,8 @@ class _Run:
 
     def _execute(self, name: str) -> dict:
         job = FEATURE_JOBS[name]
-        options = {
-            "geo_client_features": {"cell_table": self._outputs.table("geo_cell_popularity").path},
-            "sequence_embedding_features": {"run_time": self._started},
-        }.get(name, {})
+        accepted = inspect.signature(job.run).parameters
+        options = {option: value for option, value in self._options.items() if option in accepted}
         job.run(self._outputs.spark, self._inputs_for(name), self._outputs.folder, **options)
         stored = [stamped(f"{name}/{part}", options.get("run_time")) for part in job.parts] or [name]
         return {"tables": stored, "row_count": sum(self._outputs.table(table).read().count() for table in stored)}

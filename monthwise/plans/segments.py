@@ -1,14 +1,13 @@
 """Jobs that learn representations without labels: clusters, principal axes and sequence embeddings."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.vectors import is_usable
 from monthwise.models import components, sequence_encoder
-from monthwise.models.clusters import fit_clusters
+from monthwise.models.clusters import Clusters, fit_clusters
 from monthwise.months import KEY
 from monthwise.operators.moments import group_vector_mean
 from monthwise.operators.relational import union_all
@@ -21,23 +20,22 @@ from monthwise.plans.common import (
     usable_dialogs,
     with_report_month,
 )
-from monthwise.session import materialize, run_together
+from monthwise.session import materialize
 from monthwise.sources.readers import InputsOrFolder, load_all
 from monthwise.sources.schemas import DIALOG_DIM, SEQUENCE_DIM
 from monthwise.sources.tables import Outputs
 
 
-def _cluster_months(
-    rows: DataFrame, vector: str, dim: int, clusters: int, seed: int, outputs: Outputs, name: str
-) -> DataFrame:
-    """Cluster each kind's mean vectors per client-month, and publish the centres and the assignments."""
-    points = materialize(group_vector_mean(rows, ["emb_kind", *KEY], vector, dim, packed=True).drop("sum_embedding"))
-    fitted = fit_clusters(points, "mean_embedding", "emb_kind", dim, clusters, seed)
-    return run_together(
-        outputs.spark,
-        partial(outputs.sink_parquet, f"{name}/assignments", fitted.assign(points, "mean_embedding", "emb_kind")),
-        partial(outputs.sink_parquet, f"{name}/centres", fitted.to_table(outputs.spark)),
-    )[0]
+def _cluster_months(rows: DataFrame, outputs: Outputs, *, dim: int, clusters: int, seed: int, reuse: bool) -> DataFrame:
+    """Cluster each kind's mean ``embedding`` per client-month, and publish the centres and the assignments."""
+    means = group_vector_mean(rows, ["emb_kind", *KEY], "embedding", dim, packed=True)
+    points = materialize(means.drop("sum_embedding"))
+    if reuse:
+        fitted = Clusters.from_table(outputs.table("centres").read(), dim)
+    else:
+        fitted = fit_clusters(points, "mean_embedding", "emb_kind", dim, clusters, seed)
+        outputs.sink_parquet("centres", fitted.to_table(outputs.spark))
+    return outputs.sink_parquet("assignments", fitted.assign(points, "mean_embedding", "emb_kind"))
 
 
 def cluster_sequence_embeddings(
@@ -47,12 +45,16 @@ def cluster_sequence_embeddings(
     *,
     clusters: int = 8,
     seed: int = SEED,
+    reuse_centres: bool = False,
     dim: int = SEQUENCE_DIM,
 ) -> DataFrame:
-    """Segment client-months by k-means on each kind of sequence embedding."""
-    rows = dated_vectors(sequence_embeddings(spark, inputs), dim)
-    outputs = Outputs(spark, output_dir)
-    return _cluster_months(rows, "emb_trx", dim, clusters, seed, outputs, "sequence_clusters").drop("members")
+    """Segment client-months by k-means on each kind of sequence embedding.
+
+    ``reuse_centres`` assigns them to the centres already in ``output_dir``, so that later months are comparable.
+    """
+    rows = dated_vectors(sequence_embeddings(spark, inputs), dim).withColumnRenamed("emb_trx", "embedding")
+    outputs = Outputs(spark, output_dir).subfolder("sequence_clusters")
+    return _cluster_months(rows, outputs, dim=dim, clusters=clusters, seed=seed, reuse=reuse_centres).drop("members")
 
 
 def cluster_dialog_months(
@@ -62,11 +64,16 @@ def cluster_dialog_months(
     *,
     clusters: int = 13,
     seed: int = SEED,
+    reuse_centres: bool = False,
     dim: int = DIALOG_DIM,
 ) -> DataFrame:
-    """Segment client-months by k-means on what the client talked about: the mean of their dialog vectors."""
+    """Segment client-months by k-means on what the client talked about: the mean of their dialog vectors.
+
+    ``reuse_centres`` assigns them to the centres already in ``output_dir``, so that later months are comparable.
+    """
     rows = with_report_month(usable_dialogs(spark, inputs, dim)).withColumn("emb_kind", F.lit("dialog"))
-    assigned = _cluster_months(rows, "embedding", dim, clusters, seed, Outputs(spark, output_dir), "dialog_clusters")
+    outputs = Outputs(spark, output_dir).subfolder("dialog_clusters")
+    assigned = _cluster_months(rows, outputs, dim=dim, clusters=clusters, seed=seed, reuse=reuse_centres)
     return assigned.drop("emb_kind").withColumnRenamed("members", "dialog_count")
 
 

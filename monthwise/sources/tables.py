@@ -182,6 +182,10 @@ class Outputs:
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/") if folder else scratch_folder(spark)
 
+    def subfolder(self, name: str) -> "Outputs":
+        """A folder within this one, for a job's several tables."""
+        return Outputs(self.spark, f"{self.folder}/{name}")
+
     def table(self, name: str, **layout) -> Table:
         """The table of that name; ``layout`` is passed on to ``Table``."""
         return Table(self.spark, f"{self.folder}/{name}", **layout)

@@ -37,6 +37,11 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("dataset", chosen.args if chosen else DATASETS, indirect=True)
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests that wait for a job's result go last, so that the others run while ``open_dataset`` computes it."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
@@ -47,7 +52,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # Tasks get a second attempt, as on a cluster.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -80,7 +86,7 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def open_dataset(request, spark, strained, data_root, awkward_folder, tmp_path_factory) -> Iterator[Callable]:
     """Opens datasets by name. Small jobs mostly wait on planning, so those of all selected tests run side by side."""
     homes = {

@@ -4,7 +4,8 @@ from importlib import import_module
 from importlib.util import find_spec
 
 from monthwise.cli import all_jobs
-from tests.support import assert_same_rows, runs
+from monthwise.plans import geo, geo_sql
+from tests.support import assert_same_rows, only_on, runs
 
 
 def sql_of(job) -> str | None:
@@ -15,3 +16,13 @@ def sql_of(job) -> str | None:
 @runs(*filter(sql_of, all_jobs().values()))
 def test_job_matches_its_sql(dataset, job, result):
     assert_same_rows(result, dataset.sql(sql_of(job)))
+
+
+def legacy_geo_features(spark, inputs):
+    return geo.geo_client_features(spark, inputs, bounds="legacy")
+
+
+@only_on("awkward")
+@runs(legacy_geo_features)
+def test_legacy_bounds_apply_to_events_and_labels(dataset, result):
+    assert_same_rows(result, dataset.sql(geo_sql.LEGACY_GEO_CLIENT_FEATURES))

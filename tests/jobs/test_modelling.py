@@ -57,6 +57,14 @@ def test_earlier_buyers_score_higher(dataset, result):
         assert before > never
 
 
+@only_on("sample")
+@runs(modelling.score_submission)
+def test_stored_models_repeat_the_scores(dataset, job, result):
+    outputs = dataset.outputs(job)
+    assert_same_rows(job(dataset.spark, dataset.folder, outputs.folder, reuse_models=True).toArrow(), result)
+    assert outputs.table("submission/models").superseded() == []
+
+
 @runs(modelling.compare_samplers)
 def test_samplers_score_the_same_validation_rows(dataset, result):
     pool, positives = dataset.count(f"FROM {POOL}"), dataset.count(f"FROM {POOL} WHERE is_target = 1")

@@ -105,6 +105,13 @@ def test_late_events_change_only_the_months_they_reach(frame, strained, stopping
     assert {folder for folder in store.table.folders() if folder.endswith(("08-31", "09-30"))} < before
 
 
+def test_geo_deliveries_are_told_apart_by_name(spark, land, tmp_path):
+    land("geo_events", ("a", MARCH, 5))
+    for delivery in ("monday", "monday", "tuesday"):
+        stored = incremental.refresh_geo_after_late_events(spark, tmp_path, str(tmp_path / "out"), delivery=delivery)
+    assert rows(stored, "ftime_cnt") == [(2,)] * 6
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_visitor_counts_once_across_batches_and_a_stop(land, catch_up, stopping, after):
     visit = ("a", JANUARY, 1, None, None)

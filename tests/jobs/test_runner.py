@@ -53,14 +53,15 @@ def test_nothing_is_written_if_any_input_is_unfit(spark, awkward_folder, tmp_pat
     assert not any(tmp_path.iterdir())
 
 
-def test_the_built_sample_can_be_the_key_list(spark, awkward_folder, tmp_path):
-    options = ["--jobs", "dialog_chunk_features", "--use-sample"]
+def test_a_run_can_be_limited_to_the_built_sample_and_some_months(spark, awkward_folder, tmp_path):
+    options = ["--jobs", "dialog_chunk_features", "--use-sample", "--months", "2022-06..2022-08"]
     cli.main(["run_feature_jobs", str(awkward_folder), str(tmp_path), *options])
     sample, features = (
         set(rows(Outputs(spark, tmp_path).table(name).read(), "client_id", "report_next_end"))
         for name in ("build_training_sample", "dialog_chunk_features")
     )
-    assert set() < features <= sample
+    assert features <= sample
+    assert {report.month for _, report in features} == {6, 7, 8}
 
 
 def test_the_command_line_passes_options_and_publishes_any_job(spark, awkward_folder, tmp_path):

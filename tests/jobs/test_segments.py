@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 
-from monthwise.models.clusters import Clusters
 from monthwise.plans import segments
 from monthwise.plans.common_sql import REQUESTS, USABLE_DIALOGS, age, mean_vectors, next_month_end, parsed, usable
 from tests.support import assert_same_rows, auc, only_on, runs
@@ -36,11 +35,10 @@ def test_sequence_clusters(dataset, result):
 
 
 @only_on("sample")
-@runs(segments.cluster_sequence_embeddings)
-def test_stored_centres_repeat_the_assignment(dataset, result, published):
-    points = dataset.spark.createDataFrame(dataset.sql(f"FROM {SEQUENCE_POINTS}")).drop("members")
-    clusters = Clusters.from_table(published("sequence_clusters/centres"), 256)
-    assert_same_rows(clusters.assign(points, "mean", "emb_kind").toArrow(), result)
+@runs(segments.cluster_sequence_embeddings, segments.cluster_dialog_months)
+def test_stored_centres_repeat_the_assignment(dataset, job, result):
+    again = job(dataset.spark, dataset.folder, dataset.outputs(job).folder, clusters=2, reuse_centres=True)
+    assert_same_rows(again.toArrow(), result)
 
 
 @runs(segments.cluster_dialog_months)

@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, and that changes no result."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from monthwise.operators import skew
@@ -74,6 +75,20 @@ def test_running_totals_continue_across_slices(skewed):
     assert rows(skew.running_total(known, ["client_id"], ["n"], "n")) == rows(expected)
 
 
+def test_retried_tasks_change_nothing(skewed):
+    def fails_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 5 == 0:
+            raise OSError("made-up loss of an executor")
+
+    def numbered_totals(table):
+        totals = skew.with_group_totals(table, ["client_id"], {"total": F.sum("n")}, HotKeys.find(table))
+        return skew.number_rows(totals, ["client_id"], ["n"])
+
+    known = skewed.dropna()
+    assert rows(numbered_totals(known.mapInArrow(fails_once, known.schema))) == rows(numbered_totals(known))
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(7, True), (6, False)])
 def test_a_table_is_broadcast_only_within_the_limit(skewed, monkeypatch, limit, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
