@@ -46,8 +46,9 @@ def report_calendar(spark: SparkSession, months: Months) -> DataFrame:
 def client_month_spine(clients: DataFrame, months: Months) -> DataFrame:
     """Repeat each row of a one-row-per-client table for every report month, in place."""
     months.require_closed()
-    ends = F.transform(F.sequence(F.lit(months.first_number), F.lit(months.last_number)), month_end)
-    return clients.withColumn("report_next_end", F.explode(ends))
+    numbers = F.sequence(F.lit(months.first_number), F.lit(months.last_number))
+    numbered = clients.withColumn("_report", F.explode(numbers))
+    return numbered.withColumn("report_next_end", month_end("_report")).drop("_report")
 
 
 def reachable(events: DataFrame, months: Months, length: int, time: str = "event_time") -> DataFrame:
