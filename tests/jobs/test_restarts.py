@@ -1,5 +1,7 @@
 """Stored tables and streams come out the same however their input is cut and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
@@ -44,9 +46,15 @@ def stopping(monkeypatch, tmp_path):
 
 @pytest.fixture
 def land(tmp_path):
-    """Puts one more file of rows in a table's landing folder."""
+    """Puts one more file of rows in a table's landing folder, where it appears all at once."""
     numbers = count()
-    return lambda table, *rows: write_table(tmp_path / f"{table}.parquet" / f"{next(numbers)}.parquet", table, rows)
+
+    def write(table: str, *rows: tuple):
+        hidden = tmp_path / f"{table}.parquet" / ".arriving"
+        write_table(hidden, table, rows)
+        hidden.rename(hidden.with_name(f"{next(numbers)}.parquet"))
+
+    return write
 
 
 @pytest.fixture
@@ -187,3 +195,28 @@ def test_single_files_can_be_streamed_too(spark, awkward_folder, tmp_path):
     totals = register.selectExpr("sum(geo_rows)", "sum(trx_rows)", "sum(dialog_rows)").first()
     tables = ("geo_events", "trx_events", "dialogs")
     assert list(totals) == [load(spark, awkward_folder, table).count() for table in tables]
+
+
+def test_a_paced_stream_runs_until_it_is_stopped(spark, land, tmp_path):
+    session = spark.newSession()
+    table = Outputs(session, tmp_path / "out").table("label_totals/table")
+    land("train_targets", ("a", "2022-02-28", 1, 0, 0, 0))
+    land("test_targets")
+
+    def wait_for(batch: str):
+        deadline = time.monotonic() + 180
+        while not table.holds(batch):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(jobs.stream_label_totals, session, tmp_path, tmp_path / "out", pace=pace)
+        try:
+            wait_for("batch_0")
+            land("test_targets", ("b", "2022-02-28", 1, 0, 0, 0))
+            wait_for("batch_1")
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows(running.result(), "sum_target_1") == [(2,)]
