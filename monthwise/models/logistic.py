@@ -1,49 +1,97 @@
-"""Logistic models: fitted by MLlib, stored as a plain table, and scored from that table."""
+"""Logistic models: fitted by distributed Newton steps, stored as a plain table, and scored from that table.
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+MLlib's solver needs dozens of passes and a cached copy of the rows for each model, and where it stops depends
+on how the rows are partitioned. With a few hundred features at most, Newton's method reaches the minimum itself
+in about ten passes, and every pass serves all models.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from monthwise.functions.columns import quoted
-from monthwise.functions.matrices import to_matrix
+from monthwise.functions.matrices import is_present, to_matrix
 from monthwise.operators.batches import map_vectors
-from monthwise.session import collect_bounded, run_together, small_table
+from monthwise.operators.moments import add_up
+from monthwise.session import collect_bounded, small_table
 
 MAX_MODELS = 100
-_MODEL_SCHEMA = "model string, features array<string>, weights array<double>, intercept double"
+_MAX_PASSES = 100
+# Fitting ends with a step that promises to lower the loss by less than this.
+_NEGLIGIBLE_GAIN = 1e-12
+_MODEL_SCHEMA = "model string, train_rows bigint, features array<string>, weights array<double>, intercept double"
+
+
+class _Fit:
+    """One model's way to its minimum. The last of the ``weights`` is the intercept."""
+
+    def __init__(self, size: int, penalty: float, standardize: bool) -> None:
+        self.weights = np.zeros(size)
+        self.rows = 0
+        self.is_done = False
+        self._ridge = np.append(np.full(size - 1, penalty), 0)
+        self._standardize = standardize
+        self._loss = np.inf
+        self._step = None
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a step from what ``_measure`` found at the current weights."""
+        (self.rows, positives, loss), gradient, curvature = np.split(sums, [3, 3 + len(self.weights)])
+        if positives in (0, self.rows):
+            self.weights[-1] = np.inf if positives else -np.inf
+            self.is_done = True
+            return
+
+        curvature = curvature.reshape(len(self.weights), -1) / self.rows
+        if self._standardize and self._step is None:
+            # At zero weights the curvature is a quarter of the features' mean products.
+            variances = (4 * np.diag(curvature) - np.square(4 * curvature[-1])) * self.rows / (self.rows - 1)
+            self._ridge *= np.where(variances > 1e-9, variances, 1)
+
+        loss = loss / self.rows + self._ridge @ np.square(self.weights)
+        if loss > self._loss + _NEGLIGIBLE_GAIN:
+            # The last step went too far; take back half of it.
+            self._step /= 2
+            self.weights += self._step
+            return
+        self._loss = loss
+        gradient = gradient / self.rows + 2 * self._ridge * self.weights
+        self._step = np.linalg.solve(curvature + 2 * np.diag(self._ridge), gradient)
+        self.weights -= self._step
+        self.is_done = gradient @ self._step < _NEGLIGIBLE_GAIN
 
 
 def fit_models(
-    examples: Mapping[str, DataFrame],
-    features: Sequence[str],
-    penalty: float,
-    *,
-    standardize: bool = True,
-    tolerance: float = 1e-6,
+    examples: DataFrame, labels: Sequence[str], features: Sequence[str], penalty: float, standardize: bool = True
 ) -> DataFrame:
-    """Fit one model per named table of ``features`` arrays and 0/1 ``label``, side by side.
+    """Fit one model per 0/1 column in ``labels``, on the ``features`` array of the rows where it is not null.
 
-    Each minimizes the mean log loss plus ``penalty`` times the sum of squared weights. A table with only
-    one class gives an infinite intercept, so that it scores that class's value; an empty one scores 0.
+    Each minimizes the mean log loss plus ``penalty`` times the sum of squared weights; with ``standardize``,
+    those that features of unit variance would have. A label with only one class gives an infinite intercept,
+    so that it scores that class's value, and one without rows scores 0. ``examples`` should be stored.
     """
-
-    def fit(rows: DataFrame) -> dict:
-        lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return {"weights": np.zeros(len(features)), "intercept": np.inf if highest else -np.inf}
-        learner = LogisticRegression(regParam=2 * penalty, standardization=standardize, tol=tolerance, maxIter=1000)
-        model = learner.fit(rows.select("label", array_to_vector(F.col("features")).alias("features")))
-        return {"weights": model.coefficients.toArray(), "intercept": model.intercept}
-
-    spark = next(iter(examples.values())).sparkSession
-    fitted = run_together(spark, *(partial(fit, rows) for rows in examples.values()))
-    models = [{"model": name, "features": list(features), **model} for name, model in zip(examples, fitted)]
-    return small_table(spark, models, _MODEL_SCHEMA)
+    fits = {label: _Fit(len(features) + 1, penalty, standardize) for label in labels}
+    for _ in range(_MAX_PASSES):
+        unfinished = {label: fit.weights for label, fit in fits.items() if not fit.is_done}
+        if not unfinished:
+            break
+        for label, sums in _measure(examples, unfinished, len(features)).items():
+            fits[label].advance(sums)
+    else:
+        raise RuntimeError(f"The models {list(unfinished)} did not converge; raise the penalty")
+    models = [
+        {
+            "model": label,
+            "train_rows": int(fit.rows),
+            "features": list(features),
+            "weights": fit.weights[:-1],
+            "intercept": fit.weights[-1],
+        }
+        for label, fit in fits.items()
+    ]
+    return small_table(examples.sparkSession, models, _MODEL_SCHEMA)
 
 
 def score_rows(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -58,7 +106,31 @@ def score_rows(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> D
     intercepts = stored["intercept"].to_numpy()
 
     def compute(vectors: np.ndarray) -> list[np.ndarray]:
-        return list(np.exp(-np.logaddexp(0, -(vectors @ weights.T + intercepts))).T)
+        return list(_probability(vectors @ weights.T + intercepts).T)
 
     fields = ", ".join(f"{quoted(name)} double" for name in stored["model"].to_pylist())
     return map_vectors(rows, "features", len(features), compute, fields)
+
+
+def _probability(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _measure(examples: DataFrame, weights: Mapping[str, np.ndarray], dim: int) -> dict[str, np.ndarray]:
+    """One pass: each model's rows, positives, and summed loss, gradient and curvature, end to end."""
+
+    def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        with_constant = np.column_stack([to_matrix(batch["features"], dim), np.ones(len(batch))])
+        for label, own in weights.items():
+            inputs = with_constant[is_present(batch[label])]
+            outcomes = batch[label].drop_null().to_numpy()
+            margins = inputs @ own
+            chances = _probability(margins)
+            loss = np.logaddexp(0, margins).sum() - margins @ outcomes
+            gradient = (chances - outcomes) @ inputs
+            curvature = (inputs.T * (chances * (1 - chances))) @ inputs
+            yield label, np.concatenate([len(inputs), outcomes.sum(), loss, gradient, curvature], axis=None)
+
+    width = 3 + (dim + 1) + (dim + 1) ** 2
+    sums = add_up(examples.select("features", *map(quoted, weights)), tally, dim, width)
+    return {label: sums.get(label, np.zeros(width)) for label in weights}

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from monthwise.functions.matrices import is_present, scatter_rows, to_column, to_matrix
 from monthwise.operators.skew import gather
+from monthwise.session import UNIX_SOCKET_SETTING
 
 # Keeps a batch's matrices within a few dozen megabytes, whatever the session's Arrow batch size.
 _BATCH_ELEMENTS = 2**21
@@ -48,7 +49,10 @@ def map_batches(
     """``mapInArrow`` that returns a task's results in few bursts, mostly just one after its last input.
 
     A worker that sends large results while its input is backed up can stall on a loopback TCP connection.
+    Sessions that use Unix sockets, as those of ``build_session`` do, need not hold anything back.
     """
+    if rows.sparkSession.conf.get(UNIX_SOCKET_SETTING, "false").lower() == "true":
+        return rows.mapInArrow(lambda batches: filter(len, run(batches)), schema)
 
     def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

@@ -89,14 +89,16 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def per_client(events: DataFrame, build: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+def per_client(
+    events: DataFrame, build: Callable[[DataFrame, HotKeys], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
     """Run ``build``, whose groupings and joins all include ``client_id``, in the way that suits each client.
 
     An ordinary client's few rows lie scattered over the input, so there is little to combine. They are gathered
     once, and Spark needs no other shuffle for them. Hot clients are never gathered: each of their aggregates
     combines before its own shuffle, and ``build`` is told who they are so that it can salt its joins.
     """
-    hot = HotKeys.find(events)
+    hot = HotKeys.find(events) if hot is None else hot
     return hot.branch(events, lambda rows: build(gather(rows, "client_id"), NO_HOT_KEYS), lambda rows: build(rows, hot))
 
 

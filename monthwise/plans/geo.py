@@ -1,5 +1,6 @@
 """Jobs on location events. ``bounds="legacy"`` reproduces older tables; see ``operators.windows``."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -83,7 +84,8 @@ def geo_cell_popularity(
     """Publish each coarse cell's traffic and purchases among requested clients, for the month and half-year."""
     events = load(spark, inputs, "geo_events")
     requests = answerable(requested_keys(spark, inputs, key_list), events, months)
-    cells = _cell_popularity(events, requests, purchases(spark, inputs), months, bounds)
+    visitors = _visitors_with_purchases(requests, purchases(spark, inputs), months, bounds)
+    cells = geo.cell_popularity(per_client(events, visitors))
     return Outputs(spark, output_dir).sink_parquet("geo_cell_popularity", cells)
 
 
@@ -98,19 +100,17 @@ def geo_feature_table(
     """The rows of ``geo_client_features``, unpublished."""
     events = load(spark, inputs, "geo_events")
     requests = answerable(requests, events, months)
+    hot_clients, busy_cells = _hot_clients_and_cells(events)
 
     def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.client_geo_profile(geo.half_year_visits(own, months, bounds=bounds, requests=requests, hot=hot))
 
-    def popularity() -> DataFrame:
-        if cell_table:
-            return Table(spark, cell_table).read()
-        return _cell_popularity(events, requests, purchases(spark, inputs), months, bounds)
-
-    profile, cells, busy = run_together(
-        spark, partial(per_client, events, profiles), popularity, partial(HotKeys.find, events, "geohash_4")
-    )
-    return geo.enrich_with_cell_stats(profile, cells, "mode_geohash_4", busy)
+    if cell_table:
+        cells = Table(spark, cell_table).read()
+    else:
+        visitors = _visitors_with_purchases(requests, purchases(spark, inputs), months, bounds)
+        cells = geo.cell_popularity(per_client(events, visitors, hot_clients))
+    return geo.enrich_with_cell_stats(per_client(events, profiles, hot_clients), cells, "mode_geohash_4", busy_cells)
 
 
 def geo_client_features(
@@ -178,21 +178,16 @@ def geo_halfyear_cell_enrichment(
     def labelled_visits(own: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.join_visitor_labels(geo.month_visits(own, months, geo.COARSE), bought, hot)
 
-    visitors, profile, busy = run_together(
-        spark,
-        partial(per_client, events, labelled_visits),
-        partial(_coarse_profile, events, months),
-        partial(HotKeys.find, events, "geohash_4"),
-    )
-    cells = geo.cell_traffic(visitors, TARGETS).selectExpr(
+    hot_clients, busy_cells = _hot_clients_and_cells(events)
+    cells = geo.cell_traffic(per_client(events, labelled_visits, hot_clients), TARGETS).selectExpr(
         "cell AS geohash_4",
         "report_next_end",
         "count_trx",
         "uniq_clients",
         *(f"cur_sum_{target} / uniq_clients AS rate_{target}" for target in TARGETS),
     )
-    main_cells = profile.selectExpr(*KEY, "ftime_mode AS geohash_4_ftime")
-    return fill_missing(geo.enrich_with_cell_stats(main_cells, cells, "geohash_4_ftime", busy))
+    main_cells = _coarse_profile(events, months, hot_clients).selectExpr(*KEY, "ftime_mode AS geohash_4_ftime")
+    return fill_missing(geo.enrich_with_cell_stats(main_cells, cells, "geohash_4_ftime", busy_cells))
 
 
 def window_bounds_comparison(
@@ -224,18 +219,24 @@ def _publish_by_level(spark: SparkSession, output_dir: str | None, name: str, ro
     return Outputs(spark, output_dir).sink_csv(name, ordered, partition_by="geo_level")
 
 
-def _cell_popularity(
-    events: DataFrame, requests: DataFrame, labels: DataFrame, months: Months, bounds: Bounds
-) -> DataFrame:
+def _hot_clients_and_cells(events: DataFrame) -> list[HotKeys]:
+    searches = [partial(HotKeys.find, events, column) for column in ("client_id", "geohash_4")]
+    return run_together(events.sparkSession, *searches)
+
+
+def _visitors_with_purchases(
+    requests: DataFrame, labels: DataFrame, months: Months, bounds: Bounds
+) -> Callable[[DataFrame, HotKeys], DataFrame]:
+    """The step, for ``per_client``, from events to the input of ``cell_popularity``."""
     bought = geo.window_purchases(labels, months, bounds)
 
     def visitors(own: DataFrame, hot: HotKeys) -> DataFrame:
         visits = geo.half_year_visits(own, months, geo.COARSE, bounds, requests=requests, hot=hot)
         return join_client_months(visits, bought, hot)
 
-    return geo.cell_popularity(per_client(events, visitors))
+    return visitors
 
 
-def _coarse_profile(events: DataFrame, months: Months) -> DataFrame:
+def _coarse_profile(events: DataFrame, months: Months, hot: HotKeys | None = None) -> DataFrame:
     known = events.where("geohash_4 IS NOT NULL")
-    return per_client(known, lambda own, _: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE)))
+    return per_client(known, lambda own, _: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE)), hot)

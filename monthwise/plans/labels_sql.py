@@ -27,7 +27,7 @@ _BALANCE = """count(*) FILTER (bought = 1) AS positives, count(*) FILTER (bought
 
 
 def _population(lags: list[int]) -> str:
-    sums = ", ".join(f"coalesce(sum(sum_#) FILTER ({age('mon')} = {lag}), 0)::BIGINT" for lag in lags)
+    sums = ", ".join(f"sum(if({age('mon')} = {lag}, sum_#, 0))::BIGINT" for lag in lags)
     return f"""(
         SELECT report_next_end, {each(f"[{sums}] AS agg_sum_#", TRACKED)}
         FROM {_HISTORY_MONTHS} LEFT JOIN {_TOTALS} ON true GROUP BY ALL
@@ -83,7 +83,7 @@ FROM {merged("train_targets")} UNPIVOT (bought FOR label IN ({each("#", LABELS)}
 GROUP BY 1, 2
 """
 
-_TRAILING = ", ".join(f"coalesce(sum(#) FILTER ({age('mon')} <= {k}), 0)::BIGINT" for k in range(1, 7))
+_TRAILING = ", ".join(f"sum(if({age('mon')} <= {k}, #, 0))::BIGINT" for k in range(1, 7))
 
 PURCHASE_HISTORY_FEATURES = f"""
 WITH history AS (

@@ -16,7 +16,7 @@ from monthwise.operators.labels import by_report_month, scoring_keys, with_holdo
 from monthwise.operators.moments import group_vector_mean
 from monthwise.operators.money import normalize_currency, payment_features
 from monthwise.operators.profiling import require_unique, roc_auc
-from monthwise.operators.relational import filter_rows, merge_feature_blocks, union_tagged
+from monthwise.operators.relational import filter_rows, merge_feature_blocks, union_all, union_tagged
 from monthwise.operators.sampling import SEED, hard_negatives, sample_negatives
 from monthwise.plans.common import (
     HISTORY_MONTHS,
@@ -92,7 +92,6 @@ def _with_all_features(
     spark: SparkSession, inputs: InputsOrFolder, rows: DataFrame, labels: DataFrame, dim: int
 ) -> tuple[DataFrame, list[str]]:
     """Add the purchase models' features, from history, payments, places and dialogs, to client-months."""
-    rows = materialize(rows)
     blocks = run_together(
         spark,
         lambda: history_block(labels),
@@ -104,11 +103,6 @@ def _with_all_features(
     return materialize(matrix), names
 
 
-def _fit_product_models(training: DataFrame, features: list[str]) -> DataFrame:
-    examples = {target: training.selectExpr("features", f"{target} AS label") for target in TARGETS}
-    return fit_models(examples, features, PENALTY)
-
-
 def train_purchase_models(
     spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, dim: int = DIALOG_DIM
 ) -> DataFrame:
@@ -120,7 +114,7 @@ def train_purchase_models(
     labels = merged_labels(spark, inputs, "train_targets")
     rows = with_holdout(by_report_month(labels), load(spark, inputs, "holdout_keys"))
     rows, features = _with_all_features(spark, inputs, rows, labels, dim)
-    fitted = _fit_product_models(rows.where("holdout IS NULL"), features)
+    fitted = fit_models(rows.where("holdout IS NULL"), TARGETS, features, PENALTY)
     models = outputs.sink_parquet("purchase_models/models", fitted)
 
     held_out = rows.where("holdout IS NOT NULL").withColumnsRenamed({t: f"bought_{t}" for t in TARGETS})
@@ -153,7 +147,7 @@ def score_submission(
     rows = with_scoring_rows(labels, scoring_keys(clients, labels))
     rows, features = _with_all_features(spark, inputs, rows.where("is_scoring") if reuse_models else rows, labels, dim)
     if not reuse_models:
-        models.replace(_fit_product_models(rows.where("NOT is_scoring"), features))
+        models.replace(fit_models(rows.where("NOT is_scoring"), TARGETS, features, PENALTY))
 
     scored = materialize(score_rows(rows.where("is_scoring").select(*KEY, "features"), models.read(), features))
     _require_scored_once(clients, scored)
@@ -186,13 +180,12 @@ def compare_samplers(
         spark, partial(sample_negatives, pool, seed=seed, strict=False), partial(hard_negatives, pool, seed=seed)
     )
     samples = {"full": pool, "random": random, "hard": hard}
-    examples = {name: sample.selectExpr("features", "is_target AS label") for name, sample in samples.items()}
-    models, *sizes = run_together(
-        spark, partial(fit_models, examples, features, PENALTY), *(sample.count for sample in samples.values())
-    )
+    examples = [sample.select("features", F.col("is_target").alias(name)) for name, sample in samples.items()]
+    models = fit_models(union_all(examples), list(samples), features, PENALTY)
+    sizes = models.select("model", "train_rows").take(len(samples))
 
     listed = filter_rows(holdout, holdout="val").withColumn("report_next_end", parse_date("report_next_end"))
-    columns = ", ".join(f"'{name}', {size}L, `{name}`" for name, size in zip(samples, sizes))
+    columns = ", ".join(f"'{name}', {size}L, `{name}`" for name, size in sizes)
     scored = materialize(
         score_rows(rows.join(listed.distinct(), KEY, "left_semi"), models, features)
         .selectExpr(*KEY, "is_target", f"stack({len(samples)}, {columns}) AS (sampler, train_rows, score)")
@@ -225,8 +218,8 @@ def embedding_purchase_classifier(
         )
     )
     features = [f"{kind}_{element}" for element in range(1, dim + 1)]
-    examples = {"score": rows.where("in_training").selectExpr("features", "is_target AS label")}
-    fitted = fit_models(examples, features, penalty, standardize=False, tolerance=1e-10)
+    examples = rows.where("in_training").selectExpr("features", "is_target AS score")
+    fitted = fit_models(examples, ["score"], features, penalty, standardize=False)
     model = Outputs(spark, output_dir).sink_parquet("embedding_classifier", fitted)
     if model.where(is_finite("intercept")).isEmpty():
         return rows.selectExpr("* EXCEPT (features)", "double(NULL) AS score")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from monthwise.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+UNIX_SOCKET_SETTING = "spark.python.unix.domain.socket.enabled"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,7 +25,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
+    UNIX_SOCKET_SETTING: "true",
     # The JVM never compiles longer methods, which fused code for wide feature tables would otherwise reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs share most of their steps, so compiled code is worth keeping from one to the next.

@@ -86,8 +86,13 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def selected_tests(request: pytest.FixtureRequest) -> list[pytest.Item]:
+    return [test for test in request.session.items if test.path.is_relative_to(Path(__file__).parent)]
+
+
 @pytest.fixture(scope="session", autouse=True)
-def open_dataset(request, spark, strained, data_root, awkward_folder, tmp_path_factory) -> Iterator[Callable]:
+def open_dataset(selected_tests, spark, strained, data_root, awkward_folder, tmp_path_factory) -> Iterator[Callable]:
     """Opens datasets by name. Small jobs mostly wait on planning, so those of all selected tests run side by side."""
     homes = {
         "sample": (spark, data_root / "sf0.01"),
@@ -97,7 +102,7 @@ def open_dataset(request, spark, strained, data_root, awkward_folder, tmp_path_f
     }
     pool = ThreadPoolExecutor(6)
     opened = cache(lambda name: Dataset(*homes[name], tmp_path_factory.mktemp(f"{name}_output"), pool))
-    for test in request.session.items:
+    for test in selected_tests:
         chosen = test.callspec.params if hasattr(test, "callspec") else {}
         if {"dataset", "job"} <= chosen.keys():
             opened(chosen["dataset"]).start(chosen["job"])

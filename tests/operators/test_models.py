@@ -4,6 +4,8 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from monthwise.models import components, logistic, purchase_features, sequence_encoder
 from monthwise.models.clusters import fit_clusters
@@ -42,13 +44,30 @@ def test_equal_vectors_have_no_principal_components(frame):
 
 
 def test_a_model_of_one_class_scores_that_class(frame):
-    examples = {name: frame("features array<double>, label int", ([1], y)) for name, y in (("always", 1), ("never", 0))}
-    models, unseen = logistic.fit_models(examples, ["x"], 0.01), frame("features array<double>", ([5],))
-    assert only_row(logistic.score_rows(unseen, models, ["x"])) == {"always": 1, "never": 0}
+    examples = frame("features array<double>, always int, never int, unknown int", ([1], 1, 0, None))
+    models = logistic.fit_models(examples, ["always", "never", "unknown"], ["x"], 0.01)
+    unseen = frame("features array<double>", ([5],))
+    assert only_row(logistic.score_rows(unseen, models, ["x"])) == {"always": 1, "never": 0, "unknown": 0}
     with pytest.raises(ValueError, match="not those"):
         logistic.score_rows(unseen, models, ["y"])
 
 
+@pytest.mark.parametrize("standardize", [True, False])
+def test_weights_agree_with_mllib_and_ignore_partitioning(frame, standardize):
+    random = np.random.default_rng(3)
+    inputs = random.standard_t(2, (200, 3)) * [1, 5, 0] + 2
+    labels = np.int32(inputs[:, 0] + random.logistic(size=200) > 4)
+    examples = frame("features array<double>, label int", *zip(inputs.tolist(), labels)).coalesce(1)
+    whole, spread = (
+        only_row(logistic.fit_models(table, ["label"], list("xyz"), 0.01, standardize))["weights"]
+        for table in (examples, examples.repartition(3))
+    )
+    assert spread == pytest.approx(whole, abs=1e-12)
+    learner = LogisticRegression(regParam=0.02, standardization=standardize, tol=1e-12)
+    expected = learner.fit(examples.withColumn("features", array_to_vector("features"))).coefficients
+    assert whole == pytest.approx(expected.toArray(), abs=1e-5)
+
+
 def test_the_index_is_exact_when_it_assumes_nothing(frame, tmp_path):
     random = np.random.default_rng(2)
     schema = "client_id string, event_time timestamp_ntz, embedding array<float>"

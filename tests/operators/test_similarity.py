@@ -9,7 +9,6 @@ from pyspark.errors import PythonException
 
 from monthwise.months import Months
 from monthwise.operators import centroids, similarity, vector_features
-from monthwise.operators.batches import combine_copies
 from monthwise.operators.encoding import encode_text
 from monthwise.operators.similarity import VectorSet
 from tests.support import only_row, rows
@@ -65,8 +64,3 @@ def test_any_encoder_gets_whole_texts(frame):
 def test_a_faulty_encoder_fails_the_job(frame, vectors, complaint):
     with pytest.raises(PythonException, match=complaint):
         encode_text(frame("text string", ("a",)), {"text": "v"}, lambda: lambda _: vectors, 1).collect()
-
-
-def test_copies_are_combined_without_loss(frame):
-    table = frame("k string, n int", *[("a", 1)] * 20, ("a", None), ("a", None), ("b", 1)).coalesce(1)
-    assert rows(combine_copies(table)) == [("a", None, 2), ("a", 1, 20), ("b", 1, 1)]

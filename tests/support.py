@@ -22,7 +22,7 @@ class Dataset:
         self.spark, self.folder = spark, str(folder)
         self._scratch, self._pool = scratch, pool
         self._runs: dict[Callable, Future] = {}
-        self._database = duckdb.connect(config={"temp_directory": str(scratch / "duckdb")})
+        self._database = duckdb.connect(config={"threads": 2, "temp_directory": str(scratch / "duckdb")})
         for table in SCHEMAS:
             self._database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
 
