@@ -81,12 +81,17 @@ class LargeGroups:
     largest: int
 
 
-def gather(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring each key's rows together for work that multiplies them.
+def gather(rows: DataFrame, *keys: str, in_order: bool = False) -> DataFrame:
+    """Bring each key's rows together for work that multiplies them; with ``in_order``, in ranges of keys.
 
-    The partition count is explicit so that Spark does not merge partitions by their size before that work.
+    Spark merges partitions by their size *before* that work. Where that could only leave cores idle, an explicit
+    count stops it.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    repartition = rows.repartitionByRange if in_order else rows.repartition
+    partitions = shuffle_partitions(rows.sparkSession)
+    if partitions <= rows.sparkSession.sparkContext.defaultParallelism:
+        return repartition(partitions, *keys)
+    return repartition(*keys)
 
 
 def per_client(
