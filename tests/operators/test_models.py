@@ -10,8 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from monthwise.models import components, logistic, purchase_features, sequence_encoder
 from monthwise.models.clusters import fit_clusters
 from monthwise.models.search_index import DialogIndex
+from monthwise.months import month_number
 from monthwise.operators.similarity import VectorSet, similarity_search
 from monthwise.plans.common import merged_labels, topic_vectors, usable_dialogs, valued_payments
+from monthwise.session import materialize
 from monthwise.sources.readers import load
 from monthwise.sources.tables import Outputs
 from tests.support import assert_same_rows, only_row, rows
@@ -109,3 +111,24 @@ def test_an_embedding_depends_on_earlier_events_only(frame):
     a, b, c = (vector for _, vector in rows(encoded.where("emb_kind = 'geo'"), "client_id", "emb_trx"))
     assert b == pytest.approx(a, abs=1e-6)
     assert c != pytest.approx(a, abs=1e-2)
+
+
+@pytest.mark.parametrize("kind", ["trx", "geo"])
+def test_training_helps_to_recognize_clients_in_held_out_months(spark, data_root, kind):
+    events = load(spark, data_root / "sf0.01", f"{kind}_events")
+    months = materialize(sequence_encoder.monthly_tokens(events, kind))
+
+    def embed(encoders, first: str, report: date):
+        quarter = months.where(f"month BETWEEN {month_number(first)} AND {month_number(report) - 1}")
+        requests = quarter.selectExpr("client_id", f"DATE '{report}' AS report_next_end").distinct()
+        vectors = sequence_encoder.encode_requests(quarter, requests, encoders.where(f"emb_kind = '{kind}'"))
+        return dict(rows(vectors, "client_id", "emb_trx"))
+
+    def recognized(trained_before: date) -> float:
+        encoders = sequence_encoder.train_encoders(months, trained_before, 256, seed=1)
+        summer, autumn = embed(encoders, "2022-07", date(2022, 10, 31)), embed(encoders, "2022-10", date(2023, 1, 31))
+        clients = sorted(summer.keys() & autumn.keys())
+        likeness = np.array([summer[client] for client in clients]) @ np.array([autumn[client] for client in clients]).T
+        return np.mean(likeness.argmax(axis=1) == np.arange(len(clients)))
+
+    assert recognized(date(2022, 7, 1)) > max(recognized(date(2000, 1, 1)), 0.7)
