@@ -1,4 +1,4 @@
-"""Joins, per-client work and orderings that stay balanced when one key holds a large share of all rows.
+"""Joins and per-client work that stay balanced when one key holds a large share of all rows.
 
 ``HotKeys`` names the few values of a column that are too heavy for one task. It decides only where rows are
 processed: every row is used, and the results are the same whichever keys it lists.
@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.columns import ColumnOrName
 from monthwise.session import materialize, shuffle_partitions
 
 # The session setting for how many rows make a key hot, and its default.
@@ -160,70 +159,3 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
         return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return lookup(rows, groups, keys, "inner", hot)
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's 1-based ``position`` within its key and the key's ``group_rows``. Keys must not be null.
-
-    A window sorts a whole group in one task, so hot groups are cut into ordered slices instead. A row's
-    position is then its place in its slice plus the size of the earlier ones.
-    """
-
-    def whole(rows: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(*keys).orderBy(*order)
-        size = F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return rows.withColumns({"position": F.row_number().over(ordered).cast("bigint"), "group_rows": size})
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        placed = _slices(rows, keys, order)
-        slices = placed.groupBy(*keys, "_slice").agg(F.count("*").alias("_sum"), F.min("_place").alias("_start"))
-        return (
-            placed.join(_offsets(slices, keys, "group_rows"), [*keys, "_slice"])
-            .withColumn("position", F.expr("_before + _place - _start + 1"))
-            .select(*rows.columns, "position", "group_rows")
-        )
-
-    return HotKeys.find(rows, keys[0]).branch(rows, whole, sliced)
-
-
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row (``running``) and over its key (``total``).
-
-    Hot groups are sliced as in ``number_rows``. Keys must not be null.
-    """
-
-    def sum_over(group: Sequence[str], last: int) -> Column:
-        ordered = Window.partitionBy(*group).orderBy(*order)
-        return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, last))
-
-    def whole(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"running": sum_over(keys, 0), "total": sum_over(keys, Window.unboundedFollowing)})
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        placed = _slices(rows, keys, order)
-        slices = placed.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_sum"))
-        return (
-            placed.join(_offsets(slices, keys, "total"), [*keys, "_slice"])
-            .withColumn("running", F.col("_before") + sum_over([*keys, "_slice"], 0))
-            .select(*rows.columns, "running", "total")
-        )
-
-    return (HotKeys.find(rows, keys[0]) if hot is None else hot).branch(rows, whole, sliced)
-
-
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort the rows into ranges and note where each lies. The result is stored, so that never changes."""
-    # The source partition is the last range key, so that even a run of identical rows can be cut.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, *order, "_source")
-    ordered = ranged.drop("_source").sortWithinPartitions(*keys, *order)
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(places))
-
-
-def _offsets(slices: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
-    """Add to each slice's ``_sum`` that of the key's earlier slices and that of all its slices."""
-    group = Window.partitionBy(*keys)
-    before = F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")
-    return broadcast_if_small(slices.withColumns({"_before": before, total: F.sum("_sum").over(group)}))

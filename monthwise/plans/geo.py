@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import shift_months
 from monthwise.months import KEY, Months
 from monthwise.operators import geo
+from monthwise.operators.ordering import number_rows
 from monthwise.operators.profiling import histogram, impute_median
 from monthwise.operators.relational import fill_missing
-from monthwise.operators.skew import HotKeys, number_rows, per_client
+from monthwise.operators.skew import HotKeys, per_client
 from monthwise.operators.windows import Bounds, count_under_both_bounds, join_client_months
 from monthwise.plans.common import FEATURE_MONTHS, ORIGIN, REQUESTED_MONTHS, answerable, purchases, requested_keys
 from monthwise.session import run_together

@@ -18,19 +18,20 @@ from monthwise.sources.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 UNIX_SOCKET_SETTING = "spark.python.unix.domain.socket.enabled"
 
-_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     UNIX_SOCKET_SETTING: "true",
-    # The JVM never compiles longer methods, which fused code for wide feature tables would otherwise reach.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs share most of their steps, so compiled code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles longer methods, which fused code for wide feature tables would otherwise reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.ui.explainMode": "simple",
+}
+# These give way to values from ``spark-submit`` or ``spark-defaults.conf``.
+_DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late they come, so their state only grows and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,8 +42,12 @@ _SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the settings the jobs run best under. Any other session works too."""
-    builder = SparkSession.builder.appName("monthwise").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("monthwise").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

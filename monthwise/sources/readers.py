@@ -69,8 +69,10 @@ def load(
     ``columns`` asks for only some declared columns. ``extras`` also passes on undeclared ones.
     """
     paths = Inputs.of(inputs).locate(table)
-    stored = scan_parquet_parts(spark, paths).schema
+    stored, *others = (scan_parquet_parts(spark, [path]).schema for path in paths)
     types = reading_types(table, stored, columns)
+    if any(reading_types(table, other, columns) != types for other in others):
+        raise SchemaError(f"{table}: some paths hold their dates as text and others as dates")
     if extras:
         types |= {f.name: f.dataType.simpleString() for f in stored if f.name not in SCHEMAS[table]}
     return scan_parquet_parts(spark, paths, ddl(types)).selectExpr(*map(quoted, types))

@@ -137,7 +137,10 @@ class Table:
         return str(max(int(re.search(r"\d+", name).group()) for name in latest) + 1).zfill(_VERSION_DIGITS)
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark splits those that are too large for one."""
+        """Gather each partition's rows into few files, splitting those that are too large for one task.
+
+        Without adaptive execution, as in a stateful stream, Spark leaves the rows where they are.
+        """
         return rows.hint("rebalance", *filter(None, [self._partition_by]))
 
     def _write(self, rows: DataFrame) -> tuple[str, _Layout]:

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise.operators.relational import union_all
 from monthwise.sources.files import Files
 from monthwise.sources.readers import Inputs, InputsOrFolder, ddl
-from monthwise.sources.schemas import SCHEMAS
+from monthwise.sources.schemas import SCHEMAS, reading_types
 from monthwise.sources.tables import Outputs, Table
 
 # A batch writes only the rows it changed. A partition is rewritten once it is spread over more writes.
@@ -48,9 +49,7 @@ class StreamJob:
 
     def read(self, *tables: str) -> DataFrame:
         """The files landing anywhere under the folders of one or more like tables, as one stream."""
-        reader = self._spark.readStream.options(maxFilesPerTrigger=self._pace.files_per_batch, recursiveFileLookup=True)
-        folders = [(table, self._watchable(path)) for table in tables for path in self._inputs.locate(table)]
-        return union_all([reader.schema(ddl(SCHEMAS[table])).parquet(path) for table, path in folders])
+        return union_all([self._watch(table, path) for table in tables for path in self._inputs.locate(table)])
 
     def folder(self, part: str) -> str:
         """A path within the job's own output folder."""
@@ -94,10 +93,19 @@ class StreamJob:
             store.deliver(self._spark.createDataFrame([], stream.schema), "nothing")
         return store.table.read()
 
-    def _watchable(self, path: str) -> str:
-        """Spark watches only folders and patterns, so a single file becomes a pattern that matches just it."""
-        parent, slash, name = path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}" if Files(self._spark, path).is_single_file() else path
+    def _watch(self, table: str, path: str) -> DataFrame:
+        """Stream one path with the table's declared schema, which any file that has already landed must fit."""
+        try:
+            reading_types(table, self._spark.read.parquet(path, recursiveFileLookup=True).schema)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        if Files(self._spark, path).is_single_file():
+            # Spark watches only folders and patterns, so this becomes a pattern that matches just the file.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
+        reader = self._spark.readStream.options(maxFilesPerTrigger=self._pace.files_per_batch, recursiveFileLookup=True)
+        return reader.schema(ddl(SCHEMAS[table])).parquet(path)
 
 
 def _each_batch(stream: DataFrame, deliver: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -12,6 +12,7 @@ from monthwise.plans import incremental, incremental_sql
 from monthwise.plans.common import raw_labels
 from monthwise.sources.files import Files
 from monthwise.sources.readers import load
+from monthwise.sources.schemas import SchemaError
 from monthwise.sources.tables import Outputs
 from monthwise.streaming import jobs
 from monthwise.streaming.runtime import Pace
@@ -190,6 +191,15 @@ def test_dialogs_and_labels_meet_in_either_order(land, catch_up):
     assert rows(joined, "client_id", "dialog_count", "target_1") == [("dialog_first", 2, 1), ("label_first", 1, 1)]
 
 
+@pytest.mark.parametrize("stream", [jobs.stream_cell_traffic, jobs.stream_client_modal_cell])
+def test_a_stream_may_start_on_nothing_but_not_on_unfit_files(catch_up, tmp_path, stream):
+    (tmp_path / "geo_events.parquet").mkdir()
+    assert catch_up(stream).isEmpty()
+    write_table(tmp_path / "geo_events.parquet" / "stray.parquet", "scoring_clients", [("a",)])
+    with pytest.raises(SchemaError, match="event_time is missing"):
+        catch_up(stream)
+
+
 def test_single_files_can_be_streamed_too(spark, awkward_folder, tmp_path):
     register = jobs.stream_client_coverage(spark, awkward_folder, str(tmp_path))
     totals = register.selectExpr("sum(geo_rows)", "sum(trx_rows)", "sum(dialog_rows)").first()

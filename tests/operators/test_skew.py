@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from monthwise.operators import skew
+from monthwise.operators import ordering, skew
 from monthwise.operators.skew import NO_HOT_KEYS, HotKeys
 from tests.support import physical_plan, rows
 
@@ -63,7 +63,7 @@ def test_numbering_cuts_even_a_run_of_identical_rows(skewed):
     known = skewed.dropna()
     window = "OVER (PARTITION BY client_id ORDER BY n)"
     expected = known.selectExpr("*", f"row_number() {window}", "count(*) OVER (PARTITION BY client_id)")
-    numbered = skew.number_rows(known, ["client_id"], ["n"])
+    numbered = ordering.number_rows(known, ["client_id"], ["n"])
     assert rows(numbered) == rows(expected)
     assert busiest_task(numbered.where("client_id = 'hot'")) < ROWS / 12
 
@@ -72,7 +72,7 @@ def test_running_totals_continue_across_slices(skewed):
     known = skewed.dropna()
     window = "OVER (PARTITION BY client_id ORDER BY n ROWS UNBOUNDED PRECEDING)"
     expected = known.selectExpr("*", f"sum(n) {window}", "sum(n) OVER (PARTITION BY client_id)")
-    assert rows(skew.running_total(known, ["client_id"], ["n"], "n")) == rows(expected)
+    assert rows(ordering.running_total(known, ["client_id"], ["n"], "n")) == rows(expected)
 
 
 def test_retried_tasks_change_nothing(skewed):
@@ -83,7 +83,7 @@ def test_retried_tasks_change_nothing(skewed):
 
     def numbered_totals(table):
         totals = skew.with_group_totals(table, ["client_id"], {"total": F.sum("n")}, HotKeys.find(table))
-        return skew.number_rows(totals, ["client_id"], ["n"])
+        return ordering.number_rows(totals, ["client_id"], ["n"])
 
     known = skewed.dropna()
     assert rows(numbered_totals(known.mapInArrow(fails_once, known.schema))) == rows(numbered_totals(known))

@@ -35,6 +35,12 @@ def test_every_mismatch_with_the_declared_schema_is_named(spark, tmp_path):
         readers.load(spark, tmp_path, "feature_requests")
 
 
+def test_each_listed_path_is_checked(spark, awkward_folder):
+    paths = [str(awkward_folder / f"{name}.parquet") for name in ("geo_events", "dialogs")]
+    with pytest.raises(SchemaError, match="geohash_4 is missing"):
+        readers.load(spark, Inputs("unused", {"geo_events": paths}), "geo_events")
+
+
 def test_any_table_can_be_brought_to_standard_keys(spark, tmp_path):
     spark.sql("SELECT explode(array('2022-05-31', 'NaT')) AS mon").write.parquet(str(tmp_path / "t"))
     table = readers.scan_table(spark, str(tmp_path / "t"), {"mon": "report_next_end"}, ["report_next_end"])
