@@ -182,11 +182,11 @@ def validate_inputs(spark: SparkSession, inputs: InputsOrFolder, output_dir: str
 
     All schemas are checked before anything is written. Returns the stored rows and clients per verdict.
     """
-    judges = {
-        "trx_events": partial(validation.judge_payments, inflation=inflation_factors(spark, inputs)),
-        "geo_events": validation.judge_geo_events,
-        "dialogs": validation.judge_dialogs,
-        "seq_embeddings": validation.judge_sequence_embeddings,
+    checks = {
+        "trx_events": partial(validation.check_payments, inflation=inflation_factors(spark, inputs)),
+        "geo_events": validation.check_geo_events,
+        "dialogs": validation.check_dialogs,
+        "seq_embeddings": validation.check_sequence_embeddings,
     }
     outputs = Outputs(spark, output_dir)
     writes = []
@@ -195,8 +195,8 @@ def validate_inputs(spark: SparkSession, inputs: InputsOrFolder, output_dir: str
         stored = outputs.sink_parquet(f"{folder}/{table}", rows)
         return stored.selectExpr(f"'{table}' AS table_name", f"{verdict} AS verdict", "client_id")
 
-    for table, rows in zip(judges, load_all(spark, inputs, *judges, extras=True)):
-        usable, rejected = validation.split_by_verdict(judges[table](rows))
+    for table, rows in zip(checks, load_all(spark, inputs, *checks, extras=True)):
+        usable, rejected = validation.split_by_verdict(checks[table](rows))
         writes.append(partial(publish, table, "valid", usable, "'ok'"))
         writes.append(partial(publish, table, "quarantine", rejected, "verdict"))
     counts = F.expr("count(*) AS row_count"), F.expr("count(DISTINCT client_id) AS client_count")

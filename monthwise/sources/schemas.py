@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import StructType
 
+# The lengths of the vectors that the text encoder and the sequence encoders produce.
 DIALOG_DIM = 768
 SEQUENCE_DIM = 256
 

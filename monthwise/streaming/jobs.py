@@ -15,7 +15,7 @@ from monthwise.operators.labels import PURCHASE_LABELS, typed_labels, with_any_p
 from monthwise.operators.money import adjust_inflation, normalize_currency
 from monthwise.operators.relational import nan_to_null, union_all, union_tagged
 from monthwise.operators.similarity import prototype_set, prototype_similarity
-from monthwise.operators.validation import judge_dialogs, split_by_verdict
+from monthwise.operators.validation import check_dialogs, split_by_verdict
 from monthwise.plans.common import LABEL_TABLES, inflation_factors, with_report_month
 from monthwise.plans.incremental import DialogPathStore, GeoProfileStore
 from monthwise.sources.readers import InputsOrFolder, load
@@ -29,8 +29,8 @@ def stream_normalize_transactions(
     """Normalize payments as they arrive and append them by event month; quarantine those without a factor."""
     job = StreamJob(spark, inputs, output_dir, "normalized_payments", pace)
     payments = nan_to_null(job.read("trx_events").select("client_id", "event_time", "amount", "currency"))
-    judged = adjust_inflation(normalize_currency(payments), inflation_factors(spark, inputs), "mark")
-    normalized, rejected = split_by_verdict(judged)
+    checked = adjust_inflation(normalize_currency(payments), inflation_factors(spark, inputs), "mark")
+    normalized, rejected = split_by_verdict(checked)
     by_month = normalized.withColumn("event_month", F.last_day("event_time"))
     job.run(
         table=by_month.writeStream.partitionBy("event_month").option("path", job.folder("table")),
@@ -119,7 +119,7 @@ def stream_dialog_sentiment(
     job = StreamJob(spark, inputs, output_dir, "dialog_sentiment", pace)
     moods = ["positive_emb", "negative_emb"]
     prototypes = prototype_set(load(spark, inputs, "dialog_topics"), dim).only(moods)
-    usable, rejected = split_by_verdict(judge_dialogs(job.read("dialogs"), dim))
+    usable, rejected = split_by_verdict(check_dialogs(job.read("dialogs"), dim))
     scored = with_report_month(prototype_similarity(usable, prototypes))
     stats = {"sum": "sum({})", "mean": "avg({})", "min": "min({})", "max": "max({})", "std": "nvl(stddev({}), 0)"}
     sentiment = scored.groupBy(*KEY).agg(

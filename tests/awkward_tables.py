@@ -166,5 +166,6 @@ class _Maker:
         return [(query, "?", vector) for query, vector in zip((9, 2, 2**40, 5, 4), [*vectors, vectors[0]])]
 
     def conversations(self) -> list[tuple]:
+        # Made-up chat turns that differ only in case, white space or Unicode form.
         texts = [None, "", " ", "Hello", "hello", "hello", "é", "é", "🙂\r\n\tЖ", "long " * 5000 + "end"]
         return [(place // 2, self._mostly(place % 2, None), text) for place, text in enumerate(texts)]

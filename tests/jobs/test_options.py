@@ -46,6 +46,17 @@ def test_chunks_of_another_size_for_a_given_key_list(spark, given):
     assert only_row(features)["dlg_max__sum_part_emb"] == [3, 7, 5]
 
 
+@pytest.mark.parametrize(("long_window", "total"), [(1, 1), (6, 2), (12, 3)])
+def test_the_long_window_can_be_set(spark, given, long_window, total):
+    folder = given(
+        dialogs=[("a", time, [1, 0]) for time in (datetime(2031, 3, 1), datetime(2032, 1, 1), datetime(2032, 2, 1))],
+        dialog_topics=[("topic", "", "", [1, 0], [0, 1], [1, 1])],
+        feature_requests=[("a", "2032-03-31")],
+    )
+    features = dialogs.dialog_topic_features(spark, folder, long_window=long_window, dim=2)
+    assert rows(features.where("prototype = 'positive_emb'"), "dlg_sum", "ftime_dlg_sum") == [(1, total)]
+
+
 def test_a_classifier_without_buyers_gives_no_scores(spark, given):
     folder = given(
         seq_embeddings=[("a", "2032-03-31", "trx", [1, 2])],
