@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import days_between, month_index, shift_months
 from monthwise.months import KEY, Months
 from monthwise.operators import geo
-from monthwise.operators.skew import HotKeys, gather, per_client, prefilter
+from monthwise.operators.skew import HotKeys, gather, keep_wanted, per_client
 from monthwise.operators.windows import EXPANDING, HALF_YEAR, assign_windows
 from monthwise.sources.schemas import TARGETS
 
@@ -71,7 +71,7 @@ def affected_profiles(counts: DataFrame, delivered: DataFrame, first: date, last
     def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.visit_profile(geo.half_year_visits(own, levels=[level], requests=affected, hot=hot, weight="events"))
 
-    return per_client(prefilter(nearby, delivered, ["client_id"]), profiles)
+    return per_client(keep_wanted(nearby, delivered, ["client_id"], only_if_cheap=True), profiles)
 
 
 def _label_entries(labels: DataFrame) -> DataFrame:

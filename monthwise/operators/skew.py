@@ -143,14 +143,15 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     return rows.join(oversized, list(keys), "left_anti"), large
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not ``wanted`` if that takes no shuffle, and otherwise none.
+def keep_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str], only_if_cheap: bool = False) -> DataFrame:
+    """Keep the rows whose key is in the stored table ``wanted``; without a shuffle if a count shows it to be small.
 
-    This only saves work ahead of a join that drops them anyway. ``wanted`` is counted, so it should be stored.
+    With ``only_if_cheap`` a large one drops nothing, which suits callers whose later join drops those rows anyway.
     """
-    if wanted.count() > MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(wanted.select(*on).distinct()), list(on), "left_semi")
+    keys = wanted.select(*on).distinct()
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), list(on), "left_semi")
+    return rows if only_if_cheap else lookup(rows, keys, on, "left_semi")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys) -> DataFrame:

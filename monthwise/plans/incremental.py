@@ -16,8 +16,8 @@ from monthwise.months import KEY, Months, month_name, month_number
 from monthwise.operators import increments, trajectories
 from monthwise.operators.labels import merge_labels
 from monthwise.operators.moments import group_vector_variance
-from monthwise.operators.relational import filter_rows, restrict_to_sample
-from monthwise.operators.skew import NO_HOT_KEYS, prefilter
+from monthwise.operators.relational import filter_rows
+from monthwise.operators.skew import keep_wanted
 from monthwise.operators.windows import MONTH, reachable
 from monthwise.plans.common import HISTORY_MONTHS, raw_labels, with_report_month
 from monthwise.session import materialize
@@ -132,10 +132,9 @@ class DialogPathStore:
         delivered = materialize(with_report_month(dialogs))
         self._dialogs.append(delivered, delivery)
         months = delivered.agg(F.collect_set("report_next_end")).first()[0]
-        stored = prefilter(filter_rows(self._dialogs.read(), report_next_end=months), delivered, KEY)
-        touched = materialize(restrict_to_sample(stored, delivered))
+        touched = materialize(keep_wanted(filter_rows(self._dialogs.read(), report_next_end=months), delivered, KEY))
         self._segments.upsert(trajectories.path_segments(touched, KEY, self._dim), delivery)
-        pieces = restrict_to_sample(self._segments.read(), delivered, ["client_id"], NO_HOT_KEYS)
+        pieces = keep_wanted(self._segments.read(), delivered, ["client_id"])
         paths = trajectories.join_segments(pieces, ["client_id"], self._dim)
         self.table.upsert(paths.withColumnRenamed("members", "dialog_count"), delivery)
 

@@ -97,7 +97,10 @@ def test_a_table_is_broadcast_only_within_the_limit(skewed, monkeypatch, limit,
     assert joined.count() == ROWS
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(1, ROWS / 3), (0, ROWS)])
-def test_a_prefilter_applies_only_within_the_limit(skewed, monkeypatch, limit, kept):
+@pytest.mark.parametrize(
+    ("limit", "only_if_cheap", "kept"), [(1, True, ROWS / 3), (0, True, ROWS), (0, False, ROWS / 3)]
+)
+def test_wanted_keys_beyond_the_limit_are_joined_or_ignored(skewed, monkeypatch, limit, only_if_cheap, kept):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
-    assert skew.prefilter(skewed, skewed.sparkSession.sql("SELECT 'hot' AS client_id"), ["client_id"]).count() == kept
+    wanted = skewed.sparkSession.sql("SELECT 'hot' AS client_id")
+    assert skew.keep_wanted(skewed, wanted, ["client_id"], only_if_cheap).count() == kept
