@@ -116,9 +116,10 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
     # A client's history has at most one entry per calendar month.
     entries = F.collect_list(F.struct("month", "events", "tokens"))
     histories = gather(months, *client).groupBy(*client).agg(entries.alias("past"))
+    by_kind = requests.withColumn("emb_kind", F.explode(F.lit(list(models))))
     asked = (
-        requests.withColumn("emb_kind", F.explode(F.lit(list(models))))
-        .join(histories, client, "left")
+        gather(by_kind, *client)
+        .join(histories.hint("merge"), client, "left")
         .withColumns({"report": report, "past": F.filter("past", lambda entry: entry["month"] < report)})
         .withColumn("event_count", F.expr("coalesce(aggregate(past.events, 0L, (a, b) -> a + b), 0)"))
     )
