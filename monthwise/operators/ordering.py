@@ -11,7 +11,7 @@ from monthwise.session import materialize
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's 1-based ``position`` within its key and the key's ``group_rows``. Keys must not be null.
+    """Add each row's 1-based ``position`` within its key and the key's ``group_rows``. Null is a key like any other.
 
     A window sorts a whole group in one task, so hot groups are cut into ordered slices instead. A row's
     position is then its place in its slice plus the size of the earlier ones.
@@ -26,7 +26,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
         placed = _slices(rows, keys, order)
         slices = placed.groupBy(*keys, "_slice").agg(F.count("*").alias("_sum"), F.min("_place").alias("_start"))
         return (
-            placed.join(_offsets(slices, keys, "group_rows"), [*keys, "_slice"])
+            _with_offsets(placed, slices, keys, "group_rows")
             .withColumn("position", F.expr("_before + _place - _start + 1"))
             .select(*rows.columns, "position", "group_rows")
         )
@@ -39,7 +39,7 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` up to and including each row (``running``) and over its key (``total``).
 
-    Hot groups are sliced as in ``number_rows``. Keys must not be null.
+    Hot groups are sliced as in ``number_rows``.
     """
 
     def sum_over(group: Sequence[str], last: int) -> Column:
@@ -53,7 +53,7 @@ def running_total(
         placed = _slices(rows, keys, order)
         slices = placed.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_sum"))
         return (
-            placed.join(_offsets(slices, keys, "total"), [*keys, "_slice"])
+            _with_offsets(placed, slices, keys, "total")
             .withColumn("running", F.col("_before") + sum_over([*keys, "_slice"], 0))
             .select(*rows.columns, "running", "total")
         )
@@ -70,8 +70,11 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return materialize(ordered.withColumns(places))
 
 
-def _offsets(slices: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
-    """Add to each slice's ``_sum`` that of the key's earlier slices and that of all its slices."""
+def _with_offsets(placed: DataFrame, slices: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
+    """Give each row its slice's columns, with the ``_sum`` of the key's earlier slices and that of all its slices."""
     group = Window.partitionBy(*keys)
     before = F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")
-    return broadcast_if_small(slices.withColumns({"_before": before, total: F.sum("_sum").over(group)}))
+    # Inside a struct, null keys equal each other.
+    home = F.struct(*keys, "_slice")
+    offsets = slices.withColumns({"_home": home, "_before": before, total: F.sum("_sum").over(group)})
+    return placed.withColumn("_home", home).join(broadcast_if_small(offsets.drop(*keys, "_slice")), "_home")

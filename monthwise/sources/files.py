@@ -17,6 +17,10 @@ class Files:
         """Whether the supposed folder is itself a file."""
         return self._system.isFile(self._path(""))
 
+    def qualified(self) -> str:
+        """The folder's full address, as Spark reports it in the paths of its files."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last name in each path that matches a glob pattern, in sorted order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -45,6 +49,10 @@ class Files:
         if not self._system.rename(draft, self._path(name)):
             raise OSError(f"Could not write {self._folder}/{name}")
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._path(""))
+
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         folder = self._path("")
