@@ -1,0 +1,76 @@
+"""Plain binary files in shared storage: listed by Spark, and written or read by byte range inside tasks.
+
+Spark's own binary source hands a task a whole file as one value. These helpers use Arrow's file systems (local,
+HDFS, S3, GCS, Azure) instead, so that a file of any size is shared among tasks.
+"""
+
+import math
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from monthwise.sources.files import Files
+
+BLOCK_BYTES = 16 * 2**20
+
+_TASK_BYTES = 128 * 2**20
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``path``, the name within ``folder`` (``file``) and ``size`` of its non-empty files at any depth."""
+    root = Files(spark, folder).qualified()
+    found = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(root)
+    name = F.substr("path", F.lit(len(root) + 2))
+    return found.where("length > 0").select("path", name.alias("file"), F.col("length").alias("size"))
+
+
+def in_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Each listed file once per block, with its byte range (``start``, ``stop``), dealt out evenly over tasks."""
+    total = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _TASK_BYTES))
+    blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))))
+    return blocks.withColumn("stop", F.least(F.col("start") + block_bytes, "size")).repartition(tasks)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, inner = _locate(path)
+    return system.open_input_file(inner)
+
+
+def prepare_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for ``task_file`` and return its full address. One that already holds files is refused."""
+    files = Files(spark, folder)
+    if files.names("*"):
+        raise FileExistsError(f"{folder} is not empty")
+    files.create()
+    return files.qualified()
+
+
+def task_file(extension: str) -> str:
+    """The name of the running task's file. Another attempt at the task gets the same one."""
+    return f"part-{TaskContext.get().partitionId():06d}{extension}"
+
+
+@contextmanager
+def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all. A lost task leaves only a hidden draft."""
+    system, inner = _locate(folder)
+    draft = f"{inner}/.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    system.move(draft, f"{inner}/{name}")
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", path):
+        return fs.LocalFileSystem(), local[1]
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe=":/@"))
