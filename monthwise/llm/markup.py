@@ -15,6 +15,8 @@ _BLOCKS = frozenset(
 )
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# A slash that follows anything else belongs to an unquoted value.
+_SELF_CLOSING = frozenset({"/", " /", '"/', "'/"})
 # Elements whose content is never running text.
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -92,7 +94,7 @@ class Page:
             while tag != "br" and (self._node.tag == "p" or self._node.tag in _ENDS.get(tag, ())):
                 self._end(self._node.tag)
             self._finish_block()
-        if tag in _VOID or tag not in _BLOCKS and attributes.endswith("/"):
+        if tag in _VOID or tag not in _BLOCKS and attributes[-2:] in _SELF_CLOSING:
             return
         names, hidden = _describe(attributes) if _TELLING.search(attributes) else (frozenset(), False)
         unread = hidden or tag in _UNREAD or tag not in _BLOCKS and not names.isdisjoint(self._unread_names)
