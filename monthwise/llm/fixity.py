@@ -67,7 +67,8 @@ class ReplicaTrees:
 
         ``status`` is ``missing`` (no record begins there), ``damaged`` (it fails its own checksums or length),
         ``moved`` (all replicas hold it, at different offsets) or ``intact``. ``length``, ``sha256`` and
-        ``target_uri`` describe what the replica holds. Equal or empty replicas give no rows.
+        ``target_uri`` describe what the replica holds, and ``copies`` counts the replicas that hold the same bytes:
+        a vote for damage that no checksum covers, as in a plain record's header. Equal or empty replicas give no rows.
         """
         suspects = self._levels[-1]
         for span, children in zip(reversed(self._spans), reversed(self._levels[:-1])):
@@ -77,19 +78,18 @@ class ReplicaTrees:
         places = materialize(self._disputed(suspects))
         records = attach(suspects, places, ["file", "offset"], "left_semi")
 
-        everywhere = F.size(F.collect_set("replica")) == len(self._folders)
-        copies = records.groupBy("file", "digest").agg(everywhere.alias("everywhere"))
+        copies = records.groupBy("file", "digest").agg(F.size(F.collect_set("replica")).alias("copies"))
         checked = _check(attach(records, copies, ["file", "digest"]), self._folders)
         expected = places.withColumn("replica", F.explode(F.lit(list(self._folders))))
         status = (
             F.when(F.col("digest").isNull(), "missing")
             .when(~F.col("sound"), "damaged")
-            .when(F.col("everywhere"), "moved")
+            .when(F.col("copies") == len(self._folders), "moved")
             .otherwise("intact")
         )
         sha256 = F.lower(F.hex("digest")).alias("sha256")
-        report = expected.join(checked, ["file", "offset", "replica"], "left")
-        return report.select("file", "offset", "replica", status.alias("status"), "length", sha256, "target_uri")
+        report = expected.join(checked, ["file", "offset", "replica"], "left").withColumn("status", status)
+        return report.select("file", "offset", "replica", "status", "length", sha256, "target_uri", "copies")
 
     def _disputed(self, nodes: DataFrame) -> DataFrame:
         """The places at which some replica has no node, or another digest."""

@@ -9,6 +9,8 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
+from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -26,6 +28,8 @@ _RECORD_END = b"\r\n\r\n"
 _PLAIN_START = re.compile(rb"\r\n\r\n(?=WARC/1\.[01]\r\n)")
 _GZIP_START = re.compile(rb"\x1f\x8b\x08")
 _GZIP_WINDOW = 31
+# A named field, or the indented continuation of one.
+_HEADER_LINE = re.compile(r"([!-9;-~]+(?=:)|(?=[ \t])).([^\x00-\x08\x0a-\x1f]*)\r\n")
 # Enough of a gzip member to inflate its first bytes.
 _LOOKAHEAD = 2**11
 _READ_BYTES = 2**20
@@ -86,9 +90,10 @@ def check_record(file: pa.NativeFile, gzipped: bool, offset: int, length: int) -
     try:
         if not stream.readline(_READ_BYTES).startswith(b"WARC/1."):
             return None, False
-        while (line := stream.readline(_READ_BYTES).strip()) and len(headers) < _MAX_HEADER_LINES:
-            name, _, value = line.decode(errors="replace").partition(":")
-            headers[name.lower()] = value.strip()
+        for line in islice(iter(partial(stream.readline, _READ_BYTES), b"\r\n"), _MAX_HEADER_LINES):
+            if not (field := _HEADER_LINE.fullmatch(line.decode())):
+                raise ValueError("Not a header line")
+            headers[field[1].lower()] = field[2].strip()
         sound = _block_is_sound(stream, int(headers["content-length"]), headers.get("warc-block-digest"))
     except (gzip.BadGzipFile, zlib.error, EOFError, KeyError, ValueError):
         sound = False
