@@ -76,9 +76,14 @@ def frame(strained: SparkSession) -> Callable[..., DataFrame]:
     return make
 
 
+def _sample_tables() -> Path:
+    """Only the tests that read the sample tables need to know where they are."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _sample_tables()
 
 
 @pytest.fixture(scope="session")
@@ -92,16 +97,16 @@ def selected_tests(request: pytest.FixtureRequest) -> list[pytest.Item]:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def open_dataset(selected_tests, spark, strained, data_root, awkward_folder, tmp_path_factory) -> Iterator[Callable]:
+def open_dataset(selected_tests, spark, strained, awkward_folder, tmp_path_factory) -> Iterator[Callable]:
     """Opens datasets by name. Small jobs mostly wait on planning, so those of all selected tests run side by side."""
     homes = {
-        "sample": (spark, data_root / "sf0.01"),
-        "large": (spark, data_root / "sf0.1"),
-        "awkward": (strained, awkward_folder),
-        "empty": (spark, write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)),
+        "sample": lambda: (spark, _sample_tables() / "sf0.01"),
+        "large": lambda: (spark, _sample_tables() / "sf0.1"),
+        "awkward": lambda: (strained, awkward_folder),
+        "empty": lambda: (spark, write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)),
     }
     pool = ThreadPoolExecutor(6)
-    opened = cache(lambda name: Dataset(*homes[name], tmp_path_factory.mktemp(f"{name}_output"), pool))
+    opened = cache(lambda name: Dataset(*homes[name](), tmp_path_factory.mktemp(f"{name}_output"), pool))
     for test in selected_tests:
         chosen = test.callspec.params if hasattr(test, "callspec") else {}
         if {"dataset", "job"} <= chosen.keys():
