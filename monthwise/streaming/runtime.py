@@ -95,8 +95,9 @@ class StreamJob:
 
     def _watch(self, table: str, path: str) -> DataFrame:
         """Stream one path with the table's declared schema, which any file that has already landed must fit."""
+        types = SCHEMAS[table]
         try:
-            reading_types(table, self._spark.read.parquet(path, recursiveFileLookup=True).schema)
+            types = reading_types(table, self._spark.read.parquet(path, recursiveFileLookup=True).schema)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -105,7 +106,7 @@ class StreamJob:
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
         reader = self._spark.readStream.options(maxFilesPerTrigger=self._pace.files_per_batch, recursiveFileLookup=True)
-        return reader.schema(ddl(SCHEMAS[table])).parquet(path)
+        return reader.schema(ddl(types)).parquet(path)
 
 
 def _each_batch(stream: DataFrame, deliver: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -230,3 +230,11 @@ def test_a_paced_stream_runs_until_it_is_stopped(spark, land, tmp_path):
             for query in session.streams.active:
                 query.stop()
     assert rows(running.result(), "sum_target_1") == [(2,)]
+
+
+def test_a_stream_reads_months_that_are_stored_as_dates(spark, catch_up, tmp_path):
+    targets = ", ".join(f"1 AS target_{product}" for product in range(1, 5))
+    for table in ("train_targets", "test_targets"):
+        labels = spark.sql(f"SELECT '{table}' AS client_id, DATE '2022-05-31' AS mon, {targets}")
+        labels.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert rows(catch_up(jobs.stream_label_totals))[0][:2] == (date(2022, 5, 31), 2)
