@@ -189,16 +189,13 @@ def validate_inputs(spark: SparkSession, inputs: InputsOrFolder, output_dir: str
         "seq_embeddings": validation.check_sequence_embeddings,
     }
     outputs = Outputs(spark, output_dir)
-    writes = []
 
-    def publish(table: str, folder: str, rows: DataFrame, verdict: str) -> DataFrame:
-        stored = outputs.sink_parquet(f"{folder}/{table}", rows)
-        return stored.selectExpr(f"'{table}' AS table_name", f"{verdict} AS verdict", "client_id")
+    def publish(table: str, rows: DataFrame) -> DataFrame:
+        usable, rejected = outputs.publish_checked(f"valid/{table}", checks[table](rows), table)
+        stored = usable.withColumn("verdict", F.lit("ok")).unionByName(rejected)
+        return stored.selectExpr(f"'{table}' AS table_name", "verdict", "client_id")
 
-    for table, rows in zip(checks, load_all(spark, inputs, *checks, extras=True)):
-        usable, rejected = validation.split_by_verdict(checks[table](rows))
-        writes.append(partial(publish, table, "valid", usable, "'ok'"))
-        writes.append(partial(publish, table, "quarantine", rejected, "verdict"))
+    writes = [partial(publish, *named) for named in zip(checks, load_all(spark, inputs, *checks, extras=True))]
     counts = F.expr("count(*) AS row_count"), F.expr("count(DISTINCT client_id) AS client_count")
     return union_all(run_together(spark, *writes)).groupBy("table_name", "verdict").agg(*counts)
 

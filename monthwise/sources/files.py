@@ -49,6 +49,13 @@ class Files:
         if not self._system.rename(draft, self._path(name)):
             raise OSError(f"Could not write {self._folder}/{name}")
 
+    def move(self, name: str, destination: str) -> None:
+        """Move a file or folder to a path that does not exist yet."""
+        target = self._hadoop_path(destination)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path(name), target):
+            raise OSError(f"Could not move {self._folder}/{name} to {destination}")
+
     def create(self) -> None:
         """Make the folder, unless it exists."""
         self._system.mkdirs(self._path(""))

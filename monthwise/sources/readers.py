@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.functions.columns import quoted
 from monthwise.functions.dates import parse_date
+from monthwise.operators.relational import union_all
 from monthwise.session import run_together
 from monthwise.sources.schemas import SCHEMAS, SchemaError, reading_types
+from monthwise.sources.tables import CSV_READING, Table
 
-# Shared by reading and writing, so that text comes back character for character.
-CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 CLIENT_LIST = "client_id string"
 CLIENT_MONTH_LIST = "client_id string, report_next_end string"
 
@@ -51,9 +45,17 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
-def scan_parquet_parts(spark: SparkSession, paths: Sequence[str], schema: str | None = None) -> DataFrame:
-    """All Parquet files in ``paths`` as one table. Repeated rows are kept."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+def scan_parquet_parts(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str] | None = None) -> DataFrame:
+    """All Parquet files in ``paths`` as one table, or just its columns in ``types``. Repeated rows are kept.
+
+    The path of a published table stands for its current rows.
+    """
+    published = {path: table for path in paths if (table := Table(spark, path)).exists()}
+    parts = [table.read() for table in published.values()]
+    if plain := [path for path in paths if path not in published]:
+        parts.append((spark.read.schema(ddl(types)) if types else spark.read).parquet(*plain))
+    casts = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in (types or {}).items()]
+    return union_all([part.selectExpr(*casts) if casts else part for part in parts])
 
 
 def load(
@@ -75,7 +77,7 @@ def load(
         raise SchemaError(f"{table}: some paths hold their dates as text and others as dates")
     if extras:
         types |= {f.name: f.dataType.simpleString() for f in stored if f.name not in SCHEMAS[table]}
-    return scan_parquet_parts(spark, paths, ddl(types)).selectExpr(*map(quoted, types))
+    return scan_parquet_parts(spark, paths, types)
 
 
 def load_all(spark: SparkSession, inputs: InputsOrFolder, *tables: str, extras: bool = False) -> list[DataFrame]:
@@ -93,7 +95,7 @@ def scan_table(
 
 def scan_csv_keys(spark: SparkSession, path: str, schema: str = CLIENT_MONTH_LIST) -> DataFrame:
     """Read a CSV list of clients or client-months as text. A file whose header differs is an error."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READING).csv(path)
 
 
 def scan_rate_table(spark: SparkSession, path: str, headers: Mapping[str, str] | None = None) -> DataFrame:
@@ -103,7 +105,7 @@ def scan_rate_table(spark: SparkSession, path: str, headers: Mapping[str, str] |
     ``rate_month`` and ``cumulative_inflation``.
     """
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        rates = spark.read.options(**CSV_OPTIONS).csv(path).withColumnsRenamed(dict(headers or {}))
+        rates = spark.read.options(**CSV_READING).csv(path).withColumnsRenamed(dict(headers or {}))
     else:
         rates = scan_table(spark, path, headers)
     declared = SCHEMAS["inflation"]

@@ -3,10 +3,11 @@
 Overwriting a folder in place shows readers half a table, and loses the old one if the job dies. So every
 write goes to a new numbered folder of ordinary files, and counts only once a small manifest follows it::
 
-    geo_client_features/version=000000002/part-....parquet
+    geo_client_features/_versions/version=000000002/part-....parquet
     geo_client_features/_published/000000002.json
 
-The newest manifest names the folders that make up the table. Nothing is ever deleted here;
+The newest manifest names the folders that make up the table, and the library's readers follow it. Other readers skip
+names that begin with an underscore, so they never mistake the versions for one table. Nothing is ever deleted here;
 ``Table.superseded`` lists what a retention policy may clear. A table has one writer at a time.
 """
 
@@ -25,11 +26,16 @@ from monthwise.functions.columns import quoted
 from monthwise.operators.relational import dedup_keys
 from monthwise.session import run_together, scratch_folder
 from monthwise.sources.files import Files
-from monthwise.sources.readers import CSV_OPTIONS
 
 _log = logging.getLogger(__name__)
 
+# Text comes back character for character. An empty text is written as "", and null as nothing at all.
+CSV_WRITING = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Unless null has another spelling, Spark reads "" as null too.
+CSV_READING = {**CSV_WRITING, "enforceSchema": "false", "multiLine": "true", "nullValue": "\0"}
+
 _MANIFESTS = "_published"
+_VERSIONS = "_versions"
 _VERSION_DIGITS = 9
 
 # Partition folder name ("" if the table has no partitions) -> the versions holding its rows.
@@ -60,7 +66,7 @@ class Table:
         self._keys = keys or []
         self._merge_after = merge_after
         self._format = file_format
-        self._options = {"compression": codec} if codec else {}
+        self._options = (CSV_WRITING if file_format == "csv" else {}) | ({"compression": codec} if codec else {})
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -81,7 +87,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The version folders that hold no current rows: replaced ones, and those of failed writes."""
         live = {f"version={version}" for versions in self._layout().values() for version in versions}
-        return [f"{self.path}/{name}" for name in self._files.names("version=*") if name not in live]
+        return [f"{self.path}/{_VERSIONS}/{name}" for name in self._files.names(_folder("*")) if name not in live]
 
     def read(self) -> DataFrame:
         """The table as of its last completed write."""
@@ -100,6 +106,17 @@ class Table:
         version, written = self._write(rows)
         return self._read(self._commit(version, rows.schema, written), written)
 
+    def replace_with_one_partition(self, rows: DataFrame, value: str, others: "Table") -> tuple[DataFrame, DataFrame]:
+        """``replace`` two tables in one write: this one gets the rows of one partition value, without that column."""
+        version, written = self._write(rows)
+        own = {name: versions for name, versions in written.items() if name == f"{self._partition_by}={value}"}
+        other_version = others._next_version()
+        moved = {name: [other_version] for name in written if name not in own}
+        for name in moved:
+            self._files.move(f"{_folder(version)}/{name}", f"{others.path}/{_folder(other_version)}/{name}")
+        rest = others._read(others._commit(other_version, rows.schema, moved), moved)
+        return self._read(self._commit(version, rows.drop(self._partition_by).schema, own), own), rest
+
     def replace_partitions(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Replace the partitions that ``rows`` has. A named delivery takes effect only once."""
         if delivery is None or not self.holds(delivery):
@@ -130,10 +147,10 @@ class Table:
         return (self._manifest() or {}).get("layout", {})
 
     def _folders(self, layout: _Layout) -> list[str]:
-        return [f"{self.path}/version={v}/{part}".rstrip("/") for part, versions in layout.items() for v in versions]
+        return [f"{self.path}/{_folder(v)}/{part}".rstrip("/") for part, versions in layout.items() for v in versions]
 
     def _next_version(self) -> str:
-        latest = (self._files.last(pattern) or "0" for pattern in ("version=*", _manifest_name("*")))
+        latest = (self._files.last(pattern) or "0" for pattern in (_folder("*"), _manifest_name("*")))
         return str(max(int(re.search(r"\d+", name).group()) for name in latest) + 1).zfill(_VERSION_DIGITS)
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
@@ -145,9 +162,9 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[str, _Layout]:
         version = self._next_version()
-        writer = rows.write.format(self._format).options(**_format_options(self._format), **self._options)
-        writer.save(f"{self.path}/version={version}", partitionBy=self._partition_by)
-        partitions = self._files.names(f"version={version}/{self._partition_by}=*") if self._partition_by else [""]
+        writer = rows.write.format(self._format).options(**self._options)
+        writer.save(f"{self.path}/{_folder(version)}", partitionBy=self._partition_by)
+        partitions = self._files.names(f"{_folder(version)}/{self._partition_by}=*") if self._partition_by else [""]
         return version, {partition: [version] for partition in partitions}
 
     def _commit(self, version: str, schema: StructType, layout: _Layout, delivery: str | None = None) -> dict:
@@ -166,9 +183,10 @@ class Table:
         schema = StructType.fromJson(manifest["schema"])
         if not layout:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(manifest["format"]).options(**_format_options(manifest["format"]))
+        options = CSV_READING if manifest["format"] == "csv" else {}
+        reader = self.spark.read.format(manifest["format"]).options(**options)
         if manifest["partition_by"]:
-            reader = reader.option("basePath", self.path)
+            reader = reader.option("basePath", f"{self.path}/{_VERSIONS}")
         rows = reader.schema(schema).load(self._folders(layout))
         if manifest["keys"] and any(len(versions) > 1 for versions in layout.values()):
             # With the partition column among the keys, filters on it still prune folders.
@@ -220,14 +238,19 @@ class Outputs:
         writes = partial(self.sink_parquet, name, rows), partial(self.quarantine, name, rejected)
         return run_together(self.spark, *writes)[0]
 
+    def publish_checked(self, name: str, checked: DataFrame, quarantine: str) -> tuple[DataFrame, DataFrame]:
+        """In one pass, publish the rows whose ``verdict`` is ``ok`` and quarantine the others; return both."""
+        usable, rejected = (self.table(path, partition_by="verdict") for path in (name, f"quarantine/{quarantine}"))
+        return usable.replace_with_one_partition(checked, "ok", rejected)
+
 
 def stamped(name: str, run_time: datetime | None) -> str:
     """A table name followed by a run time."""
     return f"{name}_{run_time:%Y%m%dT%H%M%S}" if run_time else name
 
 
-def _format_options(file_format: str) -> dict[str, str]:
-    return CSV_OPTIONS if file_format == "csv" else {}
+def _folder(version: str) -> str:
+    return f"{_VERSIONS}/version={version}"
 
 
 def _manifest_name(version: str, delivery: str | None = None) -> str:

@@ -5,6 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from monthwise import session
 from monthwise.sources import readers
@@ -82,6 +84,43 @@ def test_a_failed_write_leaves_the_previous_table(frame, outputs):
     assert Path(table.superseded()[0]).name == "version=000000001"
 
 
+def test_readers_see_only_the_current_rows_of_a_published_table(spark, frame, outputs):
+    table = outputs.table("requests", partition_by="report_next_end")
+    for client in ("replaced", "current"):
+        table.replace(frame("client_id string, report_next_end date", (client, date(2022, 5, 31))))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(table.read().withColumn("client_id", F.raise_error("made-up failure").cast("string")))
+    loaded = readers.load(spark, Inputs("unused", {"feature_requests": [table.path]}), "feature_requests")
+    assert rows(loaded) == rows(readers.scan_table(spark, table.path)) == [("current", date(2022, 5, 31))]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+@pytest.mark.parametrize("columns", [["client_id"], ["client_id", "report_next_end"]])
+def test_csv_keeps_empty_and_multi_line_ids(spark, frame, outputs, columns):
+    ids = ["", "x\ny", "x\r\ny", '"', " # ", "\\"]
+    table = frame("client_id string, report_next_end string", *zip(ids, [None, *ids])).select(*columns)
+    assert rows(outputs.sink_csv("keys", table)) == rows(table)
+    (folder,) = outputs.table("keys").folders()
+    assert rows(readers.scan_csv_keys(spark, folder, table.schema.toDDL())) == rows(table)
+
+
+def test_checked_rows_are_computed_once_for_both_tables(spark, frame, outputs):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    for verdicts in (["ok", "late", "odd", "ok"], ["late"], ["ok"]):
+        checked = frame("n int, verdict string", *enumerate(verdicts))
+        outputs.publish_checked("t", checked.mapInArrow(count, checked.schema), "t")
+        assert rows(outputs.table("t").read()) == rows(checked.where("verdict = 'ok'"), "n")
+        assert rows(outputs.table("quarantine/t").read()) == rows(checked.where("verdict != 'ok'"))
+    assert seen.value == 6
+
+
 def test_an_append_takes_effect_once_per_delivery(frame, outputs):
     table = outputs.table("t", partition_by="part")
     for delivery in ("x", "x", "x-1", "1-x"):
