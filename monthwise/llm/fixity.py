@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from monthwise.llm.blobs import BLOCK_BYTES, in_blocks, list_files, open_file
 from monthwise.llm.joins import attach
 from monthwise.llm.warc import FILE_PATTERN, check_record, hash_records
 from monthwise.operators.batches import extended_schema, map_batches
 from monthwise.session import materialize
+from monthwise.sources.blobs import BLOCK_BYTES, in_blocks, list_files, open_file
 from monthwise.sources.files import Files
 
 RANGE_BYTES = 2**18

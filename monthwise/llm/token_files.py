@@ -17,11 +17,11 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.blobs import BLOCK_BYTES, in_blocks, list_files, new_file, open_file, prepare_folder, task_file
 from monthwise.llm.joins import attach
 from monthwise.llm.texts import text_batches
 from monthwise.operators.batches import extended_schema, map_batches
 from monthwise.session import materialize
+from monthwise.sources.blobs import BLOCK_BYTES, in_blocks, list_files, new_file, open_file, prepare_folder, task_file
 
 # How the common byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

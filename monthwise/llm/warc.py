@@ -17,10 +17,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from monthwise.llm.blobs import new_file, prepare_folder, task_file
 from monthwise.llm.texts import text_batches
 from monthwise.operators.batches import map_batches
 from monthwise.session import materialize
+from monthwise.sources.blobs import new_file, prepare_folder, task_file
 
 FILE_PATTERN = "*.{warc,warc.gz}"
 
