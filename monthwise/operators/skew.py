@@ -129,12 +129,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, LargeGroups | None]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, counted: DataFrame | None = None
+) -> tuple[DataFrame, LargeGroups | None]:
     """The rows of groups of at most ``limit``, and the larger groups if there are any.
 
-    Unlike ``HotKeys`` this counts exactly, for work that holds a group in memory. ``rows`` should be stored.
+    Unlike ``HotKeys`` this counts every row, for work that holds a group in memory. ``rows`` should be stored, unless
+    the sizes are taken from ``counted``: any superset of them whose keys are cheap to read.
     """
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    oversized = (rows if counted is None else counted).groupBy(*keys).count().where(F.col("count") > limit)
     largest = oversized.orderBy(F.desc("count")).first()
     if largest is None:
         return rows, None

@@ -15,8 +15,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_end, month_index, shift_months
+from monthwise.functions.dates import month_end, month_index, shift_months, within
 from monthwise.months import ALL_MONTHS, KEY, Months, month_name
+from monthwise.operators import skew
 from monthwise.operators.relational import filter_time_range
 from monthwise.operators.skew import NO_HOT_KEYS, HotKeys, gather, lookup
 
@@ -77,6 +78,27 @@ def window_reach(length: int, bounds: Bounds = "calendar", time: str = "event_ti
     return [column.alias(name) for column, name in zip([month_index(time), soonest, latest], REACH)]
 
 
+def within_reach(
+    events: DataFrame, requests: DataFrame, months: Months, length: int, bounds: Bounds = "calendar"
+) -> DataFrame:
+    """Drop, without a shuffle, the events that no window of the ``requests`` in ``months`` holds.
+
+    The span of the requests always reaches the scan. Their clients are checked only if a count shows them to be few.
+    """
+    report = month_index("report_next_end")
+    asked = requests.where(within("report_next_end", months))
+    size, first, last = asked.agg(F.count("*"), F.min(report), F.max(report)).first()
+    if not size:
+        return events.limit(0)
+    events = reachable(events, Months(month_name(first), month_name(last)), length)
+    if size > skew.MAX_BROADCAST_ROWS:
+        return events
+    wanted = F.broadcast(asked.select(F.col("client_id").alias("_client"), report.alias("_report")))
+    month, soonest, latest = window_reach(length, bounds)
+    reaches = (F.col("client_id") == F.col("_client")) & (F.col("_report") - month).between(soonest, latest)
+    return events.join(wanted, reaches, "left_semi")
+
+
 def fan_out(
     partials: DataFrame, months: Months = ALL_MONTHS, requests: DataFrame | None = None, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:

@@ -94,4 +94,4 @@ def approx_dialog_diameter(
 ) -> DataFrame:
     """Bound, within a factor of two, the largest distance among each client's dialogs since ``origin``."""
     dialogs = filter_time_range(usable_dialogs(spark, inputs, dim), "event_time", origin, None)
-    return diameter_bounds(dialogs, months).withColumnRenamed("members", "dialog_count")
+    return diameter_bounds(dialogs, months, dim).withColumnRenamed("members", "dialog_count")

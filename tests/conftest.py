@@ -49,6 +49,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests look up the metrics of their stages while other jobs go on.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
     }

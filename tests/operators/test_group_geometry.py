@@ -10,7 +10,7 @@ from monthwise.months import Months
 from monthwise.operators import distances, moments, trajectories
 from monthwise.session import materialize
 from tests import brute_force
-from tests.support import only_row, rows
+from tests.support import measured_stages, only_row, rows
 
 EVENTS = "client_id string, event_time timestamp_ntz, embedding array<float>"
 CLIENT, START, DIM = ["client_id"], datetime(2022, 1, 1), 5
@@ -64,20 +64,29 @@ def test_a_rows_distance_to_itself(frame, include_self, smallest):
     assert rows(ranges) == [("one", smallest[0], 0), ("three", smallest[1], 5)]
 
 
-def test_most_vectors_never_leave_their_tile(frame, monkeypatch):
+def test_most_pairs_of_tiles_are_never_compared(frame, monkeypatch):
     vectors = np.float32(np.random.default_rng(4).normal(size=(1500, DIM)))
     events = frame(EVENTS, *(("a", START, vector.tolist()) for vector in [*vectors, *vectors[:5]]))
-    find_guests, visits = distances._guests, []
-
-    def counted(*arguments):
-        guests = materialize(find_guests(*arguments))
-        visits.append(guests.count())
-        return guests
-
-    monkeypatch.setattr(distances, "_guests", counted)
+    reads, read_tile = events.sparkSession.sparkContext.accumulator(0), distances._read_tile
+    monkeypatch.setattr(distances, "_read_tile", lambda *place: reads.add(1) or read_tile(*place))
     row = only_row(distances.pairwise_distance_range(events, CLIENT, DIM, tile_rows=30))
     assert row["max_embedding_distance"] == pytest.approx(brute_force.distances(np.float64(vectors)).max())
-    assert visits[0] < len(vectors) / 2
+    assert 0 < reads.value < 2 * len(vectors) / 30
+
+
+def test_the_shuffle_stays_linear_where_no_pair_can_be_ruled_out(frame, strained):
+    def shuffled_bytes(size: int) -> int:
+        vectors = np.float32(np.random.default_rng(size).normal(size=(size, 768)))
+        events = materialize(frame(EVENTS, *(("a", START, vector.tolist()) for vector in vectors)))
+        gaps = brute_force.distances(np.float64(vectors))
+
+        def search():
+            found = distances.pairwise_distance_range(events, CLIENT, 768, tile_rows=20)
+            assert rows(found) == [("a", pytest.approx(gaps.min()), pytest.approx(gaps.max()))]
+
+        return sum(stage.bytes_shuffled for stage in measured_stages(strained, search))
+
+    assert shuffled_bytes(800) / shuffled_bytes(400) == pytest.approx(2, abs=0.2)
 
 
 def test_mean_gap_ignores_stored_order(frame):

@@ -23,7 +23,7 @@ def test_deviation_within_a_vector_is_the_population_one(frame):
 def test_deviation_across_events_is_the_sample_one(frame):
     schema = "client_id string, event_time timestamp_ntz, v array<double>"
     events = frame(schema, ("a", datetime(2022, 2, 5), [1]), ("a", datetime(2022, 3, 5), [3]))
-    stats = vector_features.window_stats(events, "v", 1, Months("2022-04", "2022-05"))
+    stats = vector_features.window_stats(events, "v", Months("2022-04", "2022-05"))
     assert rows(stats, "dlg_std", "dlg_sum", "ftime_dlg_std") == [(None, None, [sqrt(2)]), ([0], [3], [sqrt(2)])]
 
 

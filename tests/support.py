@@ -1,8 +1,10 @@
 """Running jobs on a folder of tables, and comparing what they return."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -104,6 +106,29 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+class Stage(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+def measured_stages(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
+    """What each stage of an action read from files and wrote to a shuffle, by Spark's own task metrics."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    # Spark forgets skipped stages early.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(core.statusStore().lastStageAttempt, known)
+    return [Stage(stage.inputRecords(), stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact, rounded = [], []
     for column in table.columns:
