@@ -25,6 +25,7 @@ from monthwise.operators.windows import (
     reachable,
     window_reach,
 )
+from monthwise.session import shuffle_partitions
 from monthwise.sources.schemas import TARGETS
 
 LEVELS = (4, 5, 6)
@@ -230,7 +231,7 @@ def enrich_with_cell_stats(profile: DataFrame, cells: DataFrame, via: str, busy:
     on = [via, "report_next_end"]
     stats = cells.withColumnRenamed(busy.column, via)
     added = [name for name in stats.columns if name not in on]
-    hot = HotKeys(via, {**busy.ways, None: max(busy.ways.values())}) if busy else NO_HOT_KEYS
+    hot = HotKeys(via, {**busy.ways, None: shuffle_partitions(profile.sparkSession)})
     return lookup(profile, stats, on, hot=hot).selectExpr(*profile.columns, *added)
 
 

@@ -1,6 +1,6 @@
 """Jobs on location events. ``bounds="legacy"`` reproduces older tables; see ``operators.windows``."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,9 +14,9 @@ from monthwise.operators.ordering import number_rows
 from monthwise.operators.profiling import histogram, impute_median
 from monthwise.operators.relational import fill_missing
 from monthwise.operators.skew import HotKeys, per_client
-from monthwise.operators.windows import Bounds, count_under_both_bounds, join_client_months
+from monthwise.operators.windows import HALF_YEAR, Bounds, count_under_both_bounds, join_client_months, within_reach
 from monthwise.plans.common import FEATURE_MONTHS, ORIGIN, REQUESTED_MONTHS, answerable, purchases, requested_keys
-from monthwise.session import run_together
+from monthwise.session import materialize, run_together
 from monthwise.sources.readers import InputsOrFolder, load
 from monthwise.sources.schemas import TARGETS
 from monthwise.sources.tables import Outputs, Table
@@ -83,10 +83,8 @@ def geo_cell_popularity(
     bounds: Bounds = "calendar",
 ) -> DataFrame:
     """Publish each coarse cell's traffic and purchases among requested clients, for the month and half-year."""
-    events = load(spark, inputs, "geo_events")
-    requests = answerable(requested_keys(spark, inputs, key_list), events, months)
-    visitors = _visitors_with_purchases(requests, purchases(spark, inputs), months, bounds)
-    cells = geo.cell_popularity(per_client(events, visitors))
+    requests = requested_keys(spark, inputs, key_list)
+    cells = geo.cell_popularity(_requested_visits(spark, inputs, requests, months, bounds, geo.COARSE))
     return Outputs(spark, output_dir).sink_parquet("geo_cell_popularity", cells)
 
 
@@ -98,20 +96,10 @@ def geo_feature_table(
     bounds: Bounds = "calendar",
     cell_table: str | None = None,
 ) -> DataFrame:
-    """The rows of ``geo_client_features``, unpublished."""
-    events = load(spark, inputs, "geo_events")
-    requests = answerable(requests, events, months)
-    hot_clients, busy_cells = _hot_clients_and_cells(events)
-
-    def profiles(own: DataFrame, hot: HotKeys) -> DataFrame:
-        return geo.client_geo_profile(geo.half_year_visits(own, months, bounds=bounds, requests=requests, hot=hot))
-
-    if cell_table:
-        cells = Table(spark, cell_table).read()
-    else:
-        visitors = _visitors_with_purchases(requests, purchases(spark, inputs), months, bounds)
-        cells = geo.cell_popularity(per_client(events, visitors, hot_clients))
-    return geo.enrich_with_cell_stats(per_client(events, profiles, hot_clients), cells, "mode_geohash_4", busy_cells)
+    """The rows of ``geo_client_features``, unpublished. Profiles and cells come from one shuffle of the events."""
+    visits = materialize(_requested_visits(spark, inputs, requests, months, bounds, geo.LEVELS))
+    cells = Table(spark, cell_table).read() if cell_table else geo.cell_popularity(visits)
+    return geo.enrich_with_cell_stats(geo.client_geo_profile(visits), cells, "mode_geohash_4", _busy_cells(visits))
 
 
 def geo_client_features(
@@ -133,6 +121,19 @@ def geo_client_features(
     return Outputs(spark, output_dir).sink_parquet("geo_client_features", features)
 
 
+def geo_client_features_legacy(
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output_dir: str | None = None,
+    *,
+    key_list: DataFrame | None = None,
+    months: Months = REQUESTED_MONTHS,
+) -> DataFrame:
+    """Publish the 58 location features under legacy window bounds, for models that were trained on those."""
+    features = geo_feature_table(spark, inputs, requested_keys(spark, inputs, key_list), months, "legacy")
+    return Outputs(spark, output_dir).sink_parquet("geo_client_features_legacy", features)
+
+
 def geo_top_five_cells(
     spark: SparkSession, inputs: InputsOrFolder, *, months: Months = FEATURE_MONTHS, count: int = 5
 ) -> DataFrame:
@@ -173,22 +174,23 @@ def geo_halfyear_cell_enrichment(
 
     The cell is measured on all its visitors, so these features don't depend on any sample.
     """
-    events = load(spark, inputs, "geo_events")
+    known = load(spark, inputs, "geo_events").where("geohash_4 IS NOT NULL")
     bought = purchases(spark, inputs)
 
     def labelled_visits(own: DataFrame, hot: HotKeys) -> DataFrame:
-        return geo.join_visitor_labels(geo.month_visits(own, months, geo.COARSE), bought, hot)
+        return geo.join_visitor_labels(geo.half_year_visits(own, months, geo.COARSE), bought, hot)
 
-    hot_clients, busy_cells = _hot_clients_and_cells(events)
-    cells = geo.cell_traffic(per_client(events, labelled_visits, hot_clients), TARGETS).selectExpr(
+    visits = materialize(per_client(known, labelled_visits))
+    last_month = visits.where("month_freq > 0").withColumn("freq", F.col("month_freq"))
+    cells = geo.cell_traffic(last_month, TARGETS).selectExpr(
         "cell AS geohash_4",
         "report_next_end",
         "count_trx",
         "uniq_clients",
         *(f"cur_sum_{target} / uniq_clients AS rate_{target}" for target in TARGETS),
     )
-    main_cells = _coarse_profile(events, months, hot_clients).selectExpr(*KEY, "ftime_mode AS geohash_4_ftime")
-    return fill_missing(geo.enrich_with_cell_stats(main_cells, cells, "geohash_4_ftime", busy_cells))
+    main_cells = geo.visit_profile(visits).selectExpr(*KEY, "ftime_mode AS geohash_4_ftime")
+    return fill_missing(geo.enrich_with_cell_stats(main_cells, cells, "geohash_4_ftime", _busy_cells(visits)))
 
 
 def window_bounds_comparison(
@@ -220,24 +222,35 @@ def _publish_by_level(spark: SparkSession, output_dir: str | None, name: str, ro
     return Outputs(spark, output_dir).sink_csv(name, ordered, partition_by="geo_level")
 
 
-def _hot_clients_and_cells(events: DataFrame) -> list[HotKeys]:
-    searches = [partial(HotKeys.find, events, column) for column in ("client_id", "geohash_4")]
-    return run_together(events.sparkSession, *searches)
+def _requested_visits(
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    requests: DataFrame,
+    months: Months,
+    bounds: Bounds,
+    levels: Sequence[int],
+) -> DataFrame:
+    """The ``half_year_visits`` of the requested client-months, with the visitors' ``window_purchases``."""
+    events = load(spark, inputs, "geo_events")
+    requests, nearby, hot_clients, bought = run_together(
+        spark,
+        partial(answerable, requests, events, months),
+        partial(within_reach, events, requests, months, HALF_YEAR, bounds),
+        partial(HotKeys.find, events),
+        lambda: geo.window_purchases(purchases(spark, inputs), months, bounds),
+    )
 
+    def visits(own: DataFrame, hot: HotKeys) -> DataFrame:
+        counted = geo.half_year_visits(own, months, levels, bounds, requests=requests, hot=hot)
+        return join_client_months(counted, bought, hot)
 
-def _visitors_with_purchases(
-    requests: DataFrame, labels: DataFrame, months: Months, bounds: Bounds
-) -> Callable[[DataFrame, HotKeys], DataFrame]:
-    """The step, for ``per_client``, from events to the input of ``cell_popularity``."""
-    bought = geo.window_purchases(labels, months, bounds)
+    return per_client(nearby, visits, hot_clients)
 
-    def visitors(own: DataFrame, hot: HotKeys) -> DataFrame:
-        visits = geo.half_year_visits(own, months, geo.COARSE, bounds, requests=requests, hot=hot)
-        return join_client_months(visits, bought, hot)
 
-    return visitors
+def _busy_cells(visits: DataFrame) -> HotKeys:
+    return HotKeys.find(visits.where("geo_level = 4").selectExpr("cell AS geohash_4"), "geohash_4")
 
 
-def _coarse_profile(events: DataFrame, months: Months, hot: HotKeys | None = None) -> DataFrame:
+def _coarse_profile(events: DataFrame, months: Months) -> DataFrame:
     known = events.where("geohash_4 IS NOT NULL")
-    return per_client(known, lambda own, _: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE)), hot)
+    return per_client(known, lambda own, _: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE)))
