@@ -68,6 +68,9 @@ def run_feature_jobs(
     months: Months | None = None,
     origin: date = ORIGIN,
     bounds: Bounds = "calendar",
+    snap: bool = True,
+    positional: bool = False,
+    include_self: bool = False,
     at_once: int = 6,
 ) -> DataFrame:
     """Run the named feature jobs (default: all) after those they depend on, and report their stored rows.
@@ -76,7 +79,8 @@ def run_feature_jobs(
     ``use_sample`` they also take the training sample as their key list. Finished jobs are recorded in
     ``<output_dir>/_run`` and skipped by a later start, so fresh inputs need a fresh output folder.
 
-    ``months``, ``origin`` and ``bounds`` go to every job that takes them; without ``months`` each has its own.
+    The options from ``months`` to ``include_self`` go to every job that takes them; without ``months`` each job has
+    its own.
     """
     if unknown := [name for name in jobs if name not in FEATURE_JOBS]:
         raise ValueError(f"Unknown jobs {unknown}; choose from {list(FEATURE_JOBS)}")
@@ -87,7 +91,7 @@ def run_feature_jobs(
     tables = {table for name in wanted for table in FEATURE_JOBS[name].reads}
     _check_inputs(spark, inputs, tables - {_REQUESTS} if use_sample else tables)
 
-    options = {"origin": origin, "bounds": bounds}
+    options = {"origin": origin, "bounds": bounds, "snap": snap, "positional": positional, "include_self": include_self}
     if months:
         options |= {"months": months, "first_month": months.first, "month_count": months.count()}
     run = _Run(Inputs.of(inputs), Outputs(spark, output_dir), use_sample, options)
