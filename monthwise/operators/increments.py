@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import days_between, month_index, shift_months
 from monthwise.months import KEY, Months
 from monthwise.operators import geo
+from monthwise.operators.labels import merge_labels
 from monthwise.operators.skew import HotKeys, gather, keep_wanted, per_client
 from monthwise.operators.windows import EXPANDING, HALF_YEAR, assign_windows
 from monthwise.sources.schemas import TARGETS
@@ -15,37 +16,23 @@ from monthwise.sources.schemas import TARGETS
 RECENT_MONTHS = 3
 
 
-def extend_history(stored: DataFrame | None, delivered: DataFrame, months: Months) -> DataFrame:
-    """The running history rows of new report ``months``, from merged labels and the latest stored rows.
+def telling_labels(labels: DataFrame) -> DataFrame:
+    """The few merged labels that ``running_history`` depends on: all purchases, and each client's first month."""
+    firsts = labels.groupBy("client_id").agg(F.min("mon").alias("mon"), *(F.lit(0).alias(t) for t in TARGETS))
+    return merge_labels(labels.where(F.greatest(*TARGETS) == 1).unionByName(firsts))
 
-    ``stored`` must end with the report month before ``months``, and the labels must not precede it. Of
-    the stored table only the last three months are read: their running totals stand in for all earlier
-    labels, and they carry clients who are absent from the delivery.
-    """
-    entries = _label_entries(delivered)
-    if stored is not None:
-        recent = stored.where(month_index("report_next_end") >= months.first_number - RECENT_MONTHS)
-        entries = entries.unionByName(_balance_entries(recent))
-    last_balance = months.first_number - 2
-
-    def bought_until(target: str, months_back: int) -> Column:
-        """The purchases up to that many months before the report: the latest balance, and the labels since."""
-        cutoff = F.col("report") - months_back
-        is_latest_balance = F.col("is_balance") & (F.col("month") == F.least(cutoff, F.lit(last_balance)))
-        is_earlier_label = ~F.col("is_balance") & (F.col("month") <= cutoff)
-        return F.sum(F.when(is_latest_balance | is_earlier_label, F.col(target)).otherwise(0))
 
-    totals = {target: bought_until(target, 1) for target in TARGETS}
-    older = {target: bought_until(target, RECENT_MONTHS + 1) for target in TARGETS}
-    idle_days = {target: days_between(F.max(f"last_{target}"), "report_next_end") for target in TARGETS}
+def running_history(labels: DataFrame, months: Months) -> DataFrame:
+    """Each client's purchase totals and recency for those report ``months`` that follow their first merged label."""
+    is_recent = month_index("report_next_end") - month_index("mon") <= RECENT_MONTHS
+    last_buys = {target: F.max(F.when(F.col(target) == 1, F.col("mon"))) for target in TARGETS}
     return (
-        assign_windows(gather(entries, "client_id"), EXPANDING, months, time="mon")
-        .withColumns({"month": month_index("mon"), "report": month_index("report_next_end")})
+        assign_windows(gather(labels, "client_id"), EXPANDING, months, time="mon")
         .groupBy(*KEY)
         .agg(
-            *(totals[target].alias(f"sum_{target}_by_all_period") for target in TARGETS),
-            *((totals[target] - older[target]).alias(f"sum_{target}_by_{RECENT_MONTHS}_mon") for target in TARGETS),
-            *(F.zeroifnull(idle_days[target]).alias(f"days_last_buy_{target}") for target in TARGETS),
+            *(F.sum(t).alias(f"sum_{t}_by_all_period") for t in TARGETS),
+            *(F.count_if(is_recent & (F.col(t) == 1)).alias(f"sum_{t}_by_{RECENT_MONTHS}_mon") for t in TARGETS),
+            *(F.zeroifnull(days_between(last_buys[t], "report_next_end")).alias(f"days_last_buy_{t}") for t in TARGETS),
         )
     )
 
@@ -72,20 +59,3 @@ def affected_profiles(counts: DataFrame, delivered: DataFrame, first: date, last
         return geo.visit_profile(geo.half_year_visits(own, levels=[level], requests=affected, hot=hot, weight="events"))
 
     return per_client(keep_wanted(nearby, delivered, ["client_id"], only_if_cheap=True), profiles)
-
-
-def _label_entries(labels: DataFrame) -> DataFrame:
-    """Each label row as the purchases in its own month."""
-    last_buys = [F.when(F.col(target) == 1, F.col("mon")).alias(f"last_{target}") for target in TARGETS]
-    return labels.select("client_id", "mon", F.lit(False).alias("is_balance"), *TARGETS, *last_buys)
-
-
-def _balance_entries(stored: DataFrame) -> DataFrame:
-    """Each stored row as the balance of all purchases up to the month before its report."""
-    return stored.withColumn("mon", shift_months("report_next_end", -1)).selectExpr(
-        "client_id",
-        "mon",
-        "true AS is_balance",
-        *(f"sum_{target}_by_all_period AS {target}" for target in TARGETS),
-        *(f"date_sub(report_next_end, nullif(days_last_buy_{target}, 0)) AS last_{target}" for target in TARGETS),
-    )

@@ -16,11 +16,12 @@ from monthwise.months import KEY, Months, month_name, month_number
 from monthwise.operators import increments, trajectories
 from monthwise.operators.labels import merge_labels
 from monthwise.operators.moments import group_vector_variance
-from monthwise.operators.relational import filter_rows
+from monthwise.operators.relational import filter_rows, union_all
 from monthwise.operators.skew import keep_wanted
 from monthwise.operators.windows import MONTH, reachable
-from monthwise.plans.common import HISTORY_MONTHS, raw_labels, with_report_month
+from monthwise.plans.common import HISTORY_MONTHS, LABEL_TABLES, raw_labels, with_report_month
 from monthwise.session import materialize
+from monthwise.sources.deliveries import DeliveryLog
 from monthwise.sources.files import Files
 from monthwise.sources.readers import InputsOrFolder, load
 from monthwise.sources.schemas import DIALOG_DIM, TARGETS
@@ -56,27 +57,31 @@ class LabelStore:
 
 
 class HistoryStore:
-    """Running purchase-history features, partitioned by report month, that grow with each month of labels."""
+    """Running purchase-history features, partitioned by report month, that grow with each month of labels.
+
+    Beside them it keeps the purchases and each client's first month, a small share of all labels.
+    """
 
     def __init__(self, outputs: Outputs) -> None:
         self.table = outputs.table("running_history", partition_by="report_next_end")
+        self._labels = outputs.table("running_history_labels")
 
     def deliver(self, labels: DataFrame) -> None:
         """Add the report months up to the one after the latest label.
 
-        Stored months are final, so labels of months that they already cover change nothing.
+        Stored months are final. A label that comes too late for them still counts in every month added from then on.
         """
-        first, last = labels.agg(F.min("mon"), F.max("mon")).first()
+        earlier = [self._labels.read()] if self._labels.exists() else []
+        known = self._labels.replace(increments.telling_labels(union_all([labels, *earlier])))
+        first, last = known.agg(F.min("mon")).first()[0], labels.agg(F.max("mon")).first()[0]
         if last is None:
-            self.table.create_if_missing(increments.extend_history(None, labels, HISTORY_MONTHS).schema)
+            self.table.create_if_missing(increments.running_history(known, HISTORY_MONTHS).schema)
             return
         stored_months = self.table.partitions()
         covered = month_number(max(stored_months)[:7] if stored_months else first)
         if month_number(last) >= covered:
             months = Months(month_name(covered + 1), month_name(month_number(last) + 1))
-            fresh = merge_labels(labels.where(month_index("mon") >= covered))
-            rows = increments.extend_history(self.table.read() if stored_months else None, fresh, months)
-            self.table.replace_partitions(rows)
+            self.table.replace_partitions(increments.running_history(known, months))
 
 
 class GeoProfileStore:
@@ -173,27 +178,33 @@ class DialogBackfill:
 
 
 def upsert_targets(
-    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, delivery: str = "first"
+    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, delivery: str | None = None
 ) -> DataFrame:
     """Store the train labels, merge the test labels into them as a later delivery, and return the table.
 
-    For each further delivery, point ``test_targets`` at its files and give it a new name.
+    For each further delivery, point ``test_targets`` at its files. A delivery is known by its files, unless it
+    is given a name; a name that is already taken by other files is an error.
     """
-    store = LabelStore(Outputs(spark, output_dir))
-    store.start(raw_labels(spark, inputs, "train_targets"))
-    store.deliver(raw_labels(spark, inputs, "test_targets"), delivery)
+    outputs = Outputs(spark, output_dir)
+    store, log = LabelStore(outputs), DeliveryLog(outputs.table("deliveries/labels"))
+    train, test = (raw_labels(spark, inputs, table) for table in LABEL_TABLES)
+    store.start(train)
+    store.deliver(test, log.admit(test, delivery))
     return store.table.read()
 
 
 def refresh_geo_after_late_events(
-    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, delivery: str = "first"
+    spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None, *, delivery: str | None = None
 ) -> DataFrame:
     """Add the geo events, however late, to the stored half-year profiles, and return those.
 
-    The events are one delivery. For each further one, point ``geo_events`` at its files and give it a new name.
+    The events are one delivery. For each further one, point ``geo_events`` at its files. A delivery is known
+    by its files, unless it is given a name; a name that is already taken by other files is an error.
     """
-    store = GeoProfileStore(Outputs(spark, output_dir))
-    store.deliver(load(spark, inputs, "geo_events"), delivery)
+    outputs = Outputs(spark, output_dir)
+    store, log = GeoProfileStore(outputs), DeliveryLog(outputs.table("deliveries/geo_profiles"))
+    events = load(spark, inputs, "geo_events")
+    store.deliver(events, log.admit(events, delivery))
     return store.table.read()
 
 

@@ -11,7 +11,7 @@ import pytest
 from monthwise.plans import incremental, incremental_sql
 from monthwise.plans.common import raw_labels
 from monthwise.sources.files import Files
-from monthwise.sources.readers import load
+from monthwise.sources.readers import Inputs, load
 from monthwise.sources.schemas import SchemaError
 from monthwise.sources.tables import Outputs
 from monthwise.streaming import jobs
@@ -65,7 +65,7 @@ def catch_up(spark, tmp_path):
 
 
 @only_on("awkward")
-@pytest.mark.parametrize("at", [2, 3])
+@pytest.mark.parametrize("at", [2, 3, 4])
 def test_an_interrupted_label_delivery_takes_effect_once(dataset, stopping, tmp_path, at):
     arguments = dataset.spark, dataset.folder, str(tmp_path)
     with stopping(at):
@@ -75,12 +75,13 @@ def test_an_interrupted_label_delivery_takes_effect_once(dataset, stopping, tmp_
 
 
 @only_on("awkward")
-def test_history_grows_without_rewriting_earlier_months(dataset, stopping, tmp_path):
+@pytest.mark.parametrize("at", [1, 2])
+def test_history_grows_without_rewriting_earlier_months(dataset, stopping, tmp_path, at):
     store = incremental.HistoryStore(Outputs(dataset.spark, tmp_path))
     labels = raw_labels(dataset.spark, dataset.folder)
     store.deliver(labels.where("mon < '2022-03-01'"))
     early = store.table.folders()
-    with stopping(1):
+    with stopping(at):
         store.deliver(labels.where("mon = '2022-03-31'"))
     for months in ("= '2022-03-31'", "= '2022-03-31'", "BETWEEN '2022-04-01' AND '2022-09-01'", "> '2022-09-01'"):
         store.deliver(labels.where(f"mon {months}"))
@@ -121,6 +122,39 @@ def test_geo_deliveries_are_told_apart_by_name(spark, land, tmp_path):
     assert rows(stored, "ftime_cnt") == [(2,)] * 6
 
 
+def test_unnamed_deliveries_are_told_apart_by_their_files(spark, tmp_path):
+    def deliver(*names: str, delivery: str | None = None):
+        inputs = Inputs("unused", {"geo_events": [f"{tmp_path}/{name}.parquet" for name in names]})
+        stored = incremental.refresh_geo_after_late_events(spark, inputs, str(tmp_path / "out"), delivery=delivery)
+        return rows(stored.where("month_cnt > 0"), "client_id", "ftime_cnt")
+
+    for name in ("a", "b b", "c", "d"):
+        write_table(tmp_path / f"{name}.parquet", "geo_events", [(name, MARCH, 5)])
+    deliver("a")
+    assert deliver("b b") == deliver("b b") == deliver("a") == [("a", 1), ("b b", 1)]
+    with pytest.raises(ValueError, match="a.parquet came with an earlier delivery"):
+        deliver("a", "c")
+    assert len(deliver("c", delivery="monday")) == 3
+    with pytest.raises(ValueError, match="monday had other files"):
+        deliver("d", delivery="monday")
+
+
+def test_late_labels_count_in_the_months_added_after_them(frame, strained, tmp_path):
+    def labels(*entries):
+        schema = "client_id string, mon date, target_1 int, target_2 int, target_3 int, target_4 int"
+        return frame(schema, *((client, mon, bought, 0, 0, 0) for client, mon, bought in entries))
+
+    january, february, march = date(2022, 1, 31), date(2022, 2, 28), date(2022, 3, 31)
+    on_time, late = [("a", january, 0), ("a", february, 0)], [("a", january, 1), ("b", january, 1)]
+    stepwise, at_once = (incremental.HistoryStore(Outputs(strained, tmp_path / name)) for name in "xy")
+    for delivery in (on_time, late, late, [("a", march, 0)]):
+        stepwise.deliver(labels(*delivery))
+    at_once.deliver(labels(*on_time, *late, ("a", march, 0)))
+    april, expected = (store.table.read().where("report_next_end = '2022-04-30'") for store in (stepwise, at_once))
+    assert rows(april) == rows(expected)
+    assert rows(april, "client_id", "sum_target_1_by_all_period") == [("a", 1), ("b", 1)]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_visitor_counts_once_across_batches_and_a_stop(land, catch_up, stopping, after):
     visit = ("a", JANUARY, 1, None, None)
