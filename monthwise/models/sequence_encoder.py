@@ -4,28 +4,33 @@ The training signal is the one of contrastive sequence learning: two stretches o
 sequence should encode alike, and different clients' should not. With a linear encoder that objective is
 a generalized eigenproblem, so training takes one distributed pass and no labels.
 
-1. Each event's attributes are hashed into ``SLOTS`` counters, per client and half month.
-2. The two halves of a client-month form a pair. Spark adds up the scatter of the pairs' sums (what tells
-   clients apart) and of their differences (noise). The encoder keeps the directions with the best ratio.
-3. A client-month's embedding adds up the client's encoded earlier months, recent ones weighing more.
+1. Each event's attributes, its gap to the event before and the step between the two are hashed into ``SLOTS``
+   counters, per client and half month.
+2. The two halves of a client-month form a pair. Per month, Spark adds up the scatter of the pairs' sums (what tells
+   clients apart) and of their differences (noise). An encoder keeps the directions with the best ratio.
+3. Each report month has its own encoder, fitted on all earlier months and none later. It is rotated onto the one
+   before it, so that vectors of different months stay comparable.
+4. A client-month's embedding adds up the client's encoded earlier months, recent ones weighing more.
 """
 
 from collections.abc import Iterable, Iterator
-from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_index
-from monthwise.functions.matrices import orient, rows_by_value, to_column, unit_rows
-from monthwise.months import KEY, month_number
-from monthwise.operators.batches import extended_schema, map_batches, small_batches
-from monthwise.operators.moments import add_up
+from monthwise.functions.dates import month_index, seconds_between
+from monthwise.functions.matrices import orient, pack, rows_by_value, to_column, unit_rows
+from monthwise.months import KEY
+from monthwise.operators.batches import extended_schema, key_runs, map_batches, small_batches
+from monthwise.operators.moments import merge_moments
+from monthwise.operators.ordering import with_previous
 from monthwise.operators.skew import HotKeys, gather, per_client
-from monthwise.session import collect_bounded
+from monthwise.session import collect_bounded, small_table
 from monthwise.sources.schemas import TRANSACTION_CODES
 
 SLOTS = 512
@@ -39,7 +44,12 @@ EVENT_ATTRIBUTES = {
     "trx": (*_RHYTHM, *TRANSACTION_CODES, _AMOUNT_SCALE),
     "geo": (*_RHYTHM, "geohash_4", "geohash_5", "geohash_6"),
 }
+# The attribute whose change from one event to the next is a token too.
+STEP_ATTRIBUTES = {"trx": "event_type", "geo": "geohash_5"}
+# Twenty years of monthly encoders of each kind.
+MAX_ENCODERS = 480
 
+_ENCODER_FIELDS = "emb_kind string, first_report int, pairs bigint, centre array<double>, weights array<float>"
 # The scatter matrices start from a prior worth this many pairs, which settles directions without data.
 _PRIOR_PAIRS = 200
 # Training adds up the number of pairs, their total, and two matrices of products.
@@ -52,65 +62,63 @@ def monthly_tokens(events: DataFrame, kind: str) -> DataFrame:
     However many events a client has, a month's row holds at most ``SLOTS`` tokens.
     """
 
-    def count(own: DataFrame, _: HotKeys) -> DataFrame:
+    def count(own: DataFrame, hot: HotKeys) -> DataFrame:
         counts = ["count_if(NOT is_late) AS early", "count_if(is_late) AS late", "count_if(place = 0) AS events"]
+        gap = F.rint(F.log2(1 + seconds_between("previous.event_time", "event_time")))
+        slots = F.concat("slots", F.array(_slot(-1, gap), _slot(-2, F.col("previous.state"), F.col("state"))))
+        halves = month_index("event_time").alias("month"), (F.day("event_time") > 15).alias("is_late")
         return (
-            own.selectExpr("client_id", "month", "is_late", "posexplode(slots) AS (place, slot)")
+            with_previous(own, ["client_id"], ["event_time", "state"], F.struct("event_time", "state"), hot)
+            .select("client_id", *halves, F.posexplode(slots).alias("place", "slot"))
             .groupBy("client_id", "month", "slot")
             .agg(*map(F.expr, counts))
             .groupBy("client_id", "month")
             .agg(F.sum("events").alias("events"), F.collect_list(F.struct("slot", "early", "late")).alias("tokens"))
         )
 
-    slots = [
-        F.expr(f"pmod(hash({attribute}, {place}), {SLOTS})")
-        for place, attribute in enumerate(EVENT_ATTRIBUTES[kind])
-    ]
-    hashed = events.where("event_time IS NOT NULL").select(
-        "client_id",
-        month_index("event_time").alias("month"),
-        (F.day("event_time") > 15).alias("is_late"),
-        F.array(*slots).alias("slots"),
-    )
+    slots = F.array(*(_slot(place, F.expr(attribute)) for place, attribute in enumerate(EVENT_ATTRIBUTES[kind])))
+    state = F.col(STEP_ATTRIBUTES[kind]).alias("state")
+    hashed = events.where("event_time IS NOT NULL").select("client_id", "event_time", state, slots.alias("slots"))
     return per_client(hashed, count).withColumn("emb_kind", F.lit(kind))
 
 
-def train_encoders(months: DataFrame, before: date, dim: int, seed: int) -> DataFrame:
-    """One row per kind with the ``centre`` and ``weights`` learned from the months before that of ``before``.
+def train_encoders(months: DataFrame, dim: int, seed: int) -> DataFrame:
+    """Per kind and month with examples, the ``centre`` and ``weights`` learned from that month and all before it.
 
-    ``pairs`` tells how many examples there were. With none, the encoder is a seeded random projection.
+    An encoder serves the report months from its ``first_report`` until the next one's, and ``pairs`` counts its
+    examples. The first of each kind has none: it is a seeded random projection. ``months`` should be stored.
     """
+    nothing = np.zeros(_TALLY_PARTS[-1])
+    untrained = _best_directions(nothing, dim, seed)
+
+    def encoder(kind: str, first_report: int, tally: np.ndarray, weights: np.ndarray) -> dict:
+        pairs, centre = int(tally[0]), tally[1 : 1 + SLOTS] / max(2 * tally[0], 1)
+        fitted = {"pairs": pairs, "centre": centre, "weights": weights.astype(np.float32).ravel()}
+        return {"emb_kind": kind, "first_report": np.int32(first_report), **fitted}
+
+    def fit_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+        for kind, own in groupby(rows, itemgetter("emb_kind")):
+            so_far, weights = nothing, untrained
+            for row in own:
+                so_far = so_far + np.frombuffer(row["tally"])
+                weights = _rotated_onto(_best_directions(so_far, dim, seed), weights)
+                yield pa.RecordBatch.from_pylist([encoder(kind, row["month"] + 1, so_far, weights)])
 
-    def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        early, late = (_densified(*_profiles(batch["tokens"], half), len(batch)) for half in ("early", "late"))
-        for kind, rows in rows_by_value(batch["emb_kind"]):
-            sums = early[rows] + late[rows]
-            gaps = early[rows] - late[rows]
-            yield kind, np.concatenate([len(sums), sums.sum(axis=0), sums.T @ sums, gaps.T @ gaps], axis=None)
-
-    paired = "array_max(tokens.early) > 0 AND array_max(tokens.late) > 0"
-    examples = months.where(f"month < {month_number(before)} AND {paired}").select("emb_kind", "tokens")
-    tallies = add_up(examples, tally, SLOTS, int(_TALLY_PARTS[-1]))
-    encoders = []
-    for kind in EVENT_ATTRIBUTES:
-        (pairs,), total, products, noise = np.split(tallies.get(kind, np.zeros(_TALLY_PARTS[-1])), _TALLY_PARTS[:-1])
-        mean = total / max(pairs, 1)
-        signal = products.reshape(SLOTS, SLOTS) - np.outer(total, mean)
-        weights = _best_directions(signal, noise.reshape(SLOTS, SLOTS), dim, seed)
-        encoders.append({"emb_kind": kind, "pairs": int(pairs), "centre": mean / 2, "weights": weights.ravel()})
-    return months.sparkSession.createDataFrame(pa.Table.from_pylist(encoders))
+    ordered = _monthly_tallies(months).repartition("emb_kind").sortWithinPartitions("emb_kind", "month")
+    firsts = [encoder(kind, 0, nothing, untrained) for kind in EVENT_ATTRIBUTES]
+    trained = map_batches(ordered, fit_in_order, _ENCODER_FIELDS)
+    return small_table(months.sparkSession, firsts, _ENCODER_FIELDS).union(trained)
 
 
 def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame) -> DataFrame:
     """Per request and kind: the ``event_count`` before the report month, and ``emb_trx``, their embedding.
 
-    Embeddings have length 1, or are all zero where the client has no earlier event.
+    Embeddings have length 1, or are all zero where the client has no earlier event. ``encoder_pairs`` is the number
+    of examples behind the month's encoder, so 0 marks a vector that is only a random projection.
     """
-    stored = collect_bounded(encoders, len(EVENT_ATTRIBUTES), "encoders")
-    models = {
-        kind.as_py(): (centre.values.to_numpy(), weights.values.to_numpy().reshape(-1, SLOTS))
-        for kind, centre, weights in zip(stored["emb_kind"], stored["centre"], stored["weights"])
-    }
+    stored = collect_bounded(encoders, MAX_ENCODERS, "encoders").sort_by("first_report")
+    models = {kind: stored.filter(rows) for kind, rows in rows_by_value(stored["emb_kind"])}
     client = ["client_id", "emb_kind"]
     report = month_index("report_next_end")
     # A client's history has at most one entry per calendar month.
@@ -124,16 +132,47 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
         .withColumn("event_count", F.expr("coalesce(aggregate(past.events, 0L, (a, b) -> a + b), 0)"))
     )
     kept = [*KEY, "emb_kind", "event_count"]
+    schema = extended_schema(asked, kept, "encoder_pairs bigint, emb_trx array<float>")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SLOTS):
             for kind, of_kind in rows_by_value(batch["emb_kind"]):
-                rows = batch.filter(of_kind)
-                (centre, weights) = models[kind]
-                vectors = unit_rows(_recent_profile(rows["past"], rows["report"].to_numpy(), centre) @ weights.T)
-                yield rows.select(kept).append_column("emb_trx", to_column(vectors.astype(np.float32)))
+                serving = np.searchsorted(models[kind]["first_report"], batch["report"], side="right") - 1
+                for number in np.unique(serving[of_kind]):
+                    rows, model = batch.filter(of_kind & (serving == number)), models[kind][number : number + 1]
+                    centre, weights = (model[name][0].values.to_numpy() for name in ("centre", "weights"))
+                    profiles = _recent_profile(rows["past"], rows["report"].to_numpy(), centre)
+                    vectors = unit_rows(profiles @ weights.reshape(-1, SLOTS).T)
+                    added = pa.repeat(model["pairs"][0], len(rows)), to_column(vectors.astype(np.float32))
+                    yield pa.record_batch([*rows.select(kept).columns, *added], names=schema.names)
+
+    return map_batches(asked, encode, schema)
+
+
+def _slot(place: int, *values: Column) -> Column:
+    return F.pmod(F.hash(*values, F.lit(place)), F.lit(SLOTS))
 
-    return map_batches(asked, encode, extended_schema(asked, kept, "emb_trx array<float>"))
+
+def _monthly_tallies(months: DataFrame) -> DataFrame:
+    """One packed ``tally`` per kind and month. A tally is large, so each task is given few months to add up."""
+    keys = ["emb_kind", "month"]
+
+    def tally(tokens: pa.ListArray) -> np.ndarray:
+        early, late = (_densified(*_profiles(tokens, half), len(tokens)) for half in ("early", "late"))
+        sums, gaps = early + late, early - late
+        return np.concatenate([len(sums), sums.sum(axis=0), sums.T @ sums, gaps.T @ gaps], axis=None)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for head, pieces in groupby(key_runs(small_batches(batches, SLOTS), keys), itemgetter(0)):
+            total = sum(tally(piece["tokens"]) for _, piece in pieces)
+            state = {"members": [1], "total": pack(total[None]), "spread": pa.nulls(1, pa.binary())}
+            yield pa.record_batch({"emb_kind": [head["emb_kind"]], "month": [head["month"]], **state})
+
+    examples = months.where("array_max(tokens.early) > 0 AND array_max(tokens.late) > 0")
+    ranged = examples.repartitionByRange(*keys, "client_id").sortWithinPartitions(*keys).select(*keys, "tokens")
+    partials = map_batches(ranged, run, "emb_kind string, month bigint, members bigint, total binary, spread binary")
+    width = int(_TALLY_PARTS[-1])
+    return merge_moments(partials, keys, width, None, lambda sums: [pack(sums.total)], "tally binary", few_groups=True)
 
 
 def _profiles(tokens: pa.ListArray, *halves: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,10 +197,18 @@ def _recent_profile(past: pa.ListArray, reports: np.ndarray, centre: np.ndarray)
     return totals - np.outer(np.bincount(owners, recency, len(past)), centre)
 
 
-def _best_directions(signal: np.ndarray, noise: np.ndarray, dim: int, seed: int) -> np.ndarray:
+def _rotated_onto(weights: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The rotation of an encoder's output that is closest to the ``earlier`` encoder (orthogonal Procrustes)."""
+    left, _, right = np.linalg.svd(earlier @ weights.T)
+    return left @ right @ weights
+
+
+def _best_directions(tally: np.ndarray, dim: int, seed: int) -> np.ndarray:
     """The ``dim`` directions with the most signal per noise, each scaled to unit noise."""
+    (pairs,), total, products, noise = np.split(tally, _TALLY_PARTS[:-1])
+    signal = products.reshape(SLOTS, SLOTS) - np.outer(total, total) / max(pairs, 1)
     strength = _PRIOR_PAIRS / SLOTS
     frame = np.random.default_rng(seed).normal(size=(SLOTS, 4 * SLOTS)) / np.sqrt(4 * SLOTS)
-    whiten = np.linalg.inv(np.linalg.cholesky(noise + strength * np.eye(SLOTS)))
+    whiten = np.linalg.inv(np.linalg.cholesky(noise.reshape(SLOTS, SLOTS) + strength * np.eye(SLOTS)))
     _, directions = np.linalg.eigh(whiten @ (signal + strength * frame @ frame.T) @ whiten.T)
     return orient(directions.T[::-1][:dim] @ whiten)

@@ -43,6 +43,15 @@ def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Cut sorted batches into runs of equal keys, and give each run with its key values."""
+    for batch in batches:
+        starts = run_starts(batch, keys)
+        heads = batch.select(list(keys)).take(starts).to_pylist()
+        for head, start, stop in zip(heads, starts, [*starts[1:], len(batch)]):
+            yield head, batch.slice(start, stop - start)
+
+
 def map_batches(
     rows: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
@@ -112,17 +121,10 @@ def map_groups(
     schema = extended_schema(rows, keys, fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
-        for batch in batches:
-            starts = run_starts(batch, keys)
-            heads = batch.select(list(keys)).take(starts).to_pylist()
-            for head, start, stop in zip(heads, starts, [*starts[1:], len(batch)]):
-                yield head, batch.slice(start, stop - start)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         described = (
             head | row
-            for head, pieces in groupby(runs(batches), key=itemgetter(0))
+            for head, pieces in groupby(key_runs(batches, keys), key=itemgetter(0))
             for row in describe(pa.concat_batches([piece for _, piece in pieces]))
         )
         while chunk := list(islice(described, _OUTPUT_ROWS)):

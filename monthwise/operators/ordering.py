@@ -34,6 +34,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return HotKeys.find(rows, keys[0]).branch(rows, whole, sliced)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: Column, hot: HotKeys
+) -> DataFrame:
+    """Add ``previous``: the ``value`` of the row before within its key, null for the first. Keys must not be null.
+
+    With hot keys, rows are numbered by ``number_rows`` and joined to their predecessors instead of sorted in a window.
+    """
+    if not hot:
+        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = number_rows(rows, keys, order)
+    earlier = numbered.select(*keys, (F.col("position") + 1).alias("position"), value.alias("previous"))
+    return numbered.join(earlier, [*keys, "position"], "left").select(*rows.columns, "previous")
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs that learn representations without labels: clusters, principal axes and sequence embeddings."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,7 @@ from monthwise.months import KEY
 from monthwise.operators.moments import group_vector_mean
 from monthwise.operators.relational import union_all
 from monthwise.operators.sampling import SEED
-from monthwise.plans.common import (
-    ORIGIN,
-    dated_vectors,
-    requested_keys,
-    sequence_embeddings,
-    usable_dialogs,
-    with_report_month,
-)
+from monthwise.plans.common import dated_vectors, requested_keys, sequence_embeddings, usable_dialogs, with_report_month
 from monthwise.session import materialize
 from monthwise.sources.readers import InputsOrFolder, load_all
 from monthwise.sources.schemas import DIALOG_DIM, SEQUENCE_DIM
@@ -104,20 +95,18 @@ def learn_sequence_embeddings(
     output_dir: str | None = None,
     *,
     key_list: DataFrame | None = None,
-    train_before: date | None = None,
     dim: int = SEQUENCE_DIM,
     seed: int = SEED,
 ) -> DataFrame:
     """Train a payment and a location encoder, and publish a vector of each kind per requested client-month.
 
-    A vector summarizes only the client's events before its report month. The encoders learn from the
-    months before ``train_before``, by default the first requested one, so that nothing later affects
-    any vector. The published table can serve as the ``seq_embeddings`` input of the other jobs.
+    A vector summarizes only the client's events before its report month, and its encoder has learned from all
+    clients' events before that month. So neither later events nor other requests affect it. ``encoder_pairs`` is 0
+    where there was nothing to learn from yet. The published table can serve as the ``seq_embeddings`` of other jobs.
     """
     outputs = Outputs(spark, output_dir)
     requests = requested_keys(spark, inputs, key_list).distinct()
     events = dict(zip(("trx", "geo"), load_all(spark, inputs, "trx_events", "geo_events")))
     counts = materialize(union_all([sequence_encoder.monthly_tokens(rows, kind) for kind, rows in events.items()]))
-    cutoff = train_before or requests.agg(F.min("report_next_end")).first()[0] or ORIGIN
-    encoders = outputs.sink_parquet("sequence_encoders", sequence_encoder.train_encoders(counts, cutoff, dim, seed))
+    encoders = outputs.sink_parquet("sequence_encoders", sequence_encoder.train_encoders(counts, dim, seed))
     return outputs.sink_parquet("learned_embeddings", sequence_encoder.encode_requests(counts, requests, encoders))

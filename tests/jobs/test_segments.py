@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 
 from monthwise.plans import segments
+from monthwise.plans.common import requested_keys
 from monthwise.plans.common_sql import REQUESTS, USABLE_DIALOGS, age, mean_vectors, next_month_end, parsed, usable
+from monthwise.sources.readers import Inputs, load
 from tests.support import assert_same_rows, auc, only_on, runs
 
 SEQUENCES = f"""(
@@ -73,7 +75,7 @@ def test_every_request_gets_a_vector_of_its_earlier_events(dataset, result):
         GROUP BY ALL"""
         for kind in ("trx", "geo")
     )
-    assert_same_rows(result.drop_columns("emb_trx"), dataset.sql(expected))
+    assert_same_rows(result.drop_columns(["encoder_pairs", "emb_trx"]), dataset.sql(expected))
     vectors = np.reshape(result["emb_trx"].to_pylist(), (result.num_rows, 256))
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), np.sign(result["event_count"]), atol=1e-5)
 
@@ -87,3 +89,19 @@ def test_vectors_of_one_client_are_more_alike_than_those_of_two(result):
         apart = (late["report_next_end"] - early["report_next_end"]).map(lambda gap: gap.days > 200)
         likeness = np.stack(early["emb_trx"][apart]) @ np.stack(late["emb_trx"][apart]).T
         assert auc(likeness.ravel(), np.eye(len(likeness)).ravel()) > 0.65
+
+
+@only_on("sample")
+@runs(segments.learn_sequence_embeddings)
+def test_neither_an_early_request_nor_later_events_change_a_vector(dataset, job, result, tmp_path):
+    spark, paths = dataset.spark, {}
+    for table in ("trx_events", "geo_events"):
+        paths[table] = [str(tmp_path / table)]
+        load(spark, dataset.folder, table).where("event_time < '2022-08-01'").write.parquet(*paths[table])
+    requests = requested_keys(spark, dataset.folder).where("report_next_end <= '2022-08-31'")
+    early = spark.sql("SELECT 'early' AS client_id, DATE '2020-12-31' AS report_next_end")
+    again = job(spark, Inputs(dataset.folder, paths), key_list=requests.union(early))
+    assert again.where("client_id = 'early' AND encoder_pairs = 0").count() == 2
+    expected = dataset.sql("FROM result WHERE report_next_end <= '2022-08-31'", result=result)
+    assert_same_rows(again.where("client_id != 'early'").toArrow(), expected)
+    dataset.assert_none("SELECT 1 FROM result GROUP BY emb_kind HAVING max(encoder_pairs) < 5 * min(encoder_pairs)")
