@@ -19,6 +19,7 @@ from monthwise.operators.moments import add_up
 from monthwise.session import collect_bounded, small_table
 
 MAX_CENTRES = 10_000
+_MAX_PASSES = 500
 # Starting centres are picked among this many distinct points per cluster.
 _CANDIDATES_PER_CLUSTER = 16
 # Squared distances below this share of a point's squared length are floating-point error.
@@ -97,7 +98,9 @@ def fit_clusters(
     anchors = _starting_centres(points, dim, count, seed)
     previous = {}
     fitted = Clusters({}, {}, dim)
-    while anchors:
+    for _ in range(_MAX_PASSES):
+        if not anchors:
+            return fitted
         groupings = _group_points(points, anchors, dim, count)
         anchors = {}
         for group, grouping in groupings.items():
@@ -111,7 +114,7 @@ def fit_clusters(
             else:
                 anchors[group] = grouping.means
                 previous[group] = grouping
-    return fitted
+    raise RuntimeError(f"The clusters of {sorted(anchors)} did not settle within {_MAX_PASSES} passes")
 
 
 def _by_group(table: pa.Table, vector: str, dim: int) -> _Centres:

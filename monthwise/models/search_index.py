@@ -1,33 +1,44 @@
-"""An inverted-file index for cosine search over dialogs.
+"""A two-level inverted-file index for cosine search over dialogs.
 
-Dialogs are clustered by direction and stored one folder per cluster, or *list*. A search first reads each
-question's nearest lists. It then reads every other list that might still beat what it has found, so it
-widens by itself on data with little cluster structure instead of losing recall.
+Dialogs are clustered by direction and stored one folder per cluster. Within a folder they are cut into small *lists*,
+whose number grows with the table. A search first reads each question's nearest lists, and then every other list that
+by the triangle inequality might still beat what it has found. So it loses no hit: clustered data lets it skip most
+lists, and data without clusters makes it read them all.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.matrices import cosines, pack, to_matrix, unit_rows
 from monthwise.models.clusters import fit_clusters
-from monthwise.operators.batches import map_vectors
+from monthwise.operators.batches import map_groups, map_vectors
 from monthwise.operators.relational import top_per_group
 from monthwise.operators.similarity import MAX_SET_VECTORS, VectorSet, similarity_search
+from monthwise.operators.skew import keep_wanted
 from monthwise.session import collect_bounded, materialize
 from monthwise.sources.tables import Outputs
 
-MAX_LISTS = 1024
-# The lists only need to be roughly even, so their clustering stops early.
+MAX_FOLDERS = 1024
+LIST_ROWS = 64
+
+# A folder's dialogs are cut into lists in batches of about this many.
+_BATCH_ROWS = 8192
+# The folders only need to be roughly even, so their clustering stops early.
 _CLUSTER_TOLERANCE = 0.05
+# A list that can beat the hits by no more than this holds, at best, their ties.
+_ROUNDING = 1e-7
+_LIST = ["batch", "folder", "list"]
 
 
 @dataclass(frozen=True)
 class DialogIndex:
-    """The two stored tables of an index: ``entries`` by list, and each list's centre and angular extent."""
+    """The two stored tables of an index: the ``entries``, and each list's ``centre`` and angular ``extent``."""
 
     entries: DataFrame
     lists: DataFrame
@@ -38,71 +49,82 @@ class DialogIndex:
 
     @classmethod
     def build(cls, dialogs: DataFrame, outputs: Outputs, dim: int, seed: int) -> "DialogIndex":
-        """Index the distinct rows of usable dialogs. It has about a quarter of sqrt(n) lists."""
-        packed = map_vectors(dialogs, "embedding", dim, lambda v: [pack(v.astype(np.float32))], "vector binary")
-        directions = map_vectors(
-            packed.distinct().withColumn("space", F.lit("dialogs")),
-            "vector",
-            dim,
-            lambda vectors: [pack(unit_rows(vectors).astype(np.float32))],
-            "direction binary",
-            keep_vector=True,
-        )
-        directions = materialize(directions)
-        count = min(MAX_LISTS, math.isqrt(directions.count()) // 4 + 1)
-        clusters = fit_clusters(directions, "direction", "space", dim, count, seed, _CLUSTER_TOLERANCE)
-        centres = clusters.centres.get("dialogs", np.zeros((1, dim)))
-
-        def place(vectors: np.ndarray) -> list[np.ndarray]:
-            angles = _angles(vectors, centres)
-            return [angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)]
-
-        rows = directions.drop("space", "direction")
-        placed = map_vectors(rows, "vector", dim, place, "list_id int, angle double", keep_vector=True)
-        entries = outputs.sink_parquet(
-            "dialog_index/entries", placed.hint("rebalance", "list_id"), partition_by="list_id"
-        )
-        extents = entries.groupBy("list_id").agg(F.min("angle").alias("inner"), F.max("angle").alias("outer"))
-        named = clusters.to_table(dialogs.sparkSession).selectExpr("cluster_id AS list_id", "centre")
-        return cls(entries, outputs.sink_parquet("dialog_index/lists", extents.join(named, "list_id")))
-
-    def search(self, queries: VectorSet, count: int, probes: int = 3, alignment: float = 0.6) -> DataFrame:
+        """Index the distinct rows of usable dialogs."""
+        placed = materialize(_in_folders(dialogs, dim, seed))
+        sizes = F.broadcast(placed.groupBy("folder").agg(F.ceil(F.count("*") / _BATCH_ROWS).alias("batch")))
+        batch = F.pmod(F.xxhash64("client_id", "event_time", "vector"), F.col("batch"))
+        fields = "list int, client_id string, event_time timestamp_ntz, vector binary, extent double"
+        batches = placed.join(sizes, "folder").withColumn("batch", batch)
+        listed = map_groups(batches, ["folder", "batch"], ["vector"], lambda rows: _in_lists(rows, dim), fields)
+        entries = outputs.sink_parquet("dialog_index/entries", listed, partition_by="folder")
+        centres = entries.where("extent IS NOT NULL").selectExpr(*_LIST, "vector AS centre", "extent")
+        return cls(entries, outputs.sink_parquet("dialog_index/lists", centres))
+
+    def search(self, queries: VectorSet, count: int, probes: int = 4) -> DataFrame:
         """Each question's ``count`` most similar dialogs, with ``hit_rank`` and their true ``similarity``.
 
-        ``alignment`` is the largest cosine assumed between how a question and a dialog each deviate from
-        a list's centre. At 1 the search is exact; lower values skip more lists.
+        ``probes`` is the number of lists per question that are read first; it affects only the speed.
         """
-        lists = collect_bounded(self.lists, MAX_LISTS, "index lists")
-        ids = lists["list_id"].to_pylist()
-        angles = _angles(queries.matrix, to_matrix(lists["centre"], queries.dim))
-        probed = angles.argsort(axis=1).argsort(axis=1) < probes
-        found = materialize(self._scan(queries, count, ids, probed))
-
+        nearest = similarity_search(self.lists, queries, probes, vector="centre", ties=_LIST)
+        probed = materialize(nearest.select(*_LIST).distinct())
+        found = materialize(self._scan(queries, count, probed))
         last_hits = found.where(f"hit_rank = {count}").select("query_id", "similarity")
         bars = dict(zip(*collect_bounded(last_hits, MAX_SET_VECTORS, "questions").to_pydict().values()))
         bar = np.array([bars.get(name, -np.inf) for name in queries.names])
-        # The cosine to a dialog at angle t from the centre is at most along * cos(t) + across * sin(t).
-        along = np.cos(angles)
-        across = alignment * np.sin(angles)
-        best = np.clip(np.arctan2(across, along), lists["inner"].to_numpy(), lists["outer"].to_numpy())
-        promising = ~probed & (along * np.cos(best) + across * np.sin(best) > bar[:, None])
-        if not promising.any():
-            return found
-        candidates = found.unionByName(self._scan(queries, count, ids, promising)).drop("hit_rank")
+
+        def may_hold_better(centres: np.ndarray, extents: pa.Array) -> list[np.ndarray]:
+            closest = np.maximum(_angles(centres, queries.matrix) - extents.to_numpy()[:, None], 0)
+            return [(np.cos(closest) * queries.matrix.any(axis=1) > bar + _ROUNDING).any(axis=1)]
+
+        judged = map_vectors(self.lists, "centre", queries.dim, may_hold_better, "promising boolean", using=["extent"])
+        promising = materialize(judged.where("promising").join(probed, _LIST, "left_anti"))
+        candidates = found.unionByName(self._scan(queries, count, promising)).drop("hit_rank")
         order = [F.desc("similarity"), "client_id", "event_time"]
         return top_per_group(candidates, ["query_id"], order, count, "hit_rank")
 
-    def _scan(self, queries: VectorSet, count: int, ids: list[int], wanted: np.ndarray) -> DataFrame:
-        routes = {list_id: np.flatnonzero(asked) for list_id, asked in zip(ids, wanted.T) if asked.any()}
-        hits = similarity_search(
-            self.entries.drop("angle"),
-            queries,
-            count,
-            vector="vector",
-            ties=["client_id", "event_time"],
-            routes=("list_id", routes),
-        )
-        return hits.drop("list_id", "side")
+    def _scan(self, queries: VectorSet, count: int, lists: DataFrame) -> DataFrame:
+        folders = lists.agg(F.collect_set("folder")).first()[0]
+        entries = keep_wanted(self.entries.where(F.col("folder").isin(folders)), lists, _LIST)
+        identity = ["client_id", "event_time"]
+        hits = similarity_search(entries.select(*identity, "vector"), queries, count, vector="vector", ties=identity)
+        return hits.drop("side")
+
+
+def _in_folders(dialogs: DataFrame, dim: int, seed: int) -> DataFrame:
+    """The distinct dialogs with a packed ``vector``, each in one of about as many folders as the cube root of all."""
+
+    def directions_of(vectors: np.ndarray) -> list[pa.Array]:
+        return [pack(unit_rows(vectors).astype(np.float32))]
+
+    packed = map_vectors(dialogs, "embedding", dim, lambda v: [pack(v.astype(np.float32))], "vector binary")
+    distinct = packed.distinct().withColumn("space", F.lit("dialogs"))
+    directions = materialize(map_vectors(distinct, "vector", dim, directions_of, "direction binary", keep_vector=True))
+    count = min(MAX_FOLDERS, int(math.cbrt(directions.count())) + 1)
+    clusters = fit_clusters(directions, "direction", "space", dim, count, seed, _CLUSTER_TOLERANCE)
+    centres = clusters.centres.get("dialogs", np.zeros((1, dim)))
+    return map_vectors(directions, "direction", dim, lambda v: [cosines(v, centres).argmax(axis=1)], "folder bigint")
+
+
+def _in_lists(dialogs: pa.RecordBatch, dim: int) -> Iterator[dict]:
+    """Open each list at the dialog farthest from all earlier centres, which keeps the widest list narrow.
+
+    The centre's own row carries the list's ``extent``.
+    """
+    directions = unit_rows(to_matrix(dialogs["vector"], dim))
+    # An all-zero vector is equally far from everything, itself included, so it makes a poor centre.
+    unsuited = 2.0 * ~directions.any(axis=1)
+    centres, homes, closeness = [], np.zeros(len(dialogs), np.int64), np.full(len(dialogs), -2.0)
+    for number in range(math.ceil(len(dialogs) / LIST_ROWS)):
+        centres.append((closeness + unsuited).argmin())
+        likeness = directions @ directions[centres[-1]]
+        closer = likeness > closeness
+        closer[centres] = np.arange(len(centres)) == number
+        homes[closer], closeness[closer], unsuited[centres[-1]] = number, likeness[closer], np.inf
+    rows = dialogs.to_pylist()
+    for number, centre in enumerate(centres):
+        members = np.flatnonzero(homes == number)
+        rows[centre]["extent"] = math.acos(np.clip(closeness[members].min(), -1, 1))
+        yield from (rows[member] | {"list": number} for member in members)
 
 
 def _angles(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -3,15 +3,17 @@
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from monthwise.models import components, logistic, purchase_features, sequence_encoder
+from monthwise.functions.matrices import cosines, to_column
+from monthwise.models import clusters, components, logistic, purchase_features, search_index, sequence_encoder
 from monthwise.models.clusters import fit_clusters
 from monthwise.models.search_index import DialogIndex
 from monthwise.months import month_number
-from monthwise.operators.similarity import VectorSet, similarity_search
+from monthwise.operators.similarity import VectorSet
 from monthwise.plans.common import merged_labels, topic_vectors, usable_dialogs, valued_payments
 from monthwise.session import materialize
 from monthwise.sources.readers import load
@@ -70,16 +72,37 @@ def test_weights_agree_with_mllib_and_ignore_partitioning(frame, standardize):
     assert whole == pytest.approx(expected.toArray(), abs=1e-5)
 
 
-def test_the_index_is_exact_when_it_assumes_nothing(frame, tmp_path):
+def vectors_of(shape: str, count: int) -> np.ndarray:
     random = np.random.default_rng(2)
-    schema = "client_id string, event_time timestamp_ntz, embedding array<float>"
-    vectors = random.normal(size=(900, 6)).tolist()
-    dialogs = frame(schema, *((str(number), None, vector) for number, vector in enumerate(vectors))).coalesce(2)
-    questions = VectorSet([1, 2, 3], random.normal(size=(3, 6)))
-    index = DialogIndex.build(dialogs, Outputs(dialogs.sparkSession, tmp_path), 6, seed=1)
-    hits = (index.search(questions, 10, probes=1, alignment=1), similarity_search(dialogs, questions, 10))
-    indexed, scanned = (rows(found, "query_id", "hit_rank", "client_id") for found in hits)
-    assert indexed == scanned
+    basis, noise = random.normal(size=(12, 768)), random.normal(size=(count, 768))
+    return {
+        "clustered": basis[random.integers(12, size=count)] + 0.3 * noise,
+        "low rank": noise[:, :12] @ basis,
+        "isotropic": noise,
+        "copies and zeros": np.where(random.random((count, 1)) < 0.4, basis[0], noise) * (noise[:, :1] > -1),
+    }[shape]
+
+
+@pytest.mark.parametrize("shape", ["clustered", "low rank", "isotropic", "copies and zeros"])
+def test_the_index_finds_the_true_hits_and_skips_lists_where_there_are_clusters(spark, tmp_path, monkeypatch, shape):
+    asked, vectors = np.split(vectors_of(shape, 3_003).astype(np.float32), [3])
+    columns = {"client_id": list(map(str, range(len(vectors)))), "embedding": to_column(vectors)}
+    dialogs = spark.createDataFrame(pa.table(columns)).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS event_time")
+    monkeypatch.setattr(search_index, "_BATCH_ROWS", 500)
+    index = DialogIndex.build(dialogs, Outputs(spark, tmp_path), 768, seed=1)
+    scan, scanned = DialogIndex._scan, []
+    monkeypatch.setattr(DialogIndex, "_scan", lambda *given: scanned.append(given[-1].count()) or scan(*given))
+    found = rows(index.search(VectorSet([0, 1, 2], np.float64(asked)), 10), "query_id", "hit_rank", "similarity")
+    best = -np.sort(-cosines(np.float64(asked), np.float64(vectors)), axis=1)[:, :10]
+    assert [similarity for *_, similarity in found] == pytest.approx(best.ravel(), abs=1e-6)
+    assert index.lists.count() > index.lists.select("folder").distinct().count()
+    assert shape != "clustered" or sum(scanned) < index.lists.count() / 2
+
+
+def test_clustering_gives_up_rather_than_run_forever(frame, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_clusters(frame("kind string, v array<double>", *(("a", [x]) for x in range(9))), "v", "kind", 1, 2, seed=1)
 
 
 def test_model_features_ignore_the_report_month_and_all_after_it(frame, strained, awkward_folder):
@@ -100,35 +123,36 @@ def test_model_features_ignore_the_report_month_and_all_after_it(frame, strained
     assert_same_rows(features("2022-07-01"), features("2030-01-01"))
 
 
-def test_an_embedding_depends_on_earlier_events_only(frame):
+def test_tokens_depend_on_the_order_of_events_and_not_on_hot_keys(frame, spark):
+    def events(client: str, cells: list[int]) -> list[tuple]:
+        return [(client, datetime(2022, 1, 1, 0, n // 2), 1, cell, 1) for n, cell in enumerate(cells)]
+
     schema = "client_id string, event_time timestamp_ntz, geohash_4 bigint, geohash_5 bigint, geohash_6 bigint"
-    shared = [(client, datetime(2022, 1, day), 1, 2, day) for client in "abc" for day in (3, 20)]
-    events = frame(schema, *shared, ("b", datetime(2022, 3, 1), 7, 8, 9), ("c", datetime(2022, 2, 28), 7, None, 9))
-    months = sequence_encoder.monthly_tokens(events, "geo")
-    encoders = sequence_encoder.train_encoders(months, date(2022, 2, 1), 8, seed=1)
-    assert rows(encoders, "emb_kind", "pairs") == [("geo", 3), ("trx", 0)]
-    encoded = sequence_encoder.encode_requests(months, frame(KEYED, *((c, date(2022, 3, 31)) for c in "abc")), encoders)
-    a, b, c = (vector for _, vector in rows(encoded.where("emb_kind = 'geo'"), "client_id", "emb_trx"))
-    assert b == pytest.approx(a, abs=1e-6)
-    assert c != pytest.approx(a, abs=1e-2)
+    hot = frame(schema, *events("settled", [1] * 50 + [2] * 50), *events("restless", [1, 1, 2, 2] * 25))
+    sliced, whole = (
+        rows(sequence_encoder.monthly_tokens(table, "geo").selectExpr("client_id", "sort_array(tokens)"))
+        for table in (hot, spark.createDataFrame(hot.toArrow(), schema))
+    )
+    assert sliced == whole
+    assert whole[0][1] != whole[1][1]
 
 
 @pytest.mark.parametrize("kind", ["trx", "geo"])
-def test_training_helps_to_recognize_clients_in_held_out_months(spark, data_root, kind):
-    events = load(spark, data_root / "sf0.01", f"{kind}_events")
-    months = materialize(sequence_encoder.monthly_tokens(events, kind))
+def test_training_helps_to_recognize_clients_across_quarters_and_encoders(spark, data_root, kind):
+    months = materialize(sequence_encoder.monthly_tokens(load(spark, data_root / "sf0.01", f"{kind}_events"), kind))
+    trained = materialize(sequence_encoder.train_encoders(months, 256, seed=1).where(f"emb_kind = '{kind}'"))
 
     def embed(encoders, first: str, report: date):
         quarter = months.where(f"month BETWEEN {month_number(first)} AND {month_number(report) - 1}")
         requests = quarter.selectExpr("client_id", f"DATE '{report}' AS report_next_end").distinct()
-        vectors = sequence_encoder.encode_requests(quarter, requests, encoders.where(f"emb_kind = '{kind}'"))
-        return dict(rows(vectors, "client_id", "emb_trx"))
+        return dict(rows(sequence_encoder.encode_requests(quarter, requests, encoders), "client_id", "emb_trx"))
 
-    def recognized(trained_before: date) -> float:
-        encoders = sequence_encoder.train_encoders(months, trained_before, 256, seed=1)
+    def recognized(encoders) -> float:
         summer, autumn = embed(encoders, "2022-07", date(2022, 10, 31)), embed(encoders, "2022-10", date(2023, 1, 31))
         clients = sorted(summer.keys() & autumn.keys())
         likeness = np.array([summer[client] for client in clients]) @ np.array([autumn[client] for client in clients]).T
         return np.mean(likeness.argmax(axis=1) == np.arange(len(clients)))
 
-    assert recognized(date(2022, 7, 1)) > max(recognized(date(2000, 1, 1)), 0.7)
+    bar = max(recognized(trained.where("pairs = 0")), 0.7)
+    assert recognized(trained) > bar
+    assert recognized(trained.where(f"first_report <= {month_number('2022-07')}")) > bar
