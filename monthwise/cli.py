@@ -23,6 +23,7 @@ from monthwise.plans import (
     incremental,
     labels,
     modelling,
+    reviews,
     runner,
     samples,
     segments,
@@ -38,7 +39,7 @@ from monthwise.streaming.runtime import Pace
 Job = Callable[..., DataFrame]
 
 _FEATURE_MODULES = (runner, labels, samples, transactions, geo, dialogs, embeddings)
-_OTHER_MODULES = (audits, estimates, segments, modelling, incremental, streams)
+_OTHER_MODULES = (audits, estimates, segments, modelling, reviews, incremental, streams)
 
 
 def _assignments(text: str) -> dict[str, str]:

@@ -122,7 +122,7 @@ GEO_CELL_POPULARITY = _cell_table(legacy=False)
 
 GEO_CLIENT_FEATURES = _client_table(legacy=False)
 
-LEGACY_GEO_CLIENT_FEATURES = _client_table(legacy=True)
+GEO_CLIENT_FEATURES_LEGACY = _client_table(legacy=True)
 
 GEO_TOP_FIVE_CELLS = f"""
 SELECT geo_level, client_id, report_next_end, row_number() OVER best::INT AS cell_rank, cell, freq, prc_use,
