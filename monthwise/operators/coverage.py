@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_index
 from monthwise.operators.relational import union_all
 from monthwise.operators.windows import HALF_YEAR
+from monthwise.session import collect_bounded, materialize
+
+# An overlap report has a row for every pair of parts.
+MAX_PARTS = 5_000
 
 
 def client_register(sources: Mapping[str, DataFrame], marks: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +53,21 @@ def overlap_matrix(register: DataFrame, sets: Sequence[str]) -> DataFrame:
     )
 
 
+def part_overlap(members: DataFrame) -> DataFrame:
+    """``overlap_matrix`` for sets that only the data names: ``members`` has a ``client_id`` and a ``part``.
+
+    Clients who are in the same parts are counted together before any pair of parts is formed.
+    """
+    homes = members.distinct().groupBy("client_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    patterns = materialize(homes.groupBy("parts").count()).withColumn("left_part", F.explode("parts"))
+    sizes = materialize(patterns.groupBy("left_part").agg(F.sum("count").alias("left_size")))
+    names, counts = collect_bounded(sizes, MAX_PARTS, "parts").to_pydict().values()
+    every_part = F.arrays_zip(F.lit(names).cast("array<string>"), F.lit(counts).cast("array<bigint>"))
+    pairs = sizes.select("*", F.inline(every_part).alias("right_part", "right_size"))
+    shared = patterns.withColumn("right_part", F.explode("parts")).groupBy("left_part", "right_part")
+    return pairs.join(shared.agg(F.sum("count").alias("shared")), ["left_part", "right_part"], "left").fillna(0)
+
+
 def missing_clients(register: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One row per source and registered client who is not in it."""
     memberships = register.unpivot("client_id", list(sources), "missing_from", "present")

@@ -1,6 +1,6 @@
 """Jobs that check the inputs: who is in which source, what is damaged, and what is repeated."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -16,7 +16,15 @@ from monthwise.operators.relational import union_all, union_tagged
 from monthwise.operators.windows import MONTH, assign_windows, report_calendar
 from monthwise.plans.common import FEATURE_MONTHS, LABEL_TABLES, inflation_factors, raw_labels, requested_keys
 from monthwise.session import materialize, run_together
-from monthwise.sources.readers import CLIENT_LIST, InputsOrFolder, load, load_all, scan_csv_keys
+from monthwise.sources.readers import (
+    CLIENT_LIST,
+    Inputs,
+    InputsOrFolder,
+    load,
+    load_all,
+    scan_clients_by_part,
+    scan_csv_keys,
+)
 from monthwise.sources.schemas import TARGETS
 from monthwise.sources.tables import Outputs
 
@@ -51,6 +59,22 @@ def source_overlap(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     return coverage.overlap_matrix(register, ["geo", "trx", "dialog", "train", "test", "target", "submit", *TARGETS])
 
 
+def file_client_overlap(
+    spark: SparkSession, inputs: InputsOrFolder, *, sources: Sequence[str] = ("geo", "trx"), depth: int | None = None
+) -> DataFrame:
+    """The clients that every two files of an event source share: does each hold whole clients, and is test apart?
+
+    With ``depth`` the folders that many levels down are compared instead of single files.
+    """
+
+    def audit(source: str) -> DataFrame:
+        paths = Inputs.of(inputs).locate(EVENT_SOURCES[source])
+        return coverage.part_overlap(scan_clients_by_part(spark, paths, depth))
+
+    reports = run_together(spark, *(partial(audit, source) for source in sources))
+    return union_tagged(dict(zip(sources, reports)), "source")
+
+
 def missing_client_lists(spark: SparkSession, inputs: InputsOrFolder, output_dir: str | None = None) -> DataFrame:
     """Publish CSV lists of the known clients without payments, geo events, dialogs or labels."""
     missing = coverage.missing_clients(_register(spark, inputs), [*EVENT_SOURCES, "trg"])

@@ -6,11 +6,13 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.functions.columns import quoted
 from monthwise.functions.dates import parse_date
 from monthwise.operators.relational import union_all
 from monthwise.session import run_together
+from monthwise.sources.files import Files
 from monthwise.sources.schemas import SCHEMAS, SchemaError, reading_types
 from monthwise.sources.tables import CSV_READING, Table
 
@@ -93,6 +95,20 @@ def scan_table(
     return rows.withColumns({name: parse_date(name) for name in date_columns})
 
 
+def scan_clients_by_part(spark: SparkSession, paths: Sequence[str], depth: int | None = None) -> DataFrame:
+    """The ``client_id`` of every row in the Parquet files anywhere under ``paths``, and the ``part`` that holds it.
+
+    A part is named by its path within the folder that holds all ``paths``, cut after ``depth`` names if that is given.
+    """
+    folders = [Files(spark, path) for path in paths]
+    homes = [folder.qualified() + ("" if folder.is_single_file() else "/") for folder in folders]
+    shared = os.path.commonprefix(homes).rpartition("/")[0]
+    rows = spark.read.schema(CLIENT_LIST).parquet(*paths, recursiveFileLookup=True)
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substr(F.regexp_replace(address, r"^(\w+:)///", "$1/"), F.lit(len(shared) + 2))
+    return rows.select("client_id", (F.substring_index(name, "/", depth) if depth else name).alias("part"))
+
+
 def scan_csv_keys(spark: SparkSession, path: str, schema: str = CLIENT_MONTH_LIST) -> DataFrame:
     """Read a CSV list of clients or client-months as text. A file whose header differs is an error."""
     return spark.read.schema(schema).options(**CSV_READING).csv(path)
