@@ -1,13 +1,11 @@
 """Extracting the main text of web pages by removing each site's template.
 
 A first pass hashes every element subtree, and Spark counts on how many different pages of its host each occurs. A
-second pass deletes the subtrees that recur. What cannot recur, such as reader comments or the only page of a host,
-is judged by what its markup calls it. Only hashes are shuffled, unless the templates are too many to broadcast.
+second pass deletes the subtrees that recur. What cannot recur, such as reader comments or anything on the only page of
+a host, is left to ``layout``. Only hashes are shuffled, unless the templates are too many to broadcast.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, compress
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,21 +14,10 @@ from xxhash import xxh64_intdigest
 
 from monthwise.llm.addresses import host_of
 from monthwise.llm.joins import attach, fits_broadcast
-from monthwise.llm.markup import Page, Subtree
+from monthwise.llm.layout import Layout
 from monthwise.llm.texts import map_texts
 from monthwise.session import materialize
 
-# Elements, and words in a class, id or role, that mark a part of the page as something other than its article.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
-)
-
-# Within an article only these can be template. A paragraph or list that many articles repeat is still theirs.
-_BOXES = frozenset({"div", "section", "table"})
 # A digest that no subtree has. Every page reports it, so that the same count gives the pages of each host.
 _ANY_PAGE = -1
 
@@ -41,7 +28,7 @@ def extract_main_text(
     """``page_id``, ``url`` and the main ``text`` of each ``html``, with the ``template_chars`` that recurrence removed.
 
     A subtree is template if it occurs on ``min_pages`` pages of a host and on ``min_share`` of them; inside the
-    article it needs ``min_share_in_article``. Pages with the same content count once, so that copies never turn an
+    article it needs ``min_share_in_article``. Pages with the same title and article count once, so copies never turn an
     article into template. In the text, character references are decoded, white space within a block is one space,
     and blocks are joined by line breaks.
 
@@ -64,7 +51,7 @@ def extract_main_text(
 
     def extract(batch: pa.RecordBatch) -> Iterable[tuple]:
         own_shares = (dict(own) if own else everywhere for own in batch["shares"].to_pylist())
-        return zip(*(layout.main_text(own, min_share_in_article) for layout, own in zip(_layouts(batch), own_shares)))
+        return zip(*(_main_text(*page, min_share_in_article) for page in zip(_layouts(batch), own_shares)))
 
     extracted = map_texts(pages.drop("page"), "html", extract, "text string, template_chars bigint")
     return extracted.select("page_id", "url", "text", "template_chars")
@@ -74,7 +61,7 @@ def _hash_subtrees(pages: DataFrame) -> DataFrame:
     """The ``digest`` of each subtree that could be template, with a hash of its page's ``content``."""
 
     def compute(batch: pa.RecordBatch) -> Iterable[tuple]:
-        return zip(*((layout.content_hash(), [_ANY_PAGE, *layout.digests()]) for layout in _layouts(batch)))
+        return zip(*map(_hashes, _layouts(batch)))
 
     hashed = map_texts(pages.select("site", "page", "html"), "html", compute, "content bigint, digests array<bigint>")
     return hashed.select("site", "page", "content", F.explode("digests").alias("digest"))
@@ -89,92 +76,21 @@ def _recurring(subtrees: DataFrame, min_pages: int) -> DataFrame:
     return recurring.selectExpr("digest", "pages / site_pages AS share")
 
 
-def _layouts(batch: pa.RecordBatch) -> Iterator["_Layout"]:
+def _layouts(batch: pa.RecordBatch) -> Iterator[Layout]:
     """Digests are seeded with the site, so that equal subtrees of different hosts never meet."""
     for html, site in zip(batch["html"].to_pylist(), batch["site"].to_pylist()):
-        yield _Layout(Page(html or "", site % 2**64, FURNITURE_NAMES))
-
-
-class _Layout:
-    """What a page's own markup tells: the blocks that may be content, and the subtrees that may be template."""
-
-    def __init__(self, page: Page) -> None:
-        self._page = page
-        landmarks = [tree for tree in page.subtrees if tree.tag in ("article", "main")]
-        self._wanted = self._outside(self._furniture(landmarks))
-        landmarks = [tree for tree in landmarks if 1 in self._wanted[tree.first : tree.stop]]
-        landmarks = [tree for tree in landmarks if tree.tag == "article"] or landmarks
-        beside_article = self._outside(landmarks or self._densest())
-        for block in compress(range(len(page.blocks)), beside_article):
-            if landmarks or 2 * page.linked[block] > len(page.blocks[block]):
-                self._wanted[block] = 0
-
-        # Pairs of a subtree and whether it touches the article. One that holds a marked article is never template.
-        protected = self._with_ancestors(landmarks)
-        beside_before = list(accumulate(beside_article, initial=0))
-        self._candidates = []
-        for tree in page.subtrees:
-            touches = beside_before[tree.stop] - beside_before[tree.first] < tree.stop - tree.first
-            if not touches or tree.tag in _BOXES and id(tree) not in protected:
-                self._candidates.append((tree, touches))
-
-    def digests(self) -> set[int]:
-        return {tree.digest for tree, _ in self._candidates}
-
-    def content_hash(self) -> int:
-        return xxh64_intdigest("\n".join(compress(self._page.blocks, self._wanted)).encode()) >> 1
-
-    def main_text(self, shares: dict[int, float], min_share_in_article: float) -> tuple[str, int]:
-        """The text without template and furniture, and the number of characters in the template."""
-        own = self._outside(
-            tree
-            for tree, in_article in self._candidates
-            if tree.digest in shares and (not in_article or shares[tree.digest] >= min_share_in_article)
-        )
-        blocks = self._page.blocks
-        removed = sum(map(len, blocks)) - sum(map(len, compress(blocks, own)))
-        return "\n".join(compress(blocks, map(min, own, self._wanted))), removed
-
-    def _furniture(self, landmarks: list[Subtree]) -> Iterator[Subtree]:
-        """The subtrees that are marked as something other than content.
-
-        An article's own header holds its headline and stays. Forms and class names also wrap whole pages, so they are
-        not believed of an element that holds both a top heading and a paragraph.
-        """
-        subtrees = self._page.subtrees
-        beside_landmarks = self._outside(landmarks)
-        headed, with_prose = (self._with_ancestors(t for t in subtrees if t.tag == tag) for tag in ("h1", "p"))
-        for tree in subtrees:
-            is_header = (tree.tag == "header" or "header" in tree.names) and beside_landmarks[tree.first]
-            if tree.tag in FURNITURE_TAGS or is_header and tree.tag == "header":
-                yield tree
-            elif is_header or tree.tag == "form" or not tree.names.isdisjoint(FURNITURE_NAMES):
-                if tree.tag not in ("html", "body") and not (id(tree) in headed and id(tree) in with_prose):
-                    yield tree
-
-    def _densest(self) -> list[Subtree]:
-        """The likely article of a page that marks none: the element whose own paragraphs hold the most plain text."""
-        page, weights, owners, counted = self._page, Counter(), {}, set()
-        for tree in page.subtrees:
-            if tree.stop - tree.first == 1 and self._wanted[tree.first] and tree.first not in counted:
-                owner = tree.parent or tree
-                owners[id(owner)] = owner
-                weights[id(owner)] += len(page.blocks[tree.first]) - page.linked[tree.first]
-                counted.add(tree.first)
-        return [owners[key] for key, _ in weights.most_common(1)]
-
-    def _outside(self, subtrees: Iterable[Subtree]) -> bytearray:
-        """A mask of the blocks that lie in none of the subtrees."""
-        mask = bytearray(b"\1") * len(self._page.blocks)
-        for tree in subtrees:
-            mask[tree.first : tree.stop] = bytes(tree.stop - tree.first)
-        return mask
-
-    @staticmethod
-    def _with_ancestors(subtrees: Iterable[Subtree]) -> set[int]:
-        found = set()
-        for tree in subtrees:
-            while tree and id(tree) not in found:
-                found.add(id(tree))
-                tree = tree.parent
-        return found
+        yield Layout(html or "", site % 2**64)
+
+
+def _hashes(layout: Layout) -> tuple[int, list[int]]:
+    content = f"{layout.page.title}\n{layout.text(layout.article())}"
+    return xxh64_intdigest(content.encode()) >> 1, [_ANY_PAGE, *{box.digest for box in layout.boxes()}]
+
+
+def _main_text(layout: Layout, shares: Mapping[int, float], min_share_in_article: float) -> tuple[str, int]:
+    """The article among what the template leaves, and the number of characters that went with the template."""
+    recurring = [box for box in layout.boxes() if box.digest in shares]
+    site_wide = [box for box in recurring if shares[box.digest] >= min_share_in_article]
+    kept = layout.article(deleted=site_wide, doubted=recurring)
+    removed = layout.blocks_in(recurring).difference(kept)
+    return layout.text(kept), sum(len(layout.page.blocks[block].text) for block in removed)

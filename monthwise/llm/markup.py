@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -30,13 +31,14 @@ _TOKEN = re.compile(
       | <[!?][^>]*>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_TELLING = re.compile(r"class|id|role|style", re.IGNORECASE)
+_TELLING = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Subtree:
     """A block-level element that spans ``blocks[first:stop]``. ``names`` are the words of its class, id and role.
 
@@ -44,6 +46,7 @@ class Subtree:
     """
 
     tag: str
+    css_class: str
     names: frozenset[str]
     first: int
     parent: "Subtree | None"
@@ -52,19 +55,27 @@ class Subtree:
     parts: list[str] = field(default_factory=list)
 
 
+class Block(NamedTuple):
+    """A run of visible text, how many of its characters are ``linked``, and the innermost subtree around it."""
+
+    text: str
+    linked: int
+    holder: Subtree
+
+
 class Page:
-    """``blocks`` in page order, the characters of each that are ``linked``, and ``subtrees``, children first.
+    """A page's ``title``, its ``blocks`` in order, and its ``subtrees``, children first.
 
     Digests are seeded with ``seed`` and fit a signed 64-bit column. Hidden elements are skipped, and so are inline
     elements that bear one of the ``unread_names``.
     """
 
     def __init__(self, html: str, seed: int = 0, unread_names: frozenset[str] = frozenset()) -> None:
-        self.blocks: list[str] = []
-        self.linked: list[int] = []
+        self.title = title[1] if (title := _TITLE.search(html)) else ""
+        self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
         self._seed, self._unread_names = seed, unread_names
-        self._node = Subtree("", frozenset(), 0, None)
+        self._node = Subtree("", "", frozenset(), 0, None)
         self._stack: list[tuple[str, bool]] = []
         self._open = Counter()
         self._unread = self._link_size = 0
@@ -96,13 +107,13 @@ class Page:
             self._finish_block()
         if tag in _VOID or tag not in _BLOCKS and attributes[-2:] in _SELF_CLOSING:
             return
-        names, hidden = _describe(attributes) if _TELLING.search(attributes) else (frozenset(), False)
+        css_class, names, hidden = _describe(attributes) if _TELLING.search(attributes) else ("", frozenset(), False)
         unread = hidden or tag in _UNREAD or tag not in _BLOCKS and not names.isdisjoint(self._unread_names)
         self._stack.append((tag, unread))
         self._open[tag] += 1
         self._unread += unread
         if tag in _BLOCKS:
-            self._node = Subtree(tag, names, len(self.blocks), self._node)
+            self._node = Subtree(tag, css_class, names, len(self.blocks), self._node)
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -125,8 +136,7 @@ class Page:
     def _finish_block(self) -> None:
         if self._pieces:
             if block := " ".join("".join(self._pieces).split()):
-                self.blocks.append(block)
-                self.linked.append(self._link_size)
+                self.blocks.append(Block(block, self._link_size, self._node))
                 self._node.parts.append(block)
             self._pieces, self._link_size = [], 0
 
@@ -141,9 +151,9 @@ class Page:
                 node.parent.parts.append(f"\t{node.digest}")
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's class, the words of its class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _NAME.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()) is not None
-    return frozenset(map(str.lower, names)), hidden
+    return values.get("class", ""), frozenset(map(str.lower, names)), hidden

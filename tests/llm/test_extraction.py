@@ -22,7 +22,7 @@ def unmarked_page(*paragraphs, visit=0):
     """A page whose markup tells nothing about what is template."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     top = f"<div data-visit={visit}><div>The Daily Example</div><div>Since last Tuesday</div></div>"
-    return f"<body>{top}<div>{story}</div><p>Printed on recycled pixels</p></body>"
+    return f"<body>{top}{story}<p>Printed on recycled pixels</p></body>"
 
 
 @pytest.mark.parametrize(
@@ -37,7 +37,7 @@ def unmarked_page(*paragraphs, visit=0):
     ],
 )
 def test_blocks_of_awkward_markup(html, blocks):
-    assert Page(html).blocks == blocks
+    assert [block.text for block in Page(html).blocks] == blocks
 
 
 @settings(deadline=None, database=None)
@@ -69,7 +69,8 @@ def test_copies_and_shared_paragraphs_stay_while_a_shared_box_goes(frame):
 
 
 def test_a_template_longer_than_the_story_goes_too(frame):
-    pages = [("http://a.example", f"<div><p>{prose(0, 300)}</div><div><p>Story {n}</div>") for n in range(5)]
+    notice = f"<div><p>{prose(0, 300)}</div>"
+    pages = [("http://a.example", f"<title>{n}</title>{notice}<div><p>Story {n}</div>") for n in range(5)]
     assert texts_of(frame, pages) == [f"Story {n}" for n in range(5)]
 
 
@@ -86,6 +87,30 @@ def test_markup_decides_where_nothing_recurs(frame):
     assert texts_of(frame, [(f"http://site{n}", page) for n, page in enumerate(pages)]) == ["Head\nOne line\nItem"] * 3
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{menu}<div class=k1><h1>{0}</h1><p>{1}<ul><li>{2}</ul><blockquote><p>{3}</blockquote></div>{advert}{comments}",
+        "{menu}<div><h1>{0}</h1><div class=k1><p>{1}<p>{2}</div>{advert}<div class=k1>{3}</div></div>{comments}",
+        "<table><tr><td>{menu}<td><h1>{0}</h1>{1}<br><br>{2}<br><br>{3}<td>{advert}<tr><td>{comments}</table>",
+        "{menu}<main><h1>{0}</h1><section><p>{1}</section><section><h2>{2}</h2><p>{3}</section>{comments}</main>",
+        "<h1>{0}</h1><article><p>{1}<p>{2}<p>{3}<article>{comments}</article></article><article>{advert}</article>",
+    ],
+    ids=["one box", "split by an advert", "table", "sections", "nested articles"],
+)
+def test_what_is_new_on_every_page_but_no_part_of_the_article_goes(frame, layout):
+    def page(n):
+        menu = f"<div><a href=/>Home</a> | <a href=/{n}>{prose(n, 4)}</a></div>"
+        advert = f"<div class=k7>{prose(n + 100, 12)}</div>"
+        comments = "".join(f"<div class=k3><b>reader</b><p>{prose(n + k, 50)}</div>" for k in range(200, 700, 100))
+        return "http://a.example", layout.format(*story(n), menu=menu, advert=advert, comments=f"<div>{comments}</div>")
+
+    def story(n):
+        return [prose(10 * max(n, 5) + k, words) for k, words in enumerate([4, 40, 10, 30])]
+
+    assert texts_of(frame, map(page, range(10))) == ["\n".join(story(n)) for n in range(10)]
+
+
 def test_odd_rows(frame):
     long = "\n".join(prose(n, 20) for n in range(8_000))
     odd = [(1, None, None), (2, "u", ""), (None, None, "plain"), (4, "u", "<p>twice"), (4, "u", "<p>twice")]
