@@ -24,7 +24,7 @@ from monthwise.operators.batches import extended_schema, map_batches
 from monthwise.session import scratch_folder
 from monthwise.sources.tables import Table
 
-SEGMENT_BYTES = 16 * 2**20
+SEGMENT_BYTES = 8 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
 # A term that no word can equal. Its list holds the position at which each document ends.

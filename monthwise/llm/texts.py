@@ -68,6 +68,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], text: str, limit: int = BATC
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         yield from (batch[cut] for cut in even_cuts(sizes, limit))
+        # Workers outlive their tasks, and Arrow would keep the most that any of those ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch], Sequence], fields: str) -> DataFrame:
