@@ -19,13 +19,15 @@ from monthwise.llm.golay import GolayKeys
 from monthwise.llm.joins import attach, drop_listed, identified, one_of_each_listed
 from monthwise.llm.texts import map_texts
 from monthwise.operators.batches import map_batches
-from monthwise.session import materialize
+from monthwise.session import materialize, shuffle_partitions
 
 HASH_SEED = 42
-TILE_ROWS = 8_192
+TILE_ROWS = 65_536
 
 _SHINGLES_AT_ONCE = 2**15
 _LINKS_AT_ONCE = 2**20
+# A bucket with more members is worth NumPy calls of its own.
+_LARGE_BUCKET = 128
 # Keys are weighed on a share of the fingerprints in which a full tile shows up about this often.
 _SIGHTINGS = 32
 
@@ -77,8 +79,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_rows:
     stride = max(1, tile_rows // _SIGHTINGS)
     sighted = keyed(fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0)).groupBy("key")
     crowded = sighted.agg(F.ceil(F.count("*") * stride / tile_rows).alias("tiles")).where("tiles > 1")
+    # Each fingerprint gets dozens of keys, which Spark cannot foresee when it sizes the partitions.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
     members = (
-        attach(keyed(fingerprints), crowded, ["key"], "left")
+        attach(keyed(spread), crowded, ["key"], "left")
         .fillna(1, ["tiles"])
         .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS bucket", "fingerprint")
@@ -118,7 +122,7 @@ def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa
     held, size = [np.empty((0, 2), np.int64)], 0
     for buckets, fingerprints in _whole_buckets(batches):
         for pairs in _close_pairs(buckets, fingerprints, max_distance):
-            held.append(pairs)
+            held += [pairs] if len(pairs) else []
             size += len(pairs)
             if size > _LINKS_AT_ONCE:
                 yield _spanning_links(held)
@@ -137,16 +141,37 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _close_pairs(buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare every row with the next of its bucket, then with the one after, and so on, in all buckets at once."""
-    followers = np.searchsorted(buckets, buckets, side="right") - np.arange(len(buckets)) - 1
-    rows = np.argsort(-followers, kind="stable")
-    with_at_least = np.cumsum(np.bincount(followers)[::-1])[::-1]
-    own = fingerprints[rows]
-    for step, active in enumerate(with_at_least[1:], 1):
-        left, right = own[:active], fingerprints[step:].take(rows[:active])
-        close = np.flatnonzero(np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
-        if len(close):
-            yield np.column_stack([left[close], right[close]])
+    """Enough close pairs to connect what all the close pairs within each bucket would."""
+    stops = np.searchsorted(buckets, buckets, side="right")
+    followers = stops - np.arange(len(buckets)) - 1
+    for stop in np.unique(stops[followers >= _LARGE_BUCKET]):
+        members = slice(np.searchsorted(stops, stop), stop)
+        followers[members] = 0
+        yield from _grow_classes(fingerprints[members], max_distance)
+
+    # In all small buckets at once, each row meets the next of its bucket, then the one after, and so on.
+    rows, step = np.flatnonzero(followers), 1
+    while len(rows):
+        close = rows[_are_close(fingerprints[rows], fingerprints[rows + step], max_distance)]
+        yield np.column_stack([fingerprints[close], fingerprints[close + step]])
+        rows, step = rows[followers[rows] > step], step + 1
+
+
+def _grow_classes(unreached: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Compare each member only with those not yet reached. Among near copies, few are left after the first steps."""
+    frontier = []
+    while len(unreached):
+        if not frontier:
+            frontier, unreached = [unreached[0]], unreached[1:]
+        member = frontier.pop()
+        if (close := _are_close(unreached, member, max_distance)).any():
+            reached, unreached = unreached[close], unreached[~close]
+            frontier.extend(reached)
+            yield np.column_stack([np.full(len(reached), member), reached])
+
+
+def _are_close(left: np.ndarray, right: np.ndarray | np.int64, max_distance: int) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
 
 
 def _spanning_links(pairs: list[np.ndarray]) -> pa.RecordBatch:
