@@ -8,7 +8,7 @@ what each host, domain and address suffix usually publishes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,7 @@ _DECLARATIONS = (
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
 _BUCKET_BITS = 16
+_STRETCH_BYTES = 2**18
 # Each byte lies in three trigrams, which naive Bayes would count as three independent pieces of evidence.
 _OVERLAP = 3
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
@@ -62,9 +63,12 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One row of scores per text, and whether the text has any letter."""
-        buckets, starts = _trigrams(texts)
-        sums = [np.add.reduceat(ratios.take(buckets), starts, dtype=np.float64) for ratios in self.ratios[:-1]]
-        return np.column_stack([*sums, np.zeros(len(texts))]) / _OVERLAP, np.maximum.reduceat(buckets, starts) > 0
+        scores, lettered = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
+        for buckets, owners, starts in _trigrams(texts):
+            lettered[owners] |= np.maximum.reduceat(buckets, starts) > 0
+            for language, ratios in enumerate(self.ratios[:-1]):
+                scores[owners, language] += np.add.reduceat(ratios.take(buckets), starts, dtype=np.float64)
+        return scores / _OVERLAP, lettered
 
 
 def declared_language(html: ColumnOrName) -> Column:
@@ -142,26 +146,33 @@ def identify_languages(
     return map_vectors(evidence, "scores", len(languages), fuse, fields, using=using).drop(*using)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, **options) -> DataFrame:
-    """The documents, with all their columns, that ``identify_languages`` accepts under ``options``."""
-    return drop_listed(docs, identify_languages(identified(docs), model, **options).where("NOT accepted"))
+def keep_identified(docs: DataFrame, model: LanguageModel, only: Sequence[str] = (), **options) -> DataFrame:
+    """The documents, with all their columns, that ``identify_languages`` accepts; if given, ``only`` in these."""
+    wanted = F.col("accepted") & F.col("language").isin(*only or model.languages)
+    return drop_listed(docs, identify_languages(identified(docs), model, **options).where(~wanted))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash bucket of the trigram around each byte (0 unless that is a letter), and where each text starts."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """The hash bucket of the trigram around each byte (0 unless that is a letter), in stretches of bounded length.
+
+    Each stretch comes with the texts that it touches, and where in it each of them starts.
+    """
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     data, bounds = folded_bytes(pc.binary_join_element_wise(texts.fill_null(""), space, nothing), LETTERS)
-    codes = np.frombuffer(b" " + data + b" ", np.uint8).astype(np.uint32)
-    hashed = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
-    return ((hashed + 1) * (codes[1:-1] != ord(" "))).astype(np.intp), bounds[:-1]
+    padded = np.frombuffer(b" " + data + b" ", np.uint8)
+    for start in range(0, len(data), _STRETCH_BYTES):
+        codes = padded[start : start + _STRETCH_BYTES + 2].astype(np.uint32)
+        hashed = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
+        owners = slice(np.searchsorted(bounds, start, side="right") - 1, np.searchsorted(bounds, start + len(hashed)))
+        yield ((hashed + 1) * (codes[1:-1] != ord(" "))).astype(np.intp), owners, np.maximum(bounds[owners] - start, 0)
 
 
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(int)
     for batch in text_batches(batches, "text"):
         for language, chosen in rows_by_value(batch["language"]):
-            buckets, _ = _trigrams(batch["text"].filter(chosen))
-            counts[language] += np.bincount(buckets, minlength=2**_BUCKET_BITS + 1)
+            for buckets, _, _ in _trigrams(batch["text"].filter(chosen)):
+                counts[language] += np.bincount(buckets, minlength=2**_BUCKET_BITS + 1)
     for language, own in counts.items():
         seen = np.flatnonzero(own)
         yield pa.record_batch({"language": np.full(len(seen), language), "bucket": seen, "n": own[seen]})

@@ -82,12 +82,19 @@ def test_odd_rows(frame, model):
     assert language.identify_languages(frame(clashing), model).count() == 0
 
 
-def test_scores_do_not_depend_on_the_neighbours_in_a_batch(model):
+@pytest.mark.parametrize("stretch", [1, 4, 5, 1_000])
+def test_scores_do_not_depend_on_neighbours_or_on_where_a_batch_is_cut(model, monkeypatch, stretch):
     batch = ["the", "", "eau", None, "sch"]
     alone = [model.log_likelihoods(pa.array([text], pa.string()))[0][0] for text in batch]
+    monkeypatch.setattr(language, "_STRETCH_BYTES", stretch)
     np.testing.assert_allclose(model.log_likelihoods(pa.array(batch))[0], alone)
 
 
+def test_only_the_wanted_languages_are_kept(frame, model):
+    docs = frame("doc_id string, text string", *((name, prose(77, language=name)) for name in SYLLABLES))
+    assert rows(language.keep_identified(docs, model, only=["de", "fr"]), "doc_id") == [("de",), ("fr",)]
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(frame):
     docs = frame("doc_id bigint, text string, lang string", (1, "words", None), (1, "42", ""), (2, None, "en"))
     assert rows(language.keep_identified(docs, language.fit_language_model(docs))) == [(1, "words", None)]
