@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from monthwise.llm.addresses import host_of
 from monthwise.llm.joins import attach, fits_broadcast
 from monthwise.llm.layout import Layout
-from monthwise.llm.texts import map_texts
+from monthwise.llm.texts import map_texts, python_texts
 from monthwise.session import materialize
 
 # A digest that no subtree has. Every page reports it, so that the same count gives the pages of each host.
@@ -78,8 +78,8 @@ def _recurring(subtrees: DataFrame, min_pages: int) -> DataFrame:
 
 def _layouts(batch: pa.RecordBatch) -> Iterator[Layout]:
     """Digests are seeded with the site, so that equal subtrees of different hosts never meet."""
-    for html, site in zip(batch["html"].to_pylist(), batch["site"].to_pylist()):
-        yield Layout(html or "", site % 2**64)
+    for html, site in zip(python_texts(batch["html"]), batch["site"].to_pylist()):
+        yield Layout(html, site % 2**64)
 
 
 def _hashes(layout: Layout) -> tuple[int, list[int]]:

@@ -130,7 +130,7 @@ class Mixture:
         text = F.when(truncated, _first_words(F.col("row.text"), F.col("extra"))).otherwise(F.col("row.text"))
         last = takes.join(at_cut, "source_key").select(F.col("row").withField("text", text), "epochs", truncated)
 
-        kept = [F.col("row")[name].alias(name) for name in self._docs.columns if name not in ("epoch", "truncated")]
+        kept = [F.col("row")[name].alias(name) for name in self._docs.drop("epoch", "truncated").columns]
         return whole.union(last).select(*kept, "epoch", "truncated")
 
 

@@ -42,12 +42,14 @@ class Windows(NamedTuple):
 
     @classmethod
     def of(cls, words: Words, size: int) -> "Windows":
-        """Every run of ``size`` words of each text. A shorter text, unless empty, is one window."""
+        """Every distinct run of ``size`` words of each text. A shorter text, unless empty, is one window."""
         encoded = pc.dictionary_encode(words.terms)
-        counts = words.counts()
+        codes, counts = encoded.indices.to_numpy(), words.counts()
         texts, shifts = _expand(np.where(counts > 0, np.maximum(counts - size + 1, 1), 0))
         firsts, lengths = words.bounds[texts] + shifts, np.minimum(counts, size)[texts]
-        return cls(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), firsts, lengths, texts)
+        spelled = [codes[firsts + np.minimum(offset, lengths - 1)] for offset in range(size)]
+        _, kept = np.unique(np.column_stack([texts.astype(np.int32), *spelled]), axis=0, return_index=True)
+        return cls(encoded.dictionary.cast(pa.string()), codes, firsts[kept], lengths[kept], texts[kept])
 
 
 class Postings:

@@ -53,6 +53,11 @@ def split_words(texts: pa.Array, alphabet: bytes = LETTERS_AND_DIGITS) -> Words:
     return Words(lists.flatten(), lists.offsets.to_numpy().astype(np.int64))
 
 
+def python_texts(texts: pa.Array) -> Iterator[str]:
+    """Each text as a Python string. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return ((text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+
+
 def even_cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes add up to at most ``limit``. A larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.joins import attach
-from monthwise.llm.texts import text_batches
+from monthwise.llm.texts import python_texts, text_batches
 from monthwise.operators.batches import extended_schema, map_batches
 from monthwise.session import materialize
 from monthwise.sources.blobs import BLOCK_BYTES, in_blocks, list_files, new_file, open_file, prepare_folder, task_file
 
-# How the common byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the common byte-level BPE vocabularies split a text before merging. Only a run of white space beyond 65,536
+# characters is cut, because the pattern engine cannot backtrack over any length.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> D
         separator = np.array([layout.separator], np.uint32)
         with new_file(folder, name) as stream:
             for batch in chain([first], batches):
-                runs = (run for text in batch["text"].to_pylist() for run in (encode(text or ""), separator))
+                runs = (run for text in python_texts(batch["text"]) for run in (encode(text), separator))
                 stream.write(np.concatenate(list(runs)).astype(layout.dtype).tobytes())
                 places = {"file": [name] * len(batch), "ordinal": written + np.arange(len(batch))}
                 written += len(batch)

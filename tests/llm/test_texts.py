@@ -43,3 +43,9 @@ def test_parts_of_addresses(frame):
     host = host_of(F.col("url"))
     found = frame("url string", *zip(cases)).select("url", host, domain_of(host), suffix_of(host)).collect()
     assert {row[0]: row[1:] for row in found} == cases
+
+
+def test_bytes_that_are_not_utf8_do_no_harm():
+    broken = pa.array([b"a\xffb c", None]).view(pa.string())
+    assert list(texts.python_texts(broken)) == ["a\ufffdb c", ""]
+    assert texts.split_words(broken).counts().tolist() == [2, 0]

@@ -42,6 +42,7 @@ def test_documents_are_stitched_across_blocks(strained, tmp_path, dtype, block_b
 
 def test_odd_documents_make_the_round_trip(frame, strained, vocabulary, tmp_path):
     odd = [(1, None), (2, ""), (3, "the <|endoftext|> é"), (4, prose(4, 100_000)), (None, "th"), (6, "x"), (6, "x")]
+    odd += [(7, " " * 1_200_000 + "x")]
     docs = frame(f"{DOCS}, file int, ordinal int", *((*row, 0, 0) for row in odd)).repartition(2)
     places = write_token_files(docs, str(tmp_path), vocabulary)
     counts = scan_token_counts(strained, str(tmp_path), vocabulary.token_format(), block_bytes=50_000)
