@@ -6,6 +6,7 @@ a host, is left to ``layout``. Only hashes are shuffled, unless the templates ar
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from monthwise.llm.addresses import host_of
 from monthwise.llm.joins import attach, fits_broadcast
-from monthwise.llm.layout import Layout
+from monthwise.llm.layout import Layout, is_running_text
 from monthwise.llm.texts import map_texts, python_texts
 from monthwise.session import materialize
 
@@ -22,15 +23,28 @@ from monthwise.session import materialize
 _ANY_PAGE = -1
 
 
-def extract_main_text(
-    pages: DataFrame, *, min_pages: int = 3, min_share: float = 0.01, min_share_in_article: float = 0.3
-) -> DataFrame:
+@dataclass(frozen=True)
+class Recurrence:
+    """A subtree is template if it occurs on ``min_pages`` pages of a host, and on a large enough share of them.
+
+    The share depends on where it stands. Articles do repeat each other, so their running text must be on nearly
+    every page.
+    """
+
+    min_pages: int = 3
+    beside_article: float = 0.01
+    box_in_article: float = 0.3
+    text_in_article: float = 0.9
+
+
+DEFAULT_RECURRENCE = Recurrence()
+
+
+def extract_main_text(pages: DataFrame, recurrence: Recurrence = DEFAULT_RECURRENCE) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each ``html``, with the ``template_chars`` that recurrence removed.
 
-    A subtree is template if it occurs on ``min_pages`` pages of a host and on ``min_share`` of them; inside the
-    article it needs ``min_share_in_article``. Pages with the same title and article count once, so copies never turn an
-    article into template. In the text, character references are decoded, white space within a block is one space,
-    and blocks are joined by line breaks.
+    Pages with the same title and article count once, so copies never turn an article into template. In the text,
+    character references are decoded, white space within a block is one space, and blocks are joined by line breaks.
 
     Null or empty pages give an empty text, and broken markup is read as far as it goes. Pages without an address
     share one nameless host. Every row gets a result, whatever its id.
@@ -38,7 +52,7 @@ def extract_main_text(
     site = F.xxhash64(host_of(F.col("url"))).alias("site")
     pages = pages.select("page_id", "url", "html", site).withColumn("page", F.xxhash64("site", "html"))
     subtrees = _hash_subtrees(pages)
-    templates = materialize(_recurring(subtrees, min_pages).where(F.col("share") >= min_share))
+    templates = materialize(_recurring(subtrees, recurrence))
 
     if fits_broadcast(templates):
         everywhere = dict(zip(*templates.toArrow().to_pydict().values()))
@@ -51,7 +65,7 @@ def extract_main_text(
 
     def extract(batch: pa.RecordBatch) -> Iterable[tuple]:
         own_shares = (dict(own) if own else everywhere for own in batch["shares"].to_pylist())
-        return zip(*(_main_text(*page, min_share_in_article) for page in zip(_layouts(batch), own_shares)))
+        return zip(*(_main_text(*page, recurrence) for page in zip(_layouts(batch), own_shares)))
 
     extracted = map_texts(pages.drop("page"), "html", extract, "text string, template_chars bigint")
     return extracted.select("page_id", "url", "text", "template_chars")
@@ -67,13 +81,14 @@ def _hash_subtrees(pages: DataFrame) -> DataFrame:
     return hashed.select("site", "page", "content", F.explode("digests").alias("digest"))
 
 
-def _recurring(subtrees: DataFrame, min_pages: int) -> DataFrame:
-    """Each ``digest`` on at least ``min_pages`` different pages, with its ``share`` of its host's pages."""
+def _recurring(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Each recurring ``digest`` with its ``share`` of its host's pages and one more, so that few pages prove little."""
     counts = subtrees.groupBy("site", "digest").agg(F.count_distinct("content").alias("pages"))
-    counts = materialize(counts.where(F.col("pages") >= min_pages))
+    counts = materialize(counts.where(F.col("pages") >= recurrence.min_pages))
     sizes = counts.where(F.col("digest") == _ANY_PAGE).selectExpr("site", "pages AS site_pages")
     recurring = attach(counts.where(F.col("digest") != _ANY_PAGE), sizes, ["site"])
-    return recurring.selectExpr("digest", "pages / site_pages AS share")
+    shares = recurring.selectExpr("digest", "pages / (site_pages + 1) AS share")
+    return shares.where(F.col("share") >= recurrence.beside_article)
 
 
 def _layouts(batch: pa.RecordBatch) -> Iterator[Layout]:
@@ -84,13 +99,14 @@ def _layouts(batch: pa.RecordBatch) -> Iterator[Layout]:
 
 def _hashes(layout: Layout) -> tuple[int, list[int]]:
     content = f"{layout.page.title}\n{layout.text(layout.article())}"
-    return xxh64_intdigest(content.encode()) >> 1, [_ANY_PAGE, *{box.digest for box in layout.boxes()}]
+    return xxh64_intdigest(content.encode()) >> 1, [_ANY_PAGE, *{tree.digest for tree in layout.removable()}]
 
 
-def _main_text(layout: Layout, shares: Mapping[int, float], min_share_in_article: float) -> tuple[str, int]:
+def _main_text(layout: Layout, shares: Mapping[int, float], recurrence: Recurrence) -> tuple[str, int]:
     """The article among what the template leaves, and the number of characters that went with the template."""
-    recurring = [box for box in layout.boxes() if box.digest in shares]
-    site_wide = [box for box in recurring if shares[box.digest] >= min_share_in_article]
+    recurring = [tree for tree in layout.removable() if tree.digest in shares]
+    bars = {True: recurrence.text_in_article, False: recurrence.box_in_article}
+    site_wide = [tree for tree in recurring if shares[tree.digest] >= bars[is_running_text(tree)]]
     kept = layout.article(deleted=site_wide, doubted=recurring)
     removed = layout.blocks_in(recurring).difference(kept)
     return layout.text(kept), sum(len(layout.page.blocks[block].text) for block in removed)

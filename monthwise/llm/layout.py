@@ -15,8 +15,9 @@ FURNITURE_NAMES = frozenset(
     widget""".split()
 )
 
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # Elements that are part of the running text around them.
-_PROSE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split())
+_PROSE = _SUBHEADINGS.union("blockquote dd dl dt figcaption figure h1 hgroup li ol p pre ul".split())
 _WHOLE_PAGE = frozenset({"", "html", "body"})
 # A headline or a landmark makes text count this many times, and recurring on other pages this many times less.
 _CLUE = 4
@@ -33,15 +34,11 @@ class Layout:
             self._landmarks[tree] = tree if tree.tag in ("article", "main") else self._landmarks[tree.parent]
         self._unwanted = self.blocks_in(self._furniture())
 
-    def boxes(self) -> list[Subtree]:
-        """The subtrees that may be template. A paragraph or list that many articles repeat is still theirs."""
+    def removable(self) -> list[Subtree]:
+        """The subtrees that may be template: all but subheadings, and those around an article or the whole page."""
         around_article = self._holding("article")
-        return [
-            tree
-            for tree in self.page.subtrees
-            if tree not in around_article and tree.tag not in _WHOLE_PAGE
-            if tree.tag not in _PROSE or tree.parent.tag in _WHOLE_PAGE
-        ]
+        spared = _SUBHEADINGS | _WHOLE_PAGE
+        return [tree for tree in self.page.subtrees if tree not in around_article and tree.tag not in spared]
 
     def article(self, deleted: Iterable[Subtree] = (), doubted: Iterable[Subtree] = ()) -> list[int]:
         """The blocks of the article, found around the element whose own paragraphs hold the most plain text."""
@@ -119,6 +116,11 @@ class Layout:
         return found
 
 
+def is_running_text(tree: Subtree) -> bool:
+    """Whether a subtree is a paragraph, list or the like within some box, rather than a box of its own."""
+    return tree.tag in _PROSE and tree.parent.tag not in _WHOLE_PAGE
+
+
 def _continues(core: Subtree, tree: Subtree) -> bool:
     """Whether a subtree is the core, or a sibling of the same make: articles are often cut into several."""
     if (tree.parent, tree.tag, tree.css_class) != (core.parent, core.tag, core.css_class):

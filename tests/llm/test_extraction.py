@@ -68,6 +68,12 @@ def test_copies_and_shared_paragraphs_stay_while_a_shared_box_goes(frame):
     assert texts_of(frame, map(page, range(len(numbers)), numbers)) == expected
 
 
+def test_a_paragraph_goes_only_if_nearly_every_article_of_the_host_has_it(frame):
+    stories = [[prose(n), *["A much-quoted line"] * (n % 3 > 0)] for n in range(15)]
+    pages = [("http://a.example", f"<article><h2>News</h2><p>{'<p>'.join(own)}<p>Follow us") for own in stories]
+    assert texts_of(frame, pages) == ["\n".join(["News", *own]) for own in stories]
+
+
 def test_a_template_longer_than_the_story_goes_too(frame):
     notice = f"<div><p>{prose(0, 300)}</div>"
     pages = [("http://a.example", f"<title>{n}</title>{notice}<div><p>Story {n}</div>") for n in range(5)]
