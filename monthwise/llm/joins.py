@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from monthwise.operators import skew
 from monthwise.session import materialize
 
+# Hashes are never null. The id comes first, so that looking for hot keys reads no text.
+_KEY = ["id_hash", "text_hash"]
+
 
 def fits_broadcast(table: DataFrame, width: int = 1) -> bool:
     """Whether a stored table, each of whose rows weighs as much as ``width`` narrow ones, may go to every task."""
@@ -22,11 +25,6 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return skew.lookup(rows, table, on, how)
 
 
-def join_key(value: Column) -> Column:
-    """A text that stands for a value of any type in a join, under which nulls match each other."""
-    return F.to_json(F.array(value))
-
-
 def identity() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated. Repeats of one row share it."""
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
@@ -45,9 +43,12 @@ def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
 def one_of_each_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """One row of ``docs`` for each identity that is a ``doc_id`` of ``listed``. Reruns pick the same one."""
     chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return _match(docs, listed, "left_semi").groupBy("key").agg(chosen).select("row.*")
+    return _match(docs, listed, "left_semi").groupBy(*_KEY).agg(chosen).select("row.*")
 
 
 def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keyed = docs.select(join_key(identity()).alias("key"), F.struct("*").alias("row"))
-    return attach(keyed, listed.select(join_key(F.col("doc_id")).alias("key")).distinct(), ["key"], how)
+    def key(own: Column) -> list[Column]:
+        return [part.alias(name) for part, name in zip([F.xxhash64(own["id"]), own["hash"]], _KEY)]
+
+    keyed = docs.select(*key(identity()), F.struct("*").alias("row"))
+    return attach(keyed, listed.select(*key(F.col("doc_id"))).distinct(), _KEY, how)

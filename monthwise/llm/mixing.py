@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import ColumnOrName
-from monthwise.llm.joins import attach, join_key
+from monthwise.llm.joins import attach
 from monthwise.llm.texts import ALL_BUT_WHITE_SPACE, map_texts, split_words
 from monthwise.operators.batches import extended_schema, map_batches
 from monthwise.session import materialize
@@ -135,7 +135,8 @@ class Mixture:
 
 
 def _source_key() -> Column:
-    return join_key(F.col("source")).alias("source_key")
+    """Stands for the source in joins, where null would match nothing."""
+    return F.to_json(F.array("source")).alias("source_key")
 
 
 def _target(sources: DataFrame, share: float, max_epochs: int) -> Column:
