@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthwise.functions.columns import quoted
 from monthwise.functions.dates import parse_date
@@ -110,7 +111,12 @@ def scan_clients_by_part(spark: SparkSession, paths: Sequence[str], depth: int |
 
 
 def scan_csv_keys(spark: SparkSession, path: str, schema: str = CLIENT_MONTH_LIST) -> DataFrame:
-    """Read a CSV list of clients or client-months as text. A file whose header differs is an error."""
+    """Read a CSV list of clients or client-months as text. A file whose header differs is an error.
+
+    The path of a published table stands for its current rows.
+    """
+    if (table := Table(spark, path)).exists():
+        return table.read().select(*(F.col(name).cast("string") for name in StructType.fromDDL(schema).names))
     return spark.read.schema(schema).options(**CSV_READING).csv(path)
 
 

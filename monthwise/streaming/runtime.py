@@ -95,6 +95,8 @@ class StreamJob:
 
     def _watch(self, table: str, path: str) -> DataFrame:
         """Stream one path with the table's declared schema, which any file that has already landed must fit."""
+        if Table(self._spark, path).exists():
+            raise ValueError(f"{path} is a published table, whose files get replaced; a stream needs a landing folder")
         types = SCHEMAS[table]
         try:
             types = reading_types(table, self._spark.read.parquet(path, recursiveFileLookup=True).schema)

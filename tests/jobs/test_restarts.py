@@ -272,3 +272,9 @@ def test_a_stream_reads_months_that_are_stored_as_dates(spark, catch_up, tmp_pat
         labels = spark.sql(f"SELECT '{table}' AS client_id, DATE '2022-05-31' AS mon, {targets}")
         labels.write.parquet(str(tmp_path / f"{table}.parquet"))
     assert rows(catch_up(jobs.stream_label_totals))[0][:2] == (date(2022, 5, 31), 2)
+
+
+def test_a_stream_refuses_to_watch_a_published_table(spark, awkward_folder, catch_up, tmp_path):
+    Outputs(spark, tmp_path).sink_parquet("geo_events.parquet", load(spark, awkward_folder, "geo_events"))
+    with pytest.raises(ValueError, match="landing folder"):
+        catch_up(jobs.stream_cell_traffic)

@@ -101,8 +101,8 @@ def test_csv_keeps_empty_and_multi_line_ids(spark, frame, outputs, columns):
     ids = ["", "x\ny", "x\r\ny", '"', " # ", "\\"]
     table = frame("client_id string, report_next_end string", *zip(ids, [None, *ids])).select(*columns)
     assert rows(outputs.sink_csv("keys", table)) == rows(table)
-    (folder,) = outputs.table("keys").folders()
-    assert rows(readers.scan_csv_keys(spark, folder, table.schema.toDDL())) == rows(table)
+    for path in (outputs.table("keys").path, *outputs.table("keys").folders()):
+        assert rows(readers.scan_csv_keys(spark, path, table.schema.toDDL())) == rows(table)
 
 
 def test_checked_rows_are_computed_once_for_both_tables(spark, frame, outputs):
