@@ -18,7 +18,7 @@ def fits_broadcast(table: DataFrame, width: int = 1) -> bool:
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", width: int = 1) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key: by broadcast if a count allows, else with hot keys salted."""
+    """Join possibly skewed ``rows`` to a smaller ``table``: by broadcast if a count allows, else with salted keys."""
     table = materialize(table)
     if fits_broadcast(table, width):
         return rows.join(F.broadcast(table), list(on), how)
