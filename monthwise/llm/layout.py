@@ -32,7 +32,7 @@ class Layout:
         self._landmarks: dict[Subtree | None, Subtree | None] = {None: None}
         for tree in reversed(self.page.subtrees):
             self._landmarks[tree] = tree if tree.tag in ("article", "main") else self._landmarks[tree.parent]
-        self._unwanted = self.blocks_in(self._furniture())
+        self._unwanted = {number for number in self.blocks_in(self._furniture()) if not self._opens_title(number)}
 
     def removable(self) -> list[Subtree]:
         """The subtrees that may be template: all but subheadings, and those around an article or the whole page."""
@@ -88,6 +88,11 @@ class Layout:
             tree = tree.parent
         return tree
 
+    def _opens_title(self, number: int) -> bool:
+        """Whether a block is the top heading that the title begins with: the headline, wherever it stands."""
+        text, linked, holder = self.page.blocks[number]
+        return holder.tag == "h1" and not linked and self.page.title.startswith(text)
+
     def _is_link(self, number: int) -> bool:
         text, linked, holder = self.page.blocks[number]
         return 2 * linked > len(text) and (holder.tag == "li" or holder.tag not in _PROSE)

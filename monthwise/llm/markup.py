@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -35,7 +36,7 @@ _TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _TELLING = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 
 @dataclass(slots=True, eq=False)
@@ -71,7 +72,7 @@ class Page:
     """
 
     def __init__(self, html: str, seed: int = 0, unread_names: frozenset[str] = frozenset()) -> None:
-        self.title = title[1] if (title := _TITLE.search(html)) else ""
+        self.title = " ".join(unescape(title[1]).split()) if (title := _TITLE.search(html)) else ""
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
         self._seed, self._unread_names = seed, unread_names
@@ -156,4 +157,4 @@ def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _NAME.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()) is not None
-    return values.get("class", ""), frozenset(map(str.lower, names)), hidden
+    return values.get("class", ""), frozenset(name.lower().rstrip(digits) for name in names), hidden

@@ -89,8 +89,9 @@ def test_markup_decides_where_nothing_recurs(frame):
         f"{furniture}<article><header><h1>Head</h1></header>{story}</article><div>Stray</div>{after}",
         f"<body class=has-sidebar>{furniture}<h1>Head</h1><div>{story}</div>{after}",
         f"<form><div class=with-sidebar>{furniture}<main><h1>Head</h1>{story}</main>{after}</div></form>",
+        f"<title>Head, Site</title>{furniture}<div class=post-header><h1>Head</h1></div><div class=x3ad9>{story}</div>",
     ]
-    assert texts_of(frame, [(f"http://site{n}", page) for n, page in enumerate(pages)]) == ["Head\nOne line\nItem"] * 3
+    assert texts_of(frame, [(f"http://site{n}", page) for n, page in enumerate(pages)]) == ["Head\nOne line\nItem"] * 4
 
 
 @pytest.mark.parametrize(
