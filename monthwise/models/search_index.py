@@ -2,8 +2,8 @@
 
 Dialogs are clustered by direction and stored one folder per cluster. Within a folder they are cut into small *lists*,
 whose number grows with the table. A search first reads each question's nearest lists, and then every other list that
-by the triangle inequality might still beat what it has found. So it loses no hit: clustered data lets it skip most
-lists, and data without clusters makes it read them all.
+by the triangle inequality might still beat what it has found. So it loses no hit: tight clusters let it skip most
+lists, while loose clusters or none make it read nearly all.
 """
 
 import math
