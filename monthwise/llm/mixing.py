@@ -23,6 +23,7 @@ from monthwise.session import materialize
 Weighting = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]"
+_MAX_LISTED_IDS = 1_000
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -124,7 +125,7 @@ class Mixture:
 
         # Repeats of a row share a lot, so only the plan knows how many of those at the cut are taken.
         one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        at_cut = rows.where("lot = last_lot").groupBy("source_key").agg(one_row)
+        at_cut = rows.where(_may_be_at(cuts)).where("lot = last_lot").groupBy("source_key").agg(one_row)
         takes = attach(self._plan.where("extra > 0"), cuts, ["source_key"]).where("lot = last_lot")
         truncated = F.col("extra") < F.col("size")
         text = F.when(truncated, _first_words(F.col("row.text"), F.col("extra"))).otherwise(F.col("row.text"))
@@ -139,6 +140,12 @@ def _source_key() -> Column:
     return F.to_json(F.array("source")).alias("source_key")
 
 
+def _may_be_at(cuts: DataFrame) -> Column:
+    """If the cuts are few, a test of ``doc_id`` that lets the search for their documents skip most of the input."""
+    ids = [row[0] for row in cuts.where("last_lot IS NOT NULL").select("last_lot.doc_id").take(_MAX_LISTED_IDS + 1)]
+    return F.lit(True) if len(ids) > _MAX_LISTED_IDS or None in ids else F.col("row.doc_id").isin(ids)
+
+
 def _target(sources: DataFrame, share: float, max_epochs: int) -> Column:
     """Raise the words per unit of weight until the sources that are not exhausted make up for those that are."""
     limit = (F.col("source_size") * max_epochs).cast("double")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.mixing import Mixture, cycling_weights, fixed_weights, prefix_sums
 from tests.llm.prose import prose
-from tests.support import rows
+from tests.support import measured_stages, physical_plan, rows
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -57,6 +57,13 @@ def test_whole_epochs_come_first_and_one_document_per_source_is_cut(docs):
     assert_documents_follow_the_plan(mixture)
 
 
+def test_texts_are_not_shuffled_and_the_documents_at_the_cuts_are_fetched_by_id(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "docs"))
+    mixed = Mixture(spark.read.parquet(str(tmp_path / "docs")), fixed_weights({"big": 1}), share=0.5).documents()
+    assert "EqualTo(doc_id" in physical_plan(mixed)
+    assert sum(stage.rows_shuffled for stage in measured_stages(spark, mixed.collect)) <= 3
+
+
 def test_the_mix_ends_when_all_sources_are_exhausted(docs):
     plan = Mixture(docs, fixed_weights({"mid": 1, "tiny": 9}), max_epochs=2).plan()
     assert by_source(plan) == [("big", 0.0, 0), ("mid", 500.0, 500), ("tiny", 100.0, 100)]
