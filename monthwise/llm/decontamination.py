@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from monthwise.llm.joins import drop_listed, identified
 from monthwise.llm.postings import Postings, Windows, invert, merge_overlaps
-from monthwise.llm.texts import split_words, text_batches
-from monthwise.operators.batches import extended_schema, map_batches
+from monthwise.llm.texts import map_text_batches, split_words, text_batches
+from monthwise.operators.batches import extended_schema
 from monthwise.session import scratch_folder
 from monthwise.sources.tables import Table
 
@@ -68,7 +68,7 @@ class PositionalIndex:
 
         spark = docs.sparkSession
         path = path or scratch_folder(spark)
-        Table(spark, path, codec="zstd").replace(map_batches(docs.select("doc_id", "text"), run, schema))
+        Table(spark, path, codec="zstd").replace(map_text_batches(docs.select("doc_id", "text"), run, schema))
         return cls(spark, path)
 
     def matches(

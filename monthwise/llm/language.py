@@ -21,8 +21,8 @@ from monthwise.functions.columns import ColumnOrName, as_column
 from monthwise.functions.matrices import rows_by_value, to_column, to_matrix
 from monthwise.llm.addresses import domain_of, host_of, suffix_of
 from monthwise.llm.joins import attach, drop_listed, identified
-from monthwise.llm.texts import LETTERS, folded_bytes, map_texts, text_batches
-from monthwise.operators.batches import map_batches, map_vectors
+from monthwise.llm.texts import LETTERS, folded_bytes, map_text_batches, map_texts, text_batches
+from monthwise.operators.batches import map_vectors
 from monthwise.session import collect_bounded, materialize
 
 UNDETERMINED = "und"
@@ -90,7 +90,7 @@ def fit_language_model(docs: DataFrame, *, examples_per_language: int = 5_000) -
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit([*sizes["count"], 1])[language]) < examples_per_language
     examples = labelled.where(drawn).select(language.alias("language"), "text")
 
-    partial_counts = map_batches(examples, _count_trigrams, "language bigint, bucket bigint, n bigint")
+    partial_counts = map_text_batches(examples, _count_trigrams, "language bigint, bucket bigint, n bigint")
     found = partial_counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).where("bucket > 0").toArrow()
     counts = np.zeros((len(languages), 2**_BUCKET_BITS + 1))
     counts[found["language"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()

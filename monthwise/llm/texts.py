@@ -9,11 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from monthwise.operators.batches import extended_schema, map_batches
 
 BATCH_BYTES = 2 * 2**20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 6 * 2**20
+
 
 def _folding(kept: str) -> bytes:
     """A byte table that lower-cases A-Z and turns every ASCII character outside ``kept`` into a space."""
@@ -77,6 +81,18 @@ def text_batches(batches: Iterable[pa.RecordBatch], text: str, limit: int = BATC
         pa.default_memory_pool().release_unused()
 
 
+def map_text_batches(
+    rows: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``map_batches`` for rows of text. Unless the session has chosen a size for Arrow batches, it gets a small one.
+
+    Spark's default suits narrow rows. Texts fill it, and each task then holds several copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return map_batches(rows, run, schema)
+
+
 def map_texts(rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch], Sequence], fields: str) -> DataFrame:
     """Replace a text column by ``fields``, without a shuffle. ``compute`` returns one sequence per field."""
     kept = [name for name in rows.columns if name != text]
@@ -88,4 +104,4 @@ def map_texts(rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch], Se
             added = [pa.array(values, kind) for values, kind in zip(compute(batch), types, strict=True)]
             yield pa.record_batch([*(batch[name] for name in kept), *added], names=schema.names)
 
-    return map_batches(rows, run, schema)
+    return map_text_batches(rows, run, schema)

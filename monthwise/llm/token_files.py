@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.joins import attach
-from monthwise.llm.texts import python_texts, text_batches
+from monthwise.llm.texts import map_text_batches, python_texts, text_batches
 from monthwise.operators.batches import extended_schema, map_batches
 from monthwise.session import materialize
 from monthwise.sources.blobs import BLOCK_BYTES, in_blocks, list_files, new_file, open_file, prepare_folder, task_file
@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> D
                 yield pa.record_batch({"doc_id": batch["doc_id"], **places})
 
     schema = extended_schema(docs, ["doc_id"], "file string, ordinal bigint")
-    return materialize(map_batches(docs.select("doc_id", "text"), run, schema))
+    return materialize(map_text_batches(docs.select("doc_id", "text"), run, schema))
 
 
 def scan_token_counts(

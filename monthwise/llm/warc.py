@@ -17,8 +17,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from monthwise.llm.texts import text_batches
-from monthwise.operators.batches import map_batches
+from monthwise.llm.texts import map_text_batches, text_batches
 from monthwise.session import materialize
 from monthwise.sources.blobs import new_file, prepare_folder, task_file
 
@@ -59,7 +58,7 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, *, gzip_level:
         yield pa.record_batch({"file": [name], "records": [count]})
 
     contents = pages.selectExpr("url", "CAST(html AS BINARY) AS html")
-    return materialize(map_batches(contents, run, "file string, records bigint"))
+    return materialize(map_text_batches(contents, run, "file string, records bigint"))
 
 
 def hash_records(file: pa.NativeFile, gzipped: bool, start: int, stop: int) -> Iterator[tuple[int, int, bytes]]:
