@@ -24,7 +24,7 @@ from monthwise.operators.batches import extended_schema
 from monthwise.session import scratch_folder
 from monthwise.sources.tables import Table
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
 # A term that no word can equal. Its list holds the position at which each document ends.
@@ -56,15 +56,18 @@ class PositionalIndex:
             empty = {field.name: pa.nulls(size, field.type) for field in arrow_schema}
             return pa.record_batch(empty | columns | {"segment": np.full(size, segment)}).cast(arrow_schema)
 
+        def index(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            words = split_words(batch["text"])
+            terms, gaps = invert(words.terms)
+            ordinals = np.arange(len(batch))
+            yield rows_of(segment, len(batch), doc_id=batch["doc_id"], ordinal=ordinals, n_words=words.counts())
+            yield rows_of(segment, 1, term=[_DOCUMENT_END], gaps=[words.counts()])
+            yield rows_of(segment, len(terms), term=terms, gaps=gaps)
+
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_segment = TaskContext.get().partitionId() << 32
             for segment, batch in enumerate(text_batches(batches, "text", segment_bytes), first_segment):
-                words = split_words(batch["text"])
-                terms, gaps = invert(words.terms)
-                ordinals = np.arange(len(batch))
-                yield rows_of(segment, len(batch), doc_id=batch["doc_id"], ordinal=ordinals, n_words=words.counts())
-                yield rows_of(segment, 1, term=[_DOCUMENT_END], gaps=[words.counts()])
-                yield rows_of(segment, len(terms), term=terms, gaps=gaps)
+                yield from index(segment, batch)
 
         spark = docs.sparkSession
         path = path or scratch_folder(spark)

@@ -16,7 +16,7 @@ from monthwise.operators.batches import extended_schema, map_batches
 BATCH_BYTES = 2 * 2**20
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 6 * 2**20
+_TRANSFER_BYTES = 3 * 2**20
 
 
 def _folding(kept: str) -> bytes:
