@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from monthwise.llm.joins import drop_listed, identified
 from monthwise.llm.postings import Postings, Windows, invert, merge_overlaps
 from monthwise.llm.texts import map_text_batches, split_words, text_batches
+from monthwise.llm.varints import pack_lists, unpack_lists
 from monthwise.operators.batches import extended_schema
 from monthwise.session import scratch_folder
 from monthwise.sources.tables import Table
@@ -48,7 +49,7 @@ class PositionalIndex:
         Every row is a document of its own, also where ``doc_id`` is null or repeated. A null text has no words, and
         one longer than ``segment_bytes`` gets a segment to itself.
         """
-        fields = "segment bigint, ordinal bigint, n_words bigint, term string, gaps array<int>"
+        fields = "segment bigint, ordinal bigint, n_words bigint, term string, gaps binary"
         schema = extended_schema(docs, ["doc_id"], fields).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
@@ -59,9 +60,9 @@ class PositionalIndex:
         def index(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             words = split_words(batch["text"])
             terms, gaps = invert(words.terms)
-            ordinals = np.arange(len(batch))
+            ordinals, lengths = np.arange(len(batch)), pack_lists(words.counts(), np.array([0, len(batch)]))
             yield rows_of(segment, len(batch), doc_id=batch["doc_id"], ordinal=ordinals, n_words=words.counts())
-            yield rows_of(segment, 1, term=[_DOCUMENT_END], gaps=[words.counts()])
+            yield rows_of(segment, 1, term=[_DOCUMENT_END], gaps=lengths)
             yield rows_of(segment, len(terms), term=terms, gaps=gaps)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
 def _search_segment(lists: pa.Table, windows: Windows, item_ids: pa.ChunkedArray, slop: int) -> pa.Table:
     segment = lists["segment"][0].as_py()
     is_word = pc.not_equal(lists["term"], _DOCUMENT_END)
-    ends = np.cumsum(lists["gaps"].filter(pc.invert(is_word))[0].values.to_numpy())
+    lengths, _ = unpack_lists(lists["gaps"].filter(pc.invert(is_word)).combine_chunks())
+    ends = np.cumsum(lengths)
     lists = lists.filter(is_word)
     codes = pc.index_in(lists["term"], windows.vocabulary).to_numpy()
     postings = Postings(codes, lists["gaps"].combine_chunks(), len(windows.vocabulary))

@@ -1,6 +1,6 @@
 """The posting lists of one index segment: building them, and intersecting them to find word sequences.
 
-Positions count words from the start of the segment, across its documents. A list is stored as its gaps.
+Positions count words from the start of the segment, across its documents. A list is stored as its gaps, packed.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from monthwise.llm.texts import Words, even_cuts
+from monthwise.llm.varints import pack_lists, unpack_lists
 
 _POSITION_BITS = 32
 # Further away than any position, and still apart from the postings of the neighbouring terms.
@@ -20,7 +21,7 @@ _CANDIDATES_AT_ONCE = 2**19
 
 
 def invert(terms: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The distinct terms of a run of words in sorted order, and the gaps between each one's positions."""
+    """The distinct terms of a run of words in sorted order, and the packed gaps between each one's positions."""
     encoded = pc.dictionary_encode(terms)
     order = pc.sort_indices(encoded.dictionary)
     codes = np.argsort(order.to_numpy())[encoded.indices.to_numpy()]
@@ -28,7 +29,7 @@ def invert(terms: pa.Array) -> tuple[pa.Array, pa.Array]:
     bounds = np.append(0, np.cumsum(np.bincount(codes))).astype(np.int32)
     gaps = np.diff(positions, prepend=np.int32(0))
     gaps[bounds[:-1]] = positions[bounds[:-1]]
-    return encoded.dictionary.take(order), pa.ListArray.from_arrays(bounds, gaps)
+    return encoded.dictionary.take(order), pack_lists(gaps, bounds)
 
 
 class Windows(NamedTuple):
@@ -55,12 +56,12 @@ class Windows(NamedTuple):
 class Postings:
     """The lists of some terms, held as one sorted array of (term, position) so that any can be bisected."""
 
-    def __init__(self, codes: np.ndarray, gaps: pa.ListArray, vocabulary_size: int) -> None:
+    def __init__(self, codes: np.ndarray, lists: pa.Array, vocabulary_size: int) -> None:
         order = np.argsort(codes)
-        codes, gaps = codes[order].astype(np.int64), gaps.take(order)
-        sizes = gaps.value_lengths().to_numpy()
-        running = np.append(0, np.cumsum(gaps.flatten().to_numpy(), dtype=np.int64))
-        bases = (codes << _POSITION_BITS) - running[np.cumsum(sizes) - sizes]
+        gaps, bounds = unpack_lists(lists.take(order))
+        codes, sizes = codes[order].astype(np.int64), np.diff(bounds)
+        running = np.append(0, np.cumsum(gaps))
+        bases = (codes << _POSITION_BITS) - running[bounds[:-1]]
         beyond = (vocabulary_size + 1) << _POSITION_BITS
         self._keys = np.concatenate([[-beyond], running[1:] + np.repeat(bases, sizes), [beyond]])
         self._sizes = np.zeros(vocabulary_size, np.int64)
