@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+# Labels under which many countries register names, as in co.uk or com.br.
+_REGISTRIES = "ac co com edu go gob gouv gov mil ne net or org".split()
+_DOMAIN = rf"(?:^|\.)([^.]*\.(?:(?:{'|'.join(_REGISTRIES)})\.[a-z]{{2}}|[^.]*))$"
+_IP_ADDRESS = r"^(?:[0-9.]+|\[.*)$"
 
 
 def host_of(address: Column) -> Column:
@@ -12,10 +16,11 @@ def host_of(address: Column) -> Column:
 
 
 def domain_of(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+    """The last two labels of a host, or three under a registry such as ``co.uk``. An IP address is its own domain."""
+    registered = F.when(~host.rlike(_IP_ADDRESS), F.nullif(F.regexp_extract(host, _DOMAIN, 1), F.lit("")))
+    return F.coalesce(registered, host)
 
 
 def suffix_of(host: Column) -> Column:
-    """The last label of a host; empty if it has only one."""
-    return F.regexp_extract(host, r"\.([^.]*)$", 1)
+    """The last label of a host; empty if it has only one or is an IP address."""
+    return F.when(host.rlike(_IP_ADDRESS), "").otherwise(F.regexp_extract(host, r"\.([^.]*)$", 1))

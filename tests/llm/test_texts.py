@@ -37,6 +37,11 @@ def test_parts_of_addresses(frame):
     cases = {
         "HTTPS://me@Blog.Example.DE.:8080/a.b?c#d": ("blog.example.de", "example.de", "de"),
         "//example.org?next=http://other.net": ("example.org", "example.org", "org"),
+        "http://www.example.co.uk/": ("www.example.co.uk", "example.co.uk", "uk"),
+        "http://a.net.example/": ("a.net.example", "net.example", "example"),
+        "http://gov.uk": ("gov.uk", "gov.uk", "uk"),
+        "http://192.0.2.7:81/": ("192.0.2.7", "192.0.2.7", ""),
+        "http://[::ffff:192.0.2.7]/": ("[::ffff:192.0.2.7]", "[::ffff:192.0.2.7]", ""),
         "crawl-7": ("crawl-7", "crawl-7", ""),
         None: ("", "", ""),
     }
