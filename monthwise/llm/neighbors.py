@@ -3,7 +3,8 @@
 Every vector belongs to the cell of its nearest pivot, and the queries of neighbouring cells form groups. A summary
 of each cell gives every query a score that its k-th best must reach. From that follows, per group and cell, how far
 from the pivot a vector must lie to have any chance. Only such vectors are copied to the group, which is then solved
-in shards of bounded size. Where the data has no clusters, nothing can be ruled out and every group meets all of it.
+in shards of bounded size. Where the data has no clusters, little can be ruled out; such groups are merged into the
+largest that a task can hold, so that they share their copies.
 """
 
 import math
@@ -23,7 +24,8 @@ from monthwise.session import materialize
 
 MAX_PIVOTS = 4_096
 QUERIES_PER_GROUP = 2_048
-ROWS_PER_SHARD = 16_384
+# About the most numbers that a task holds of queries, and of candidates.
+TASK_ELEMENTS = 2**22
 
 # The most numbers in the summaries that go to every task, and in one matrix of scores.
 _SUMMARY_ELEMENTS = 2**22
@@ -64,6 +66,8 @@ class VoronoiJoin:
     ``is_query`` and ``is_candidate`` (default: all) choose the two sides, so separate tables can be stacked first.
     Vectors that are null or hold a null take no part, and shorter ones are padded with zeros. Every row stands for
     itself, also where its id is null or repeated: a query skips only its own row.
+
+    Unless ``rows_per_shard`` is given, a shard holds ``TASK_ELEMENTS`` numbers, however long the vectors are.
     """
 
     def __init__(
@@ -74,7 +78,7 @@ class VoronoiJoin:
         *,
         k: int = 10,
         queries_per_group: int = QUERIES_PER_GROUP,
-        rows_per_shard: int = ROWS_PER_SHARD,
+        rows_per_shard: int | None = None,
     ) -> None:
         if k < 1:
             raise ValueError("k must be positive")
@@ -87,17 +91,23 @@ class VoronoiJoin:
         ).where(F.forall("vector", F.isnotnull) & (F.col("asks") | F.col("answers")))
         pivots = _choose_pivots(rows, k)
         placed = materialize(_assign_cells(rows, pivots).withColumn("row", F.monotonically_increasing_id()))
-        cells, askers = _summarize(placed, pivots, k)
+        self._candidates = _without_spare_copies(placed.where("answers"), k + 1)
+        cells = _summarize(self._candidates, pivots, k)
+        askers = _per_cell(placed.where("asks"), len(pivots), "count(*)")[0].astype(np.int64)
 
         # Cells are laid end to end and cut into groups, which packs small cells and splits crowded ones.
         own_cell = F.col("cell").cast("int")
         seat = F.lit(np.cumsum(askers) - askers)[own_cell] + F.pmod(F.xxhash64("row"), F.lit(askers)[own_cell])
         group = F.floor(seat / queries_per_group).alias("group")
-        self._queries = placed.where("asks").select(group, "row", F.col("vec_id").alias("query_id"), "vector")
-        self._candidates = placed.where("answers")
-        groups = max(1, math.ceil(askers.sum() / queries_per_group))
+        queries = placed.where("asks").select(group, "row", F.col("vec_id").alias("query_id"), "vector")
+
+        rows_per_shard = rows_per_shard or max(1, TASK_ELEMENTS // pivots.shape[1])
+        bounds = materialize(_group_bounds(queries, cells, k, max(1, rows_per_shard // queries_per_group)))
+        mergers = materialize(bounds.select("group", "merged").distinct())
+        self._queries = attach(queries, mergers, ["group"]).withColumn("group", F.col("merged"))
+        groups = max(1, mergers.select("merged").distinct().count())
         least_shards = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / groups)
-        self._bounds = materialize(_group_bounds(self._queries, cells, k, rows_per_shard, least_shards))
+        self._bounds = materialize(_merged_bounds(bounds, rows_per_shard, least_shards))
 
     def replicas(self) -> DataFrame:
         """Each candidate once for every ``group`` of queries whose bounds cannot rule it out."""
@@ -157,34 +167,65 @@ def _assign_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return map_batches(rows, run, extended_schema(rows, rows.columns, "cell bigint, distance double, length double"))
 
 
-def _summarize(placed: DataFrame, pivots: np.ndarray, k: int) -> tuple[_Cells, np.ndarray]:
-    """The summaries of the cells, and the number of queries in each."""
-    measures = ("count_if(asks)", "count_if(answers)", "max(if(answers, distance, 0))", "max(if(answers, length, 0))")
-    found = placed.groupBy("cell").agg(*map(F.expr, measures)).toArrow()
-    askers, sizes, radii, lengths = table = np.zeros((len(measures), len(pivots)))
+def _without_spare_copies(candidates: DataFrame, needed: int) -> DataFrame:
+    """Equal vectors tie for every query, so only the ``needed`` with the smallest ids can be in any result.
+
+    Hashes are counted first, so that only the vectors with more copies than that are shuffled.
+    """
+    hashed = candidates.withColumn("hash", F.xxhash64("vector"))
+    common = hashed.groupBy("hash").count().where(F.col("count") > needed)
+    counted = attach(hashed, common, ["hash"], "left").drop("hash")
+    first = _first_of_each(counted.where("count IS NOT NULL"), "vector", F.asc_nulls_last("vec_id"), needed)
+    return counted.where("count IS NULL").unionByName(materialize(first)).drop("count")
+
+
+def _first_of_each(rows: DataFrame, key: str, order: Column, count: int) -> DataFrame:
+    """Spark applies such a limit before the shuffle too, so a hot key sends ``count`` rows per task."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _per_cell(rows: DataFrame, cells: int, *measures: str) -> np.ndarray:
+    """For each aggregate, its value in every cell; 0 in those without rows."""
+    found = rows.groupBy("cell").agg(*map(F.expr, measures)).toArrow()
+    table = np.zeros((len(measures), cells))
     table[:, found["cell"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    central = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    witnesses = placed.where("answers").withColumn("place", central).where(F.col("place") <= k + 1).select("vector")
-    witnesses = _matrix(witnesses.toArrow()["vector"], pivots.shape[1]).astype(np.float64)
-    return _Cells(pivots, sizes, radii, lengths, witnesses), askers.astype(np.int64)
+    return table
+
 
+def _summarize(candidates: DataFrame, pivots: np.ndarray, k: int) -> _Cells:
+    sizes, radii, lengths = _per_cell(candidates, len(pivots), "count(*)", "max(distance)", "max(length)")
+    central = _first_of_each(candidates, "cell", F.asc("distance"), k + 1).select("vector").toArrow()
+    return _Cells(pivots, sizes, radii, lengths, _matrix(central["vector"], pivots.shape[1]).astype(np.float64))
 
-def _group_bounds(queries: DataFrame, cells: _Cells, k: int, rows_per_shard: int, least_shards: int) -> DataFrame:
-    """A row for each group and cell that may hold an answer, with the number of shards that the group needs."""
+
+def _group_bounds(queries: DataFrame, cells: _Cells, k: int, groups_per_merger: int) -> DataFrame:
+    """A row for each group and cell that may hold an answer, with the group that it is ``merged`` into.
+
+    Only groups that need over half of all candidates are merged with others, which at most doubles their arithmetic.
+    """
 
     def bound(group: pa.Table) -> pa.Table:
         vectors = _matrix(group["vector"], cells.pivots.shape[1]).astype(np.float64)
         blocks = _blocks(len(vectors), len(cells.witnesses) + len(cells.pivots))
         least = np.min([cells.least_distances(vectors[block], k) for block in blocks], axis=0)
         needed = np.flatnonzero((cells.sizes > 0) & (least <= cells.radii))
-        shards = max(least_shards, math.ceil(cells.sizes[needed].sum() / rows_per_shard))
-        own = {"group": np.full(len(needed), group["group"][0].as_py()), "shards": np.full(len(needed), shards)}
-        return pa.table(own | {"cell": needed, "least_distance": least[needed]})
+        number, needs_most = group["group"][0].as_py(), 2 * cells.sizes[needed].sum() > cells.sizes.sum()
+        merged = -1 - number // groups_per_merger if needs_most else number
+        own = {"group": np.full(len(needed), number), "merged": np.full(len(needed), merged)}
+        return pa.table(own | {"cell": needed, "size": cells.sizes[needed], "least_distance": least[needed]})
 
-    fields = "group bigint, shards bigint, cell bigint, least_distance double"
+    fields = "group bigint, merged bigint, cell bigint, size double, least_distance double"
     return queries.select("group", "vector").groupBy("group").applyInArrow(bound, fields)
 
 
+def _merged_bounds(bounds: DataFrame, rows_per_shard: int, least_shards: int) -> DataFrame:
+    """The loosest bound of each merged ``group`` and ``cell``, with the number of ``shards`` that the group needs."""
+    cells = bounds.groupBy(F.col("merged").alias("group"), "cell", "size")
+    shards = F.greatest(F.ceil(F.sum("size").over(Window.partitionBy("group")) / rows_per_shard), F.lit(least_shards))
+    return cells.agg(F.min("least_distance").alias("least_distance")).withColumn("shards", shards).drop("size")
+
+
 def _best_in_shard(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     asked, offered = _matrix(queries["query"]), _matrix(candidates["vector"])

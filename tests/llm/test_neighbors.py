@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from monthwise.llm import neighbors
 from monthwise.llm.neighbors import VoronoiJoin, quantize
 from tests.support import rows
 
@@ -54,6 +55,27 @@ def test_clustered_vectors_are_copied_to_few_groups(frame, either_join):
     assert replicas.count() < 0.3 * 12 * vectors.count()
 
 
+def test_groups_that_can_rule_out_little_share_their_copies(frame):
+    vectors = frame(VECTORS, *enumerate(SHAPES["shapeless"](np.random.default_rng(3)).astype(np.int64).tolist()))
+    replicas = VoronoiJoin(vectors, F.col("vec_id") % 2 == 0, queries_per_group=10, rows_per_shard=100).replicas()
+    assert replicas.select("group").distinct().count() == 2
+    assert replicas.count() <= 2 * vectors.count()
+
+
+def test_a_common_vector_is_copied_only_as_often_as_it_can_be_returned(frame, either_join):
+    vectors = [(n, [9, 9] if n % 3 else [n % 7, n % 5 + n // 35]) for n in reversed(range(105))]
+    join = VoronoiJoin(frame(VECTORS, *vectors, (None, [9, 9])), F.col("vec_id") % 2 == 0, k=3)
+    assert rows(join.replicas().where("vector = array(9L, 9L)"), "vec_id") == [(1,), (2,), (4,), (5,)]
+    assert rows(join.top_k()) == brute_force(vectors, lambda vec_id: vec_id % 2 == 0, 3)
+
+
+def test_longer_vectors_make_shards_of_fewer_rows(frame, monkeypatch):
+    monkeypatch.setattr(neighbors, "TASK_ELEMENTS", 1_000)
+    vectors = frame(VECTORS, *enumerate(np.random.default_rng(4).integers(-99, 99, (600, 100)).tolist()))
+    shards = VoronoiJoin(vectors, F.col("vec_id") == 0).replicas().groupBy("group", "shard").count()
+    assert shards.agg(F.max("count")).first()[0] * 100 <= 3 * 1_000
+
+
 def test_odd_rows(frame):
     odd = [(0, [2, 1]), (0, [2, 1]), (1, None), (2, [9, None]), (3, []), (4, [1, 0, 7]), (None, [1])]
     vectors = frame(f"{VECTORS}, row int, cell int, score int", *((*row, 0, 0, 0) for row in odd))
