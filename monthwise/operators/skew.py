@@ -21,6 +21,10 @@ MAX_HOT_KEYS = 5_000
 MAX_BROADCAST_ROWS = 500_000
 # Key weights are estimated from a share of the rows in which a barely hot key shows up about this often.
 _SIGHTINGS = 100
+# A Bloom filter's rows are two numbers, so this many weigh about as much as one row of a broadcast table.
+_WORDS_PER_ROW = 4
+# Keys to a 64-bit word of a Bloom filter. With the fewest, under 2% of other keys pass; with the most, a quarter.
+_FEWEST_PER_WORD, _MOST_PER_WORD = 4, 20
 
 
 @dataclass(frozen=True)
@@ -146,15 +150,39 @@ def split_by_size(
     return rows.join(oversized, list(keys), "left_anti"), large
 
 
+def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the stored ``table``, and those whose key surely is not. Neither is shuffled.
+
+    Only a Bloom filter of bounded size is broadcast, which serves 80 times as many keys as may be broadcast themselves.
+    With more keys than that, or keys of another type than those of ``rows``, no row is ruled out.
+    """
+    hashed, most_words = F.xxhash64(*on), _WORDS_PER_ROW * MAX_BROADCAST_ROWS
+    keys = table.agg(F.approx_count_distinct(hashed)).first()[0]
+    if keys >= _MOST_PER_WORD * most_words or rows.select(*on).dtypes != table.select(*on).dtypes:
+        return rows, rows.limit(0)
+    # The lowest 18 bits of a hash choose three bits of a word, and the others choose the word.
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    word = F.shiftrightunsigned(hashed, 18) % min(most_words, keys // _FEWEST_PER_WORD + 1)
+    words = F.broadcast(materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def keep_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str], only_if_cheap: bool = False) -> DataFrame:
     """Keep the rows whose key is in the stored table ``wanted``; without a shuffle if a count shows it to be small.
 
-    With ``only_if_cheap`` a large one drops nothing, which suits callers whose later join drops those rows anyway.
+    Otherwise only the rows that ``sift`` lets pass are joined. With ``only_if_cheap`` all of those stay, which suits
+    callers whose later join drops the unwanted ones anyway.
     """
     keys = wanted.select(*on).distinct()
     if wanted.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(keys), list(on), "left_semi")
-    return rows if only_if_cheap else lookup(rows, keys, on, "left_semi")
+    likely, _ = sift(rows, wanted, on)
+    return likely if only_if_cheap else lookup(likely, keys, on, "left_semi")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys) -> DataFrame:

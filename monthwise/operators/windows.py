@@ -83,7 +83,8 @@ def within_reach(
 ) -> DataFrame:
     """Drop, without a shuffle, the events that no window of the ``requests`` in ``months`` holds.
 
-    The span of the requests always reaches the scan. Their clients are checked only if a count shows them to be few.
+    The span of the requests always reaches the scan. If a count shows them to be too many to broadcast, a Bloom filter
+    of their clients stands in for them, and some events stay that no window holds.
     """
     report = month_index("report_next_end")
     asked = requests.where(within("report_next_end", months))
@@ -92,7 +93,7 @@ def within_reach(
         return events.limit(0)
     events = reachable(events, Months(month_name(first), month_name(last)), length)
     if size > skew.MAX_BROADCAST_ROWS:
-        return events
+        return skew.sift(events, asked, ["client_id"])[0]
     wanted = F.broadcast(asked.select(F.col("client_id").alias("_client"), report.alias("_report")))
     month, soonest, latest = window_reach(length, bounds)
     reaches = (F.col("client_id") == F.col("_client")) & (F.col("_report") - month).between(soonest, latest)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from monthwise.months import Months
-from monthwise.operators.skew import HOT_KEY_SETTING
+from monthwise.operators import skew
 from monthwise.plans import dialogs, geo
 from monthwise.sources.tables import Outputs
 from tests.awkward_tables import write_awkward_tables, write_table
@@ -26,7 +26,7 @@ def test_each_geo_event_is_shuffled_once(spark, folder, job, hot_rows):
     write_table(folder / "feature_requests.parquet", "feature_requests", [(c, "2022-07-31") for c in set(clients)])
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(HOT_KEY_SETTING, hot_rows)
+    session.conf.set(skew.HOT_KEY_SETTING, hot_rows)
     stages = measured_stages(session, lambda: job(session, folder).collect())
     from_event_scans = sum(stage.rows_shuffled for stage in stages if stage.rows_read == len(events))
     assert len(events) <= from_event_scans <= len(events) + len(set(clients)) + 1
@@ -37,10 +37,13 @@ def test_each_geo_event_is_shuffled_once(spark, folder, job, hot_rows):
     [(dialogs.dialog_topic_features, "prototype_similarity"), (dialogs.dialog_chunk_features, "chunk_stats")],
     ids=["topics", "chunks"],
 )
-def test_one_month_scores_only_the_dialogs_that_reach_it(spark, folder, tmp_path, monkeypatch, job, measure):
+@pytest.mark.parametrize("limit", [1_000, 2], ids=["broadcast", "sifted"])
+def test_one_month_scores_only_the_dialogs_that_reach_it(spark, folder, tmp_path, monkeypatch, job, measure, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
     timed = [(client, datetime(2022, month, 9), [1.0] * 768) for client in "abc" for month in range(1, 13)]
     write_table(folder / "dialogs.parquet", "dialogs", [*timed, ("c", None, [1.0] * 768), ("c", timed[0][1], [1.0])])
-    write_table(folder / "feature_requests.parquet", "feature_requests", [("a", "2022-10-31"), ("b", "2022-09-30")])
+    requests = [("b", "2022-09-30"), *((client, "2022-10-31") for client in ("a", "silent", "absent"))]
+    write_table(folder / "feature_requests.parquet", "feature_requests", requests)
     original, scored = getattr(dialogs, measure), []
 
     def watched(given, **options):

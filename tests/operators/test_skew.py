@@ -104,3 +104,25 @@ def test_wanted_keys_beyond_the_limit_are_joined_or_ignored(skewed, monkeypatch,
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
     wanted = skewed.sparkSession.sql("SELECT 'hot' AS client_id")
     assert skew.keep_wanted(skewed, wanted, ["client_id"], only_if_cheap).count() == kept
+
+
+@pytest.mark.parametrize(("limit", "strays"), [(1_000, 0.02), (30, 0.25), (20, 1)], ids=["roomy", "full", "too small"])
+def test_sifting_loses_no_listed_row_and_lets_few_others_pass(spark, monkeypatch, limit, strays):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    table = spark.range(20_000)
+    likely, others = skew.sift(table, table.where("id % 10 = 0"), ["id"])
+    assert rows(likely.union(others)) == rows(table)
+    assert others.where("id % 10 = 0").isEmpty()
+    assert likely.count() <= 2_000 + strays * 18_000
+    assert "hashpartitioning" not in physical_plan(likely.union(others))
+
+
+def test_keys_that_would_hash_differently_are_not_sifted(spark):
+    likely, others = skew.sift(spark.range(100), spark.range(50).selectExpr("int(id) AS id"), ["id"])
+    assert (likely.count(), others.count()) == (100, 0)
+
+
+def test_sifted_rows_are_then_joined_exactly(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    wanted = skewed.sparkSession.range(60).selectExpr("if(id = 0, 'hot', string(nullif(id, 1))) AS client_id")
+    assert rows(skew.keep_wanted(skewed, wanted, ["client_id"])) == rows(skewed.join(wanted, "client_id", "left_semi"))
