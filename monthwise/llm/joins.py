@@ -1,4 +1,8 @@
-"""Bringing verdicts back to documents, so that texts are shuffled only when the verdicts are too many to broadcast."""
+"""Bringing verdicts back to documents, and moving as few texts as possible.
+
+Few verdicts are broadcast. With more, a Bloom filter clears most other documents where they lie, and only the rest are
+shuffled. Only with too many verdicts even for that filter is every text shuffled, once.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from monthwise.operators import skew
 from monthwise.session import materialize
 
-# Hashes are never null. The id comes first, so that looking for hot keys reads no text.
+# Hashes are never null. The id comes first, so that sifting and looking for hot keys hash no text.
 _KEY = ["id_hash", "text_hash"]
 
 
@@ -51,4 +55,9 @@ def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
         return [part.alias(name) for part, name in zip([F.xxhash64(own["id"]), own["hash"]], _KEY)]
 
     keyed = docs.select(*key(identity()), F.struct("*").alias("row"))
-    return attach(keyed, listed.select(*key(F.col("doc_id"))).distinct(), _KEY, how)
+    keys = materialize(listed.select(*key(F.col("doc_id"))).distinct())
+    if fits_broadcast(keys):
+        return keyed.join(F.broadcast(keys), _KEY, how)
+    suspects, cleared = skew.sift(keyed, keys, _KEY[:1])
+    matched = skew.lookup(suspects, keys, _KEY, how)
+    return matched.unionByName(cleared) if how == "left_anti" else matched
