@@ -27,12 +27,14 @@ _ENDS |= {"tr": {"tr", "td", "th"}, "body": {"head"}}
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?!\s*/>).*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
       | <[!?][^>]*>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
+_TITLE = re.compile(r"<title(?:\s[^<>]*)?>([^<]*)", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _TELLING = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
@@ -72,6 +74,7 @@ class Page:
     """
 
     def __init__(self, html: str, seed: int = 0, unread_names: frozenset[str] = frozenset()) -> None:
+        html = _LONG_REFERENCE.sub(r"&#\1", html)
         self.title = " ".join(unescape(title[1]).split()) if (title := _TITLE.search(html)) else ""
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []

@@ -34,12 +34,18 @@ def unmarked_page(*paragraphs, visit=0):
         ("<p title='a > b' class=x>one<P>two<ul><li>three<li>four</ul>five", ["one", "two", "three", "four", "five"]),
         ("<b><p>a</b>b</p></i></div>c<a href=", ["ab", "c"]),
         ('a<svg/>b<svg><text>x</text></svg><p hidden>x<p style="display: none">x</p>c<script>x', ["ab", "c"]),
+        ("<svg><title/><style /></svg><p>story", ["story"]),
+        pytest.param(f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};", ["\ufffd A \ufffd"], id="long references"),
     ],
 )
 def test_blocks_of_awkward_markup(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+def test_a_title_may_have_attributes():
+    assert Page('<title data-managed="true">A &amp;\n B</title>').title == "A & B"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_subtrees_nest_whatever_the_markup(pieces):
