@@ -35,7 +35,7 @@ def unmarked_page(*paragraphs, visit=0):
         ("<b><p>a</b>b</p></i></div>c<a href=", ["ab", "c"]),
         ('a<svg/>b<svg><text>x</text></svg><p hidden>x<p style="display: none">x</p>c<script>x', ["ab", "c"]),
         ("<svg><title/><style /></svg><p>story", ["story"]),
-        pytest.param(f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};", ["\ufffd A \ufffd"], id="long references"),
+        pytest.param(f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};", ["\ufffd A \ufffd"], id="long numbers"),
     ],
 )
 def test_blocks_of_awkward_markup(html, blocks):
