@@ -21,3 +21,17 @@ def test_held_results_do_not_keep_alive_what_they_were_cut_from(spark, monkeypat
     alive = [row["alive"] for row in batches.map_batches(spark.range(1).coalesce(1), run, "alive bigint").collect()]
     assert len(alive) == 30
     assert max(alive) <= 3
+
+
+def test_held_results_do_not_pile_up_in_memory(spark, monkeypatch):
+    def run(given):
+        list(given)
+        at_first = pa.total_allocated_bytes()
+        for _ in range(20):
+            yield pa.record_batch({"held": pa.repeat(pa.total_allocated_bytes() - at_first, 2**17)})
+
+    monkeypatch.setattr(batches, "UNIX_SOCKET_SETTING", "spark.monthwise.neverSet")
+    results = batches.map_batches(spark.range(1).coalesce(1), run, "held bigint")
+    count, most = results.selectExpr("count(*)", "max(held)").first()
+    assert count == 20 * 2**17
+    assert most < 4 * 2**20
