@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import shift_months
 from monthwise.months import ALL_MONTHS, KEY, Months
 from monthwise.operators.relational import top_per_group
-from monthwise.operators.skew import NO_HOT_KEYS, HotKeys, lookup, with_group_totals
+from monthwise.operators.skew import NO_HOT_KEYS, TASK_ROWS, HotKeys, gather, lookup, with_group_totals
 from monthwise.operators.windows import (
     HALF_YEAR,
     MONTH,
@@ -75,11 +75,14 @@ def half_year_visits(
         .groupBy("client_id", *window_reach(HALF_YEAR, bounds), *(f"geohash_{level}" for level in levels))
         .agg((F.sum(weight) if weight else F.count("*")).alias("events"))
     )
-    return (
-        by_level(fan_out(monthly, months, requests, hot), levels)
-        .groupBy(*CLIENT_LEVEL, "cell")
-        .agg(F.sum("events").alias("freq"), F.expr("sum(if(in_month, events, 0)) AS month_freq"))
-    )
+    if hot.alone:
+        # Hot clients are shared out by cell first, so that the copies for each report month are never shuffled.
+        cells = gather(by_level(monthly, levels), "client_id", "geo_level", "cell", tasks=hot.hot_rows / TASK_ROWS)
+        copies = fan_out(cells, months, requests, hot)
+    else:
+        copies = by_level(fan_out(monthly, months, requests, hot), levels)
+    sums = "sum(events) AS freq", "sum(if(in_month, events, 0)) AS month_freq"
+    return copies.groupBy(*CLIENT_LEVEL, "cell").agg(*map(F.expr, sums))
 
 
 def window_purchases(labels: DataFrame, months: Months = ALL_MONTHS, bounds: Bounds = "calendar") -> DataFrame:

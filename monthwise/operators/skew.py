@@ -6,7 +6,7 @@ processed: every row is used, and the results are the same whichever keys it lis
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ HOT_KEY_ROWS = 50_000
 # Only the heaviest keys are listed. Any other holds under 1/5,000 of the rows and takes the ordinary path.
 MAX_HOT_KEYS = 5_000
 MAX_BROADCAST_ROWS = 500_000
+# The events that one task takes, where each may be copied to every level and to every month of a half-year.
+TASK_ROWS = 200_000
 # Key weights are estimated from a share of the rows in which a barely hot key shows up about this often.
 _SIGHTINGS = 100
 # A Bloom filter's rows are two numbers, so this many weigh about as much as one row of a broadcast table.
@@ -29,10 +31,16 @@ _FEWEST_PER_WORD, _MOST_PER_WORD = 4, 20
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of one column, each with the number of tasks that should share its rows."""
+    """The heavy values of one column, each with the number of tasks that should share its rows.
+
+    ``hot_rows`` and ``other_rows`` are estimates. With ``alone``, the rows at hand are known to have no other keys.
+    """
 
     column: str = "client_id"
     ways: Mapping[Hashable, int] = field(default_factory=dict)
+    hot_rows: int = 0
+    other_rows: int = 0
+    alone: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, column: str = "client_id") -> "HotKeys":
@@ -40,11 +48,15 @@ class HotKeys:
         limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
         bar = min(limit, _SIGHTINGS)
         seen = rows.select(F.col(column).alias("key")).sample(bar / limit, seed=0).groupBy("key").count()
-        heaviest = seen.where(f"count > {bar}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        pooled = seen.groupBy(F.expr(f"count > {bar} AS is_hot"), F.expr(f"if(count > {bar}, key, NULL) AS key"))
+        weighed = pooled.agg(F.sum("count").alias("count")).orderBy("is_hot", F.desc("count")).take(MAX_HOT_KEYS + 1)
+        heaviest = dict([(key, count) for is_hot, key, count in weighed if is_hot][:MAX_HOT_KEYS])
         most_useful = 4 * shuffle_partitions(rows.sparkSession)
-        tasks = {key: min(count / bar, most_useful) for key, count in heaviest}
+        tasks = {key: min(count / bar, most_useful) for key, count in heaviest.items()}
         # Powers of two keep the expression in ``spread`` short, however many keys there are.
-        return cls(column, {key: 2 ** math.ceil(math.log2(needed)) for key, needed in tasks.items()})
+        ways = {key: 2 ** math.ceil(math.log2(needed)) for key, needed in tasks.items()}
+        others = sum(count for is_hot, _, count in weighed if not is_hot)
+        return cls(column, ways, sum(heaviest.values()) * limit // bar, others * limit // bar)
 
     def __bool__(self) -> bool:
         return bool(self.ways)
@@ -84,30 +96,39 @@ class LargeGroups:
     largest: int
 
 
-def gather(rows: DataFrame, *keys: str, in_order: bool = False) -> DataFrame:
+def gather(rows: DataFrame, *keys: str, in_order: bool = False, tasks: float = 0) -> DataFrame:
     """Bring each key's rows together for work that multiplies them; with ``in_order``, in ranges of keys.
 
-    Spark merges partitions by their size *before* that work. Where that could only leave cores idle, an explicit
-    count stops it.
+    Spark merges partitions by their size *before* that work. Where that could only leave cores idle, or the work needs
+    more ``tasks`` than there are cores to fit in memory, an explicit count stops it.
     """
     repartition = rows.repartitionByRange if in_order else rows.repartition
-    partitions = shuffle_partitions(rows.sparkSession)
-    if partitions <= rows.sparkSession.sparkContext.defaultParallelism:
-        return repartition(partitions, *keys)
+    partitions, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    if partitions <= cores or tasks > cores:
+        # With fewer partitions than the session's, a later join would shuffle the rows again.
+        return repartition(max(partitions, math.ceil(tasks)), *keys)
     return repartition(*keys)
 
 
 def per_client(
-    events: DataFrame, build: Callable[[DataFrame, HotKeys], DataFrame], hot: HotKeys | None = None
+    events: DataFrame,
+    build: Callable[[DataFrame, HotKeys], DataFrame],
+    hot: HotKeys | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Run ``build``, whose groupings and joins all include ``client_id``, in the way that suits each client.
 
     An ordinary client's few rows lie scattered over the input, so there is little to combine. They are gathered
-    once, and Spark needs no other shuffle for them. Hot clients are never gathered: each of their aggregates
-    combines before its own shuffle, and ``build`` is told who they are so that it can salt its joins.
+    once, about ``task_rows`` to a task at most, and Spark needs no other shuffle for them. Hot clients are never
+    gathered: each of their aggregates combines before its own shuffle, and ``build`` is told who they are so that its
+    joins leave their rows spread out.
     """
     hot = HotKeys.find(events) if hot is None else hot
-    return hot.branch(events, lambda rows: build(gather(rows, "client_id"), NO_HOT_KEYS), lambda rows: build(rows, hot))
+    return hot.branch(
+        events,
+        lambda rows: build(gather(rows, "client_id", tasks=hot.other_rows / task_rows), NO_HOT_KEYS),
+        lambda rows: build(rows, replace(hot, alone=True)),
+    )
 
 
 def lookup(
@@ -116,11 +137,13 @@ def lookup(
     """Join possibly skewed ``rows`` to a ``table`` with one row per key (inner, left, semi or anti).
 
     The rows of hot keys are salted, and only their table rows are copied. Without ``hot``, the first join
-    column of ``rows`` is weighed.
+    column of ``rows`` is weighed. Where hot keys are ``alone``, their few table rows are broadcast instead.
     """
     hot = HotKeys.find(rows, on[0]) if hot is None else hot
     if not hot:
         return rows.join(table, list(on), how)
+    if hot.alone and list(on) == [hot.column]:
+        return rows.join(F.broadcast(table.where(F.col(hot.column).isin(list(hot.ways)))), list(on), how)
     # Unlike a hash, the partition number also parts identical rows. A retried task gets the same one.
     salted = rows.withColumn("_salt", F.spark_partition_id() % hot.spread())
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.spread() - 1)))
@@ -186,8 +209,11 @@ def keep_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str], only_if_c
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys) -> DataFrame:
-    """Add aggregates of each row's group: by a window, or by a salted join if some groups are hot."""
+    """Add aggregates of each row's group: by a window, or by a salted join if some groups are hot.
+
+    The totals of hot keys that are ``alone`` are broadcast, so such a key should have few groups, such as its months.
+    """
     if not hot:
         return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup(rows, groups, keys, "inner", hot)
+    return rows.join(F.broadcast(groups), list(keys)) if hot.alone else lookup(rows, groups, keys, "inner", hot)

@@ -138,8 +138,11 @@ def geo_top_five_cells(
     spark: SparkSession, inputs: InputsOrFolder, *, months: Months = FEATURE_MONTHS, count: int = 5
 ) -> DataFrame:
     """Each client's most visited cells of the last half-year, and the share of all visits they account for."""
-    events = load(spark, inputs, "geo_events")
-    best = per_client(events, lambda own, hot: geo.top_cells(geo.half_year_visits(own, months), count, hot))
+
+    def ranked(events: DataFrame, hot: HotKeys) -> DataFrame:
+        return geo.top_cells(geo.half_year_visits(events, months, hot=hot), count, hot)
+
+    best = per_client(load(spark, inputs, "geo_events"), ranked)
     return best.select("geo_level", *KEY, "cell_rank", "cell", "freq", "prc_use", "cum_prc_use")
 
 
@@ -178,7 +181,7 @@ def geo_halfyear_cell_enrichment(
     bought = purchases(spark, inputs)
 
     def labelled_visits(own: DataFrame, hot: HotKeys) -> DataFrame:
-        return geo.join_visitor_labels(geo.half_year_visits(own, months, geo.COARSE), bought, hot)
+        return geo.join_visitor_labels(geo.half_year_visits(own, months, geo.COARSE, hot=hot), bought, hot)
 
     visits = materialize(per_client(known, labelled_visits))
     last_month = visits.where("month_freq > 0").withColumn("freq", F.col("month_freq"))
@@ -253,4 +256,4 @@ def _busy_cells(visits: DataFrame) -> HotKeys:
 
 def _coarse_profile(events: DataFrame, months: Months) -> DataFrame:
     known = events.where("geohash_4 IS NOT NULL")
-    return per_client(known, lambda own, _: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE)))
+    return per_client(known, lambda own, hot: geo.visit_profile(geo.half_year_visits(own, months, geo.COARSE, hot=hot)))
