@@ -1,5 +1,6 @@
 """A Python worker needs no more memory for a large task than for a small one."""
 
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -35,3 +36,16 @@ def test_held_results_do_not_pile_up_in_memory(spark, monkeypatch):
     count, most = results.selectExpr("count(*)", "max(held)").first()
     assert count == 20 * 2**17
     assert most < 4 * 2**20
+
+
+def test_large_described_rows_are_converted_a_few_at_a_time(spark):
+    def describe(_):
+        tracemalloc.start()
+        for _ in range(40):
+            yield {"shape": bytes(2**20), "held": tracemalloc.get_traced_memory()[0]}
+        tracemalloc.stop()
+
+    described = batches.map_groups(spark.range(1), ["id"], [], describe, "shape binary, held bigint")
+    count, most = described.selectExpr("count(*)", "max(held)").first()
+    assert count == 40
+    assert most < 16 * 2**20
