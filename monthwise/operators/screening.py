@@ -4,19 +4,71 @@ Both measures are exact. They work on counts per feature and distinct value, so
 values of one feature are put in order by many tasks. Values compare after rounding to 32-bit floats; NaN is missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from monthwise.functions.columns import quoted
+from monthwise.functions.matrices import to_matrix
 from monthwise.months import KEY
+from monthwise.operators.batches import key_runs, map_batches, small_batches
 from monthwise.operators.ordering import running_total
 from monthwise.operators.relational import union_all
-from monthwise.session import materialize, small_table
+from monthwise.operators.skew import gather
+from monthwise.session import collect_bounded, materialize, small_table
 from monthwise.sources.schemas import TARGETS
 
+# The most values that one task sorts.
+_SLICE_VALUES = 4_000_000
+_MAX_SLICE_TOTALS = 5_000_000
+
+
+class _OrderedValues:
+    """How often each feature takes each value among each ``_kind`` of row, sorted into slices and stored.
+
+    Features are numbered through all ``tables``, and ``totals`` counts their values by number and kind.
+    ``size`` is an upper bound on the number of values.
+    """
+
+    def __init__(self, tables: Sequence[DataFrame], kinds: int, size: int) -> None:
+        starts = np.cumsum([0, *(len(feature_names(table.drop("_kind"))) for table in tables)]).tolist()
+        counts = union_all([_count_values(table, start, kinds) for table, start in zip(tables, starts)])
+        ranged = gather(counts, "number", "value", in_order=True, tasks=size / _SLICE_VALUES)
+        ordered = ranged.sortWithinPartitions("number", "value")
+        self._counts = materialize(ordered.withColumn("slice", F.spark_partition_id()))
+
+        sums = self._counts.groupBy("number", "slice", "kind").agg(F.sum("n").alias("n"))
+        sums = collect_bounded(sums, _MAX_SLICE_TOTALS, "slice totals").sort_by("slice")
+        self.totals = np.zeros((starts[-1], kinds), np.int64)
+        self._before = {}
+        for number, place, kind, n in zip(*sums.to_pydict().values()):
+            self._before.setdefault((number, place), self.totals[number].copy())
+            self.totals[number, kind] += n
+
+    def scan(self, measure: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        """A ``result`` per feature ``number`` and ``place`` in the array that ``measure`` makes of each run of values.
+
+        It is given the number and, by distinct value and kind, the counts at that value and those up to it inclusive.
+        """
+        before, kinds = self._before, self.totals.shape[1]
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for head, pieces in groupby(key_runs(small_batches(batches, kinds), ["number", "slice"]), itemgetter(0)):
+                number, so_far = head["number"], before[head["number"], head["slice"]]
+                for counts in _by_value((piece for _, piece in pieces), kinds):
+                    running = so_far + counts.cumsum(axis=0)
+                    results, so_far = measure(number, counts, running), running[-1]
+                    places = np.arange(len(results), dtype=np.int32)
+                    yield pa.record_batch({"number": np.full_like(places, number), "place": places, "result": results})
+
+        return map_batches(self._counts, run, "number int, place int, result double")
+
 
 def feature_names(table: DataFrame) -> list[str]:
     """The numeric columns, apart from the labels."""
@@ -33,22 +85,30 @@ def single_feature_auc(labelled: DataFrame, blocks: Sequence[DataFrame]) -> Data
     if len(set(names)) < len(names):
         raise ValueError("Some feature is in more than one block")
     labelled = materialize(labelled.select(*KEY, *TARGETS))
-    values = union_all([_unpivot(block.drop(*TARGETS).join(labelled, KEY), names, TARGETS) for block in blocks])
-    counts = values.where("value IS NOT NULL").groupBy("number", "value")
-    counts = materialize(counts.agg(F.count("*").alias("n"), *(F.sum(target).alias(target) for target in TARGETS)))
-
-    # The ranks are the same for all products. Rows that tie share the middle of their ranks.
-    ranked = running_total(counts, ["number"], ["value"], "n").withColumn("rank", F.expr("running - (n - 1) / 2"))
-    every_feature = small_table(labelled.sparkSession, [{"number": n} for n in range(len(names))], "number int")
-    by_product = union_all([ranked, every_feature]).select("*", F.posexplode(F.array(*TARGETS)).alias("place", "hits"))
-    sums = "nvl(sum(hits), 0) AS positives", "nvl(sum(n - hits), 0) AS negatives", "sum(hits * rank) AS ranks"
-    return by_product.groupBy("number", "place").agg(*map(F.expr, sums)).select(
-        F.lit(names)[F.col("number")].alias("feature"),
-        F.expr("place + 1 AS product"),
+    size = labelled.count()
+    # A row's kind has one bit per product bought.
+    kind = " + ".join(f"if({target} = 1, {2**place}, 0)" for place, target in enumerate(TARGETS))
+    bought = np.arange(2 ** len(TARGETS))[:, None] >> np.arange(len(TARGETS)) & 1
+    tables = [block.drop(*TARGETS).join(labelled.selectExpr(*KEY, f"{kind} AS _kind"), KEY) for block in blocks]
+    values = _OrderedValues(tables, len(bought), sum(min(b.count(), size) * len(feature_names(b)) for b in blocks))
+
+    def pairs_won(_: int, counts: np.ndarray, running: np.ndarray) -> np.ndarray:
+        return ((counts @ bought.astype(float)) * ((running - counts / 2) @ (1 - bought))).sum(axis=0)
+
+    sizes = [
+        {"feature": name, "number": number, "place": place, "positives": hits, "negatives": int(own.sum()) - hits}
+        for number, (name, own) in enumerate(zip(names, values.totals))
+        for place, hits in enumerate((own @ bought).tolist())
+    ]
+    fields = "feature string, number int, place int, positives bigint, negatives bigint"
+    won = values.scan(pairs_won).groupBy("number", "place").agg(F.sum("result").alias("won"))
+    return small_table(labelled.sparkSession, sizes, fields).join(won, ["number", "place"], "left").selectExpr(
+        "feature",
+        "place + 1 AS product",
         "positives",
         "negatives",
-        F.expr(f"{labelled.count()} - positives - negatives AS missing"),
-        F.expr("try_divide(ranks - positives * (positives + 1D) / 2, double(positives) * negatives) AS auc"),
+        f"{size} - positives - negatives AS missing",
+        "try_divide(won, double(positives) * negatives) AS auc",
     )
 
 
@@ -98,3 +158,38 @@ def _unpivot(table: DataFrame, names: list[str], kept: Sequence[str]) -> DataFra
     values = ", ".join(f"nanvl(float({quoted(name)}), float(NULL))" for name in own)
     long = table.selectExpr(*kept, f"posexplode(CAST(array({values}) AS array<float>)) AS (number, value)")
     return long.withColumn("number", F.col("number") + (names.index(own[0]) if own else 0))
+
+
+def _count_values(table: DataFrame, first_number: int, kinds: int) -> DataFrame:
+    """Each batch's rows (``n``) per feature ``number``, known ``value`` and ``kind``. There is no shuffle."""
+    names = feature_names(table.drop("_kind"))
+    width = len(names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, max(width, 1)):
+            # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
+            values = (to_matrix(batch["values"], width) + 0.0).astype(np.float32)
+            groups = np.arange(width) * kinds + batch["_kind"].to_numpy()[:, None]
+            codes, counts = np.unique((groups << 32 | values.view(np.uint32))[~np.isnan(values)], return_counts=True)
+            number, kind = np.divmod((codes >> 32).astype(np.int32), kinds)
+            value = codes.astype(np.uint32).view(np.float32)
+            yield pa.record_batch({"number": first_number + number, "value": value, "kind": kind, "n": counts})
+
+    floats = ", ".join(f"float({quoted(name)})" for name in names)
+    rows = table.selectExpr("_kind", f"CAST(array({floats}) AS array<float>) AS values")
+    return map_batches(rows, run, "number int, value float, kind int, n bigint")
+
+
+def _by_value(pieces: Iterable[pa.RecordBatch], kinds: int) -> Iterator[np.ndarray]:
+    """One feature's sorted counts as matrices of distinct values by kinds. No value is split between two of them."""
+    last_value, last_counts = np.nan, np.zeros(kinds, np.int64)
+    for piece in pieces:
+        values = np.append(last_value, piece["value"].to_numpy())
+        rows = np.cumsum(values[1:] != values[:-1])
+        counts = np.zeros((rows[-1] + 1, kinds), np.int64)
+        counts[0] = last_counts
+        np.add.at(counts, (rows, piece["kind"].to_numpy()), piece["n"].to_numpy())
+        last_value, last_counts = values[-1], counts[-1]
+        if rows[-1]:
+            yield counts[:-1]
+    yield last_counts[None]

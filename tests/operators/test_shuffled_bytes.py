@@ -33,3 +33,13 @@ def test_versions_whose_totals_tell_nothing(frame):
     old, new = (frame(schema, *((name, date(2022, 5, 31), pair[n]) for name, pair in pairs.items())) for n in (0, 1))
     statuses = rows(compare_versions(old, new), "client_id", "status")
     assert statuses == [("moved null", "changed"), ("same null", "same"), ("unbounded", "same")]
+
+
+def test_screening_shuffles_each_value_once(spark):
+    table = spark.range(20_000).selectExpr(
+        *CLIENT_IN_MAY, *(f"id % 2 AS {target}" for target in TARGETS), *(f"id AS x{n}" for n in range(10))
+    )
+    found = []
+    stages = measured_stages(spark, lambda: found.extend(rows(screening.single_feature_auc(table, [table]), "auc")))
+    assert found == [(0.50005,)] * 40
+    assert sum(stage.rows_shuffled for stage in stages) < 1.5 * 10 * 20_000

@@ -34,3 +34,8 @@ def tasks(table) -> list[int]:
 def test_half_year_visits_of_ordinary_and_of_hot_clients_are_shared_out(events):
     best = per_client(events, lambda own, hot: geo.top_cells(geo.half_year_visits(own, hot=hot), 5, hot))
     assert tasks(best) == pytest.approx([5, 15], abs=1)
+
+
+def test_a_task_takes_few_events_whose_elements_each_make_a_group(events):
+    scored = events.where("geohash_4 < 130000 AND client_id != 'roamer'").selectExpr("*", "array(1D, 2D) AS scores")
+    assert tasks(window_stats(scored, "scores")) == pytest.approx([20], abs=5)
