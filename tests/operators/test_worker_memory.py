@@ -49,3 +49,9 @@ def test_large_described_rows_are_converted_a_few_at_a_time(spark):
     count, most = described.selectExpr("count(*)", "max(held)").first()
     assert count == 40
     assert most < 16 * 2**20
+
+
+def test_a_batch_of_long_vectors_makes_small_matrices():
+    pieces = list(batches.small_batches([pa.record_batch({"id": range(10_000)})], 768))
+    assert sum(map(len, pieces)) == 10_000
+    assert max(map(len, pieces)) * 768 * 8 <= 4 * 2**20
