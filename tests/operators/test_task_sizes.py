@@ -39,3 +39,9 @@ def test_half_year_visits_of_ordinary_and_of_hot_clients_are_shared_out(events):
 def test_a_task_takes_few_events_whose_elements_each_make_a_group(events):
     scored = events.where("geohash_4 < 130000 AND client_id != 'roamer'").selectExpr("*", "array(1D, 2D) AS scores")
     assert tasks(window_stats(scored, "scores")) == pytest.approx([20], abs=5)
+
+
+def test_a_hot_clients_visits_are_not_sorted_to_meet_their_totals(events):
+    shares = per_client(events, lambda own, hot: geo.client_cell_share(geo.month_visits(own), hot))
+    assert tasks(shares) == pytest.approx([15], abs=1)
+    assert "SortMergeJoin" not in physical_plan(shares)
