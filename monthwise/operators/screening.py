@@ -18,7 +18,6 @@ from monthwise.functions.columns import quoted
 from monthwise.functions.matrices import to_matrix
 from monthwise.months import KEY
 from monthwise.operators.batches import key_runs, map_batches, small_batches
-from monthwise.operators.ordering import running_total
 from monthwise.operators.relational import union_all
 from monthwise.operators.skew import gather
 from monthwise.session import collect_bounded, materialize, small_table
@@ -118,46 +117,46 @@ def feature_drift(table: DataFrame, is_base: str = "true") -> DataFrame:
     Also counts the values and the nulls on both sides. The distance is null if either side has no value.
     """
     names = feature_names(table)
-    reports = F.lit(table.agg(F.collect_set("report_next_end")).first()[0]).cast("array<date>")
-    flagged = table.withColumn("_is_base", F.expr(is_base))
-    monthly = _unpivot(flagged, names, ["report_next_end", "_is_base"]).groupBy("number", "value", "report_next_end")
-    monthly = monthly.agg(F.count("*").alias("n"), F.count_if("_is_base").alias("in_base"))
-    sides = materialize(
-        monthly.withColumn("report", F.explode(reports))
-        .where("report = report_next_end OR report > report_next_end AND in_base > 0")
-        .groupBy("number", "report", "value")
-        .agg(
-            F.expr("sum(if(report = report_next_end, n, 0)) AS month"),
-            F.expr("sum(if(report = report_next_end, 0, in_base)) AS base"),
-        )
-    )
+    dated = table.where("report_next_end IS NOT NULL").withColumn("_is_base", F.expr(f"nvl({is_base}, false)"))
+    months = sorted(dated.groupBy("report_next_end").agg(F.count("*"), F.count_if("_is_base")).collect())
+    reports = F.lit([report for report, _, _ in months]).cast("array<date>")
+    # Each month has two kinds of row: first those outside the base, then those in it.
+    kind = 2 * (F.array_position(reports, F.col("report_next_end").cast("date")) - 1) + F.col("_is_base").cast("int")
+    by_kind = np.array([(rows - in_base, in_base) for _, rows, in_base in months] or [(0, 0)]).ravel()
+    values = _OrderedValues([dated.withColumn("_kind", kind)], len(by_kind), int(by_kind.sum()) * len(names))
+    (month_rows, base_rows), (month_values, base_values) = _month_and_base(by_kind), _month_and_base(values.totals)
+
+    def widest_gaps(number: int, _: np.ndarray, running: np.ndarray) -> np.ndarray:
+        # The gap between the two shares, times both sizes, is a whole number.
+        month, base = _month_and_base(running.astype(float))
+        return np.abs(month * base_values[number] - base * month_values[number]).max(axis=0)
 
-    group = ["number", "report"]
     sizes = {
-        f"{side}_{kind}": F.sum(F.when(F.expr(f"value {test}"), F.col(side)).otherwise(0))
-        for side in ("month", "base")
-        for kind, test in (("values", "IS NOT NULL"), ("nulls", "IS NULL"))
+        "month_values": month_values,
+        "month_nulls": month_rows - month_values,
+        "base_values": base_values,
+        "base_nulls": base_rows - base_values,
     }
     # One row per column and calendar month.
-    totals = materialize(sides.groupBy(*group).agg(*(size.alias(name) for name, size in sizes.items())))
-    # The gap between the two shares, times both sizes, is a whole number and so adds up exactly.
-    step = "CAST(month AS decimal(18)) * base_values - CAST(base AS decimal(18)) * month_values AS step"
-    steps = sides.where("value IS NOT NULL").join(F.broadcast(totals), group).selectExpr(*group, "value", step)
-    widest = running_total(steps, group, ["value"], "step").groupBy(*group).agg(F.expr("max(abs(running)) AS gap"))
-    return totals.join(widest, group, "left").select(
-        F.lit(names)[F.col("number")].alias("feature"),
-        F.col("report").alias("report_next_end"),
+    totals = [
+        {"feature": name, "number": number, "place": place} | {size: int(n[number, place]) for size, n in sizes.items()}
+        for number, name in enumerate(names)
+        for place in range(len(months))
+    ]
+    fields = ", ".join(["feature string, number int, place int", *(f"{size} bigint" for size in sizes)])
+    widest = values.scan(widest_gaps).groupBy("number", "place").agg(F.max("result").alias("gap"))
+    return small_table(table.sparkSession, totals, fields).join(widest, ["number", "place"], "left").select(
+        "feature",
+        reports[F.col("place")].alias("report_next_end"),
         *sizes,
-        F.expr("try_divide(double(gap), double(month_values) * base_values) AS ks_distance"),
+        F.expr("try_divide(gap, double(month_values) * base_values) AS ks_distance"),
     )
 
 
-def _unpivot(table: DataFrame, names: list[str], kept: Sequence[str]) -> DataFrame:
-    """A row per feature, with its ``value`` and its ``number`` in ``names``, where the table's stand together."""
-    own = feature_names(table)
-    values = ", ".join(f"nanvl(float({quoted(name)}), float(NULL))" for name in own)
-    long = table.selectExpr(*kept, f"posexplode(CAST(array({values}) AS array<float>)) AS (number, value)")
-    return long.withColumn("number", F.col("number") + (names.index(own[0]) if own else 0))
+def _month_and_base(by_kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts by kind along the last axis: those of each month, and those of the base before it."""
+    outside, inside = by_kind[..., ::2], by_kind[..., 1::2]
+    return outside + inside, inside.cumsum(axis=-1) - inside
 
 
 def _count_values(table: DataFrame, first_number: int, kinds: int) -> DataFrame:

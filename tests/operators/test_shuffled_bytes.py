@@ -43,3 +43,11 @@ def test_screening_shuffles_each_value_once(spark):
     stages = measured_stages(spark, lambda: found.extend(rows(screening.single_feature_auc(table, [table]), "auc")))
     assert found == [(0.50005,)] * 40
     assert sum(stage.rows_shuffled for stage in stages) < 1.5 * 10 * 20_000
+
+
+def test_drift_does_not_copy_values_to_every_later_month(spark):
+    table = spark.range(12_000).selectExpr("add_months(DATE '2022-01-31', int(id div 1000)) AS report_next_end", "id")
+    found = []
+    stages = measured_stages(spark, lambda: found.extend(rows(screening.feature_drift(table))))
+    assert [row[-1] for row in found] == [None, *[1.0] * 11]
+    assert sum(stage.rows_shuffled for stage in stages) < 1.5 * 12_000
