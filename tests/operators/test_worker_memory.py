@@ -55,3 +55,14 @@ def test_a_batch_of_long_vectors_makes_small_matrices():
     pieces = list(batches.small_batches([pa.record_batch({"id": range(10_000)})], 768))
     assert sum(map(len, pieces)) == 10_000
     assert max(map(len, pieces)) * 768 * 8 <= 4 * 2**20
+
+
+def test_vectors_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def sizes(given):
+        return (pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]}) for batch in given)
+
+    vectors = spark.newSession().range(5000, numPartitions=1).selectExpr("array_repeat(float(id), 768) AS v")
+    received = batches.map_batches(vectors, sizes, "rows bigint, size bigint")
+    count, most = received.selectExpr("sum(rows)", "max(size)").first()
+    assert count == 5000
+    assert most < 4 * 2**20
