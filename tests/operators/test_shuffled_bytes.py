@@ -51,3 +51,13 @@ def test_drift_does_not_copy_values_to_every_later_month(spark):
     stages = measured_stages(spark, lambda: found.extend(rows(screening.feature_drift(table))))
     assert [row[-1] for row in found] == [None, *[1.0] * 11]
     assert sum(stage.rows_shuffled for stage in stages) < 1.5 * 12_000
+
+
+def test_a_run_of_idle_months_is_stored_once(frame, monkeypatch):
+    stored = []
+    monkeypatch.setattr(trajectories, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    schema = "client_id string, event_time timestamp_ntz, embedding array<float>"
+    events = frame(schema, ("a", datetime(2022, 1, 9), [1.0, 2.0]))
+    features = trajectories.trajectory_features(events, Months("2022-02", "2023-01"), 2)
+    assert rows(features, "fullt_sum_embedding") == [(3.0,)] * 12
+    assert [table.count() for table in stored] == [2]
