@@ -123,7 +123,7 @@ def encode_requests(months: DataFrame, requests: DataFrame, encoders: DataFrame)
     report = month_index("report_next_end")
     # A client's history has at most one entry per calendar month.
     entries = F.collect_list(F.struct("month", "events", "tokens"))
-    histories = gather(months, *client).groupBy(*client).agg(entries.alias("past"))
+    histories = gather(_by_column(months), *client).groupBy(*client).agg(entries.alias("past"))
     by_kind = requests.withColumn("emb_kind", F.explode(F.lit(list(models))))
     asked = (
         gather(by_kind, *client)
@@ -153,11 +153,17 @@ def _slot(place: int, *values: Column) -> Column:
     return F.pmod(F.hash(*values, F.lit(place)), F.lit(SLOTS))
 
 
+def _by_column(months: DataFrame) -> DataFrame:
+    """Turn ``tokens`` into a struct of three arrays, which takes under half the room in a shuffle or a sort."""
+    columns = "CAST(tokens.slot AS array<smallint>) AS slot", "tokens.early AS early", "tokens.late AS late"
+    return months.withColumn("tokens", F.struct(*map(F.expr, columns)))
+
+
 def _monthly_tallies(months: DataFrame) -> DataFrame:
     """One packed ``tally`` per kind and month. A tally is large, so each task is given few months to add up."""
     keys = ["emb_kind", "month"]
 
-    def tally(tokens: pa.ListArray) -> np.ndarray:
+    def tally(tokens: pa.StructArray) -> np.ndarray:
         early, late = (_densified(*_profiles(tokens, half), len(tokens)) for half in ("early", "late"))
         sums, gaps = early + late, early - late
         return np.concatenate([len(sums), sums.sum(axis=0), sums.T @ sums, gaps.T @ gaps], axis=None)
@@ -168,19 +174,19 @@ def _monthly_tallies(months: DataFrame) -> DataFrame:
             state = {"members": [1], "total": pack(total[None]), "spread": pa.nulls(1, pa.binary())}
             yield pa.record_batch({"emb_kind": [head["emb_kind"]], "month": [head["month"]], **state})
 
-    examples = months.where("array_max(tokens.early) > 0 AND array_max(tokens.late) > 0")
+    examples = _by_column(months).where("array_max(tokens.early) > 0 AND array_max(tokens.late) > 0")
     ranged = examples.repartitionByRange(*keys, "client_id").sortWithinPartitions(*keys).select(*keys, "tokens")
     partials = map_batches(ranged, run, "emb_kind string, month bigint, members bigint, total binary, spread binary")
     width = int(_TALLY_PARTS[-1])
     return merge_moments(partials, keys, width, None, lambda sums: [pack(sums.total)], "tally binary", few_groups=True)
 
 
-def _profiles(tokens: pa.ListArray, *halves: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _profiles(tokens: pa.StructArray, *halves: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, slot and value of each count, damped and normalized so that what a client does outweighs how often."""
-    entries = tokens.flatten()
-    rows = pc.list_parent_indices(tokens).to_numpy()
-    damped = np.log1p(sum(entries.field(half).to_numpy() for half in halves))
-    return rows, entries.field("slot").to_numpy(), damped / np.sqrt(np.bincount(rows, damped**2))[rows]
+    slots = tokens.field("slot")
+    rows = pc.list_parent_indices(slots).to_numpy()
+    damped = np.log1p(sum(tokens.field(half).flatten().to_numpy() for half in halves))
+    return rows, slots.flatten().to_numpy(), damped / np.sqrt(np.bincount(rows, damped**2))[rows]
 
 
 def _densified(rows: np.ndarray, slots: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:

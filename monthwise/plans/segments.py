@@ -109,4 +109,5 @@ def learn_sequence_embeddings(
     events = dict(zip(("trx", "geo"), load_all(spark, inputs, "trx_events", "geo_events")))
     counts = materialize(union_all([sequence_encoder.monthly_tokens(rows, kind) for kind, rows in events.items()]))
     encoders = outputs.sink_parquet("sequence_encoders", sequence_encoder.train_encoders(counts, dim, seed))
-    return outputs.sink_parquet("learned_embeddings", sequence_encoder.encode_requests(counts, requests, encoders))
+    vectors = sequence_encoder.encode_requests(counts, requests, encoders)
+    return outputs.sink_parquet("learned_embeddings", vectors, codec="zstd")

@@ -61,3 +61,12 @@ def test_a_run_of_idle_months_is_stored_once(frame, monkeypatch):
     features = trajectories.trajectory_features(events, Months("2022-02", "2023-01"), 2)
     assert rows(features, "fullt_sum_embedding") == [(3.0,)] * 12
     assert [table.count() for table in stored] == [2]
+
+
+def test_tokens_are_shuffled_in_a_few_bytes_each(spark):
+    tokens = "transform(sequence(0, 499), n -> struct(n AS slot, 1L AS early, 1 + id % 2 AS late)) AS tokens"
+    months = spark.range(400).selectExpr(*CLIENT_IN_MAY, "'geo' AS emb_kind", "0 AS month", "1L AS events", tokens)
+    encoders = materialize(sequence_encoder.train_encoders(months.limit(0), 4, 0))
+    requests = spark.range(400).selectExpr(*CLIENT_IN_MAY)
+    stages = measured_stages(spark, sequence_encoder.encode_requests(materialize(months), requests, encoders).collect)
+    assert sum(stage.bytes_shuffled for stage in stages) < 3 * 400 * 500
