@@ -45,3 +45,16 @@ def test_a_hot_clients_visits_are_not_sorted_to_meet_their_totals(events):
     shares = per_client(events, lambda own, hot: geo.client_cell_share(geo.month_visits(own), hot))
     assert tasks(shares) == pytest.approx([15], abs=1)
     assert "SortMergeJoin" not in physical_plan(shares)
+
+
+def requested_profiles(events, bounds):
+    requests = events.selectExpr("client_id", "last_day(event_time) AS report_next_end")
+
+    def profiles(own, hot):
+        return geo.client_geo_profile(geo.half_year_visits(own, bounds=bounds, requests=requests, hot=hot))
+
+    return per_client(events, profiles)
+
+
+def test_requested_profiles_under_legacy_bounds_are_shared_out(events):
+    assert tasks(requested_profiles(events, "legacy")) == pytest.approx([5, 15], abs=1)
