@@ -58,3 +58,9 @@ def requested_profiles(events, bounds):
 
 def test_requested_profiles_under_legacy_bounds_are_shared_out(events):
     assert tasks(requested_profiles(events, "legacy")) == pytest.approx([5, 15], abs=1)
+
+
+def test_a_hot_clients_visits_stay_in_place_to_meet_their_requests(events):
+    profiles = requested_profiles(events, "calendar")
+    assert tasks(profiles) == pytest.approx([5, 15], abs=1)
+    assert "_salt" not in physical_plan(profiles)
