@@ -64,3 +64,9 @@ def test_a_hot_clients_visits_stay_in_place_to_meet_their_requests(events):
     profiles = requested_profiles(events, "calendar")
     assert tasks(profiles) == pytest.approx([5, 15], abs=1)
     assert "_salt" not in physical_plan(profiles)
+
+
+def test_labelled_visitors_are_shared_out(events):
+    labels = events.selectExpr("client_id", "last_day(event_time) AS mon", *(f"1 AS {t}" for t in TARGETS)).distinct()
+    visitors = per_client(events, lambda own, hot: geo.join_visitor_labels(geo.month_visits(own), labels, hot))
+    assert tasks(geo.cell_label_stats(visitors)) == pytest.approx([15], abs=1)
