@@ -70,3 +70,9 @@ def test_labelled_visitors_are_shared_out(events):
     labels = events.selectExpr("client_id", "last_day(event_time) AS mon", *(f"1 AS {t}" for t in TARGETS)).distinct()
     visitors = per_client(events, lambda own, hot: geo.join_visitor_labels(geo.month_visits(own), labels, hot))
     assert tasks(geo.cell_label_stats(visitors)) == pytest.approx([15], abs=1)
+
+
+def test_the_profiles_that_a_delivery_affects_are_shared_out(events):
+    counts = events.selectExpr("client_id", "geohash_6", "last_day(event_time) AS month", "1 AS events")
+    profiles = increments.affected_profiles(counts, counts, date(2022, 5, 31), date(2022, 6, 30), 6)
+    assert tasks(profiles) == pytest.approx([5, 15], abs=1)
