@@ -210,7 +210,7 @@ def embedding_purchase_classifier(
     is nothing to learn, and all scores are null.
     """
     vectors = dated_vectors(filter_rows(sequence_embeddings(spark, inputs), emb_kind=kind), dim)
-    points = group_vector_mean(vectors, KEY, "emb_trx", dim)
+    points = group_vector_mean(vectors, KEY, "emb_trx", dim, packed=True)
     labels = by_report_month(merged_labels(spark, inputs, "train_targets"))
     rows = materialize(
         points.join(with_holdout(labels, load(spark, inputs, "holdout_keys")), KEY, "left").selectExpr(

@@ -6,7 +6,7 @@ import pytest
 
 from monthwise.months import Months
 from monthwise.operators import skew
-from monthwise.plans import dialogs, geo
+from monthwise.plans import dialogs, geo, modelling
 from monthwise.sources.tables import Outputs
 from tests.awkward_tables import write_awkward_tables, write_table
 from tests.support import measured_stages, rows
@@ -55,3 +55,16 @@ def test_one_month_scores_only_the_dialogs_that_reach_it(spark, folder, tmp_path
     assert scored == [("a", datetime(2022, month, 9)) for month in range(4, 10)]
     rejected = Outputs(spark, tmp_path).table(f"quarantine/{job.__name__}").read()
     assert rows(rejected, "verdict") == [("no_time",), ("wrong_length",)]
+
+
+def test_the_passes_of_the_embedding_classifier_read_packed_vectors(spark, folder, monkeypatch):
+    session, original, seen = spark.newSession(), modelling.fit_models, []
+
+    def watched(examples, *arguments, **options):
+        if examples.sparkSession is session:
+            seen.append(dict(examples.dtypes)["features"])
+        return original(examples, *arguments, **options)
+
+    monkeypatch.setattr(modelling, "fit_models", watched)
+    modelling.embedding_purchase_classifier(session, folder)
+    assert seen == ["binary"]
