@@ -205,9 +205,17 @@ def _keyed(
 
 
 def _merge_runs(partials: pa.RecordBatch, keys: Sequence[str], dim: int, spread: Spread) -> pa.RecordBatch:
+    """One partial per key, in order. The more keys there are, the more come alone, and those are never unpacked."""
     starts = run_starts(partials, keys)
-    merged = Moments.of(partials, dim).merged(starts, spread)
-    return _keyed(partials.select(list(keys)).take(starts), keys, merged.state())
+    if len(starts) == len(partials):
+        return partials
+    lengths = np.diff(starts, append=len(partials))
+    shared = lengths > 1
+    runs = partials if shared.all() else partials.filter(np.repeat(shared, lengths))
+    state = Moments.of(runs, dim).merged(np.cumsum(lengths[shared]) - lengths[shared], spread).state()
+    merged = _keyed(partials.select(list(keys)).take(starts[shared]), keys, state).cast(partials.schema)
+    order = np.argsort(np.concatenate([starts[~shared], starts[shared]]))
+    return pa.concat_batches([partials.take(starts[~shared]), merged]).take(order)
 
 
 def _reduce_runs(combine: np.ufunc, values: np.ndarray, starts: np.ndarray) -> np.ndarray:

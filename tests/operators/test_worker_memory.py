@@ -6,7 +6,7 @@ import weakref
 import numpy as np
 import pyarrow as pa
 
-from monthwise.operators import batches
+from monthwise.operators import batches, moments
 
 
 def test_held_results_do_not_keep_alive_what_they_were_cut_from(spark, monkeypatch):
@@ -66,3 +66,24 @@ def test_vectors_reach_a_worker_a_few_megabytes_at_a_time(spark):
     count, most = received.selectExpr("sum(rows)", "max(size)").first()
     assert count == 5000
     assert most < 4 * 2**20
+
+
+def test_partials_with_nothing_to_merge_are_not_unpacked(spark):
+    keys = [0, 1, 1, *range(2, 499)]
+    vectors = np.arange(500.0).repeat(768).reshape(500, 768)
+    state = moments.Moments(np.ones(500, np.int64), vectors, pa.nulls(500, pa.binary())).state()
+    partials = pa.record_batch([keys, *state], names=["key", "members", "total", "spread"])
+
+    def run(given):
+        list(given)
+        moments._merge_runs(partials[:4], ["key"], 768, "ranges")
+        tracemalloc.start()
+        merged = moments._merge_runs(partials, ["key"], 768, "ranges")
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        means = moments.Moments.of(merged, 768).mean[:, 0]
+        yield pa.record_batch({"key": merged["key"], "mean": means, "peak": [peak] * len(merged)})
+
+    found = batches.map_batches(spark.range(1).coalesce(1), run, "key bigint, mean double, peak bigint").collect()
+    assert [row[:2] for row in found] == list(enumerate([0, 1.5, *range(3, 500)]))
+    assert found[0]["peak"] < 2**20
