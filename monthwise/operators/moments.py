@@ -28,6 +28,8 @@ _STATE = ["members", "total", "spread"]
 _STATE_FIELDS = "members bigint, total binary, spread binary"
 # How many of its heaviest groups a task keeps combining from one batch to the next.
 _CARRIED_GROUPS = 256
+# Unpacked, a partial with ranges is this many vectors, even if it arrived as the single one of a group of one.
+_RANGE_VECTORS = 4
 _MAX_TALLIES = 100
 
 
@@ -99,7 +101,7 @@ def partial_moments(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = []
-        for batch in small_batches(batches, dim):
+        for batch in small_batches(batches, _width(dim, spread)):
             ones = np.ones(len(batch), np.int64)
             no_spread = pa.nulls(len(batch), pa.binary())
             singles = _keyed(batch, keys, Moments(ones, to_matrix(batch[vector], dim), no_spread).state())
@@ -136,7 +138,7 @@ def merge_moments(
 
     def folded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in small_batches(batches, dim):
+        for batch in small_batches(batches, _width(dim, spread)):
             merged = _merge_runs(pa.concat_batches([*unfinished, batch]), keys, dim, spread)
             unfinished = [merged[-1:].cast(batch.schema)]
             yield merged[:-1]
@@ -198,6 +200,10 @@ def variance_entropy(variances: np.ndarray) -> np.ndarray:
     return -(variances * np.log(np.where(variances > 0, variances, np.nan))).sum(axis=-1)
 
 
+def _width(dim: int, spread: Spread) -> int:
+    return dim * _RANGE_VECTORS if spread == "ranges" else dim
+
+
 def _keyed(
     batch: pa.RecordBatch, keys: Sequence[str], values: list[pa.Array], names: Sequence[str] = _STATE
 ) -> pa.RecordBatch:

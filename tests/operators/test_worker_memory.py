@@ -87,3 +87,15 @@ def test_partials_with_nothing_to_merge_are_not_unpacked(spark):
     found = batches.map_batches(spark.range(1).coalesce(1), run, "key bigint, mean double, peak bigint").collect()
     assert [row[:2] for row in found] == list(enumerate([0, 1.5, *range(3, 500)]))
     assert found[0]["peak"] < 2**20
+
+
+def test_ranges_are_finished_a_few_megabytes_at_a_time(spark):
+    def finish(groups):
+        return [np.full(len(groups.members), groups.total.nbytes + sum(part.nbytes for part in groups.ranges()))]
+
+    vectors = spark.range(1200).selectExpr("id", "array_repeat(float(id), 768) AS v")
+    partials = moments.partial_moments(vectors, ["id"], "v", 768, "ranges")
+    finished = moments.merge_moments(partials, ["id"], 768, "ranges", finish, "held bigint")
+    count, most = finished.selectExpr("count(*)", "max(held)").first()
+    assert count == 1200
+    assert most <= 4 * 2**20
