@@ -6,12 +6,13 @@ processed: every row is used, and the results are the same whichever keys it lis
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.session import materialize, shuffle_partitions
+from monthwise.session import materialize, shuffle_partitions, small_tasks
 
 # The session setting for how many rows make a key hot, and its default.
 HOT_KEY_SETTING = "spark.monthwise.hotKeyRows"
@@ -21,6 +22,8 @@ MAX_HOT_KEYS = 5_000
 MAX_BROADCAST_ROWS = 500_000
 # The events that one task takes, where each may be copied to every level and to every month of a half-year.
 TASK_ROWS = 200_000
+# The session setting for how many rows call for one more shuffle partition, by default as many.
+PARTITION_ROWS_SETTING = "spark.monthwise.partitionRows"
 # Key weights are estimated from a share of the rows in which a barely hot key shows up about this often.
 _SIGHTINGS = 100
 # A Bloom filter's rows are two numbers, so this many weigh about as much as one row of a broadcast table.
@@ -61,6 +64,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.ways)
 
+    @property
+    def all_rows(self) -> int:
+        """An estimate of all the rows that were weighed."""
+        return self.hot_rows + self.other_rows
+
     def spread(self) -> Column:
         """The number of tasks for each row's key; 1 unless it is hot."""
         tiers = [
@@ -110,6 +118,11 @@ def gather(rows: DataFrame, *keys: str, in_order: bool = False, tasks: float = 0
     return repartition(*keys)
 
 
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """A block whose aggregates and joins get more tasks for more ``rows``, however few partitions the session has."""
+    return small_tasks(spark, math.ceil(rows / int(spark.conf.get(PARTITION_ROWS_SETTING, str(TASK_ROWS)))))
+
+
 def per_client(
     events: DataFrame,
     build: Callable[[DataFrame, HotKeys], DataFrame],

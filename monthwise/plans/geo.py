@@ -13,7 +13,7 @@ from monthwise.operators import geo
 from monthwise.operators.ordering import number_rows
 from monthwise.operators.profiling import histogram, impute_median
 from monthwise.operators.relational import fill_missing
-from monthwise.operators.skew import HotKeys, per_client
+from monthwise.operators.skew import HotKeys, per_client, sized_for
 from monthwise.operators.windows import HALF_YEAR, Bounds, count_under_both_bounds, join_client_months, within_reach
 from monthwise.plans.common import FEATURE_MONTHS, ORIGIN, REQUESTED_MONTHS, answerable, purchases, requested_keys
 from monthwise.session import materialize, run_together
@@ -55,8 +55,10 @@ def geo_client_cell_shares(
     def shares(events: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.client_cell_share(geo.month_visits(events, months, bounds=bounds), hot)
 
-    rows = per_client(load(spark, inputs, "geo_events"), shares)
-    return _publish_by_level(spark, output_dir, "geo_client_cell_shares", rows)
+    events = load(spark, inputs, "geo_events")
+    clients = HotKeys.find(events)
+    with sized_for(spark, clients.all_rows):
+        return _publish_by_level(spark, output_dir, "geo_client_cell_shares", per_client(events, shares, clients))
 
 
 def geo_client_top_cell(
@@ -69,8 +71,10 @@ def geo_client_top_cell(
 ) -> DataFrame:
     """Publish each client's most visited cell of each month."""
     events = load(spark, inputs, "geo_events")
-    rows = per_client(events, lambda own, _: geo.top_cell(geo.month_visits(own, months, bounds=bounds)))
-    return _publish_by_level(spark, output_dir, "geo_client_top_cell", rows)
+    clients = HotKeys.find(events)
+    with sized_for(spark, clients.all_rows):
+        rows = per_client(events, lambda own, _: geo.top_cell(geo.month_visits(own, months, bounds=bounds)), clients)
+        return _publish_by_level(spark, output_dir, "geo_client_top_cell", rows)
 
 
 def geo_cell_popularity(

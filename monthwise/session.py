@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +19,10 @@ from monthwise.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 UNIX_SOCKET_SETTING = "spark.python.unix.domain.socket.enabled"
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Spark merges partitions by their compressed size. Sorted or hashed, feature rows take many times as much.
+_TASK_SIZE = "16m"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +45,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Per session: how many ``small_tasks`` blocks are open, and its settings from before the first.
+_resized: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_resizing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the settings the jobs run best under. Any other session works too."""
@@ -52,10 +62,43 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_PARTITIONS_SETTING, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the shuffles that run in this block at least ``partitions``, which Spark merges only into small tasks.
+
+    Unlike a ``repartition``, this lets aggregates combine before their shuffle. It needs adaptive execution. Blocks
+    may overlap, also across threads; the session's own settings return when the last one ends.
+    """
+    with _resizing:
+        current = {name: spark.conf.get(name, None) for name in (_PARTITIONS_SETTING, _TASK_SIZE_SETTING)}
+        blocks, own = _resized.get(spark, (0, current))
+        if partitions > shuffle_partitions(spark):
+            spark.conf.set(_PARTITIONS_SETTING, partitions)
+        spark.conf.set(_TASK_SIZE_SETTING, own[_TASK_SIZE_SETTING] or _TASK_SIZE)
+        _resized[spark] = blocks + 1, own
+    try:
+        yield
+    finally:
+        with _resizing:
+            blocks, own = _resized.pop(spark)
+            if blocks > 1:
+                _resized[spark] = blocks - 1, own
+            else:
+                _restore(spark, own)
+
+
+def _restore(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
