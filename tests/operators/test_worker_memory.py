@@ -6,7 +6,7 @@ import weakref
 import numpy as np
 import pyarrow as pa
 
-from monthwise.operators import batches, moments
+from monthwise.operators import batches, distances, moments
 
 
 def test_held_results_do_not_keep_alive_what_they_were_cut_from(spark, monkeypatch):
@@ -99,3 +99,20 @@ def test_ranges_are_finished_a_few_megabytes_at_a_time(spark):
     count, most = finished.selectExpr("count(*)", "max(held)").first()
     assert count == 1200
     assert most <= 4 * 2**20
+
+
+def test_the_distances_of_a_full_tile_are_never_all_held(spark):
+    def run(given):
+        list(given)
+        points = np.arange(2048.0)[:, None]
+        points[1500] = 300.25
+        tracemalloc.start()
+        ranges = distances.ranges_in_matrix(points, np.repeat([0, 1], [1000, 1048]))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        yield pa.RecordBatch.from_pylist([period | {"peak": peak} for period in ranges])
+
+    fields = "period bigint, own_min double, own_max double, new_min double, new_max double, peak bigint"
+    found = batches.map_batches(spark.range(1).coalesce(1), run, fields).collect()
+    assert [row[:5] for row in found] == [(0, 1, 999, 1, 999), (1, 1, 1746.75, 0.25, 2047)]
+    assert found[0]["peak"] < 32 * 2**20
