@@ -1,6 +1,7 @@
 """Jobs on location events. ``bounds="legacy"`` reproduces older tables; see ``operators.windows``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -88,8 +89,8 @@ def geo_cell_popularity(
 ) -> DataFrame:
     """Publish each coarse cell's traffic and purchases among requested clients, for the month and half-year."""
     requests = requested_keys(spark, inputs, key_list)
-    cells = geo.cell_popularity(_requested_visits(spark, inputs, requests, months, bounds, geo.COARSE))
-    return Outputs(spark, output_dir).sink_parquet("geo_cell_popularity", cells)
+    with _requested_visits(spark, inputs, requests, months, bounds, geo.COARSE) as visits:
+        return Outputs(spark, output_dir).sink_parquet("geo_cell_popularity", geo.cell_popularity(visits))
 
 
 def geo_feature_table(
@@ -101,7 +102,8 @@ def geo_feature_table(
     cell_table: str | None = None,
 ) -> DataFrame:
     """The rows of ``geo_client_features``, unpublished. Profiles and cells come from one shuffle of the events."""
-    visits = materialize(_requested_visits(spark, inputs, requests, months, bounds, geo.LEVELS))
+    with _requested_visits(spark, inputs, requests, months, bounds, geo.LEVELS) as counted:
+        visits = materialize(counted)
     cells = Table(spark, cell_table).read() if cell_table else geo.cell_popularity(visits)
     return geo.enrich_with_cell_stats(geo.client_geo_profile(visits), cells, "mode_geohash_4", _busy_cells(visits))
 
@@ -134,8 +136,10 @@ def geo_client_features_legacy(
     months: Months = REQUESTED_MONTHS,
 ) -> DataFrame:
     """Publish the 58 location features under legacy window bounds, for models that were trained on those."""
-    features = geo_feature_table(spark, inputs, requested_keys(spark, inputs, key_list), months, "legacy")
-    return Outputs(spark, output_dir).sink_parquet("geo_client_features_legacy", features)
+    requests = requested_keys(spark, inputs, key_list)
+    with sized_for(spark, requests.count() * len(geo.LEVELS)):
+        features = geo_feature_table(spark, inputs, requests, months, "legacy")
+        return Outputs(spark, output_dir).sink_parquet("geo_client_features_legacy", features)
 
 
 def geo_top_five_cells(
@@ -229,6 +233,7 @@ def _publish_by_level(spark: SparkSession, output_dir: str | None, name: str, ro
     return Outputs(spark, output_dir).sink_csv(name, ordered, partition_by="geo_level")
 
 
+@contextmanager
 def _requested_visits(
     spark: SparkSession,
     inputs: InputsOrFolder,
@@ -236,8 +241,11 @@ def _requested_visits(
     months: Months,
     bounds: Bounds,
     levels: Sequence[int],
-) -> DataFrame:
-    """The ``half_year_visits`` of the requested client-months, with the visitors' ``window_purchases``."""
+) -> Iterator[DataFrame]:
+    """The ``half_year_visits`` of the requested client-months, with the visitors' ``window_purchases``.
+
+    They should be computed within the block, whose shuffles are sized for the events.
+    """
     events = load(spark, inputs, "geo_events")
     requests, nearby, hot_clients, bought = run_together(
         spark,
@@ -251,7 +259,8 @@ def _requested_visits(
         counted = geo.half_year_visits(own, months, levels, bounds, requests=requests, hot=hot)
         return join_client_months(counted, bought, hot)
 
-    return per_client(nearby, visits, hot_clients)
+    with sized_for(spark, hot_clients.all_rows):
+        yield per_client(nearby, visits, hot_clients)
 
 
 def _busy_cells(visits: DataFrame) -> HotKeys:

@@ -68,3 +68,8 @@ def test_the_sessions_settings_return_when_the_last_block_ends(session):
 def test_a_hot_clients_visits_are_counted_in_enough_tasks(session, inputs, partitions, run):
     run(session, inputs)
     assert partitions == {3}
+
+
+def test_legacy_profiles_are_built_and_enriched_in_enough_tasks(session, inputs, partitions):
+    geo.geo_client_features_legacy(session, inputs)
+    assert partitions == {3}
