@@ -123,8 +123,10 @@ def geo_client_features(
     They profile the half-year and the month at three levels, and add the popularity of the month's main
     coarse cell. ``cell_table`` is the path of a published ``geo_cell_popularity`` to reuse.
     """
-    features = geo_feature_table(spark, inputs, requested_keys(spark, inputs, key_list), months, bounds, cell_table)
-    return Outputs(spark, output_dir).sink_parquet("geo_client_features", features)
+    requests = requested_keys(spark, inputs, key_list)
+    with sized_for(spark, requests.count() * len(geo.LEVELS)):
+        features = geo_feature_table(spark, inputs, requests, months, bounds, cell_table)
+        return Outputs(spark, output_dir).sink_parquet("geo_client_features", features)
 
 
 def geo_client_features_legacy(

@@ -73,3 +73,8 @@ def test_a_hot_clients_visits_are_counted_in_enough_tasks(session, inputs, parti
 def test_legacy_profiles_are_built_and_enriched_in_enough_tasks(session, inputs, partitions):
     geo.geo_client_features_legacy(session, inputs)
     assert partitions == {3}
+
+
+def test_profiles_are_built_and_enriched_in_enough_tasks(session, inputs, partitions):
+    geo.geo_client_features(session, inputs)
+    assert partitions == {3}
