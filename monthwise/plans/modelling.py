@@ -18,11 +18,13 @@ from monthwise.operators.money import normalize_currency, payment_features
 from monthwise.operators.profiling import require_unique, roc_auc
 from monthwise.operators.relational import filter_rows, merge_feature_blocks, union_all, union_tagged
 from monthwise.operators.sampling import SEED, hard_negatives, sample_negatives
+from monthwise.operators.skew import sized_for
 from monthwise.plans.common import (
     HISTORY_MONTHS,
     ORIGIN,
     dated_vectors,
     merged_labels,
+    raw_labels,
     requested_keys,
     sequence_embeddings,
     topic_vectors,
@@ -37,6 +39,8 @@ from monthwise.sources.tables import Outputs
 
 # Weight of the squared, standardized coefficients in the purchase models' loss.
 PENALTY = 0.001
+# A client-month of features weighs about as much as this many events.
+_WIDE_ROW = 5
 
 
 def model_input_table(
@@ -71,12 +75,13 @@ def model_input_table(
         require_unique(block, KEY, f"The {name} block")
         return block
 
-    blocks = dict(zip(builders, run_together(spark, *(partial(build, name) for name in builders))))
     labelled = with_holdout(requests, load(spark, inputs, "holdout_keys")).join(by_report_month(labels), KEY, "left")
     role = "coalesce(holdout, if(is_target IS NULL, 'unlabelled', 'train')) AS split_role"
     base = labelled.selectExpr(*KEY, role, *TARGETS)
-    table = merge_feature_blocks(base, *blocks.values()).hint("rebalance", "report_next_end")
-    stored = Outputs(spark, output_dir).sink_parquet("model_input_table", table, partition_by="report_next_end")
+    with sized_for(spark, _WIDE_ROW * max(requests.count(), raw_labels(spark, inputs).count())):
+        blocks = dict(zip(builders, run_together(spark, *(partial(build, name) for name in builders))))
+        table = merge_feature_blocks(base, *blocks.values()).hint("rebalance", "report_next_end")
+        stored = Outputs(spark, output_dir).sink_parquet("model_input_table", table, partition_by="report_next_end")
 
     arrays = []
     for name in ("history", "geo"):

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from monthwise.operators.skew import HOT_KEY_SETTING, PARTITION_ROWS_SETTING
-from monthwise.plans import geo
+from monthwise.plans import geo, modelling
 from monthwise.session import shuffle_partitions, small_tasks
 from monthwise.sources.tables import Table
 from tests.awkward_tables import write_awkward_tables, write_table
@@ -78,3 +78,8 @@ def test_legacy_profiles_are_built_and_enriched_in_enough_tasks(session, inputs,
 def test_profiles_are_built_and_enriched_in_enough_tasks(session, inputs, partitions):
     geo.geo_client_features(session, inputs)
     assert partitions == {3}
+
+
+def test_feature_blocks_are_joined_in_enough_tasks(session, inputs, partitions):
+    modelling.model_input_table(session, inputs)
+    assert partitions == {3}
