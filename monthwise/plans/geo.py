@@ -39,8 +39,11 @@ def geo_cell_month_stats(
     def visitors(events: DataFrame, hot: HotKeys) -> DataFrame:
         return geo.join_visitor_labels(geo.month_visits(events, months, bounds=bounds), bought, hot)
 
-    stats = geo.cell_label_stats(per_client(load(spark, inputs, "geo_events"), visitors))
-    return _publish_by_level(spark, output_dir, "geo_cell_month_stats", stats)
+    events = load(spark, inputs, "geo_events")
+    clients = HotKeys.find(events)
+    with sized_for(spark, clients.all_rows):
+        stats = geo.cell_label_stats(per_client(events, visitors, clients))
+        return _publish_by_level(spark, output_dir, "geo_cell_month_stats", stats)
 
 
 def geo_client_cell_shares(

@@ -83,3 +83,8 @@ def test_profiles_are_built_and_enriched_in_enough_tasks(session, inputs, partit
 def test_feature_blocks_are_joined_in_enough_tasks(session, inputs, partitions):
     modelling.model_input_table(session, inputs)
     assert partitions == {3}
+
+
+def test_cells_are_summed_up_in_enough_tasks(session, inputs, partitions):
+    geo.geo_cell_month_stats(session, inputs)
+    assert partitions == {3}
