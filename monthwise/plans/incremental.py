@@ -17,7 +17,7 @@ from monthwise.operators import increments, trajectories
 from monthwise.operators.labels import merge_labels
 from monthwise.operators.moments import group_vector_variance
 from monthwise.operators.relational import filter_rows, union_all
-from monthwise.operators.skew import keep_wanted
+from monthwise.operators.skew import keep_wanted, sized_for
 from monthwise.operators.windows import MONTH, reachable
 from monthwise.plans.common import HISTORY_MONTHS, LABEL_TABLES, raw_labels, with_report_month
 from monthwise.session import materialize
@@ -108,11 +108,15 @@ class GeoProfileStore:
         """Count the delivered events, and upsert the client-months whose half-year holds any of them."""
         if self.table.holds(delivery):
             return
-        delivered = materialize(increments.count_cell_months(events, self._level))
-        self._counts.append(delivered, delivery)
+        with sized_for(events.sparkSession, events.count()):
+            delivered = materialize(increments.count_cell_months(events, self._level))
+            self._counts.append(delivered, delivery)
         first, last = delivered.agg(F.min("month"), F.max("month")).first()
-        profiles = increments.affected_profiles(self._counts.read(), delivered, first, last, self._level)
-        self.table.upsert(profiles.selectExpr(*KEY, *self._columns), delivery)
+        counts = self._counts.read()
+        # A stream delivers its batches in a session of its own, which is not that of the stored counts.
+        with sized_for(counts.sparkSession, counts.count()):
+            profiles = increments.affected_profiles(counts, delivered, first, last, self._level)
+            self.table.upsert(profiles.selectExpr(*KEY, *self._columns), delivery)
 
 
 class DialogPathStore:

@@ -9,6 +9,7 @@ from monthwise.operators.skew import HOT_KEY_SETTING, PARTITION_ROWS_SETTING
 from monthwise.plans import geo, modelling
 from monthwise.session import shuffle_partitions, small_tasks
 from monthwise.sources.tables import Table
+from monthwise.streaming import jobs
 from tests.awkward_tables import write_awkward_tables, write_table
 from tests.support import physical_plan
 
@@ -88,3 +89,8 @@ def test_feature_blocks_are_joined_in_enough_tasks(session, inputs, partitions):
 def test_cells_are_summed_up_in_enough_tasks(session, inputs, partitions):
     geo.geo_cell_month_stats(session, inputs)
     assert partitions == {3}
+
+
+def test_a_streams_profiles_are_rebuilt_in_enough_tasks(session, inputs, partitions, tmp_path):
+    jobs.stream_client_modal_cell(session, inputs, str(tmp_path))
+    assert partitions == {3}
