@@ -16,8 +16,8 @@ from tests.support import physical_plan
 
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory):
-    """Events, requests and labels that each call for three partitions. One client has half of the events."""
-    folder = write_awkward_tables(tmp_path_factory.mktemp("three_partitions"))
+    """Events, requests and labels that call for several partitions. One client has half of the events."""
+    folder = write_awkward_tables(tmp_path_factory.mktemp("several_partitions"))
     clients = ["roamer", *(f"client {n}" for n in range(79))]
     tables = {
         "geo_events": [(clients[n % 2 * n % 80], datetime(2022, 5, 9), n % 4, n % 5, n) for n in range(250)],
@@ -83,7 +83,8 @@ def test_profiles_are_built_and_enriched_in_enough_tasks(session, inputs, partit
 
 def test_feature_blocks_are_joined_in_enough_tasks(session, inputs, partitions):
     modelling.model_input_table(session, inputs)
-    assert partitions == {3}
+    # Each of the 80 requests makes a wide row, which counts five times.
+    assert partitions == {4}
 
 
 def test_cells_are_summed_up_in_enough_tasks(session, inputs, partitions):
