@@ -2,11 +2,12 @@
 
 import tracemalloc
 import weakref
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from monthwise.operators import batches, distances, moments
+from monthwise.operators import batches, distances, moments, vector_features
 
 
 def test_held_results_do_not_keep_alive_what_they_were_cut_from(spark, monkeypatch):
@@ -68,6 +69,29 @@ def test_vectors_reach_a_worker_a_few_megabytes_at_a_time(spark):
     assert most < 4 * 2**20
 
 
+def test_chunk_stats_hold_few_of_the_vectors_of_a_long_task(spark, monkeypatch):
+    vectors = spark.newSession().range(40_000, numPartitions=1).selectExpr("id", "array_repeat(float(id), 768) AS v")
+    map_in_arrow, peak = vectors.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def watched(task, schema):
+        def run(given):
+            first = next(given)
+            # What the first call imports is not held for the task.
+            list(task([first[:1]]))
+            tracemalloc.start()
+            yield from task(chain([first], given))
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_in_arrow(run, schema)
+
+    monkeypatch.setattr(batches, "UNIX_SOCKET_SETTING", "spark.monthwise.neverSet")
+    monkeypatch.setattr(vectors, "mapInArrow", watched)
+    stats = vector_features.chunk_stats(vectors, "v", 768, 64, ["min", "max", "mean"])
+    assert stats.where("chunk_stats = array_repeat(double(id), 36)").count() == 40_000
+    assert 0 < peak.value < 16 * 2**20
+
+
 def test_partials_with_nothing_to_merge_are_not_unpacked(spark):
     keys = [0, 1, 1, *range(2, 499)]
     vectors = np.arange(500.0).repeat(768).reshape(500, 768)
